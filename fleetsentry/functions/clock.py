@@ -14,6 +14,11 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
+def instant(micros: int | None) -> Column:
+    """Microseconds since the epoch as a constant timestamp, which scans can filter on."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """The number of the epoch-aligned period of that length in which `time` lies."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -48,7 +48,7 @@ def json_string(value: Column) -> Column:
 
 def json_number(value: Column, kind: str = "double") -> Column:
     """The value if it is a JSON number that fits the type `kind`, else null."""
-    return F.when(is_number(value), value.try_cast(kind))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(kind))
 
 
 def json_instant(value: Column) -> Column:

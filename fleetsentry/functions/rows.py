@@ -1,4 +1,4 @@
-"""Row predicates that Spark can push down into a scan."""
+"""Row predicates that Spark can push down into a scan, and a way to stop it from doing so."""
 
 import operator
 from functools import reduce
@@ -15,3 +15,12 @@ def present(*columns: str) -> Column:
 def of_type(*event_types: str) -> Column:
     """Whether the event has exactly one of these types; other spellings do not count."""
     return F.col("event_type").isin(*event_types)
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a column that is computed once per row, however often later steps read it.
+
+    Spark copies a column's expression into every filter on that column, which for a parser means
+    parsing again. It does not do so with the output of a generator.
+    """
+    return F.explode(F.array(value))

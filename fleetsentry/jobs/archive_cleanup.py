@@ -1,12 +1,12 @@
 """Upkeep of the document archive: expiring old days and removing the copies that replays left."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.clock import utc_date
-from fleetsentry.operators.lineage import materialize_measured
+from fleetsentry.operators.lineage import materialize
 from fleetsentry.sources.snapshots import SnapshotTable
 
 _CONTENT = ("event_time", "agent_ip", "hostname", "message")
@@ -26,27 +26,36 @@ def clean_archive(archive: SnapshotTable, retained_days: int = 5) -> DataFrame:
     """Remove expired days and copies in one step, and report per day what became of its documents.
 
     The latest day and those just before it are retained; documents without a time never expire. Of
-    documents with equal content the lowest id is kept. The files that the archive no longer reads
-    are listed by its `unused_folders`.
+    documents with equal content the lowest id is kept. Days without copies are not rewritten.
+    Files of earlier runs that the archive no longer reads are listed by its `unused_folders`.
     """
-    day = F.col("event_date")
-    before, found = materialize_measured(
-        archive.read().groupBy(day).agg(F.count("*").alias("n_before")), latest=F.max(day)
-    )
-    oldest_kept = found["latest"] and found["latest"] - timedelta(days=retained_days - 1)
+    counts = F.count("*").alias("n_before"), F.count_distinct(F.xxhash64(*_CONTENT)).alias("hashes")
+    census = materialize(archive.read().groupBy("event_date").agg(*counts))
+    days = census.select(F.col("event_date").cast("string"), F.expr("hashes < n_before"))
+    may_hold_copies = dict(days.collect())
+    expired = _expired(may_hold_copies.keys() - {None}, retained_days)
+    stale = expired | {day for day, suspect in may_hold_copies.items() if suspect}
+    if stale:
+        docs = archive.read((stale - expired).__contains__)
+        originals = docs.groupBy("event_date", *_CONTENT).agg(F.min("doc_id").alias("doc_id"))
+        archive.replace(originals.select(docs.columns), clear=stale.__contains__)
+        archive.discard_own_history()
+    return _report(census, archive.read(), expired)
+
 
-    retained = archive.read(lambda value: value is None or value >= oldest_kept.isoformat())
-    originals = retained.groupBy(day, *_CONTENT).agg(F.min("doc_id").alias("doc_id"))
-    archive.replace(originals.select(retained.columns), clear=lambda value: True)
+def _expired(days: set[str], retained_days: int) -> set[str]:
+    latest = date.fromisoformat(max(days)) if days else None
+    return {day for day in days if (latest - date.fromisoformat(day)).days >= retained_days}
 
-    after = (
-        archive.read()
-        .groupBy(day.alias("kept_date"))
-        .agg(F.count("*").alias("n_kept"), F.max("doc_id").alias("last_kept_id"))
+
+def _report(census: DataFrame, kept: DataFrame, expired: set[str]) -> DataFrame:
+    day = F.col("event_date")
+    after = kept.groupBy(day.alias("kept_date")).agg(
+        F.count("*").alias("n_kept"), F.max("doc_id").alias("last_kept_id")
     )
-    n_expired = F.when(day < F.lit(oldest_kept), F.col("n_before")).otherwise(0)
+    n_expired = F.when(day.cast("string").isin(sorted(expired)), F.col("n_before")).otherwise(0)
     return (
-        before.join(after, day.eqNullSafe(F.col("kept_date")), "left")
+        census.join(after, day.eqNullSafe(F.col("kept_date")), "left")
         .fillna(0, ["n_kept"])
         .select(
             day,

@@ -1,7 +1,6 @@
-"""From raw authentication logs to stored alerts in one run, as for logs handed over after a case."""
+"""From raw authentication logs to stored alerts in one run."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetsentry.plans.detection.rules import brute_force, privilege_escalation
 from fleetsentry.plans.ingest.log_lines import AUTH_PARSERS

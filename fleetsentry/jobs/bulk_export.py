@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.json_values import json_message
+from fleetsentry.schemas import HOST
 
 # Quotes inside a document are escaped, so this text can only be the start of an action line.
 _ACTION_START = '{"index":{"_index":'
@@ -18,7 +19,7 @@ def export_bulk_files(
     """
     target = F.struct(F.lit(index).alias("_index"), F.col("doc_id").cast("string").alias("_id"))
     action = json_message(target.alias("index"))
-    source = json_message(F.col("event_time").alias("@timestamp"), "agent_ip", "hostname", "message")
+    source = json_message(F.col("event_time").alias("@timestamp"), *HOST, "message")
     pairs = docs.select(F.concat_ws("\n", action, source))
     pairs.write.option("maxRecordsPerFile", docs_per_file).text(path)
 

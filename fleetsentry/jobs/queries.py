@@ -1,4 +1,7 @@
-"""The batch jobs, each run once over a data folder into a new output that is then read back."""
+"""The batch jobs over the tables of a data folder, with their output read back.
+
+Each keeps its output in the folder `home`. Without one it starts from nothing, in a new folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,73 +19,74 @@ from fleetsentry.session import run_folder
 from fleetsentry.sources.tables import read_table
 
 
-def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_events(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The raw topic decoded into the event table, with the fields that the rules look at."""
-    path = run_folder(spark, "events")
+    path = home or run_folder(spark, "events")
     event_store.store_events(read_table(spark, data_dir, "topic_messages"), path)
     texts = ["agent_ip", "user_name", "source_ip", "command", "remote_address", "local_address"]
     events = event_store.read_events(spark, path)
     return events.select(*POSITION, "event_type", "event_time", *texts, "cpu_p", "mem_p")
 
 
-def detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_backfill(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Alerts per day and rule after running all four rules over the stored history."""
-    table = backfill.alert_table(spark, run_folder(spark, "alerts"))
+    table = backfill.alert_table(spark, home or run_folder(spark, "alerts"))
     backfill.backfill_alerts(read_table(spark, data_dir, "telemetry"), table)
     return backfill.daily_alert_counts(table.read())
 
 
-def auth_logs_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def auth_logs_to_alerts(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The brute-force and escalation alerts in the raw authentication logs."""
     lines = read_table(spark, data_dir, "raw_lines")
-    return auth_alerts.store_auth_alerts(lines, run_folder(spark, "auth_alerts"))
+    return auth_alerts.store_auth_alerts(lines, home or run_folder(spark, "auth_alerts"))
 
 
-def agent_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_registry_job(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The stored registry after all registrations and heartbeats."""
     agents, calls = (read_table(spark, data_dir, name) for name in ("agents", "agent_calls"))
-    return update_registry(run_folder(spark, "agents"), agents, calls)
+    return update_registry(home or run_folder(spark, "agents"), agents, calls)
 
 
-def agent_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_attribute_history(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The names and systems that were registered under each address over time."""
     calls = read_table(spark, data_dir, "agent_calls")
-    return update_attribute_history(run_folder(spark, "agent_history"), calls)
+    return update_attribute_history(home or run_folder(spark, "agent_history"), calls)
 
 
-def archive_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_cleanup(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Per day, how many archived documents expired, were copies and were kept."""
-    archive = document_archive(spark, run_folder(spark, "archive"))
+    archive = document_archive(spark, home or run_folder(spark, "archive"))
     load_documents(archive, read_table(spark, data_dir, "syslog_docs"))
     return clean_archive(archive)
 
 
-def bulk_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_index_export(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The documents as they stand in the bulk-load files for a search store."""
-    path = run_folder(spark, "bulk")
+    path = home or run_folder(spark, "bulk")
     bulk_export.export_bulk_files(read_table(spark, data_dir, "syslog_docs"), path)
     return bulk_export.read_bulk_files(spark, path)
 
 
-def _new_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = run_folder(spark, "index")
+def _index(spark: SparkSession, data_dir: str, home: str) -> DataFrame:
+    path = home or run_folder(spark, "index")
     index_documents(read_table(spark, data_dir, "syslog_docs"), path)
     return read_postings(spark, path)
 
 
-def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_index_build(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The terms of the stored search index, with their documents and occurrences."""
-    return term_statistics(_new_index(spark, data_dir))
+    return term_statistics(_index(spark, data_dir, home))
 
 
-def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexed_search(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The newest matches of every saved search, answered from the stored index."""
-    docs, searches = (read_table(spark, data_dir, name) for name in ("syslog_docs", "saved_searches"))
-    return search_index(_new_index(spark, data_dir), docs, searches)
+    docs = read_table(spark, data_dir, "syslog_docs")
+    searches = read_table(spark, data_dir, "saved_searches")
+    return search_index(_index(spark, data_dir, home), docs, searches)
 
 
-def approx_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_sources(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Estimated distinct login sources and users, per day and overall, from stored summaries."""
-    table = login_summaries.summary_table(spark, run_folder(spark, "login_summaries"))
+    table = login_summaries.summary_table(spark, home or run_folder(spark, "login_summaries"))
     login_summaries.summarize_logins(read_table(spark, data_dir, "telemetry"), table)
     return login_summaries.distinct_estimates(table.read())

@@ -5,13 +5,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsentry.functions.rows import computed_once
 from fleetsentry.functions.text import terms
 from fleetsentry.operators.joins import lookup_join
 from fleetsentry.plans.search.matching import newest_hits, passes_filters, with_wanted_terms
 from fleetsentry.sources.appends import append_once
 from fleetsentry.sources.tables import read_stored
 
-_POSTINGS = "term string, doc_id bigint, occurrences bigint, shard int"
+_POSTINGS = "term string, doc_id bigint, occurrences int, shard int"
 _SHARDS = 16
 
 # Every document is also filed under the empty term, in a shard of its own: the list of contents.
@@ -23,17 +24,33 @@ def _shard_of(term: Column) -> Column:
     return F.when(term == "", _CONTENTS_SHARD).otherwise(hashed)
 
 
-def index_documents(docs: DataFrame, path: str) -> None:
-    """Add the documents that the index does not hold yet, all at once."""
-    indexed = read_stored(docs.sparkSession, path, _POSTINGS).where(F.col("shard") == _CONTENTS_SHARD)
-    postings = (
-        docs.join(indexed, "doc_id", "left_anti")
-        .select(F.explode(F.array_append(terms("message"), "")).alias("term"), "doc_id")
-        .groupBy("term", "doc_id")
-        .agg(F.count("*").alias("occurrences"))
+def _postings(docs: DataFrame) -> DataFrame:
+    """Count each document's terms within its row, as runs in their sorted order: no shuffle."""
+
+    def ends_run(place: Column) -> Column:
+        return ~F.get("terms", place).eqNullSafe(F.get("terms", place + 1))
+
+    run_ends = F.filter(F.sequence(F.lit(0), F.size("terms") - 1), ends_run)
+    previous_end = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
+    return (
+        docs.withColumn("terms", computed_once(F.sort_array(F.array_append(terms("message"), ""))))
+        .withColumn("ends", computed_once(run_ends))
+        .select("doc_id", "terms", "ends", F.posexplode("ends").alias("run", "end"))
+        .select(
+            F.get("terms", "end").alias("term"),
+            "doc_id",
+            (F.col("end") - previous_end).alias("occurrences"),
+        )
         .withColumn("shard", _shard_of(F.col("term")))
     )
-    in_term_order = postings.hint("rebalance", "shard").sortWithinPartitions("shard", "term", "doc_id")
+
+
+def index_documents(docs: DataFrame, path: str) -> None:
+    """Add the documents that the index does not hold yet, all at once."""
+    stored = read_stored(docs.sparkSession, path, _POSTINGS)
+    new_docs = docs.join(stored.where(F.col("shard") == _CONTENTS_SHARD), "doc_id", "left_anti")
+    postings = _postings(new_docs).hint("rebalance", "shard")
+    in_term_order = postings.sortWithinPartitions("shard", "term", "doc_id")
     append_once(in_term_order, path, uuid.uuid4().hex, ["shard"])
 
 

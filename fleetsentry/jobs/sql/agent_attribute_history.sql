@@ -5,7 +5,8 @@ WITH calls AS (
     FROM agent_calls
     WHERE kind = 'register' AND agent_ip IS NOT NULL
 ), numbered AS (
-    SELECT *, count_if(differs) OVER (PARTITION BY agent_ip ORDER BY received_at, seq)::INT AS revision
+    SELECT *,
+        count_if(differs) OVER (PARTITION BY agent_ip ORDER BY received_at, seq)::INT AS revision
     FROM calls
 )
 SELECT agent_ip, revision, hostname, os, os_version, arch, min(received_at) AS valid_from,

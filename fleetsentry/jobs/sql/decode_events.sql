@@ -7,7 +7,8 @@ WITH texts AS (
 ), last_entries AS (
     SELECT text, name, arg_max(content, place) AS content FROM entries GROUP BY ALL
 ), records AS (
-    SELECT texts.*, coalesce(record, if(try(json_type(text)) = 'OBJECT', '{}'::JSON, NULL)) AS record
+    SELECT texts.*,
+        coalesce(record, if(try(json_type(text)) = 'OBJECT', '{}'::JSON, NULL)) AS record
     FROM texts
     LEFT JOIN (
         SELECT text, json_group_object(name, content) AS record FROM last_entries GROUP BY text

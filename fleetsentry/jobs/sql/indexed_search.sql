@@ -2,7 +2,8 @@ WITH docs AS (
     SELECT *, list_transform(regexp_extract_all(message, '[\pL\pN]+'), lambda t: lower(t)) AS held
     FROM syslog_docs
 ), searches AS (
-    SELECT *, list_transform(regexp_extract_all(query_text, '[\pL\pN]+'), lambda t: lower(t)) AS wanted
+    SELECT *,
+        list_transform(regexp_extract_all(query_text, '[\pL\pN]+'), lambda t: lower(t)) AS wanted
     FROM saved_searches
 ), hits AS (
     SELECT search_id, max_hits, docs.*

@@ -30,7 +30,8 @@ def _distinct_remotes() -> Column:
 def host_profiles(events: DataFrame) -> DataFrame:
     """Mean process CPU, mean memory use and breadth of contacts, for hosts with the first two."""
     return (
-        events.where(of_type("process", "memory_detail", "network_connection") & present("agent_ip"))
+        events.where(of_type("process", "memory_detail", "network_connection"))
+        .where(present("agent_ip"))
         .groupBy("agent_ip")
         .agg(
             F.avg(F.when(of_type("process"), F.col("cpu_p"))).alias("mean_cpu"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetsentry.functions.clock import period_number, seconds_between, utc_date
 from fleetsentry.functions.rows import of_type, present
 from fleetsentry.plans.detection.rules import FAILURE_WINDOW_SECONDS
+from fleetsentry.plans.detection.tuning import latest_verdicts
 from fleetsentry.sources.storage import Storage
 
 
@@ -47,20 +48,14 @@ def with_verdicts(sources: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Verdicts of the last day of reviews are held out as 'test'. Earlier ones are for 'train'.
     """
-    latest = (
-        verdicts.where(present("source_ip", "hostile"))
-        .groupBy("source_ip")
-        .agg(F.max(F.struct("reviewed_at", "verdict_id", "hostile")).alias("verdict"))
-    )
     last_day = verdicts.agg(utc_date(F.max("reviewed_at"))).scalar()
     role = (
-        F.when(F.col("verdict").isNull(), "unlabelled")
-        .when(utc_date("verdict.reviewed_at") == last_day, "test")
+        F.when(F.col("hostile").isNull(), "unlabelled")
+        .when(utc_date("reviewed_at") == last_day, "test")
         .otherwise("train")
     )
-    return sources.join(latest, "source_ip", "left").select(
-        *sources.columns, "verdict.hostile", role.alias("data_role")
-    )
+    judged = sources.join(latest_verdicts(verdicts), "source_ip", "left")
+    return judged.select(*sources.columns, "hostile", role.alias("data_role"))
 
 
 def train_classifier(sources: DataFrame, model_path: str, seed: int = 1) -> None:

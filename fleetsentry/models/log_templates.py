@@ -1,17 +1,18 @@
 """Message templates learned from the archive, including variable words that hold no digit.
 
-Masking digits leaves one pattern per user or service name. A word is a variable if several
-different words appear in its place among otherwise equal patterns. Such patterns are replaced by
-their common template, which may reveal the next variable, until nothing changes. Patterns meet by
-hash and are never compared in pairs.
+Masking digits still leaves one pattern per user or service name. The patterns of one template
+share its fixed words, so those are common at their place while each variable word is rare. Patterns
+are grouped by their common words, and a place at which a group has several different words is a
+variable. Patterns meet by hash and are never compared in pairs.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsentry.functions.rows import computed_once
 from fleetsentry.functions.text import WILDCARD, masked, tokens
 from fleetsentry.operators.joins import lookup_join, salted_join
-from fleetsentry.operators.lineage import materialize, materialize_measured
+from fleetsentry.operators.lineage import materialize
 
 
 def _pattern() -> Column:
@@ -22,25 +23,32 @@ def _variable_places(template: str) -> Column:
     return F.transform(F.split(template, " "), lambda word: word == WILDCARD)
 
 
-def learn_templates(docs: DataFrame, min_variants: int = 3, min_fixed_words: int = 2) -> DataFrame:
+def _blanked(words: Column, is_variable: Column) -> Column:
+    def shown(word: Column, hidden: Column) -> Column:
+        return F.when(hidden, WILDCARD).otherwise(word)
+
+    return F.array_join(F.zip_with(words, is_variable, shown), " ")
+
+
+def learn_templates(docs: DataFrame, min_variants: int = 3, fixed_percent: int = 40) -> DataFrame:
     """The learned generalisations, as `template`. A pattern that fits none is its own template.
 
     It takes `min_variants` words to make a place variable, so 'Failed password' and 'Accepted
-    password' stay apart. A template keeps at least `min_fixed_words`.
+    password' stay apart. At least `fixed_percent` of a template's words are fixed.
     """
-    patterns = docs.select(_pattern()).distinct().withColumn("learned", F.lit(False))
-    while True:
-        patterns = materialize(patterns)
-        proposals, found = materialize_measured(
-            _proposals(patterns, min_variants, min_fixed_words), count=F.count("*")
-        )
-        if not found["count"]:
-            return patterns.where("learned").select(F.col("pattern").alias("template"))
-        patterns = (
-            patterns.join(_best_fits(patterns, proposals), "pattern", "left")
-            .groupBy(F.coalesce("template", "pattern").alias("pattern"))
-            .agg(F.bool_or(F.col("learned") | F.col("template").isNotNull()).alias("learned"))
-        )
+    patterns = materialize(docs.select(_pattern()).distinct())
+    grouped = materialize(_grouped(patterns, min_variants, fixed_percent))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "is_variable")))
+    variables = (
+        grouped.select("group", F.posexplode("words").alias("place", "word"))
+        .groupBy("group", "place")
+        .agg((F.count_distinct("word") >= min_variants).alias("is_variable"))
+        .groupBy("group")
+        .agg(in_order["is_variable"].alias("is_variable"))
+        .where(F.array_contains("is_variable", True))
+    )
+    template = _blanked(F.col("words"), F.col("is_variable")).alias("template")
+    return salted_join(grouped, variables, ["group"], ["words"]).select(template).distinct()
 
 
 def assign_templates(docs: DataFrame, templates: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def assign_templates(docs: DataFrame, templates: DataFrame) -> DataFrame:
     return (
         lookup_join(patterned, fits, ["pattern"], ["doc_id"], "left")
         .withColumn("template", F.coalesce("template", "pattern"))
-        .withColumn("is_variable", _variable_places("template"))
+        .withColumn("is_variable", computed_once(_variable_places("template")))
         .select(
             "doc_id",
             F.xxhash64("template").alias("template_id"),
@@ -64,31 +72,30 @@ def assign_templates(docs: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(patterns: DataFrame, min_variants: int, min_fixed_words: int) -> DataFrame:
-    """The templates that blank one more word and thereby unite `min_variants` patterns.
+def _grouped(patterns: DataFrame, min_variants: int, fixed_percent: int) -> DataFrame:
+    """The `words` of each pattern that may share a template, and its common words as `group`.
 
-    A pattern's hash is the XOR of those of its placed words, so the hash of everything but one word
-    takes a single step, and the work stays linear in the length of the text.
+    A word's support is the number of patterns of that length that have it in that place. The
+    support that `fixed_percent` of a pattern's words reach says how large its template can be, and
+    the words with over half of that are its common ones.
     """
-    placed = F.transform("words", lambda word, place: F.xxhash64(word, place, F.size("words")))
-    n_fixed = F.size(F.array_remove("words", WILDCARD))
-    hashed = (
-        patterns.select(F.split("pattern", " ").alias("words"))
-        .where(n_fixed > min_fixed_words)
-        .withColumn("hashes", placed)
-        .withColumn("whole", F.reduce("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
-    )
-    variables = (
-        hashed.select("whole", F.posexplode(F.arrays_zip("words", "hashes")).alias("place", "at"))
-        .where(F.col("at.words") != WILDCARD)
-        .groupBy("place", F.col("whole").bitwiseXOR(F.col("at.hashes")))
-        .agg(F.count("*").alias("variants"), F.min("whole").alias("whole"))
-        .where(F.col("variants") >= min_variants)
-    )
-    blanked = F.transform(
-        "words", lambda word, place: F.when(place == F.col("place"), WILDCARD).otherwise(word)
+    words, spot = F.split("pattern", " "), ["length", "place", "word"]
+    placed = patterns.select(
+        F.xxhash64("pattern").alias("id"), F.size(words).alias("length"), words.alias("words")
+    ).select("id", "length", F.posexplode("words").alias("place", "word"))
+    shared = placed.where(F.col("word") != WILDCARD).groupBy(spot).count().where("count > 1")
+    entry = F.struct("place", "word", F.zeroifnull("count").alias("support"))
+    n_fixed = F.ceil(F.size("entries") * fixed_percent / 100).cast("int")
+    reach = F.element_at(F.sort_array("entries.support", asc=False), n_fixed)
+    is_rare = F.transform("entries.support", lambda support: 2 * support <= F.col("reach"))
+    return (
+        salted_join(placed, shared, spot, ["id"], "left")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumns({"words": F.col("entries.word"), "reach": computed_once(reach)})
+        .where(F.col("reach") >= min_variants)
+        .select("words", F.xxhash64(_blanked(F.col("words"), is_rare)).alias("group"))
     )
-    return hashed.join(variables, "whole").select(F.array_join(blanked, " ").alias("template"))
 
 
 def _best_fits(patterns: DataFrame, templates: DataFrame) -> DataFrame:
@@ -102,15 +109,11 @@ def _best_fits(patterns: DataFrame, templates: DataFrame) -> DataFrame:
         .withColumn("length", F.size("is_variable"))
         .withColumn("n_fixed", F.size(F.array_remove("is_variable", True)))
     )
-    blanked = F.zip_with(
-        F.split("pattern", " "),
-        "is_variable",
-        lambda word, is_variable: F.when(is_variable, WILDCARD).otherwise(word),
-    )
+    blanked = _blanked(F.split("pattern", " "), F.col("is_variable"))
     sized = patterns.select("pattern", F.size(F.split("pattern", " ")).alias("length"))
     return (
         salted_join(sized, shapes, ["length"], ["pattern"])
-        .select("pattern", "n_fixed", F.array_join(blanked, " ").alias("template"))
+        .select("pattern", "n_fixed", blanked.alias("template"))
         .join(templates, "template", "left_semi")
         .groupBy("pattern")
         .agg(F.min(F.struct("n_fixed", "template"))["template"].alias("template"))

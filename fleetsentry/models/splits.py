@@ -5,13 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsentry.functions.clock import DAY, period_start
+from fleetsentry.functions.clock import DAY, instant, period_start
 
 
 def cut_time(rows: DataFrame, cut: Callable[[Column], Column]) -> Column:
     """What `cut` makes of the latest `event_time`, as a constant that scans can filter on."""
-    micros = rows.agg(F.unix_micros(cut(F.max("event_time")))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+    return instant(rows.agg(F.unix_micros(cut(F.max("event_time")))).first()[0])
 
 
 def split_at_last_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,8 @@ WITH calls AS (
     FROM telemetry
     WHERE event_type = 'sudo_command' AND event_time IS NOT NULL AND length(command) >= 2
 ), commands AS (
-    SELECT row_number() OVER (ORDER BY command, is_new) AS id, command, is_new, count(*) AS n_events,
+    SELECT row_number() OVER (ORDER BY command, is_new) AS id, command, is_new,
+        count(*) AS n_events,
         string_split(command, '') AS letters
     FROM calls GROUP BY command, is_new
 ), pairs AS (
@@ -16,7 +17,8 @@ WITH calls AS (
         (coalesce(n_pair, 0) + 1) / (coalesce(n_first, 0) + (SELECT size FROM alphabet))
     )) AS surprise
     FROM pairs
-    LEFT JOIN (SELECT a, b, count(*) AS n_pair FROM pairs WHERE NOT is_new GROUP BY ALL) USING (a, b)
+    LEFT JOIN (SELECT a, b, count(*) AS n_pair FROM pairs WHERE NOT is_new GROUP BY ALL)
+        USING (a, b)
     LEFT JOIN (SELECT a, count(*) AS n_first FROM pairs WHERE NOT is_new GROUP BY ALL) USING (a)
     WHERE is_new
     GROUP BY id

@@ -1,9 +1,9 @@
 """Strict parsing of a text column that should hold exactly one JSON object.
 
-Spark's parsers stop after the first value and so accept '{"a":1} junk'. Here the text is parsed
-as an array element next to a seal, the text's own hash. The seal only lands in its place if the
-text is one complete value, and a text cannot forge its own hash. A single pass thus both checks
-and decodes. A repeated key takes its last value.
+Spark's parsers stop after the first value and so accept '{"a":1} junk'. Here the text is parsed as
+the first element of an array whose second is a seal, the text's own hash. The seal only lands in
+its place if the text is one complete value, and a text cannot spell out its own hash. A single
+pass thus both checks and decodes. A repeated key takes its last value.
 """
 
 from collections.abc import Mapping
@@ -11,56 +11,32 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsentry.functions.rows import computed_once
 from fleetsentry.schemas import ddl
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
 
-
-def _with_parsed(frame: DataFrame, parsed: Column) -> DataFrame:
+def with_json_object(frame: DataFrame, name: str, text: Column, kind: str = "variant") -> DataFrame:
+    """Add `name`, the object in `text` as a value of type `kind`; null if there is no object."""
     # Spark reads this setting when the plan runs, so it has to stay on in the session.
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # A filter cannot be pushed through a generator, where it would parse the text again.
-    return frame.withColumn("_parsed", F.explode(F.array(parsed)))
+    seal = F.xxhash64("_text")
+    sealed = F.concat(F.lit("["), "_text", F.lit(","), seal, F.lit("]"))
+    parsed = F.when(F.col("_text").rlike(r"\A\s*\{"), F.try_parse_json(sealed))
+    is_intact = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
+    record = F.when(is_intact, F.try_variant_get("_parsed", "$[0]", kind))
+    return (
+        frame.withColumn("_text", computed_once(text))
+        .withColumn("_parsed", computed_once(parsed))
+        .withColumn(name, computed_once(record))
+        .drop("_text", "_parsed")
+    )
 
 
 def with_json_fields(
     frame: DataFrame, name: str, text: Column, fields: Mapping[str, str]
 ) -> DataFrame:
-    """Add the struct `name` of the declared top-level keys; null if the text is no JSON object.
-
-    Fields are of type string or variant. Both take any value, so one mistyped field never spoils
-    another.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(
-        F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal
-    )
-    schema = f"items array<struct<{ddl(fields)}, _seal string>>, error string"
-    parsed = F.from_json(F.concat(sealed, F.lit('"}]}')), schema, _STRICT)
-    before, record, after = (F.get("_parsed.items", place) for place in range(3))
-    intact = F.col("_parsed.error").isNull() & (before["_seal"] == after["_seal"])
-    return (
-        _with_parsed(frame, parsed)
-        .withColumn(name, F.when(intact & (after["_seal"] == seal), record))
-        .drop("_parsed")
-    )
-
-
-def with_json_object(frame: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the variant `name` with all keys of the text; null if the text is no JSON object."""
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
-    record = F.try_variant_get("_parsed", "$[0]", "variant")
-    return (
-        _with_parsed(frame, parsed)
-        .withColumn(name, F.when(intact & text.rlike(r"\A\s*\{"), record))
-        .drop("_parsed")
-    )
+    """Add the struct `name` of the declared top-level keys. A mistyped one spoils no other."""
+    return with_json_object(frame, name, text, f"struct<{ddl(fields)}>")
 
 
 def explode_json_object(frame: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsentry.plans.detection import guessing, hunting, intrusions, logins, rules, triage
+from fleetsentry.plans.detection import guessing, hunting, intrusions, logins, rules, triage, tuning
 from fleetsentry.sources.tables import read_table
 
 
@@ -95,3 +95,9 @@ def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def rare_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs that run on only one or two hosts of the fleet."""
     return hunting.rare_programs(read_table(spark, data_dir, "telemetry"))
+
+
+def brute_force_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert volume, precision and recall of the brute-force rule at other thresholds."""
+    events = read_table(spark, data_dir, "telemetry")
+    return tuning.brute_force_backtest(events, read_table(spark, data_dir, "source_verdicts"))

@@ -15,7 +15,7 @@ TIMEOUT_SECONDS = 30
 # The event types that every healthy host sends at regular intervals.
 PERIODIC_TYPES = ("disk_usage", "listening_port", "memory_detail", "network_connection", "process")
 
-_TICKS_PER_TASK = 100_000
+TICKS_PER_TASK = 100_000
 
 
 def agent_status(
@@ -23,6 +23,7 @@ def agent_status(
 ) -> DataFrame:
     """Whether each registered agent is online as of the latest call that the registry received."""
     now = calls.where(is_sign_of_life()).agg(F.max("received_at")).scalar()
+    status = F.when(F.col("silence") <= timeout_seconds, "online").otherwise("offline")
     return (
         apply_calls(agents, calls)
         .withColumn("silence", seconds_between("last_heartbeat", now))
@@ -30,7 +31,7 @@ def agent_status(
             "agent_ip",
             "last_heartbeat",
             F.floor("silence").alias("silent_seconds"),
-            F.when(F.col("silence") <= timeout_seconds, "online").otherwise("offline").alias("status"),
+            status.alias("status"),
         )
     )
 
@@ -73,14 +74,14 @@ def _running_totals(ticks: DataFrame, changes: DataFrame, last_tick: int) -> Dat
     """Sum the changes up to each tick. A block of ticks starts with the totals of those before."""
     counters = ("online", "seen")
     sums = [F.sum(name).alias(name) for name in counters]
-    block = F.floor(F.col("number") / _TICKS_PER_TASK)
-    last_block = last_tick // _TICKS_PER_TASK
+    block = F.floor(F.col("number") / TICKS_PER_TASK)
+    last_block = last_tick // TICKS_PER_TASK
     carried = (
         changes.groupBy(block.alias("block"))
         .agg(*sums)
         .where(F.col("block") < last_block)
         .withColumn("later", F.explode(F.sequence(F.col("block") + 1, F.lit(last_block))))
-        .select((F.col("later") * _TICKS_PER_TASK).alias("number"), *counters)
+        .select((F.col("later") * TICKS_PER_TASK).alias("number"), *counters)
     )
     steps = changes.unionByName(carried).groupBy("number").agg(*sums)
     so_far = Window.partitionBy(block).orderBy("number")
@@ -89,19 +90,19 @@ def _running_totals(ticks: DataFrame, changes: DataFrame, last_tick: int) -> Dat
     )
 
 
-def collector_coverage(events: DataFrame, agents: DataFrame, recent_seconds: int = DAY) -> DataFrame:
+def collector_coverage(
+    events: DataFrame, agents: DataFrame, recent_seconds: int = DAY
+) -> DataFrame:
     """Per host in the registry or the events: the periodic types that it has not sent lately."""
-    arrivals = (
-        events.where(present("agent_ip"))
-        .groupBy("agent_ip")
-        .agg(
-            F.max("received_at").alias("last_received"),
-            *(F.max(F.when(of_type(name), F.col("received_at"))).alias(name) for name in PERIODIC_TYPES),
-        )
-    )
-    registered = agents.where(present("agent_ip")).select("agent_ip", F.lit(True).alias("registered"))
-    since = events.agg(shifted(F.max("received_at"), -recent_seconds)).scalar()
-    missing = [F.when(F.col(name) >= F.col("since"), None).otherwise(name) for name in PERIODIC_TYPES]
+    received = F.col("received_at")
+    latest = [F.max(F.when(of_type(name), received)).alias(name) for name in PERIODIC_TYPES]
+    arrivals = events.groupBy("agent_ip").agg(F.max(received).alias("last_received"), *latest)
+    registered = agents.select("agent_ip", F.lit(True).alias("registered"))
+    since = events.agg(shifted(F.max(received), -recent_seconds)).scalar()
+    missing = [
+        F.when(F.col(name).isNull() | (F.col(name) < F.col("since")), name)
+        for name in PERIODIC_TYPES
+    ]
     n_missing = F.size("missing_types")
     coverage = (
         F.when(n_missing == 0, "complete")
@@ -110,6 +111,7 @@ def collector_coverage(events: DataFrame, agents: DataFrame, recent_seconds: int
     )
     return (
         arrivals.join(registered, "agent_ip", "full")
+        .where(present("agent_ip"))
         .withColumn("since", since)
         .select(
             "agent_ip",

@@ -7,7 +7,8 @@ WITH arrivals AS (
 SELECT agent_ip, agents.agent_ip IS NOT NULL AS registered, last_received,
     [
         name
-        FOR name IN ['disk_usage', 'listening_port', 'memory_detail', 'network_connection', 'process']
+        FOR name IN
+            ['disk_usage', 'listening_port', 'memory_detail', 'network_connection', 'process']
         IF NOT coalesce(list_contains(recent, name), false)
     ] AS missing_types,
     CASE len(missing_types) WHEN 0 THEN 'complete' WHEN 5 THEN 'silent' ELSE 'partial' END

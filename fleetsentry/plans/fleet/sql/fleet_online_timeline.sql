@@ -6,7 +6,8 @@ WITH calls AS (
     ))) AS tick
     FROM calls
 )
-SELECT tick, count(DISTINCT agent_ip) FILTER (received_at >= tick - INTERVAL 30 SECONDS) AS n_online,
+SELECT tick,
+    count(DISTINCT agent_ip) FILTER (received_at >= tick - INTERVAL 30 SECONDS) AS n_online,
     count(DISTINCT agent_ip) - n_online AS n_offline
 FROM ticks JOIN calls ON received_at <= tick
 GROUP BY tick

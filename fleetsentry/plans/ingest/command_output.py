@@ -114,8 +114,8 @@ def memory_usage(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.max(F.when(_token(1) == label, amount)).alias(name)
         for name, label in _MEMORY_LABELS.items()
     ]
-    used = F.col("mem_used_kb").cast("decimal(21,0)")
-    percent = F.try_divide(used * 100, F.col("mem_total_kb")).try_cast("bigint")
+    hundredfold, total = F.col("mem_used_kb").cast("decimal(21,0)") * 100, F.col("mem_total_kb")
+    percent = F.try_divide(hundredfold - F.try_mod(hundredfold, total), total).try_cast("bigint")
     return (
         _tokenized(lines, "meminfo")
         .where(present("agent_ip", "event_time") & (F.col("line") != ""))

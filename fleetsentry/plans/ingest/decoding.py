@@ -186,3 +186,18 @@ def default_timestamp(docs: DataFrame, ingest_time: Column | str = "broker_time"
     """Give documents without a readable time the time of their arrival, and add `event_date`."""
     timed = docs.withColumn("event_time", F.coalesce("event_time", ingest_time))
     return timed.withColumn("event_date", utc_date("event_time"))
+
+
+def searchable(docs: DataFrame) -> DataFrame:
+    """Archived documents in the shape that searches read.
+
+    The `message` of a JSON document is its values, so that a search for 'user' or 'port' does not
+    match every record that has such a key.
+    """
+    values = F.array_join(F.map_values(F.from_json("body", "map<string,string>")), " ")
+    return docs.select(
+        "doc_id",
+        "event_time",
+        F.from_json("body", "agent_ip string")["agent_ip"].alias("agent_ip"),
+        F.coalesce("message", values).alias("message"),
+    )

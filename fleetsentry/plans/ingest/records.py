@@ -30,10 +30,11 @@ def to_raw_messages(records: DataFrame) -> DataFrame:
 
     Null columns are left out. A list of `cores` becomes keys such as `cpu0.p_user`.
     """
-    fields = [F.col(name).alias(json_key(name)) for name in records.columns if name not in _NOT_SENT]
-    payload = json_message(to_epoch_seconds("event_time").alias("@timestamp"), *fields)
+    sent = [F.col(name).alias(json_key(name)) for name in records.columns if name not in _NOT_SENT]
+    payload = json_message(to_epoch_seconds("event_time").alias("@timestamp"), *sent)
     if "cores" in records.columns:
-        payload = F.concat(F.lit("{"), F.concat_ws(",", _core_members(), F.substr(payload, F.lit(2))))
+        after_brace = F.substr(payload, F.lit(2))
+        payload = F.concat(F.lit("{"), F.concat_ws(",", _core_members(), after_brace))
     return records.select("origin", payload.alias("payload"))
 
 

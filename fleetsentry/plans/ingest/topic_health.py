@@ -26,7 +26,7 @@ _OFFSETS_PER_TASK = 100_000
 
 
 def ingest_quality_report(messages: DataFrame) -> DataFrame:
-    """Rows, messages and bytes per hour and `status`: 'ok', or the first reason for being unusable."""
+    """Rows, messages and bytes per hour and `status`: 'ok', or the first fault that applies."""
     record = F.col("record")
     size = F.coalesce(F.octet_length("payload"), F.lit(0))
     is_known = json_string(record["type"]).isin(*EVENT_TYPES).eqNullSafe(True)

@@ -46,7 +46,8 @@ def connection_fanout(
     sweeps = "stack(2, 'HOST_SWEEP', port, 'PORT_SWEEP', host) AS (sweep_type, target)"
     return (
         sightings(events, "agent_ip", "event_time")
-        .select("agent_ip", period_start("event_time", window_seconds).alias("window_start"), remote)
+        .withColumn("window_start", period_start("event_time", window_seconds))
+        .select("agent_ip", "window_start", remote)
         .distinct()
         .withColumns({"host": host_of(remote), "port": port_of(remote)})
         .where((F.col("host") != "") & F.col("port").rlike(r"\A[0-9]+\z"))

@@ -8,6 +8,7 @@ WITH contacts AS (
         count(DISTINCT host) AS n_distinct
     FROM contacts GROUP BY ALL
     UNION ALL
-    SELECT agent_ip, window_start, 'PORT_SWEEP', host, count(DISTINCT port) FROM contacts GROUP BY ALL
+    SELECT agent_ip, window_start, 'PORT_SWEEP', host, count(DISTINCT port)
+        FROM contacts GROUP BY ALL
 )
 SELECT * FROM sweeps WHERE n_distinct >= 20

@@ -11,6 +11,13 @@ from fleetsentry.schemas import CORE_CPU_METRICS, HOST_CPU_METRICS
 ROLLUP_SECONDS = 5 * MINUTE
 HISTORY_SAMPLES = 20
 
+_FIGURES = {
+    "n_readings": F.count,
+    "min_reading": F.min,
+    "mean_reading": F.avg,
+    "max_reading": F.max,
+}
+
 # Keeps floating-point noise in the mean of a flat series from looking like a rise.
 _NOISE = 0.000001
 
@@ -29,6 +36,10 @@ def cpu_series(samples: DataFrame) -> DataFrame:
     )
 
 
+def _figures(reading: str) -> list[Column]:
+    return [aggregate(reading).alias(name) for name, aggregate in _FIGURES.items()]
+
+
 def metric_rollup(samples: DataFrame, window_seconds: int = ROLLUP_SECONDS) -> DataFrame:
     """Count, minimum, mean and maximum per host, metric, core and epoch-aligned window.
 
@@ -42,22 +53,26 @@ def metric_rollup(samples: DataFrame, window_seconds: int = ROLLUP_SECONDS) -> D
     hosts = timed.select(*window, *(F.col(host).alias(core) for core, host in metrics.items()))
 
     def summary(core_metric: str, host_metric: str) -> Column:
-        return F.struct(
-            F.when(present("core"), core_metric).otherwise(host_metric).alias("metric"),
-            F.count(core_metric).alias("n_readings"),
-            F.min(core_metric).alias("min_reading"),
-            F.avg(core_metric).alias("mean_reading"),
-            F.max(core_metric).alias("max_reading"),
-        )
+        name = F.when(present("core"), core_metric).otherwise(host_metric)
+        return F.struct(name.alias("metric"), *_figures(core_metric))
 
-    figures = ["n_readings", "min_reading", "mean_reading", "max_reading"]
     return (
         cores.unionByName(hosts, allowMissingColumns=True)
         .groupBy("agent_ip", "core", "window_start")
         .agg(F.array(*(summary(*names) for names in metrics.items())).alias("summaries"))
         .select("*", F.inline("summaries"))
         .where(F.col("n_readings") > 0)
-        .select("agent_ip", "metric", "core", "window_start", *figures)
+        .select("agent_ip", "metric", "core", "window_start", *_FIGURES)
+    )
+
+
+def reading_rollup(readings: DataFrame, window_seconds: int = ROLLUP_SECONDS) -> DataFrame:
+    """The same rollup for a series of any metrics, given as one `reading` per row."""
+    window_start = period_start("event_time", window_seconds).alias("window_start")
+    return (
+        readings.where(present("agent_ip", "event_time"))
+        .groupBy("agent_ip", "metric", "core", window_start)
+        .agg(*_figures("reading"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetsentry.plans.ingest.decoding import distinct_messages, host_metrics
 from fleetsentry.plans.performance import cpu, disks, processes, thresholds
 from fleetsentry.sources.tables import read_table
 
@@ -11,6 +12,12 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpu.metric_rollup(read_table(spark, data_dir, "cpu_samples"))
 
 
+def topic_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic's CPU, memory, disk and interface metrics in five-minute windows."""
+    messages = distinct_messages(read_table(spark, data_dir, "topic_messages"))
+    return cpu.reading_rollup(host_metrics(messages))
+
+
 def cpu_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host CPU samples far above the host's own recent history."""
     return cpu.cpu_spikes(read_table(spark, data_dir, "cpu_samples"))

@@ -2,12 +2,14 @@
 
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.clock import seconds_between, shifted
 from fleetsentry.functions.rows import present
 from fleetsentry.operators.joins import lookup_join
+from fleetsentry.operators.lineage import materialize
+from fleetsentry.operators.ordered import time_slice
 from fleetsentry.operators.sessions import Measure, runs
 from fleetsentry.operators.temporal import Reach, Timed, asof_join
 from fleetsentry.schemas import HOST_CPU_METRICS
@@ -51,32 +53,19 @@ def threshold_episodes(samples: DataFrame, rules: DataFrame, gap_seconds: int =
     A breach starts pending, fires at the first sample after the hold, and resolves at the next
     sample that is in order. If the host falls silent for over `gap_seconds`, it ends unresolved.
     """
-    series = (
-        samples.where(present("agent_ip", "event_time"))
-        .groupBy("agent_ip", "event_time")
-        .agg(*(F.max(metric).alias(metric) for metric in HOST_CPU_METRICS))
-        .unpivot(["agent_ip", "event_time"], list(HOST_CPU_METRICS), "metric", "reading")
-        .where(present("reading"))
-    )
     conditions = _usable(rules).withColumn("hold", F.greatest("hold_seconds", F.lit(0)))
-    judged = lookup_join(series, conditions, ["metric"], ["agent_ip", "event_time"])
-    stretches = runs(
-        judged.withColumn("breached", _holds("reading")),
-        ["rule_id", "agent_ip"],
-        "event_time",
-        ["breached"],
-        gap_seconds,
-        measures={"n_samples": Measure(F.count("*"), F.sum)},
-    )
+    judged = materialize(_judged_samples(samples, conditions))
+    watch = ["rule_id", "agent_ip"]
+    n_samples = {"n_samples": Measure(F.count("*"), F.sum)}
     lasting = (
-        lookup_join(stretches.where("breached"), conditions, ["rule_id"], ["first_time"])
+        runs(judged, watch, "event_time", ["breached", "hold"], gap_seconds, measures=n_samples)
         .withColumn("due", shifted("first_time", F.col("hold")))
-        .where(F.col("due") <= F.col("last_time"))
+        .where(F.col("breached") & (F.col("due") <= F.col("last_time")))
     )
     fired = asof_join(
         Timed(lasting, "due"),
-        Timed(series),
-        ["agent_ip", "metric"],
+        Timed(judged.where("breached")),
+        watch,
         Reach(gap_seconds),
         F.min("event_time"),
         "fired_at",
@@ -84,11 +73,40 @@ def threshold_episodes(samples: DataFrame, rules: DataFrame, gap_seconds: int =
     )
     is_resolved = seconds_between("last_time", "next_time") <= gap_seconds
     return fired.select(
-        "rule_id",
-        "agent_ip",
+        *watch,
         F.col("first_time").alias("started_at"),
         "fired_at",
         F.col("last_time").alias("last_at"),
         F.when(is_resolved, F.col("next_time")).alias("resolved_at"),
         "n_samples",
     )
+
+
+def _judged_samples(samples: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Per rule, the samples that breach it and those that may end a breach.
+
+    Most samples are in order and follow one that was, so they are dropped before they are shuffled
+    once for every rule. The first of a time slice is always kept.
+    """
+    by_time = Window.partitionBy("agent_ip", time_slice("event_time")).orderBy("event_time")
+    readings = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.col(metric).alias("reading"),
+            F.expr(f"lag({metric}) IGNORE NULLS").over(by_time).alias("previous"),
+        )
+        for metric in HOST_CPU_METRICS
+    ]
+    series = (
+        samples.where(present("agent_ip", "event_time"))
+        .groupBy("agent_ip", "event_time")
+        .agg(*(F.max(metric).alias(metric) for metric in HOST_CPU_METRICS))
+        .withColumn("readings", F.array(*readings))
+        .select("agent_ip", "event_time", F.inline_outer("readings"))
+        .where(present("reading"))
+    )
+    return (
+        lookup_join(series, conditions, ["metric"], ["agent_ip", "event_time"])
+        .where(_holds("reading") | F.col("previous").isNull() | _holds("previous"))
+        .select("rule_id", "hold", "agent_ip", "event_time", _holds("reading").alias("breached"))
+    )

@@ -17,7 +17,8 @@ WITH occurrences AS (
     GROUP BY ALL
 )
 SELECT search_id,
-    row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, doc_id)::INT AS hit_rank,
+    row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, doc_id)::INT
+        AS hit_rank,
     doc_id, score
 FROM scores
 QUALIFY hit_rank <= 10

@@ -3,9 +3,10 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetsentry.functions.clock import instant
 from fleetsentry.operators.lineage import cached
 from fleetsentry.schemas import POSITION
 from fleetsentry.session import PRUNABLE_TIMESTAMPS, default_settings
@@ -14,11 +15,6 @@ from fleetsentry.sources.storage import Storage
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_name(column: str, value: object) -> str:
-    """The folder name that Spark gives a partition of a date, a number or a plain word."""
-    return f"{column}={NULL_PARTITION if value is None else value}"
-
-
 def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows as the folder `load=<load>`, all at once, unless that load is there already."""
     spark = rows.sparkSession
@@ -31,6 +27,36 @@ def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[st
     storage.move(draft, target)
 
 
+def append_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Append rows in files of even size, however unevenly they fall into the partitions."""
+    with default_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
+        balanced = rows.hint("rebalance", *partition_by)
+        balanced.write.parquet(path, mode="append", partitionBy=list(partition_by))
+
+
+def stored_alongside(
+    rows: DataFrame, path: str, partition_by: Sequence[str], time: str
+) -> DataFrame:
+    """The stored rows in the partitions and the range of `time` that `rows` fall in.
+
+    No other folder is even listed, so the cost does not grow with the age of the table. Partition
+    values are dates, numbers or plain words.
+    """
+    spark, micros = rows.sparkSession, F.unix_micros(time)
+    partitions = rows.groupBy(*partition_by).agg(F.min(micros), F.max(micros)).collect()
+
+    def folder_of(partition: Row) -> str:
+        values = (NULL_PARTITION if value is None else value for value in partition)
+        return "/".join([path, *map("{}={}".format, partition_by, values)])
+
+    folders = list(filter(Storage(spark).exists, map(folder_of, partitions)))
+    if not folders:
+        return rows.limit(0)
+    first, last = min(row[-2] for row in partitions), max(row[-1] for row in partitions)
+    stored = spark.read.load(folders, "parquet", rows.schema, basePath=path)
+    return stored.where(F.col(time).between(instant(first), instant(last)))
+
+
 def append_new_messages(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Append rows made from topic messages, leaving out positions that are stored already.
 
@@ -39,35 +65,10 @@ def append_new_messages(rows: DataFrame, path: str, partition_by: Sequence[str])
     table itself is the memory: replays of any age are recognised, and a write that broke off is
     completed by the next.
     """
-    spark = rows.sparkSession
-
-    def append(new_rows: DataFrame) -> None:
-        with default_settings(spark, PRUNABLE_TIMESTAMPS):
-            balanced = new_rows.hint("rebalance", *partition_by)
-            balanced.write.parquet(path, mode="append", partitionBy=list(partition_by))
-
-    if not Storage(spark).names_in(path):
-        append(rows)
+    if not Storage(rows.sparkSession).names_in(path):
+        append_partitioned(rows, path, partition_by)
         return
     with cached(rows):
-        append(_unstored(rows, path, partition_by))
-
-
-def _unstored(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    storage = Storage(rows.sparkSession)
-    arrival = F.unix_micros("broker_time")
-    partitions = rows.groupBy(*partition_by).agg(
-        F.min(arrival).alias("first"), F.max(arrival).alias("last")
-    )
-    touched = {
-        "/".join([path, *(partition_name(name, row[name]) for name in partition_by)]): row
-        for row in partitions.collect()
-    }
-    folders = [folder for folder in touched if storage.exists(folder)]
-    if not folders:
-        return rows
-    first = F.timestamp_micros(F.lit(min(row["first"] for row in touched.values())))
-    last = F.timestamp_micros(F.lit(max(row["last"] for row in touched.values())))
-    reader = rows.sparkSession.read.schema(rows.select(*POSITION, "broker_time").schema)
-    stored = reader.parquet(*folders).where(F.col("broker_time").between(first, last))
-    return rows.join(stored, list(POSITION), "left_anti").select(rows.columns)
+        stored = stored_alongside(rows, path, partition_by, "broker_time").select(*POSITION)
+        new_rows = rows.join(stored, list(POSITION), "left_anti").select(rows.columns)
+        append_partitioned(new_rows, path, partition_by)

@@ -1,16 +1,20 @@
 """Log files and command output of the fleet, as rows of raw lines."""
 
-from urllib.parse import quote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsentry.functions.text import non_empty
 from fleetsentry.schemas import TABLES, ddl
-from fleetsentry.sources.appends import append_once
+from fleetsentry.sources.appends import NULL_PARTITION, append_once
 from fleetsentry.sources.storage import Storage
 from fleetsentry.sources.tables import stream_files
 
 
+def _unescaped(text: Column) -> Column:
+    """Undo %-escapes. Unlike in a query string, a plus sign in a path stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def read_log_files(
     spark: SparkSession, path: str, tag: str | None = None, streaming: bool = False
 ) -> DataFrame:
@@ -22,12 +26,11 @@ def read_log_files(
     file once, so files must appear complete, as rotated or uploaded ones do.
     """
     reader = spark.readStream if streaming else spark.read
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit(quote("+"))))
+    location = _unescaped(F.col("_metadata.file_path"))
 
-    def from_folder(name: str):
-        escaped = F.regexp_extract("file_path", f"/{name}=([^/]*)/", 1)
-        value = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit(quote("+"))))
-        return F.nullif(F.coalesce(value, escaped), F.lit(""))
+    def from_folder(name: str) -> Column:
+        value = non_empty(F.regexp_extract("file_path", f"/{name}=([^/]*)/", 1))
+        return _unescaped(F.nullif(value, F.lit(NULL_PARTITION)))
 
     collected_at = F.timestamp_seconds(from_folder("collected_at").try_cast("decimal(17,6)"))
     return (

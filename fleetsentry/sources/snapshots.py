@@ -26,7 +26,8 @@ class SnapshotTable:
 
     Nothing is overwritten, so a run that stops midway leaves the previous version readable. The
     pointer names the folder of each partition, and a change rewrites only the partitions that it
-    touches. Partition values are dates or numbers. A table has one writer at a time.
+    touches. Partition values are dates or numbers. A table has one writer at a time, which never
+    removes files of other runs.
     """
 
     def __init__(
@@ -103,6 +104,12 @@ class SnapshotTable:
             stored = self.read(self._partitions_of(changes))
             self.replace(changes.unionByName(stored.join(changes, list(key), "left_anti")))
 
+    def discard_own_history(self) -> None:
+        """Remove at once the superseded versions that this object wrote, and nothing else."""
+        while len(self._recent_paths) > 1:
+            self._recent_paths.popleft()
+        self._storage.remove_owned(keep=set().union(*self._recent_paths))
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version no longer reads, for the owner to dispose of."""
         on_disk = (self._folders_of(version) for version in self._storage.names_in(self.path))

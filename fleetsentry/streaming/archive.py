@@ -48,7 +48,8 @@ def start_replay(topic: Topic, start: Start, path: str, run: StreamRun) -> Strea
         dated = distinct_messages(batch.rows).withColumn("broker_date", utc_date("broker_time"))
         append_new_messages(dated, path, ["broker_date"])
 
-    return run.each_batch("replay", topic.stream(start, run.progress("replay"), bounded=True), deliver)
+    messages = topic.stream(start, run.progress("replay"), bounded=True)
+    return run.each_batch("replay", messages, deliver)
 
 
 def replay_summary(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsentry.functions.clock import period_number
+from fleetsentry.functions.clock import instant, period_number
 from fleetsentry.functions.rows import of_type, present
 from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import cached
@@ -23,6 +23,7 @@ _FAILURES = "source_ip string, event_time timestamp, user_name string, agent_ip
 def start_attack_sessions(
     events: DataFrame,
     path: str,
+    log_path: str,
     run: StreamRun,
     gap_seconds: int = FAILURE_WINDOW_SECONDS,
     min_failures: int = MIN_FAILURES,
@@ -30,16 +31,13 @@ def start_attack_sessions(
     """Append to `path` each ended session of at least `min_failures` failed logins of one source.
 
     An attack may try millions of names, too many to hold in one session's state. So a first stream
-    logs the failures, and a second follows the log and keeps only bounds and a count per session.
-    When a session ends, its distinct users and hosts are counted in the log.
+    logs the failures to `log_path`, and a second follows that log and keeps only bounds and a count
+    per session. When a session ends, its distinct users and hosts are counted in the log.
     """
-    spark, log_path = events.sparkSession, run.progress("failures")
+    spark = events.sparkSession
     failures = events.where(of_type("auth_failure") & present("source_ip", "event_time"))
-    logging = run.append(
-        "failure_log", failures.select("source_ip", "event_time", "user_name", "agent_ip"), log_path
-    )
-    if not run.live:
-        run.wait(logging)
+    entries = failures.select("source_ip", "event_time", "user_name", "agent_ip")
+    logging = run.upstream(run.append("failure_log", entries, log_path))
 
     ended = (
         bound_lateness(stream_files(spark, log_path, _FAILURES))
@@ -58,10 +56,10 @@ def start_attack_sessions(
             since = attacks.agg(F.unix_micros(F.min("first_time"))).first()[0]
             if since is not None:
                 logged = read_stored(spark, log_path, _FAILURES)
-                recent = logged.where(F.col("event_time") >= F.timestamp_micros(F.lit(since)))
+                recent = logged.where(F.col("event_time") >= instant(since))
                 append_once(_with_targets(attacks, recent, gap_seconds), path, batch.name)
 
-    return [logging, run.each_batch("attack_sessions", ended, report)]
+    return [*logging, run.each_batch("attack_sessions", ended, report)]
 
 
 def _with_targets(attacks: DataFrame, failures: DataFrame, gap_seconds: int) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetsentry.functions.clock import HOUR, period_number
 from fleetsentry.functions.json_values import JSON_FORMAT
 from fleetsentry.functions.rows import present
 from fleetsentry.operators.lineage import cached
 from fleetsentry.plans.ingest import command_output, log_lines
 from fleetsentry.plans.ingest.records import merge_sources, to_raw_messages
 from fleetsentry.schemas import EVENT_TYPES
-from fleetsentry.sources.appends import append_once
-from fleetsentry.sources.tables import read_stored
+from fleetsentry.sources.appends import append_partitioned, stored_alongside
 from fleetsentry.sources.topics import Topic
 from fleetsentry.streaming.runner import Batch, StreamRun
 
@@ -56,26 +56,22 @@ def _to_messages(records_by_type: dict[str, DataFrame]) -> DataFrame:
         name: records.withColumn("event_type", F.lit(name)) if name in EVENT_TYPES else records
         for name, records in records_by_type.items()
     }
-    stamps = {"record_type": F.col("origin"), "event_time": F.coalesce("event_time", "collected_at")}
-    return to_raw_messages(merge_sources(typed).withColumns(stamps))
+    timed = merge_sources(typed).withColumn("event_time", F.coalesce("event_time", "collected_at"))
+    return to_raw_messages(timed.withColumn("record_type", F.col("origin")))
 
 
 def _publish_snapshots(batch: Batch, topic: Topic, ledger: str) -> None:
     """Publish each memory snapshot once, even if some of its lines are delivered again later."""
-    snapshots = command_output.memory_usage(batch.rows, keep=_ENVELOPE[1:])
-    published = read_stored(
-        snapshots.sparkSession, ledger, "agent_ip string, collected_at timestamp, load string"
-    )
-    with cached(snapshots):
-        oldest = snapshots.agg(F.unix_micros(F.min("collected_at"))).first()[0]
-        if oldest is None:
-            return
-        earlier = published.where(F.col("load") != batch.name).where(
-            F.col("collected_at") >= F.timestamp_micros(F.lit(oldest))
+    with cached(command_output.memory_usage(batch.rows, keep=_ENVELOPE[1:])) as snapshots:
+        entries = snapshots.select(
+            *_SNAPSHOT,
+            F.lit(batch.name).alias("batch"),
+            period_number("collected_at", HOUR).alias("hour"),
         )
-        new = snapshots.join(earlier, _SNAPSHOT, "left_anti")
+        earlier = stored_alongside(entries, ledger, ["hour"], "collected_at")
+        new = snapshots.join(earlier.where(F.col("batch") != batch.name), _SNAPSHOT, "left_anti")
         batch.publish(_to_messages({"memory_detail": new}), topic)
-        append_once(snapshots.select(_SNAPSHOT), ledger, batch.name)
+        append_partitioned(entries, ledger, ["hour"])
 
 
 def collected_counts(topic: Topic) -> DataFrame:

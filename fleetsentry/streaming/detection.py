@@ -58,16 +58,17 @@ def events_on_topic(messages: DataFrame) -> EventSource:
     return events_of
 
 
-def start_detections(raw: Topic, alerts: Topic, run: StreamRun) -> list[StreamingQuery]:
-    """Start one stream per rule, so that a quiet event type holds back no other rule's clock.
+def read_topic(topic: Topic, run: StreamRun, reader: str) -> DataFrame:
+    """A reader's messages. A first run starts at the end if it is live, else at the beginning."""
+    return topic.stream("latest" if run.live else "earliest", run.progress(reader))
 
-    A first live run starts at the end of the topic, and any other first run at its beginning.
-    """
-    start, queries = "latest" if run.live else "earliest", []
-    for name, rule in LIVE_RULES.items():
-        messages = raw.stream(start, run.progress(name))
-        queries.append(publish_alerts(name, rule(events_on_topic(messages)), alerts, run))
-    return queries
+
+def start_detections(raw: Topic, alerts: Topic, run: StreamRun) -> list[StreamingQuery]:
+    """Start one stream per rule, so that a quiet event type holds back no other rule's clock."""
+    return [
+        publish_alerts(name, rule(events_on_topic(read_topic(raw, run, name))), alerts, run)
+        for name, rule in LIVE_RULES.items()
+    ]
 
 
 def run_detections(raw: Topic, alerts: Topic, run: StreamRun) -> None:

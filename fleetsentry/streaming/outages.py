@@ -34,9 +34,11 @@ def start_agent_outages(
     def update(batch: Batch) -> None:
         with cached(presence_spans(batch.rows, timeout_seconds)) as spans:
             first_hour = spans.agg(period_number(F.min("first_time"), HOUR)).first()[0]
+            if first_hour is None and table.exists():
+                return
 
             def may_change(back_hour: str | None) -> bool:
-                return back_hour is None or (first_hour is not None and int(back_hour) >= first_hour)
+                return back_hour is None or int(back_hour) >= first_hour
 
             if table.exists():
                 spans = spans.unionByName(table.read(may_change).select(spans.columns))
@@ -59,5 +61,5 @@ def _with_outages(spans: DataFrame, timeout_seconds: int) -> DataFrame:
 
 def read_outages(table: SnapshotTable) -> DataFrame:
     """The outages so far. `back_at` is null while one goes on."""
-    outages = table.read().where(present("offline_at"))
-    return outages.select("agent_ip", F.col("last_time").alias("last_seen"), "offline_at", "back_at")
+    outages = table.read().where(present("offline_at")).withColumnRenamed("last_time", "last_seen")
+    return outages.select("agent_ip", "last_seen", "offline_at", "back_at")

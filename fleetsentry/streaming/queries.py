@@ -1,13 +1,16 @@
-"""The streaming jobs, each run over the backlog in a data folder, with its output read back."""
+"""The streaming jobs over the tables of a data folder, with their output read back."""
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetsentry.functions.clock import DAY, period_number
-from fleetsentry.plans.ingest.decoding import route_by_type
+from fleetsentry.plans.ingest.decoding import route_by_type, searchable
+from fleetsentry.plans.search.matching import search_logs
 from fleetsentry.session import run_folder
 from fleetsentry.sources.log_files import land_lines, stream_landed_lines
 from fleetsentry.sources.snapshots import SnapshotTable
@@ -28,108 +31,143 @@ from fleetsentry.streaming import (
 from fleetsentry.streaming.runner import StreamRun
 
 
-def _new_run(spark: SparkSession, job: str) -> tuple[StreamRun, str]:
-    """A backlog run without earlier progress, and a folder for its output."""
-    folder = run_folder(spark, job)
-    return StreamRun(f"{folder}/progress"), f"{folder}/output"
+@dataclass(frozen=True)
+class Job:
+    """The folder in which a job keeps its progress and output, and whether it keeps running.
+
+    Without a `home` it starts from nothing, in a new folder.
+    """
+
+    home: str = ""
+    live: bool = False
+
+    def prepare(self, spark: SparkSession, name: str) -> tuple[StreamRun, str]:
+        """How the job's streams run, and its output folder."""
+        home = self.home or run_folder(spark, name)
+        return StreamRun(f"{home}/progress", self.live), f"{home}/output"
+
+
+ONCE = Job()
 
 
 def _raw_topic(spark: SparkSession, data_dir: str) -> Topic:
     return FolderTopic(spark, table_path(data_dir, "topic_messages"))
 
 
-def _detect(spark: SparkSession, data_dir: str) -> tuple[StreamRun, Topic]:
-    run, output = _new_run(spark, "detection")
+def _detect(spark: SparkSession, data_dir: str, job: Job) -> tuple[StreamRun, Topic]:
+    run, output = job.prepare(spark, "detection")
     alerts = open_topic(spark, output, ALERT_TOPIC)
     detection.run_detections(_raw_topic(spark, data_dir), alerts, run)
     return run, alerts
 
 
-def threat_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def threat_detection_job(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The alerts that the four rules publish for the raw topic."""
-    _, alerts = _detect(spark, data_dir)
+    _, alerts = _detect(spark, data_dir, job)
     return detection.alert_overview(detection.read_alerts(alerts))
 
 
-def alert_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_batch_counts(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """How many alerts each non-empty batch of the detection job produced, per rule."""
-    run, _ = _detect(spark, data_dir)
+    run, _ = _detect(spark, data_dir, job)
     return detection.alert_batch_counts(spark, run)
 
 
-def _run_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    run, output = _new_run(spark, rule)
+def _run_rule(spark: SparkSession, data_dir: str, job: Job, rule: str) -> DataFrame:
+    run, output = job.prepare(spark, rule)
     events = stream_table(spark, data_dir, "telemetry")
     alerts = detection.LIVE_RULES[rule](partial(route_by_type, events))
     run.wait(run.append(rule, alerts, output))
     return read_stored(spark, output, alerts.schema)
 
 
-def stream_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_brute_force(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The brute-force alerts of the event stream's closed windows."""
-    return _run_rule(spark, data_dir, "brute_force").drop("alert_time")
+    return _run_rule(spark, data_dir, job, "brute_force").drop("alert_time")
 
 
-def stream_privilege_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_privilege_escalation(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The escalation alerts of the event stream."""
-    return _run_rule(spark, data_dir, "privilege_escalation")
+    return _run_rule(spark, data_dir, job, "privilege_escalation")
 
 
-def stream_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enriched_alerts(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The event stream's port and CPU alerts, published with their host's registry entry."""
-    run, output = _new_run(spark, "enriched_alerts")
-    topic, events = open_topic(spark, output, ALERT_TOPIC), stream_table(spark, data_dir, "telemetry")
+    run, output = job.prepare(spark, "enriched_alerts")
+    events = stream_table(spark, data_dir, "telemetry")
+    topic = open_topic(spark, output, ALERT_TOPIC)
     read_agents = partial(read_table, spark, data_dir, "agents")
     run.wait(notifications.start_enriched_alerts(events, read_agents, topic, run))
     return detection.read_alerts(topic, notifications.ENRICHED_ALERT_FIELDS)
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_alerts(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """Every hit of a saved search in the stream of log documents."""
-    run, output = _new_run(spark, "search_alerts")
+    run, output = job.prepare(spark, "search_alerts")
     docs = stream_table(spark, data_dir, "syslog_docs")
     searches = read_table(spark, data_dir, "saved_searches")
     run.wait(notifications.start_search_alerts(docs, searches, output, run))
     return read_stored(spark, output, notifications.SEARCH_HITS)
 
 
-def stream_attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attack_sessions(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The attacks in the event stream that have ended."""
-    run, output = _new_run(spark, "attack_sessions")
-    events = stream_table(spark, data_dir, "telemetry")
-    run.wait(*attack_sessions.start_attack_sessions(events, output, run))
-    return read_stored(spark, output, attack_sessions.ATTACKS)
+    run, output = job.prepare(spark, "attack_sessions")
+    events, path = stream_table(spark, data_dir, "telemetry"), f"{output}/attacks"
+    run.wait(*attack_sessions.start_attack_sessions(events, path, f"{output}/failures", run))
+    return read_stored(spark, path, attack_sessions.ATTACKS)
 
 
-def log_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_archive_job(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The archive with one document for every message of the raw topic."""
-    run, output = _new_run(spark, "log_archive")
+    run, output = job.prepare(spark, "log_archive")
     path = f"{output}/{archive.ARCHIVE_NAME}"
     run.wait(archive.start_log_archive(_raw_topic(spark, data_dir), path, run))
     return archive.read_archive(spark, path)
 
 
-def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_topic_archive(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
+    """The newest matches of every saved search among all archived messages, JSON or not."""
+    docs = searchable(log_archive_job(spark, data_dir, job))
+    return search_logs(docs, read_table(spark, data_dir, "saved_searches"))
+
+
+def replay_topic(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """What each partition delivers when the raw topic's last UTC day is replayed."""
-    run, output = _new_run(spark, "replay")
+    run, output = job.prepare(spark, "replay")
     topic = _raw_topic(spark, data_dir)
     last_day = topic.read().agg(period_number(F.max("broker_time"), DAY)).first()[0] or 0
     run.wait(archive.start_replay(topic, datetime.fromtimestamp(last_day * DAY, UTC), output, run))
     return archive.replay_summary(spark, output)
 
 
-def log_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records published per host and type after landing and parsing all raw lines."""
-    run, output = _new_run(spark, "collection")
+def _collect(
+    spark: SparkSession, data_dir: str, run: StreamRun, output: str
+) -> list[StreamingQuery]:
     landing, topic = f"{output}/landing", open_topic(spark, output, RAW_TOPIC)
     land_lines(read_table(spark, data_dir, "raw_lines"), landing, "backlog")
-    run.wait(*collection.start_log_collection(stream_landed_lines(spark, landing), topic, run))
-    return collection.collected_counts(topic)
+    return collection.start_log_collection(stream_landed_lines(spark, landing), topic, run)
+
+
+def log_collection_job(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
+    """Records published per host and type after landing and parsing all raw lines."""
+    run, output = job.prepare(spark, "collection")
+    run.wait(*_collect(spark, data_dir, run, output))
+    return collection.collected_counts(open_topic(spark, output, RAW_TOPIC))
+
+
+def collected_log_alerts(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
+    """The alerts of all four rules after raw lines have gone through collection and the topic."""
+    run, output = job.prepare(spark, "collection")
+    raw, alerts = (open_topic(spark, output, name) for name in (RAW_TOPIC, ALERT_TOPIC))
+    collectors = run.upstream(*_collect(spark, data_dir, run, output))
+    run.wait(*collectors, *detection.start_detections(raw, alerts, run))
+    return detection.alert_overview(detection.read_alerts(alerts))
 
 
-def raw_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_relay_job(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The messages published for all events, CPU samples and syslog documents."""
-    run, output = _new_run(spark, "relay")
+    run, output = job.prepare(spark, "relay")
     topic = open_topic(spark, output, RAW_TOPIC)
     names = ("telemetry", "cpu_samples", "syslog_docs")
     sources = {name: stream_table(spark, data_dir, name) for name in names}
@@ -137,9 +175,9 @@ def raw_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return relay.relayed_messages(topic)
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The event stream without the copies that shippers sent again."""
-    run, output = _new_run(spark, "deduplication")
+    run, output = job.prepare(spark, "deduplication")
     events, path = stream_table(spark, data_dir, "telemetry"), f"{output}/events"
     run.wait(*deduplication.start_deduplication(events, path, f"{output}/untimed", run))
     texts = ["agent_ip", "user_name", "source_ip", "command", "remote_address"]
@@ -147,40 +185,40 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("event_id", "event_type", "event_time", *texts)
 
 
-def stream_agent_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_agent_registry(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The registry that the stream of calls builds from nothing."""
-    run, output = _new_run(spark, "agent_registry")
+    run, output = job.prepare(spark, "agent_registry")
     calls, registry = stream_table(spark, data_dir, "agent_calls"), SnapshotTable(spark, output)
     run.wait(current_state.start_agent_registry(calls, registry, run))
     return registry.read()
 
 
-def stream_agent_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_agent_outages(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The ended and the ongoing outages in the stream of calls."""
-    run, output = _new_run(spark, "agent_outages")
+    run, output = job.prepare(spark, "agent_outages")
     table = outages.presence_table(spark, output)
     run.wait(outages.start_agent_outages(stream_table(spark, data_dir, "agent_calls"), table, run))
     return outages.read_outages(table)
 
 
-def stream_host_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_host_state(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """Each host's latest memory use and last login, kept from the event stream."""
-    run, output = _new_run(spark, "host_state")
+    run, output = job.prepare(spark, "host_state")
     table = SnapshotTable(spark, output)
     run.wait(current_state.start_host_state(stream_table(spark, data_dir, "telemetry"), table, run))
     return table.read()
 
 
-def stream_cpu_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cpu_load(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """Each host's five-minute CPU load for every minute, kept from the stream of samples."""
-    run, output = _new_run(spark, "cpu_load")
+    run, output = job.prepare(spark, "cpu_load")
     table = current_state.cpu_load_table(spark, output)
     run.wait(current_state.start_cpu_load(stream_table(spark, data_dir, "cpu_samples"), table, run))
     return table.read().drop("period")
 
 
-def stream_cpu_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cpu_spikes(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The spikes among the settled samples of the CPU stream."""
-    run, output = _new_run(spark, "cpu_spikes")
+    run, output = job.prepare(spark, "cpu_spikes")
     run.wait(cpu_spikes.start_cpu_spikes(stream_table(spark, data_dir, "cpu_samples"), output, run))
     return read_stored(spark, output, cpu_spikes.SPIKES)

@@ -1,6 +1,8 @@
 """Starting streams, saving their progress and waiting for them."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,21 @@ def bound_lateness(
     return stream.withWatermark(time, f"{seconds} seconds")
 
 
+@contextmanager
+def _in_session(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A batch's rows in the job's session.
+
+    They arrive in the stream's copy of the session, where adaptive execution is off, and with it
+    the splitting of oversized partitions.
+    """
+    view = f"batch_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        yield spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @dataclass(frozen=True)
 class Batch:
     """The rows of one trigger. After a restart the last batch may come again, under its name."""
@@ -76,23 +93,32 @@ class StreamRun:
         self, name: str, stream: DataFrame, table: SnapshotTable, key: Sequence[str]
     ) -> StreamingQuery:
         """Keep a table equal to an aggregate. Rows hold totals, so a repeated batch is harmless."""
-        return self.each_batch(name, stream, lambda batch: table.upsert(batch.rows, key), "update")
+
+        def merge(batch: Batch) -> None:
+            # Spark 4.1 fails to cache a batch that comes straight out of a sorting aggregate.
+            table.upsert(batch.rows.hint("rebalance"), key)
+
+        return self.each_batch(name, stream, merge, "update")
 
     def each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to `handle`, which must read the rows of a stateful stream in full."""
-        # Starting from this frame puts a batch back into the job's session. The stream's own copy
-        # of the session has adaptive execution, and so the splitting of large partitions, off.
-        in_session = stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
         def handle_rows(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(in_session.union(rows), f"{name}-{stream_id}", number))
+            with _in_session(stream.sparkSession, rows) as own_rows:
+                handle(Batch(own_rows, f"{name}-{stream_id}", number))
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_rows)
         return self._start(name, stream.sparkSession, writer)
 
+    def upstream(self, *queries: StreamingQuery) -> list[StreamingQuery]:
+        """Streams whose output others read. Unless the run is live, they have to finish first."""
+        if not self.live:
+            self.wait(*queries)
+        return list(queries)
+
     def wait(self, *queries: StreamingQuery) -> None:
         """Wait until all streams have ended or, in a live run or on a failure, until any one has.
 

@@ -1,7 +1,8 @@
 WITH starts AS (
     SELECT topic, partition_id, min(msg_offset) AS start_offset
     FROM topic_messages
-    WHERE broker_time >= (SELECT time_bucket(INTERVAL 24 HOURS, max(broker_time)) FROM topic_messages)
+    WHERE broker_time
+        >= (SELECT time_bucket(INTERVAL 24 HOURS, max(broker_time)) FROM topic_messages)
     GROUP BY ALL
 )
 SELECT topic, partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,

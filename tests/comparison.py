@@ -16,8 +16,9 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     session.sql("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        session.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            session.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
     return session
 
 
@@ -41,8 +42,8 @@ def values_of(frame: DataFrame, *columns: str) -> list:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Fail unless both have the same columns in the same order, and the same rows as often."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    pairs = zip(*(sorted(rows, key=lambda row: _order(row.values())) for rows in (actual, expected)))
-    for found, wanted in pairs:
+    ordered = (sorted(rows, key=lambda row: _order(row.values())) for rows in (actual, expected))
+    for found, wanted in zip(*ordered, strict=True):
         assert list(found) == list(wanted), f"columns {list(found)} instead of {list(wanted)}"
         assert all(map(_agree, found.values(), wanted.values())), f"{found} instead of {wanted}"
 
