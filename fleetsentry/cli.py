@@ -13,11 +13,18 @@ from fleetsentry.jobs.archive_cleanup import clean_archive, document_archive
 from fleetsentry.jobs.backfill import alert_table, backfill_alerts
 from fleetsentry.jobs.event_store import store_events
 from fleetsentry.plans.ingest.records import tag_host
+from fleetsentry.plans.search.archived import searchable
+from fleetsentry.plans.search.matching import DEFAULT_MAX_HITS, one_search, search_logs
 from fleetsentry.session import build_session
 from fleetsentry.sources.log_files import read_log_files
 from fleetsentry.sources.tables import read_table
 from fleetsentry.sources.topics import ALERT_TOPIC, RAW_TOPIC, Topic, open_topic
-from fleetsentry.streaming.archive import ARCHIVE_NAME, start_log_archive, start_replay
+from fleetsentry.streaming.archive import (
+    ARCHIVE_NAME,
+    read_archive,
+    start_log_archive,
+    start_replay,
+)
 from fleetsentry.streaming.collection import start_log_collection
 from fleetsentry.streaming.detection import run_detections
 from fleetsentry.streaming.queries import Job
@@ -76,11 +83,22 @@ def _archive(spark: SparkSession, options: Options) -> None:
     run.wait(start_log_archive(_topic(spark, options), f"{options.archive}/{options.name}", run))
 
 
+def _search(spark: SparkSession, options: Options) -> None:
+    """Show the newest archived documents that hold all words of a text."""
+    docs = read_archive(spark, f"{options.archive}/{options.name}")
+    if options.since:
+        docs = docs.where(docs.event_date >= options.since.date())
+    if options.until:
+        docs = docs.where(docs.event_date <= options.until.date())
+    search = one_search(spark, options.text, options.since, options.until, options.limit)
+    hits = search_logs(searchable(docs, dict(options.field)), search).drop("search_id")
+    hits.orderBy("hit_rank").show(options.limit, truncate=False)
+
+
 def _replay(spark: SparkSession, options: Options) -> None:
     """Copy a topic from a point in time into a folder."""
-    since = options.since if options.since.tzinfo else options.since.replace(tzinfo=UTC)
     run = _stream_run(options)
-    run.wait(start_replay(_topic(spark, options), since, options.output, run))
+    run.wait(start_replay(_topic(spark, options), options.since, options.output, run))
 
 
 def _decode(spark: SparkSession, options: Options) -> None:
@@ -110,14 +128,21 @@ def _stream_run(options: Options) -> StreamRun:
     return StreamRun(options.checkpoint, options.live, options.interval)
 
 
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
-    data, live, topic, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, live, topic, stream, archive = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="the folder with the input tables")
     live.add_argument("--live", action="store_true", help="keep running, and wait for new input")
     topic.add_argument("--source", required=True, help="kafka://host:port, or a folder of topics")
     topic.add_argument("--topic", default=RAW_TOPIC)
     stream.add_argument("--checkpoint", required=True, help="a shared folder for saved progress")
     stream.add_argument("--interval", default=StreamRun.interval, help="between live batches")
+    archive.add_argument("--archive", required=True, help="the folder that holds the archive")
+    archive.add_argument("--name", default=ARCHIVE_NAME)
 
     parser = argparse.ArgumentParser(prog="fleetsentry", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -143,12 +168,17 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--sink", help="where the alert topic is, if not at the source")
     detect.add_argument("--alert-topic", default=ALERT_TOPIC)
 
-    archive = command(_archive, topic, stream, live)
-    archive.add_argument("--archive", required=True, help="the folder that holds the archive")
-    archive.add_argument("--name", default=ARCHIVE_NAME)
+    command(_archive, topic, archive, stream, live)
+
+    search = command(_search, archive)
+    search.add_argument("text")
+    search.add_argument("--field", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+    search.add_argument("--since", type=_time)
+    search.add_argument("--until", type=_time)
+    search.add_argument("--limit", type=int, default=DEFAULT_MAX_HITS)
 
     replay = command(_replay, topic, stream, live)
-    replay.add_argument("--since", required=True, type=datetime.fromisoformat, help="an ISO time")
+    replay.add_argument("--since", required=True, type=_time, help="an ISO time, by default in UTC")
     replay.add_argument("--output", required=True)
 
     command(_decode, topic).add_argument("--output", required=True)

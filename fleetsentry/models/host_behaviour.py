@@ -15,6 +15,7 @@ from fleetsentry.plans.fleet.dashboards import AUTH_COUNTERS
 
 _PROFILE = ("mean_cpu", "mean_memory", "log_remotes")
 _ACTIVITY = (*AUTH_COUNTERS, "remotes")
+_STARTS = 3
 
 # A feature that varies less than this is constant but for floating-point noise.
 _CONSTANT = 1e-9
@@ -51,8 +52,13 @@ def host_peer_groups(events: DataFrame, groups: int = 6, seed: int = 1) -> DataF
     if not scaled:
         return profiles.withColumn("peer_group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=groups, seed=seed, maxIter=100, tol=0.001, predictionCol="peer_group")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=groups, initSteps=4, maxIter=100, tol=0.001, predictionCol="peer_group")
+    # An unlucky start leaves a group empty, which another start repairs if the hosts differ enough.
+    for attempt in range(_STARTS):
+        model = k_means.setSeed(seed + attempt).fit(points)
+        if np.count_nonzero(model.summary.clusterSizes) == groups:
+            break
+    return model.transform(points).drop("features")
 
 
 def daily_activity(events: DataFrame) -> DataFrame:

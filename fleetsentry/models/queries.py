@@ -1,7 +1,11 @@
-"""The models, each learned from a data folder, stored where it has parameters, and applied."""
+"""The models, each learned from the tables of a data folder and then applied to them.
+
+Those that can be applied to later data are stored, each run's in a new folder under `home`.
+"""
 
 import json
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,38 +17,44 @@ from fleetsentry.models.process_baselines import above_baseline, learn_baselines
 from fleetsentry.models.splits import cut_time, split_at_last_day
 from fleetsentry.operators.lineage import materialize
 from fleetsentry.session import run_folder
-from fleetsentry.sources.snapshots import SnapshotTable
 from fleetsentry.sources.storage import Storage
-from fleetsentry.sources.tables import read_table
+from fleetsentry.sources.tables import read_stored, read_table
 
 log = logging.getLogger(__name__)
 
 
-def _stored(model: DataFrame, name: str) -> DataFrame:
-    table = SnapshotTable(model.sparkSession, run_folder(model.sparkSession, name))
-    table.replace(model)
-    return table.read()
+def _model_folder(spark: SparkSession, home: str, name: str) -> str:
+    if not home:
+        return run_folder(spark, name)
+    return f"{home}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+
+
+def _stored(model: DataFrame, home: str, name: str) -> DataFrame:
+    folder = _model_folder(model.sparkSession, home, name)
+    model.write.parquet(folder)
+    return read_stored(model.sparkSession, folder, model.schema)
 
 
-def process_cpu_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_cpu_baseline(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The last day's process samples that lie far above what is normal for their program."""
     history, newest = split_at_last_day(program_samples(read_table(spark, data_dir, "telemetry")))
-    return above_baseline(newest, _stored(learn_baselines(history), "process_baselines"))
+    return above_baseline(newest, _stored(learn_baselines(history), home, "process_baselines"))
 
 
-def unusual_sudo_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_sudo_commands(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The last day's sudo commands, scored by how unlike the earlier ones they are."""
     calls = sudo_language.sudo_calls(read_table(spark, data_dir, "telemetry"))
     history, newest = split_at_last_day(calls)
-    pair_counts = _stored(sudo_language.learn_pair_counts(history), "sudo_pair_counts")
+    pair_counts = _stored(sudo_language.learn_pair_counts(history), home, "sudo_pair_counts")
     return sudo_language.score_commands(newest, pair_counts, history)
 
 
-def cpu_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_forecast(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The CPU readings of the last 48 hours, next to what a model of the time before predicts."""
     samples = read_table(spark, data_dir, "cpu_samples").dropna(subset=["agent_ip", "cpu_p"])
     is_history = F.col("event_time") < cut_time(samples, lambda latest: shifted(latest, -2 * DAY))
-    examples, model_path = materialize(forecast_examples(samples)), run_folder(spark, "forecaster")
+    examples = materialize(forecast_examples(samples))
+    model_path = _model_folder(spark, home, "cpu_forecaster")
     train_forecaster(examples.where(is_history), model_path)
     return forecast_cpu(examples.where(~is_history), model_path)
 
@@ -59,12 +69,12 @@ def host_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_behaviour.host_anomaly_scores(read_table(spark, data_dir, "telemetry"))
 
 
-def hostile_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def hostile_source_scores(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Every login source's chance of being hostile. The model's quality is logged and stored."""
     behaviour = hostile_sources.source_behaviour(read_table(spark, data_dir, "telemetry"))
     verdicts = read_table(spark, data_dir, "source_verdicts")
     sources = materialize(hostile_sources.with_verdicts(behaviour, verdicts))
-    folder = run_folder(spark, "hostile_sources")
+    folder = _model_folder(spark, home, "hostile_sources")
     hostile_sources.train_classifier(sources, f"{folder}/model")
     scored = hostile_sources.score_sources(sources, f"{folder}/model")
     quality = json.dumps(hostile_sources.held_out_quality(scored))
@@ -73,8 +83,8 @@ def hostile_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_template_mining(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Every document with the learned template of its message and the values that fill it."""
     docs = read_table(spark, data_dir, "syslog_docs")
-    templates = _stored(log_templates.learn_templates(docs), "log_templates")
+    templates = _stored(log_templates.learn_templates(docs), home, "log_templates")
     return log_templates.assign_templates(docs, templates)

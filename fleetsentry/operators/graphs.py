@@ -33,13 +33,17 @@ def follow_to_root(nodes: DataFrame) -> DataFrame:
         "hops": F.col("hops") + F.col("ahead.hops"),
         "open": F.col("ahead.open"),
     }
+    finished = pointers.limit(0)
     while True:
         pointers, left = materialize_measured(pointers, open=F.count_if("open"))
+        unfinished = pointers.where("open")
+        finished = finished.unionByName(pointers.where(~F.col("open")))
         if not left["open"]:
-            return pointers.drop("open")
-        ahead = pointers.select(F.col("node").alias("root"), F.struct(*jump).alias("ahead"))
-        jumped = pointers.where("open").join(ahead, "root").withColumns(jump).drop("ahead")
-        pointers = pointers.where(~F.col("open")).unionByName(jumped)
+            return finished.drop("open")
+        ahead = finished.unionByName(unfinished).select(
+            F.col("node").alias("root"), F.struct(*jump).alias("ahead")
+        )
+        pointers = unfinished.join(ahead, "root").withColumns(jump).drop("ahead")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,7 +94,10 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     earliest `time`, the lowest `id` that arrives then, and the fewest `hops` of any path. A node is
     expanded again only when it is reached earlier than before.
     """
-    edges = materialize(edges.groupBy("source", "target", "time").agg(F.min("id").alias("id")))
+    seeds = materialize(seeds)
+    reachable = edges.select("target").union(seeds.select("node")).distinct().toDF("source")
+    usable = salted_join(edges, reachable, ["source"], ["id"], "left_semi")
+    edges = materialize(usable.groupBy("source", "target", "time").agg(F.min("id").alias("id")))
     arrivals = seeds.select("node", "time", "id", F.lit(0).alias("hops"))
     for hops in count():
         known_time = F.min(F.when(F.col("hops") < hops, F.col("time")))

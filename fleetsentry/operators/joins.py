@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 
 def salt_of(*columns: Column | str) -> Column:
@@ -28,9 +28,11 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched lookup rows.")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # The planner counts the copies of an unpivot when it sizes a broadcast, but not of an explode.
+    salts = {f"_salt_{salt}": F.lit(salt) for salt in range(SALTS)}
+    copies = lookup.withColumns(salts).unpivot(lookup.columns, list(salts), "_copy", "_salt")
     salted = facts.withColumn("_salt", salt_of(*spread_by))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.drop("_copy"), [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

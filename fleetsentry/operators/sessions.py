@@ -80,14 +80,16 @@ def runs(
     gap_seconds: int | None = None,
     tiebreak: Sequence[str] = (),
     measures: Mapping[str, Measure] | None = None,
+    part: Column | None = None,
 ) -> DataFrame:
     """One row per maximal stretch of a key's consecutive rows that agree in the `state` columns.
 
     A pause of more than `gap_seconds` also ends a run. Gives the keys, the state, `first_time`,
     `last_time`, the measures and `next_time`, the time of the row after the run.
 
-    Runs are first found inside each time slice. Only the first and the last piece of a slice can
-    go on in another slice, so only those are brought together per key.
+    Runs are first found inside each slice: a time slice, or a value of `part`, which must never
+    fall along the order. Only the first and the last piece of a slice can go on in another, so
+    only those are brought together per key.
     """
     measures = measures or {}
 
@@ -100,7 +102,7 @@ def runs(
 
     in_slice = Window.partitionBy(*keys, "_slice")
     by_time = in_slice.orderBy(time, *tiebreak)
-    sliced = frame.withColumn("_slice", time_slice(time))
+    sliced = frame.withColumn("_slice", time_slice(time) if part is None else part)
     pieces = (
         _numbered(sliced, "_piece", continues(by_time, time, time), by_time)
         .groupBy(*keys, "_slice", "_piece", *state)

@@ -11,7 +11,7 @@ from fleetsentry.functions.clock import utc_text
 from fleetsentry.functions.rows import present
 from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import materialize
-from fleetsentry.operators.ranking import number_rows
+from fleetsentry.operators.ranking import number_rows, with_pieces
 from fleetsentry.operators.sessions import Measure, runs
 from fleetsentry.schemas import AGENT_ATTRIBUTES, TABLES
 
@@ -107,9 +107,13 @@ def enrich_events(events: DataFrame, agents: DataFrame, spread_by: str = "event_
 
 
 def attribute_history(calls: DataFrame) -> DataFrame:
-    """The successive sets of attributes registered under each address, with their validity."""
+    """The successive sets of attributes registered under each address, with their validity.
+
+    Clones of one image can register under one address all at once, so a busy address is cut by its
+    number of calls rather than by time.
+    """
     revisions = runs(
-        registrations(calls),
+        with_pieces(registrations(calls), ["agent_ip"], ["received_at", "seq"]),
         ["agent_ip"],
         "received_at",
         AGENT_ATTRIBUTES,
@@ -118,6 +122,7 @@ def attribute_history(calls: DataFrame) -> DataFrame:
             "n_calls": Measure(F.count("*"), F.sum),
             "first_call": Measure(F.min(F.struct("received_at", "seq")), F.min),
         },
+        part=F.col("piece"),
     )
     return number_rows(materialize(revisions), ["agent_ip"], ["first_call"], "revision").select(
         "agent_ip",

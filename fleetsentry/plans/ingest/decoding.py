@@ -3,7 +3,7 @@
 Everything here works row by row, on tables and streams alike, except `distinct_messages`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,22 +47,28 @@ def mentioning(messages: DataFrame, word: str) -> DataFrame:
     return messages.where(text.contains(f'"{word}"') | text.contains("\\u"))
 
 
-def decode_records(rows: DataFrame, text: Column, keep: Sequence[Column | str]) -> DataFrame:
-    """The fields of every event type in `text`. All are null unless it `is_json`, an object.
+def decode_records(
+    rows: DataFrame,
+    text: Column,
+    keep: Sequence[Column | str],
+    fields: Mapping[str, str] = ALL_EVENT_FIELDS,
+) -> DataFrame:
+    """The event `fields` in `text`. All are null unless it `is_json`, an object.
 
-    Next to `keep` come `event_type`, the host, the fields, and both of the record's times:
-    `reported_time` from the host's clock and `shipped_time` from its log shipper.
+    Next to `keep` come `event_type` and whether it `is_typed` by a JSON string, the host, the
+    fields, and two times: `reported_time` by the host and `shipped_time` by its log shipper.
     """
     declared = {"type": "variant", "timestamp": "string", "@timestamp": "variant"}
     typed = []
-    for name, kind in {**HOST, **ALL_EVENT_FIELDS}.items():
+    for name, kind in {**HOST, **fields}.items():
         declared[json_key(name)] = "string" if kind == "string" else "variant"
         value = F.col("record")[json_key(name)]
         typed.append((value if kind == "string" else json_number(value, kind)).alias(name))
     return with_json_fields(rows, "record", text, declared).select(
         *keep,
         present("record").alias("is_json"),
-        json_string(F.col("record.type")).alias("event_type"),
+        json_string(F.col("record.type")).isNotNull().alias("is_typed"),
+        F.col("record.type").cast("string").alias("event_type"),
         parse_instant(F.col("record.timestamp")).alias("reported_time"),
         json_instant(F.col("record")["@timestamp"]).alias("shipped_time"),
         *typed,
@@ -75,14 +81,14 @@ def with_event_time(records: DataFrame) -> DataFrame:
 
 
 def drop_untyped(records: DataFrame) -> DataFrame:
-    """Drop records without a type, such as syslog lines and host metrics."""
-    return records.where(present("event_type"))
+    """Drop records without a text under `type`, such as syslog lines and host metrics."""
+    return records.where("is_typed").drop("is_json", "is_typed")
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
-    """The typed events among the messages, with their position, broker time and all fields."""
-    records = decode_records(messages, payload_text(), [*POSITION, "broker_time"])
-    return drop_untyped(with_event_time(records)).drop("is_json", "reported_time", "shipped_time")
+def decode_events(messages: DataFrame, fields: Mapping[str, str] = ALL_EVENT_FIELDS) -> DataFrame:
+    """The typed events among the messages, with their position, broker time, host and fields."""
+    records = decode_records(messages, payload_text(), [*POSITION, "broker_time"], fields)
+    return drop_untyped(with_event_time(records)).drop("reported_time", "shipped_time")
 
 
 def route_by_type(events: DataFrame, event_type: str) -> DataFrame:
@@ -186,18 +192,3 @@ def default_timestamp(docs: DataFrame, ingest_time: Column | str = "broker_time"
     """Give documents without a readable time the time of their arrival, and add `event_date`."""
     timed = docs.withColumn("event_time", F.coalesce("event_time", ingest_time))
     return timed.withColumn("event_date", utc_date("event_time"))
-
-
-def searchable(docs: DataFrame) -> DataFrame:
-    """Archived documents in the shape that searches read.
-
-    The `message` of a JSON document is its values, so that a search for 'user' or 'port' does not
-    match every record that has such a key.
-    """
-    values = F.array_join(F.map_values(F.from_json("body", "map<string,string>")), " ")
-    return docs.select(
-        "doc_id",
-        "event_time",
-        F.from_json("body", "agent_ip string")["agent_ip"].alias("agent_ip"),
-        F.coalesce("message", values).alias("message"),
-    )

@@ -80,7 +80,7 @@ def agent_records(lines: DataFrame, keep: Sequence[str] = LINE_SOURCE) -> DataFr
         "event_type",
         F.coalesce("reported_time", "collected_at").alias("event_time"),
         *ALL_EVENT_FIELDS,
-        F.when(of_type(*EVENT_TYPES), None).otherwise(F.col("line")).alias("log"),
+        F.when(~of_type(*EVENT_TYPES).eqNullSafe(True), F.col("line")).alias("log"),
     )
 
 

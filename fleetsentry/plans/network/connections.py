@@ -103,6 +103,7 @@ def heavy_endpoints(events: DataFrame, share: float = 0.005, error: float = 0.00
             F.expr(f"approx_top_k_accumulate(remote_address, {tracked})").alias("sketch"),
             F.count("*").alias("n_events"),
         )
+        # Grouping by a constant gives no row without sightings, rather than an undefined sketch.
         .groupBy(F.lit("all"))
         .agg(F.expr(heaviest).alias("heaviest"), F.sum("n_events").alias("total_events"))
         .select(F.inline("heaviest").alias("remote_address", "est_events"), "total_events")

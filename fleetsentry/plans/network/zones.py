@@ -1,12 +1,13 @@
 """Named network zones of addresses, by longest matching prefix."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.addresses import host_of, ipv4_number, network_prefix
-from fleetsentry.functions.rows import present
+from fleetsentry.functions.rows import computed_once, present
 from fleetsentry.functions.text import whole_number
 from fleetsentry.operators.joins import lookup_join
+from fleetsentry.operators.lineage import materialize
 from fleetsentry.plans.network.connections import sightings
 
 
@@ -22,35 +23,42 @@ def address_blocks(zones: DataFrame) -> DataFrame:
     )
 
 
-def with_zone(rows: DataFrame, blocks: DataFrame, address: Column, name: str) -> DataFrame:
-    """Add to distinct rows the zone of the longest block that holds `address`, or 'unknown'.
+def zones_of(addresses: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each distinct `address` that lies in a block, with the `zone_name` of its longest block.
 
-    The address is cut to each prefix length in use, 33 at most, and looked up by equality.
+    An address is cut to each prefix length in use, 33 at most, and looked up by equality.
     """
+    blocks = address_blocks(zones)
     lengths = blocks.agg(F.collect_set("length")).first()[0]
-    best = F.min(F.when(present("zone_id"), F.struct(-F.col("length"), "zone_id", "zone_name")))
     prefixes = (
-        rows.withColumn("number", ipv4_number(address))
-        .withColumn("length", F.explode_outer(F.lit(lengths).cast("array<int>")))
+        addresses.distinct()
+        .withColumn("number", computed_once(ipv4_number(F.col("address"))))
+        .where(present("number"))
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         .withColumn("prefix", network_prefix(F.col("number"), F.col("length")))
     )
+    best = F.min(F.struct(-F.col("length"), "zone_id", "zone_name"))
     return (
-        lookup_join(prefixes, blocks, ["length", "prefix"], rows.columns, "left")
-        .groupBy(rows.columns)
-        .agg(F.coalesce(best["zone_name"], F.lit("unknown")).alias(name))
+        lookup_join(prefixes, blocks, ["length", "prefix"], ["address"])
+        .groupBy("address")
+        .agg(best["zone_name"].alias("zone_name"))
     )
 
 
 def zone_traffic(events: DataFrame, zones: DataFrame) -> DataFrame:
-    """Connection sightings and connecting hosts per pair of zones."""
-    blocks, remote = address_blocks(zones), F.col("remote_address")
-    contacts = (
+    """Connection sightings and connecting hosts per pair of zones; 'unknown' outside all blocks."""
+    remote = F.col("remote_address")
+    contacts = materialize(
         sightings(events)
         .groupBy("agent_ip", F.coalesce(host_of(remote), remote).alias("remote_host"))
         .count()
     )
-    contacts = with_zone(contacts, blocks, F.col("agent_ip"), "from_zone")
-    contacts = with_zone(contacts, blocks, F.col("remote_host"), "to_zone")
-    return contacts.groupBy("from_zone", "to_zone").agg(
-        F.sum("count").alias("n_events"), F.count_distinct("agent_ip").alias("n_hosts")
+    ends = contacts.select(F.explode(F.array("agent_ip", "remote_host")).alias("address"))
+    placed = materialize(zones_of(ends, zones))
+    for end, zone in {"agent_ip": "from_zone", "remote_host": "to_zone"}.items():
+        contacts = lookup_join(contacts, placed.toDF(end, zone), [end], contacts.columns, "left")
+    return (
+        contacts.fillna("unknown", ["from_zone", "to_zone"])
+        .groupBy("from_zone", "to_zone")
+        .agg(F.sum("count").alias("n_events"), F.count_distinct("agent_ip").alias("n_hosts"))
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetsentry.functions.clock import HOUR, MINUTE, period_start
+from fleetsentry.functions.clock import HOUR, MINUTE, period_number, period_start
 from fleetsentry.functions.rows import present
-from fleetsentry.operators.ordered import look_back, time_slice
+from fleetsentry.operators.ordered import SLICE_SECONDS, look_back
 from fleetsentry.schemas import CORE_CPU_METRICS, HOST_CPU_METRICS
 
 ROLLUP_SECONDS = 5 * MINUTE
@@ -97,6 +97,7 @@ def cpu_spikes(
     history: int = HISTORY_SAMPLES,
     min_history: int = 5,
     deviations: float = 3.0,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Samples far above the `history` samples of the same host that directly precede them."""
 
@@ -108,7 +109,7 @@ def cpu_spikes(
             "history_sd": F.stddev_samp("cpu_p").over(preceding),
         }
 
-    series, part = cpu_series(samples), time_slice("event_time")
+    series, part = cpu_series(samples), period_number("event_time", slice_seconds)
     return (
         look_back(series, ["agent_ip"], "event_time", part, history, statistics)
         .where(F.col("n_history") >= min_history)

@@ -14,8 +14,8 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic's CPU, memory, disk and interface metrics in five-minute windows."""
-    messages = distinct_messages(read_table(spark, data_dir, "topic_messages"))
-    return cpu.reading_rollup(host_metrics(messages))
+    readings = host_metrics(read_table(spark, data_dir, "topic_messages"))
+    return cpu.reading_rollup(distinct_messages(readings))
 
 
 def cpu_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,32 @@
 """Saved searches: the documents that hold every term and pass the host and time filters."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.text import terms
 from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import materialize_measured
 from fleetsentry.operators.ranking import top_rows
+from fleetsentry.schemas import TABLES, ddl
 
 DEFAULT_MAX_HITS = 10
 
 
+def one_search(
+    spark: SparkSession,
+    query_text: str,
+    start_time: datetime | None = None,
+    end_time: datetime | None = None,
+    max_hits: int = DEFAULT_MAX_HITS,
+) -> DataFrame:
+    """A search that is not saved, in the form of a table of searches."""
+    search = {"search_id": 0, "query_text": query_text, "max_hits": max_hits}
+    period = {"start_time": start_time, "end_time": end_time}
+    return spark.createDataFrame([search | period], ddl(TABLES["saved_searches"]))
+
+
 def with_wanted_terms(searches: DataFrame) -> DataFrame:
     """The searches that have terms, with the distinct ones as `wanted` and their filter columns."""
     return searches.select(

@@ -10,6 +10,13 @@ from pyspark.sql import SparkSession
 # Parquet keeps min/max statistics for this timestamp type, so time filters can skip files.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **PRUNABLE_TIMESTAMPS,
+}
+
 
 def build_session(
     app_name: str = "fleetsentry",
@@ -17,8 +24,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session for this library. Without `master`, spark-submit decides where it runs."""
-    defaults = {"spark.sql.session.timeZone": "UTC", **PRUNABLE_TIMESTAMPS}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsentry.functions.clock import MICROS
+from fleetsentry.functions.clock import MICROS, instant
 from fleetsentry.operators.lineage import cached
+from fleetsentry.operators.ordered import SLICE_SECONDS
 from fleetsentry.operators.ranking import top_rows
 from fleetsentry.plans.ingest.timeliness import LATENESS_SECONDS
 from fleetsentry.plans.performance.cpu import HISTORY_SAMPLES, cpu_series, cpu_spikes
@@ -18,6 +19,8 @@ SPIKES = """
     n_history int, history_mean double, history_sd double
 """
 
+_SLICES_PER_BATCH = 500
+
 
 def start_cpu_spikes(
     samples: DataFrame, path: str, run: StreamRun, lateness_seconds: int = LATENESS_SECONDS
@@ -32,25 +35,35 @@ def start_cpu_spikes(
     name = "cpu_spikes"
     memory = SnapshotTable(samples.sparkSession, f"{run.progress(name)}/samples")
 
-    def is_settled(series: DataFrame) -> Column:
-        newest = series.agg(F.unix_micros(F.max("event_time"))).first()[0]
-        if newest is None:
-            return F.lit(False)
-        return F.unix_micros("event_time") < newest - lateness_seconds * MICROS
-
     def judge(batch: Batch) -> None:
         if memory.last_load() == batch.name:
             return
-        known, was_settled = batch.rows, F.lit(False)
+        known, old_horizon = batch.rows, None
         if memory.exists():
-            was_settled = is_settled(memory.read())
-            known = memory.read().unionByName(batch.rows.where(~was_settled))
+            old_horizon = _horizon(memory.read(), lateness_seconds)
+            known = memory.read().unionByName(batch.rows.where(~_before(old_horizon)))
         with cached(cpu_series(known)) as series:
-            settled = is_settled(series)
-            append_once(cpu_spikes(series.where(settled)).where(~was_settled), path, batch.name)
-            histories = top_rows(
-                series.where(settled), ["agent_ip"], [F.desc("event_time")], HISTORY_SAMPLES, "age"
-            )
-            memory.replace(series.where(~settled).union(histories.drop("age")), load=batch.name)
+            horizon = _horizon(series, lateness_seconds)
+            settled, waiting = series.where(_before(horizon)), series.where(~_before(horizon))
+            spikes = cpu_spikes(settled, slice_seconds=_slice_seconds(old_horizon, horizon))
+            append_once(spikes.where(~_before(old_horizon)), path, batch.name)
+            latest = top_rows(settled, ["agent_ip"], [F.desc("event_time")], HISTORY_SAMPLES, "age")
+            memory.replace(waiting.unionByName(latest.drop("age")), load=batch.name)
 
     return run.each_batch(name, samples.select("agent_ip", "event_time", "cpu_p"), judge)
+
+
+def _horizon(series: DataFrame, lateness_seconds: int) -> int | None:
+    """The time, in epoch microseconds, before which samples have settled; None without samples."""
+    return series.agg(F.unix_micros(F.max("event_time")) - lateness_seconds * MICROS).first()[0]
+
+
+def _before(horizon: int | None) -> Column:
+    return F.lit(False) if horizon is None else F.col("event_time") < instant(horizon)
+
+
+def _slice_seconds(old_horizon: int | None, horizon: int | None) -> int:
+    """A live batch settles less than a usual time slice, so it needs finer ones to be split."""
+    if old_horizon is None:
+        return SLICE_SECONDS
+    return min(SLICE_SECONDS, 1 + (horizon - old_horizon) // (_SLICES_PER_BATCH * MICROS))

@@ -50,7 +50,7 @@ def cpu_load_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def start_cpu_load(
-    samples: DataFrame, table: SnapshotTable, run: StreamRun, period_seconds: int = 6 * HOUR
+    samples: DataFrame, table: SnapshotTable, run: StreamRun, period_seconds: int = HOUR
 ) -> StreamingQuery:
     """Keep each host's five-minute load, for every minute, current; open windows included."""
     usable = samples.where(present("agent_ip", "event_time", "cpu_p"))

@@ -12,6 +12,7 @@ from fleetsentry.functions.json_values import JSON_FORMAT, json_message
 from fleetsentry.operators.lineage import cached
 from fleetsentry.plans.detection import rules
 from fleetsentry.plans.ingest.decoding import decode_events, mentioning, route_by_type
+from fleetsentry.schemas import EVENT_FIELDS
 from fleetsentry.sources.storage import Storage
 from fleetsentry.sources.topics import Topic
 from fleetsentry.streaming.runner import Batch, StreamRun, bound_lateness
@@ -52,8 +53,9 @@ def events_on_topic(messages: DataFrame) -> EventSource:
     """Events from topic messages. Each rule parses only the messages that may be of its types."""
 
     def events_of(event_type: str) -> DataFrame:
-        events = route_by_type(decode_events(mentioning(messages, event_type)), event_type)
-        return events.withColumn("event_id", F.lit(None).cast("bigint"))
+        events = decode_events(mentioning(messages, event_type), EVENT_FIELDS[event_type])
+        # Events get their ids from the store, so alerts from the topic go without.
+        return route_by_type(events, event_type).withColumn("event_id", F.lit(None).cast("bigint"))
 
     return events_of
 
@@ -92,22 +94,19 @@ def publish_alerts(
         messages = prepare(batch.rows).select(
             json_message("*").alias("payload"), F.lit(name).alias("origin")
         )
+        storage, report = Storage(alerts.sparkSession), f"{_counts_folder(run)}/{batch.name}.json"
         with cached(messages):
-            if n_alerts := messages.count():
+            n_alerts = messages.count()
+            # The report is written last, so it also marks a batch that must not be sent again.
+            if n_alerts and not storage.exists(report):
                 batch.publish(messages, topic)
-                _report(run, name, batch, n_alerts)
+                figures = {"rule": name, "batch_id": batch.number, "n_alerts": n_alerts}
+                storage.create_text(report, json.dumps(figures))
+                log.info("%s raised %d alerts in batch %d", name, n_alerts, batch.number)
 
     return run.each_batch(name, alerts, publish)
 
 
-def _report(run: StreamRun, rule: str, batch: Batch, n_alerts: int) -> None:
-    log.warning("%s raised %d alerts in batch %d", rule, n_alerts, batch.number)
-    storage, path = Storage(batch.rows.sparkSession), f"{_counts_folder(run)}/{batch.name}.json"
-    if not storage.exists(path):
-        report = {"rule": rule, "batch_id": batch.number, "n_alerts": n_alerts}
-        storage.create_text(path, json.dumps(report))
-
-
 def _counts_folder(run: StreamRun) -> str:
     return run.progress("alert_counts")
 

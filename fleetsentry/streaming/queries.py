@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsentry.functions.clock import DAY, period_number
-from fleetsentry.plans.ingest.decoding import route_by_type, searchable
+from fleetsentry.plans.ingest.decoding import route_by_type
+from fleetsentry.plans.search.archived import searchable
 from fleetsentry.plans.search.matching import search_logs
 from fleetsentry.session import run_folder
 from fleetsentry.sources.log_files import land_lines, stream_landed_lines

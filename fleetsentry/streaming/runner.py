@@ -1,5 +1,6 @@
 """Starting streams, saving their progress and waiting for them."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,17 +14,22 @@ from fleetsentry.session import PRUNABLE_TIMESTAMPS, default_settings, is_local
 from fleetsentry.sources.snapshots import SnapshotTable
 from fleetsentry.sources.topics import Topic
 
-_STREAM_SETTINGS = {
-    # State lives on disk rather than on the heap, and only its changes are saved with each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# State lives on disk rather than on the heap, a batch saves only its changes, and a join keeps one
+# store per partition instead of four.
+_STATE_ON_DISK = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A busy key's events are merged into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    **PRUNABLE_TIMESTAMPS,
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# A busy key's events are merged into sessions before they are shuffled.
+_LOCAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# A stream copies the session's settings as it starts, and must not see those of another start.
+_starting = threading.Lock()
+
 
 def bound_lateness(
     stream: DataFrame, seconds: int = LATENESS_SECONDS, time: str = "event_time"
@@ -138,10 +144,17 @@ class StreamRun:
                 query.stop()
 
     def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        settings = dict(_STREAM_SETTINGS)
-        if is_local(spark):
-            # Every shuffle partition gets a state store, and one machine has no use for hundreds.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": self.interval} if self.live else {"availableNow": True}
-        with default_settings(spark, settings):
-            return writer.trigger(**trigger).start(checkpointLocation=self.progress(name))
+        named = writer.queryName(f"{name} at {self.checkpoint}").trigger(**trigger)
+        with _starting, default_settings(spark, _stream_settings(spark)):
+            return named.start(checkpointLocation=self.progress(name))
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = PRUNABLE_TIMESTAMPS | _LOCAL_SESSIONS
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
+        settings |= _STATE_ON_DISK
+    if is_local(spark):
+        # Every shuffle partition gets a state store, and one machine has no use for hundreds.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

@@ -3,6 +3,7 @@
 import json
 
 from fleetsentry.plans.ingest import decoding, records, topic_health
+from fleetsentry.plans.search.archived import searchable
 from tests.builders import START, at, message, sample, table
 from tests.comparison import values_of
 
@@ -82,8 +83,10 @@ def test_every_message_becomes_a_searchable_document(spark):
         ("logs.raw-0-2", None, "�", START),
         ("logs.raw-0-3", None, None, START),
     ]
-    searchable = values_of(decoding.searchable(docs), "agent_ip", "message")
-    assert searchable[:2] == [("a", "a bob 2024-01-01T00:00:01.5Z"), (None, "[1]")]
+    texts = values_of(searchable(docs), "agent_ip", "message")
+    assert texts[:2] == [("a", "2024-01-01T00:00:01.5Z a bob"), (None, "[1]")]
+    assert values_of(searchable(docs, {"user": "bob"}), "doc_id") == ["logs.raw-0-0"]
+    assert values_of(searchable(docs, {"user": "bob", "agent_ip": "b"}), "doc_id") == []
 
 
 def test_a_message_gets_the_first_status_that_applies(spark):

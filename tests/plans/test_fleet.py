@@ -1,5 +1,7 @@
 """The registry, availability and arrival order."""
 
+from itertools import groupby
+
 from fleetsentry.catalog import equivalent_sql
 from fleetsentry.operators import ranking
 from fleetsentry.plans.fleet import availability, queries, registry
@@ -52,3 +54,11 @@ def test_late_events_are_found_in_a_bulk_load_with_one_arrival_time(spark, monke
         (at(399), at(1000), 601),
         (at(1398.5), at(2000), 601),
     ]
+
+
+def test_revisions_are_found_in_a_storm_of_registrations_at_one_instant(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "GROUP_ROWS", 20)
+    names = ["a"] * 100 + ["b", "a"] * 15 + [None] * 100
+    calls = table(spark, "agent_calls", [call("register", 0, "x", hostname=name) for name in names])
+    history = values_of(registry.attribute_history(calls), "revision", "hostname", "n_calls")
+    assert history == [(n, name, len(list(run))) for n, (name, run) in enumerate(groupby(names), 1)]

@@ -21,7 +21,7 @@ def test_queries_are_listed_with_their_purpose(command, capsys):
     assert "Process samples above 50 percent CPU." in capsys.readouterr().out
 
 
-def test_from_a_text_file_to_alerts_archive_events_and_replay(spark, command, tmp_path):
+def test_from_a_text_file_to_alerts_archive_events_and_replay(spark, command, tmp_path, capsys):
     (tmp_path / "files").mkdir()
     # A made-up process listing.
     (tmp_path / "files" / "ps.txt").write_text("bob 7 99.0 1.0 0 0 ? R 00:00 0:01 ./miner\n")
@@ -31,12 +31,14 @@ def test_from_a_text_file_to_alerts_archive_events_and_replay(spark, command, tm
     command(f"collect {stream} --files {tmp_path}/files --tag ps --host 10.0.0.7 web-7")
     command(f"detect {stream}")
     command(f"archive {stream} --archive {tmp_path}")
+    command(f"search MINER --archive {tmp_path} --field pid 7 --since 2020-01-01")
     command(f"replay {stream} --since 2020-01-01 --output {tmp_path}/replayed")
     command(f"decode --source {tmp_path} --topic replayed --output {tmp_path}/events")
 
     alerts = read_alerts(open_topic(spark, f"{tmp_path}/topics", "security_alerts"))
     assert values_of(alerts, "agent_ip", "command") == [("10.0.0.7", "./miner")]
     assert values_of(spark.read.parquet(f"{tmp_path}/logs"), "is_json") == [True]
+    assert "./miner" in capsys.readouterr().out
     assert values_of(spark.read.parquet(f"{tmp_path}/events"), "hostname") == ["web-7"]
 
 

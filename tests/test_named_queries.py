@@ -6,6 +6,7 @@ import pytest
 
 from fleetsentry.catalog import equivalent_sql, named_queries
 from fleetsentry.schemas import TABLES
+from tests.awkward_tables import AwkwardTables
 from tests.builders import deliver
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
@@ -19,14 +20,23 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture(scope="module", params=["given", "awkward"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    if request.param == "given":
+        return data_dir
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(seed=1).write(folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_result_equals_its_sql_and_comes_from_a_scalable_plan(spark, any_data_dir, name, capsys):
-    result = QUERIES[name](spark, any_data_dir).drop("alert_time")
+def test_result_equals_its_sql_and_comes_from_a_scalable_plan(spark, tables, name, capsys):
+    result = QUERIES[name](spark, tables).drop("alert_time")
 
     plan = plan_of(result, capsys)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
-    assert_same_rows(rows_of(result), sql_rows(any_data_dir, equivalent_sql(QUERIES[name])))
+    assert_same_rows(rows_of(result), sql_rows(tables, equivalent_sql(QUERIES[name])))
 
 
 @pytest.fixture(scope="module")
