@@ -6,7 +6,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from fleetsentry.session import run_folder
+from fleetsentry.session import default_settings, run_folder
+
+# Lets a small result be cached in a few partitions rather than in one per shuffle partition.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -30,7 +33,8 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached inside the block. Lost partitions are recomputed from the lineage."""
-    frame.persist()
+    with default_settings(frame.sparkSession, _ADAPTIVE_CACHE):
+        frame.persist()
     try:
         yield frame
     finally:

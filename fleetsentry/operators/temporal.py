@@ -6,7 +6,7 @@ copied to its neighbour. Every left row is kept, and null keys and times match n
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetsentry.functions.clock import MICROS, period_number
 from fleetsentry.functions.rows import present
 from fleetsentry.operators.joins import salt_of
+from fleetsentry.operators.lineage import materialize
 from fleetsentry.operators.ordered import SLICE_SECONDS
 from fleetsentry.operators.ranking import top_rows
 
@@ -90,6 +91,18 @@ def _answer_on_timeline(
     return salted.join(answers, question, "left").select(*left.rows.columns, name)
 
 
+def narrow_to(many: Timed, few: Timed, keys: Sequence[str], seconds: int) -> Timed:
+    """Drop rows of `many` that lie in no period within `seconds` of a row of `few` with their key.
+
+    This changes no join of that reach, but spares it most rows when `few` really are few.
+    """
+    own = period_number(few.time, seconds)
+    periods = few.rows.select(*keys, F.explode(F.sequence(own - 1, own + 1)).alias("_period"))
+    placed = many.rows.withColumn("_period", period_number(many.time, seconds))
+    nearby = placed.join(materialize(periods.distinct()), [*keys, "_period"], "left_semi")
+    return replace(many, rows=nearby.drop("_period"))
+
+
 def asof_join(
     left: Timed,
     right: Timed,

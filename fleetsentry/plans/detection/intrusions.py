@@ -1,12 +1,14 @@
 """Logins that follow password guessing, and what the intruder did next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.rows import of_type, present
 from fleetsentry.operators.graphs import earliest_arrivals
 from fleetsentry.operators.lineage import materialize
-from fleetsentry.operators.temporal import Reach, Timed, asof_join, count_before
+from fleetsentry.operators.temporal import Reach, Timed, asof_join, count_before, narrow_to
 from fleetsentry.plans.detection.rules import ACCOUNT, ESCALATION, MIN_FAILURES, is_suspicious_port
 
 # How long before a login guessing counts, and how long after a sudo a connection does.
@@ -31,28 +33,28 @@ def break_ins(events: DataFrame, min_failures: int = MIN_FAILURES) -> DataFrame:
     return counted.where(F.col("prior_failures") >= min_failures)
 
 
+def _with_next_step(
+    chains: DataFrame, after: str, steps: DataFrame, keys: Sequence[str], reach: Reach, name: str
+) -> DataFrame:
+    """Add `<name>_id` and `<name>_time` of the first of the steps that follows the time `after`."""
+    so_far = Timed(materialize(chains), after, "event_id")
+    candidates = narrow_to(Timed(steps), so_far, keys, reach.seconds)
+    first = F.struct(
+        F.min("event_id").alias(f"{name}_id"), F.min("event_time").alias(f"{name}_time")
+    )
+    extended = asof_join(so_far, candidates, keys, reach, first, "step", forward=True)
+    return extended.select(*chains.columns, "step.*")
+
+
 def intrusion_chains(events: DataFrame) -> DataFrame:
     """Each break-in with the user's next sudo, and the host's next connection to a watched port.
 
     `stage` is 1 for the login alone, 2 with the sudo and 3 with the connection as well.
     """
-    escalated = asof_join(
-        Timed(materialize(break_ins(events)), row_id="event_id"),
-        Timed(events.where(of_type("sudo_command"))),
-        ACCOUNT,
-        ESCALATION,
-        F.struct(F.min("event_id").alias("sudo_id"), F.min("event_time").alias("sudo_time")),
-        "sudo",
-        forward=True,
-    )
-    connected = asof_join(
-        Timed(materialize(escalated.select("*", "sudo.*").drop("sudo")), "sudo_time", "event_id"),
-        Timed(events.where(is_suspicious_port())),
-        ["agent_ip"],
-        _CONNECTING,
-        F.min("event_id"),
-        "connection_id",
-        forward=True,
+    sudos, connections = events.where(of_type("sudo_command")), events.where(is_suspicious_port())
+    escalated = _with_next_step(break_ins(events), "event_time", sudos, ACCOUNT, ESCALATION, "sudo")
+    connected = _with_next_step(
+        escalated, "sudo_time", connections, ["agent_ip"], _CONNECTING, "connection"
     )
     stage = F.when(present("connection_id"), 3).when(present("sudo_id"), 2).otherwise(1)
     return connected.select(

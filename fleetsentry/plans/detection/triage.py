@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetsentry.functions.clock import MICROS
 from fleetsentry.functions.rows import of_type, present
+from fleetsentry.operators.lineage import materialize
 from fleetsentry.operators.sessions import Measure, sessions
-from fleetsentry.operators.temporal import Timed, count_before, nearest_join
+from fleetsentry.operators.temporal import Timed, count_before, narrow_to, nearest_join
 from fleetsentry.operators.throttle import throttle
 from fleetsentry.plans.detection.rules import (
     ACCOUNT,
@@ -65,17 +66,14 @@ def alert_context(
 
     An alert without any keeps one row, whose `nearness` is 0.
     """
-    alerts = events.where(is_high_cpu()).select("event_id", "agent_ip", "event_time")
-    nearest = nearest_join(
-        Timed(alerts, row_id="event_id"),
-        Timed(docs, row_id="doc_id"),
-        ["agent_ip"],
-        seconds,
-        lines,
-        "context",
-    ).select("event_id", "agent_ip", F.posexplode_outer("context").alias("place", "doc"))
+    busy = events.where(is_high_cpu()).select("event_id", "agent_ip", "event_time")
+    alerts, host = Timed(materialize(busy), row_id="event_id"), ["agent_ip"]
+    written = Timed(docs.select("doc_id", *host, "event_time", "message"))
+    nearby = materialize(narrow_to(written, alerts, host, seconds).rows)
+    nearest = nearest_join(alerts, Timed(nearby, row_id="doc_id"), host, seconds, lines, "context")
+    picks = nearest.select("event_id", *host, F.posexplode_outer("context").alias("place", "doc"))
     # The texts are fetched last, so that only ids and times are sorted.
-    return nearest.join(docs.select("doc_id", "message"), F.expr("doc.id = doc_id"), "left").select(
+    return picks.join(nearby.select("doc_id", "message"), F.expr("doc.id = doc_id"), "left").select(
         "event_id",
         F.coalesce(F.col("place") + 1, F.lit(0)).alias("nearness"),
         "agent_ip",

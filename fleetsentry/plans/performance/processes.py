@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.rows import of_type, present
+from fleetsentry.operators.joins import lookup_join
+from fleetsentry.operators.lineage import materialize
 from fleetsentry.operators.ranking import number_rows
 from fleetsentry.operators.sessions import Measure, runs
 from fleetsentry.operators.temporal import Reach, Timed, asof_join
@@ -29,8 +31,12 @@ def sustained_high_cpu(
 ) -> DataFrame:
     """Episodes in which a process stays above the threshold sample after sample, as miners do."""
     process = ["agent_ip", "pid"]
+    readings = events.where(of_type("process") & present(*process, "event_time", "cpu_p"))
+    # Most processes never have enough high readings, and their samples need not be put in order.
+    high_counts = readings.where(F.col("cpu_p") > threshold).groupBy(process).count()
+    suspects = materialize(high_counts.where(F.col("count") >= min_samples).select(process))
     samples = (
-        events.where(of_type("process") & present(*process, "event_time", "cpu_p"))
+        lookup_join(readings, suspects, process, ["event_id"], "left_semi")
         .groupBy(*process, "event_time")
         .agg(F.max("cpu_p").alias("cpu_p"), F.min("command").alias("command"))
         .withColumn("is_high", F.col("cpu_p") > threshold)

@@ -76,8 +76,8 @@ class StreamRun:
     """How a job's streams run. Each saves its progress under its name in `checkpoint`.
 
     A live run triggers at every `interval` until it is stopped. Any other run works off the input
-    that is there and ends. Unless its source is bounded it does so in one batch, in which no row
-    can be late.
+    that is there and ends. Unless its source is bounded it does so in one batch, so that none of
+    that input can make the rest of it late.
     """
 
     checkpoint: str

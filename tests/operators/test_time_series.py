@@ -17,6 +17,7 @@ from fleetsentry.operators.temporal import (
     asof_join,
     count_before,
     interval_join,
+    narrow_to,
     nearest_join,
 )
 from fleetsentry.operators.throttle import throttle
@@ -152,3 +153,14 @@ def test_throttle(spark, quiet):
     found = throttle(frame_of(spark, LEFT), ["key"], "event_time", "id", quiet)
 
     assert values_of(found, "id", "event_time", "n_suppressed") == sorted(map(tuple, expected))
+
+
+def test_narrowing_keeps_all_rows_in_reach_and_drops_distant_ones(spark, right):
+    few = LEFT[::80] + UNPLACED
+
+    kept = narrow_to(right, Timed(frame_of(spark, few)), ["key"], 120)
+
+    def within(seconds):
+        return {n for p in few for way in (1, -1) for _, n in in_reach(p, Reach(seconds), way)}
+
+    assert within(120) <= set(values_of(kept.rows, "id")) <= within(240)

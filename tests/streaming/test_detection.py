@@ -1,10 +1,12 @@
 """The rules on streams: lateness, arrival order, restarts and live runs."""
 
 import json
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetsentry.plans.ingest.decoding import route_by_type
 from fleetsentry.sources.tables import read_table, stream_table, table_path
 from fleetsentry.sources.topics import FolderTopic, open_topic
 from fleetsentry.streaming import detection, notifications, queries
@@ -39,6 +41,19 @@ def test_a_sudo_waits_for_its_login_but_not_for_ever(deployment):
     assert alerts_after(login(31)) == [(at(30), at(130))]
 
 
+@pytest.mark.parametrize("rule", ["brute_force", "privilege_escalation"])
+def test_rules_forget_what_can_no_longer_matter(spark, tmp_path, rule):
+    hours = range(0, 50 * 3600, 3600)
+    deliver(tmp_path, "telemetry", [make(t) for make in (failure, login, sudo) for t in hours])
+    events, run = stream_table(spark, str(tmp_path), "telemetry"), StreamRun(f"{tmp_path}/progress")
+    alerts = detection.LIVE_RULES[rule](partial(route_by_type, events))
+
+    job = run.append(rule, alerts, f"{tmp_path}/alerts")
+    run.wait(job)
+
+    assert 0 < sum(state.numRowsTotal for state in job.lastProgress.stateOperators) <= 3
+
+
 def test_an_attack_spans_restarts_and_is_reported_once(deployment):
     def attacks_after(*events):
         attacks = deployment.run(queries.stream_attack_sessions, telemetry=events)
