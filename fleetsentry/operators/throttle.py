@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.clock import MICROS, period_number, shifted
+from fleetsentry.functions.rows import computed_once
 
 # The length of a slice in quiet periods, and so the most rows that can pass in it.
 _PERIODS_PER_SLICE = 12
@@ -83,10 +84,11 @@ def _walk(start: Column) -> Column:
 
 
 def _routes(slices: DataFrame, keys: Sequence[str], quiet_seconds: int) -> DataFrame:
-    """Per slice, each time at which it can be free again, and the latest entry that leads to it.
+    """Per slice and `entry`, when it is `free_again` if it is entered there or shortly before.
 
     A quiet period from an earlier slice ends within this slice's first period. So the slice is
-    entered at an instant of that period, or at the first one after it.
+    entered at an instant of that period, or at the first one after it. Of neighbouring entries with
+    the same outcome only the last is kept.
     """
     quiet = quiet_seconds * MICROS
     first_period_end = (F.col("slice") * _PERIODS_PER_SLICE + 1) * quiet
@@ -97,12 +99,12 @@ def _routes(slices: DataFrame, keys: Sequence[str], quiet_seconds: int) -> DataF
         entry = F.col("instants")[place]["at"]
         return F.struct(entry.alias("entry"), (last_passed["at"] + quiet).alias("free_again"))
 
-    return (
-        slices.select(
-            *keys, "slice", F.inline(F.transform(F.sequence(F.lit(0), last_entry), route))
-        )
-        .groupBy(*keys, "slice", "free_again")
-        .agg(F.max("entry").alias("entry"))
+    def differs_from_next(found: Column, place: Column) -> Column:
+        return ~F.get("routes", place + 1)["free_again"].eqNullSafe(found["free_again"])
+
+    all_routes = F.transform(F.sequence(F.lit(0), last_entry), route)
+    return slices.withColumn("routes", computed_once(all_routes)).select(
+        *keys, "slice", F.inline(F.filter("routes", differs_from_next))
     )
 
 

@@ -140,8 +140,11 @@ def test_interval_join(spark, right):
 
 @pytest.mark.parametrize("quiet", [30, 70, 90, 1800])
 def test_throttle(spark, quiet):
+    # A key that is never quiet has many ways to enter each slice, which part and meet again.
+    seconds = random.Random(quiet).sample(range(200 * quiet), 4000)
+    everything = sorted(LEFT + [Point("dense", second, 1000 + second, "a") for second in seconds])
     expected = []
-    for _, points in groupby(LEFT, lambda point: point.key):
+    for _, points in groupby(everything, lambda point: point.key):
         free_from = float("-inf")
         for point in points:
             if point.second >= free_from:
@@ -150,7 +153,7 @@ def test_throttle(spark, quiet):
             else:
                 expected[-1][2] += 1
 
-    found = throttle(frame_of(spark, LEFT), ["key"], "event_time", "id", quiet)
+    found = throttle(frame_of(spark, everything), ["key"], "event_time", "id", quiet)
 
     assert values_of(found, "id", "event_time", "n_suppressed") == sorted(map(tuple, expected))
 
