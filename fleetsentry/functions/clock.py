@@ -8,7 +8,7 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)

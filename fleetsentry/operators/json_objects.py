@@ -3,7 +3,8 @@
 Spark's parsers stop after the first value and so accept '{"a":1} junk'. Here the text is parsed as
 the first element of an array whose second is a seal, the text's own hash. The seal only lands in
 its place if the text is one complete value, and a text cannot spell out its own hash. A single
-pass thus both checks and decodes. A repeated key takes its last value.
+pass thus both checks and decodes. A repeated key takes its last value. Text beyond the parser's
+limits, such as 1000 levels of nesting, counts as no object.
 """
 
 from collections.abc import Mapping

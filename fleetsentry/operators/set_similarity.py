@@ -20,9 +20,10 @@ def similar_sets(
     members = materialize(members.select("set_id", "item").distinct())
     sets = materialize(_with_leaders(members, min_size))
     leaders = sets.where(F.col("set_id") == F.col("leader"))
-    items = salted_join(members, leaders.select("set_id", "size"), ["set_id"], ["item"])
+    sizes = leaders.select("set_id", "size")
+    items = materialize(salted_join(members, sizes, ["set_id"], ["item"]))
 
-    candidates = _candidates(items, min_percent, bands, band_size)
+    candidates = _candidates(_matchable(items, min_percent), min_percent, bands, band_size)
     near = _overlaps(candidates, members).where(
         F.col("n_shared") * 100 >= F.col("n_either") * min_percent
     )
@@ -63,13 +64,25 @@ def _with_leaders(members: DataFrame, min_size: int) -> DataFrame:
     return salted_join(sets, groups, fingerprint, ["set_id"]).drop("hash_1", "hash_2")
 
 
+def _matchable(items: DataFrame, min_percent: int) -> DataFrame:
+    """The items of those sets in which enough items, `common`, occur in any other set at all."""
+    recurring = items.groupBy("item").count().where(F.col("count") > 1)
+    matchable = (
+        salted_join(items, recurring, ["item"], ["set_id"], "left_semi")
+        .groupBy("set_id", "size")
+        .agg(F.count("*").alias("common"))
+        .where(F.col("common") * 100 >= F.col("size") * min_percent)
+    )
+    return salted_join(items, matchable, ["set_id", "size"], ["item"])
+
+
 def _candidates(items: DataFrame, min_percent: int, bands: int, band_size: int) -> DataFrame:
     """Pairs that agree in a whole band and are close enough in size; `a` is the smaller set."""
     minima = [F.min(F.xxhash64("item", "band", F.lit(row))) for row in range(band_size)]
     buckets = materialize(
         items.withColumn("item", F.xxhash64("item"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set_id", "size", "band")
+        .groupBy("set_id", "size", "common", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
@@ -79,8 +92,12 @@ def _candidates(items: DataFrame, min_percent: int, bands: int, band_size: int)
     def side(name: str) -> DataFrame:
         return sharing.withColumnsRenamed({"set_id": name, "size": f"size_{name}"})
 
+    # The smaller set of a pair at similarity s shares at least 2s / (1 + s) of its items. That
+    # keeps a crowd of sets with one core and private additions from being paired with each other.
+    shares_enough = F.col("common") * (100 + min_percent) >= F.col("size_a") * 2 * min_percent
+    smaller = side("a").where(shares_enough)
     return (
-        salted_join(side("a"), side("b"), ["bucket"], ["a"])
+        salted_join(smaller, side("b").drop("common"), ["bucket"], ["a"])
         .where(F.struct("size_a", "a") < F.struct("size_b", "b"))
         .where(F.col("size_a") * 100 >= F.col("size_b") * min_percent)
         .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))

@@ -12,6 +12,7 @@ from fleetsentry.plans.ingest import command_output, log_lines
 from fleetsentry.plans.ingest.records import merge_sources, to_raw_messages
 from fleetsentry.schemas import EVENT_TYPES
 from fleetsentry.sources.appends import append_partitioned, stored_alongside
+from fleetsentry.sources.log_files import land_lines
 from fleetsentry.sources.topics import Topic
 from fleetsentry.streaming.runner import Batch, StreamRun
 
@@ -30,6 +31,13 @@ _LINE_PARSERS = {
 }
 
 
+def start_landing(lines: DataFrame, landing: str, run: StreamRun) -> StreamingQuery:
+    """Land each batch of a stream of raw lines as one delivery of files."""
+    return run.each_batch(
+        "landing", lines, lambda batch: land_lines(batch.rows, landing, batch.name)
+    )
+
+
 def start_log_collection(lines: DataFrame, topic: Topic, run: StreamRun) -> list[StreamingQuery]:
     """Parse a stream of raw lines of every format and publish the records.
 

@@ -13,7 +13,7 @@ from fleetsentry.plans.ingest.decoding import route_by_type
 from fleetsentry.plans.search.archived import searchable
 from fleetsentry.plans.search.matching import search_logs
 from fleetsentry.session import run_folder
-from fleetsentry.sources.log_files import land_lines, stream_landed_lines
+from fleetsentry.sources.log_files import stream_landed_lines
 from fleetsentry.sources.snapshots import SnapshotTable
 from fleetsentry.sources.tables import read_stored, read_table, stream_table, table_path
 from fleetsentry.sources.topics import ALERT_TOPIC, RAW_TOPIC, FolderTopic, Topic, open_topic
@@ -146,8 +146,9 @@ def _collect(
     spark: SparkSession, data_dir: str, run: StreamRun, output: str
 ) -> list[StreamingQuery]:
     landing, topic = f"{output}/landing", open_topic(spark, output, RAW_TOPIC)
-    land_lines(read_table(spark, data_dir, "raw_lines"), landing, "backlog")
-    return collection.start_log_collection(stream_landed_lines(spark, landing), topic, run)
+    lines = stream_table(spark, data_dir, "raw_lines")
+    lander = run.upstream(collection.start_landing(lines, landing, run))
+    return lander + collection.start_log_collection(stream_landed_lines(spark, landing), topic, run)
 
 
 def log_collection_job(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:

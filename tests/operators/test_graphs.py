@@ -102,3 +102,10 @@ def test_similar_sets(spark):
         for a, b in combinations(sorted(name for name in sets if len(sets[name]) >= 10), 2)
     ]
     assert values_of(found, *found.columns) == [row for row in counted if 10 * row[2] >= 7 * row[3]]
+
+
+def test_a_crowd_of_half_alike_sets_is_not_compared_in_pairs(spark):
+    # Any two sets share 12 of 20 items. Comparing all 200 million pairs would not end in time.
+    item = "if(id % 16 < 12, id % 16, -id) AS item"
+    members = spark.range(20_000 * 16).selectExpr("id div 16 AS set_id", item)
+    assert similar_sets(members, 70, 10).isEmpty()

@@ -6,12 +6,11 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 from fleetsentry.schemas import JSON_KEYS
-from fleetsentry.sources.log_files import land_lines, stream_landed_lines
 from fleetsentry.sources.tables import table_path
 from fleetsentry.sources.topics import FolderTopic, open_topic
-from fleetsentry.streaming import archive, collection, queries
+from fleetsentry.streaming import archive, queries
 from fleetsentry.streaming.runner import StreamRun
-from tests.builders import at, deliver, doc, login, message, table
+from tests.builders import at, deliver, doc, login, message
 from tests.comparison import rows_of, sql_rows, values_of
 from tests.operators.test_json_objects import strict_object
 
@@ -123,19 +122,16 @@ def test_the_relay_resumes_and_sets_untimed_records_aside(spark, deployment):
 
 
 def test_collection_stamps_the_host_and_publishes_a_snapshot_once(spark, deployment):
-    landing, topic = str(deployment.data_dir), open_topic(spark, str(deployment.home), "logs.raw")
     # Made-up lines, one of which claims to come from another host.
     memory = [{"tag": "meminfo", "line": line} for line in ("MemTotal: 8 kB", "MemAvailable: 2 kB")]
     forged = {"tag": "agent", "line": '{"type":"process","agent_ip":"forged","pid":7}'}
     plain = {"tag": "agent", "line": "oops"}
-    deliveries = {"first": [*memory, forged], "second": [memory[0], plain]}
 
-    for name, lines in deliveries.items():
-        land_lines(table(spark, "raw_lines", lines), landing, name)
-        run = StreamRun(f"{deployment.home}/progress")
-        run.wait(*collection.start_log_collection(stream_landed_lines(spark, landing), topic, run))
+    for lines in ([*memory, forged], [memory[0], plain]):
+        deployment.run(queries.log_collection_job, raw_lines=lines)
         deployment.crash()
 
+    topic = open_topic(spark, f"{deployment.home}/output", "logs.raw")
     records = [json.loads(payload) for payload in values_of(topic.read(), "payload")]
     stamps = [(record["agent_ip"], record["hostname"], record["@timestamp"]) for record in records]
     assert stamps == [("10.0.0.1", "web-1", 1704067200)] * 3
