@@ -74,7 +74,7 @@ def _collect(spark: SparkSession, options: Options) -> None:
 def _detect(spark: SparkSession, options: Options) -> None:
     """Run the four detection rules on a topic and publish their alerts."""
     alerts = open_topic(spark, options.sink or options.source, options.alert_topic)
-    run_detections(_topic(spark, options), alerts, _stream_run(options))
+    run_detections(_topic(spark, options), alerts, _stream_run(options), options.busy_hosts)
 
 
 def _archive(spark: SparkSession, options: Options) -> None:
@@ -167,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     detect = command(_detect, topic, stream, live)
     detect.add_argument("--sink", help="where the alert topic is, if not at the source")
     detect.add_argument("--alert-topic", default=ALERT_TOPIC)
+    detect.add_argument("--busy-hosts", nargs="+", default=[], metavar="IP", help="split up joins")
 
     command(_archive, topic, archive, stream, live)
 

@@ -181,16 +181,26 @@ def nearest_join(
     return _answer_on_timeline(left, facts, keys, (-seconds, seconds), name, nearest)
 
 
-def interval_join(first: Timed, then: Timed, keys: Sequence[str], seconds: int) -> DataFrame:
+def interval_join(
+    first: Timed, then: Timed, keys: Sequence[str], seconds: int, lanes: Column | None = None
+) -> DataFrame:
     """Pair rows of equal keys where `then` follows `first` by more than 0 and less than `seconds`.
 
     Works on tables and on watermarked streams. The period in which a row lies is part of the join
     key, so a busy key is spread over tasks and rows far apart in time are never compared.
+
+    A live stream has one current period and no adaptive execution. For it, `lanes` gives for each
+    key a number of tasks that share the rows of `first` and each get all rows of `then`.
     """
     period = period_number(first.time, seconds)
     earlier = first.rows.withColumn("_period", F.explode(F.array(period, period + 1)))
     later = then.rows.withColumn("_period", period_number(then.time, seconds))
-    twins = {key: f"_then_{key}" for key in (*keys, "_period")}
+    added = ["_period"]
+    if lanes is not None:
+        earlier = earlier.withColumn("_lane", F.pmod(F.hash(*first.rows.columns), lanes))
+        later = later.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        added.append("_lane")
+    twins = {key: f"_then_{key}" for key in (*keys, *added)}
     # Spark derives from these plain time comparisons when a stream may forget a row.
     conditions = [
         *(F.col(key) == F.col(twin) for key, twin in twins.items()),
@@ -198,4 +208,4 @@ def interval_join(first: Timed, then: Timed, keys: Sequence[str], seconds: int)
         F.col(then.time) < F.col(first.time) + F.expr(f"INTERVAL {seconds} SECONDS"),
     ]
     pairs = earlier.join(later.withColumnsRenamed(twins), conditions)
-    return pairs.drop("_period", *twins.values())
+    return pairs.drop(*added, *twins.values())

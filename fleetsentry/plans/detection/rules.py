@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetsentry.functions.addresses import WATCHED_PORTS, on_ports, port_of
 from fleetsentry.functions.rows import of_type, present
+from fleetsentry.operators.joins import SALTS
 from fleetsentry.operators.temporal import Reach, Timed, interval_join
 
 BRUTE_FORCE = "BRUTE_FORCE"
@@ -59,11 +60,15 @@ def brute_force(
 
 
 def privilege_escalation(
-    events: DataFrame, sudo_events: DataFrame | None = None, seconds: int = ESCALATION.seconds
+    events: DataFrame,
+    sudo_events: DataFrame | None = None,
+    seconds: int = ESCALATION.seconds,
+    busy_hosts: Sequence[str] = (),
 ) -> DataFrame:
     """Alert on every login and sudo of one user on one host, the sudo within `seconds` after.
 
-    Streams pass their sudo events separately, so that each side has its own watermark.
+    Streams pass their sudo events separately, so that each side has its own watermark. Live ones
+    name their `busy_hosts`, such as gateways, whose accounts are then each joined by many tasks.
     """
     usable = present(*ACCOUNT, "event_time")
     logins = events.where(of_type("auth_success") & usable).select(
@@ -79,7 +84,10 @@ def privilege_escalation(
         "command",
         F.col("event_time").alias("sudo_time"),
     )
-    pairs = interval_join(Timed(logins, "login_time"), Timed(sudos, "sudo_time"), ACCOUNT, seconds)
+    lanes = F.when(F.col("agent_ip").isin(*busy_hosts), SALTS).otherwise(1) if busy_hosts else None
+    pairs = interval_join(
+        Timed(logins, "login_time"), Timed(sudos, "sudo_time"), ACCOUNT, seconds, lanes
+    )
     return pairs.select(
         F.lit(PRIV_ESCALATION).alias("alert_type"),
         "login_id",

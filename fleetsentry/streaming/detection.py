@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +36,20 @@ def live_brute_force(events_of: EventSource) -> DataFrame:
     return rules.brute_force(bound_lateness(events_of("auth_failure")))
 
 
-def live_privilege_escalation(events_of: EventSource) -> DataFrame:
+def live_privilege_escalation(events_of: EventSource, busy_hosts: Sequence[str] = ()) -> DataFrame:
     """Escalation alerts, each as soon as both of its events have arrived, in either order."""
-    logins, sudos = events_of("auth_success"), events_of("sudo_command")
-    return rules.privilege_escalation(bound_lateness(logins), bound_lateness(sudos))
+    logins, sudos = (bound_lateness(events_of(kind)) for kind in ("auth_success", "sudo_command"))
+    return rules.privilege_escalation(logins, sudos, busy_hosts=busy_hosts)
 
 
-LIVE_RULES: dict[str, Callable[[EventSource], DataFrame]] = {
-    "brute_force": live_brute_force,
-    "privilege_escalation": live_privilege_escalation,
-    "suspicious_ports": lambda events_of: rules.suspicious_ports(events_of("network_connection")),
-    "high_cpu": lambda events_of: rules.high_cpu(events_of("process")),
-}
+def live_rules(busy_hosts: Sequence[str] = ()) -> dict[str, Callable[[EventSource], DataFrame]]:
+    """The four rules by name, each of which makes a stream of alerts."""
+    return {
+        "brute_force": live_brute_force,
+        "privilege_escalation": partial(live_privilege_escalation, busy_hosts=busy_hosts),
+        "suspicious_ports": lambda source: rules.suspicious_ports(source("network_connection")),
+        "high_cpu": lambda source: rules.high_cpu(source("process")),
+    }
 
 
 def events_on_topic(messages: DataFrame) -> EventSource:
@@ -65,17 +68,21 @@ def read_topic(topic: Topic, run: StreamRun, reader: str) -> DataFrame:
     return topic.stream("latest" if run.live else "earliest", run.progress(reader))
 
 
-def start_detections(raw: Topic, alerts: Topic, run: StreamRun) -> list[StreamingQuery]:
+def start_detections(
+    raw: Topic, alerts: Topic, run: StreamRun, busy_hosts: Sequence[str] = ()
+) -> list[StreamingQuery]:
     """Start one stream per rule, so that a quiet event type holds back no other rule's clock."""
     return [
         publish_alerts(name, rule(events_on_topic(read_topic(raw, run, name))), alerts, run)
-        for name, rule in LIVE_RULES.items()
+        for name, rule in live_rules(busy_hosts).items()
     ]
 
 
-def run_detections(raw: Topic, alerts: Topic, run: StreamRun) -> None:
+def run_detections(
+    raw: Topic, alerts: Topic, run: StreamRun, busy_hosts: Sequence[str] = ()
+) -> None:
     """Run all four rules. A live run ends as soon as any one of them ends."""
-    run.wait(*start_detections(raw, alerts, run))
+    run.wait(*start_detections(raw, alerts, run, busy_hosts))
 
 
 def publish_alerts(

@@ -77,7 +77,7 @@ def alert_batch_counts(spark: SparkSession, data_dir: str, job: Job = ONCE) -> D
 def _run_rule(spark: SparkSession, data_dir: str, job: Job, rule: str) -> DataFrame:
     run, output = job.prepare(spark, rule)
     events = stream_table(spark, data_dir, "telemetry")
-    alerts = detection.LIVE_RULES[rule](partial(route_by_type, events))
+    alerts = detection.live_rules()[rule](partial(route_by_type, events))
     run.wait(run.append(rule, alerts, output))
     return read_stored(spark, output, alerts.schema)
 

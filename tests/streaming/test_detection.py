@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetsentry.operators.joins import SALTS
 from fleetsentry.plans.ingest.decoding import route_by_type
 from fleetsentry.sources.tables import read_table, stream_table, table_path
 from fleetsentry.sources.topics import FolderTopic, open_topic
@@ -46,7 +47,7 @@ def test_rules_forget_what_can_no_longer_matter(spark, tmp_path, rule):
     hours = range(0, 50 * 3600, 3600)
     deliver(tmp_path, "telemetry", [make(t) for make in (failure, login, sudo) for t in hours])
     events, run = stream_table(spark, str(tmp_path), "telemetry"), StreamRun(f"{tmp_path}/progress")
-    alerts = detection.LIVE_RULES[rule](partial(route_by_type, events))
+    alerts = detection.live_rules()[rule](partial(route_by_type, events))
 
     job = run.append(rule, alerts, f"{tmp_path}/alerts")
     run.wait(job)
@@ -54,6 +55,19 @@ def test_rules_forget_what_can_no_longer_matter(spark, tmp_path, rule):
     assert 0 < sum(state.numRowsTotal for state in job.lastProgress.stateOperators) <= 3
 
 
+def test_splitting_a_busy_host_keeps_every_pair_and_still_forgets(spark, tmp_path):
+    deliver(tmp_path, "telemetry", [login(0)] * 40 + [sudo(1)] * 3 + [login(9000), sudo(9000)])
+    events, run = stream_table(spark, str(tmp_path), "telemetry"), StreamRun(f"{tmp_path}/progress")
+    alerts = detection.live_privilege_escalation(partial(route_by_type, events), ["10.0.0.1"])
+
+    job = run.append("pairs", alerts, f"{tmp_path}/alerts")
+    run.wait(job)
+
+    pairs = values_of(spark.read.parquet(f"{tmp_path}/alerts"), "login_id", "sudo_id")
+    assert len(pairs) == len(set(pairs)) == 120
+    assert job.lastProgress.stateOperators[0].numRowsTotal == 2 + SALTS
+
+
 def test_an_attack_spans_restarts_and_is_reported_once(deployment):
     def attacks_after(*events):
         attacks = deployment.run(queries.stream_attack_sessions, telemetry=events)
