@@ -3,6 +3,7 @@
 Which row passes depends on the one that passed before, so the plain way is one sequential scan per
 key. Here each time slice works out on its own when it would be free again for every way of
 entering it. Those few routes are chained per key, and then every slice is walked once, in parallel.
+A slice holds one entry per distinct instant, so at most one for each tick of the clock.
 """
 
 from collections.abc import Sequence

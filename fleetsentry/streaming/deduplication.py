@@ -1,9 +1,5 @@
 """Removing events that shippers sent more than once, so that rules do not count them twice."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +14,10 @@ from fleetsentry.streaming.runner import StreamRun, bound_lateness
 # What the store gives an event on arrival, and so differs between copies.
 _ARRIVAL = ("event_id", "received_at")
 
+# Spark removes a stream's copies only after the shuffle, which would send a storm of them to one
+# task. So they are first removed within this many lanes.
+_LANES = 1024
+
 
 def start_deduplication(
     events: DataFrame, path: str, untimed_path: str, run: StreamRun, memory_seconds: int = 6 * HOUR
@@ -29,7 +29,9 @@ def start_deduplication(
     """
     marked = events.where(present("event_time")).withColumn("digest", _digest(events))
     originals = (
-        bound_lateness(_thinned(marked), memory_seconds, "received_at")
+        bound_lateness(marked, memory_seconds, "received_at")
+        .withColumn("lane", F.pmod(F.xxhash64("event_id"), F.lit(_LANES)))
+        .dropDuplicatesWithinWatermark(["digest", "lane"])
         .dropDuplicatesWithinWatermark(["digest"])
         .select(*events.columns, utc_date("event_time").alias("event_date"))
     )
@@ -52,17 +54,3 @@ def _digest(events: DataFrame) -> Column:
         if name not in _ARRIVAL
     ]
     return F.unhex(F.sha2(json_message(*content), 256))
-
-
-def _thinned(events: DataFrame) -> DataFrame:
-    """Drop copies that lie close together, before the shuffle.
-
-    Spark's streaming deduplication has no such step and would send a storm of copies to one task.
-    """
-
-    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            digests = chunk["digest"]
-            yield chunk.take(pc.index_in(digests.unique(), value_set=digests))
-
-    return events.mapInArrow(first_of_each, events.schema)

@@ -34,7 +34,7 @@ def test_result_equals_its_sql_and_comes_from_a_scalable_plan(spark, tables, nam
     result = QUERIES[name](spark, tables).drop("alert_time")
 
     plan = plan_of(result, capsys)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
     assert_same_rows(rows_of(result), sql_rows(tables, equivalent_sql(QUERIES[name])))
 
