@@ -14,6 +14,7 @@ from fleetsentry.sources.tables import read_stored
 
 _POSTINGS = "term string, doc_id bigint, occurrences int, shard int"
 _SHARDS = 16
+_LISTED_TERMS = 1000
 
 # Every document is also filed under the empty term, in a shard of its own: the list of contents.
 _CONTENTS_SHARD = -1
@@ -69,15 +70,23 @@ def term_statistics(postings: DataFrame) -> DataFrame:
     )
 
 
+def _may_be_asked(asked: DataFrame) -> Column:
+    """A filter by which the scan skips the folders and pages of other terms, if few are asked."""
+    wanted = asked.select("term", _shard_of(F.col("term"))).distinct().take(_LISTED_TERMS + 1)
+    if len(wanted) > _LISTED_TERMS:
+        return F.lit(True)
+    shards = dict(wanted)
+    return F.col("term").isin(list(shards)) & F.col("shard").isin(list(shards.values()))
+
+
 def search_index(postings: DataFrame, docs: DataFrame, searches: DataFrame) -> DataFrame:
     """The results of the saved searches, found in the index instead of in the messages."""
     wanted = with_wanted_terms(searches)
     asked = wanted.select(
         "search_id", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("term")
     )
-    shards = asked.agg(F.collect_set(_shard_of(F.col("term")))).first()[0]
     complete = (
-        lookup_join(postings.where(F.col("shard").isin(shards)), asked, ["term"], ["doc_id"])
+        lookup_join(postings.where(_may_be_asked(asked)), asked, ["term"], ["doc_id"])
         .groupBy("search_id", "n_wanted", "doc_id")
         .count()
         .where(F.col("count") == F.col("n_wanted"))

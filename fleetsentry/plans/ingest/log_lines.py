@@ -37,34 +37,35 @@ def drop_long_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFr
 
 def syslog_events(lines: DataFrame, keep: Sequence[str] = (*LINE_SOURCE, "tag")) -> DataFrame:
     """Time, host and message of syslog and authentication lines. Others stay, unparsed."""
-    parsed = F.col("header") != ""
-    month, day, clock, host = (F.get(F.split("header", " +"), place) for place in range(4))
+    month, day, clock, host = (F.get("words", place) for place in range(4))
     return (
         tagged(lines, "syslog", "auth")
         .where(present("line"))
         .withColumn("header", F.regexp_extract("line", _SYSLOG_HEADER, 0))
+        .withColumn("words", F.split("header", " +"))
+        .withColumn("yearless", _yearless_time(month, F.concat(day, F.lit(" "), clock)))
         .select(
             *keep,
-            parsed.alias("parsed"),
-            _syslog_time(month, F.concat(day, F.lit(" "), clock)).alias("event_time"),
+            (F.col("header") != "").alias("parsed"),
+            _in_likely_year(F.col("yearless")).alias("event_time"),
             host.alias("host"),
             F.substr("line", F.length("header") + 1).alias("message"),
         )
     )
 
 
-def _syslog_time(month: Column, day_and_time: Column) -> Column:
-    """Syslog omits the year: take the latest that is at most a day after the collection."""
+def _yearless_time(month: Column, day_and_time: Column) -> Column:
+    """Text like '-2-3 01:02:03Z', which only lacks a year; null if the parts are malformed."""
     month_number = F.array_position(F.lit(_MONTHS), month)
-    collected_year = F.year(utc_date("collected_at"))
+    text = F.concat(F.lit("-"), month_number, F.lit("-"), day_and_time, F.lit("Z"))
+    return F.when(day_and_time.rlike(_DAY_AND_TIME) & (month_number > 0), text)
 
-    def in_year(year: Column) -> Column:
-        text = F.concat(F.concat_ws("-", year, month_number, day_and_time), F.lit("Z"))
-        time = text.try_cast("timestamp")
-        return F.when(time <= shifted("collected_at", DAY), time)
 
-    latest = F.coalesce(*(in_year(collected_year + years) for years in (1, 0, -1)))
-    return F.when(day_and_time.rlike(_DAY_AND_TIME) & (month_number > 0), latest)
+def _in_likely_year(yearless: Column) -> Column:
+    """Syslog omits the year: take the latest that is at most a day after the collection."""
+    collected_year = F.year(utc_date("collected_at"))
+    times = (F.concat(collected_year + step, yearless).try_cast("timestamp") for step in (1, 0, -1))
+    return F.coalesce(*(F.when(time <= shifted("collected_at", DAY), time) for time in times))
 
 
 def agent_records(lines: DataFrame, keep: Sequence[str] = LINE_SOURCE) -> DataFrame:
