@@ -12,6 +12,7 @@ from fleetsentry.catalog import named_queries
 from fleetsentry.jobs.archive_cleanup import clean_archive, document_archive
 from fleetsentry.jobs.backfill import alert_table, backfill_alerts
 from fleetsentry.jobs.event_store import store_events
+from fleetsentry.plans.ingest.log_lines import timed_by_header
 from fleetsentry.plans.ingest.records import tag_host
 from fleetsentry.plans.search.archived import searchable
 from fleetsentry.plans.search.matching import DEFAULT_MAX_HITS, one_search, search_logs
@@ -67,6 +68,8 @@ def _collect(spark: SparkSession, options: Options) -> None:
     lines = read_log_files(spark, options.files, options.tag, streaming=True)
     if options.host:
         lines = tag_host(lines, *options.host)
+    if options.rotated:
+        lines = timed_by_header(lines)
     run = _stream_run(options)
     run.wait(*start_log_collection(lines, _topic(spark, options), run))
 
@@ -163,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--files", required=True, help="a folder or pattern of text files")
     collect.add_argument("--tag", help="the format of files that are not in a tag=... folder")
     collect.add_argument("--host", nargs=2, metavar=("IP", "NAME"), help="the host of all files")
+    collect.add_argument("--rotated", action="store_true", help="time log lines by their header")
 
     detect = command(_detect, topic, stream, live)
     detect.add_argument("--sink", help="where the alert topic is, if not at the source")

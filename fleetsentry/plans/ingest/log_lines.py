@@ -18,6 +18,7 @@ from fleetsentry.schemas import ALL_EVENT_FIELDS, EVENT_TYPES
 LINE_SOURCE = ("line_id", "agent_ip")
 MAX_LINE_BYTES = 512_000
 
+_SYSLOG_TAGS = ("syslog", "auth")
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 # Month, day (which may be padded with a space), time of day and host.
@@ -37,20 +38,33 @@ def drop_long_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFr
 
 def syslog_events(lines: DataFrame, keep: Sequence[str] = (*LINE_SOURCE, "tag")) -> DataFrame:
     """Time, host and message of syslog and authentication lines. Others stay, unparsed."""
+    return _with_header(tagged(lines, *_SYSLOG_TAGS).where(present("line"))).select(
+        *keep,
+        (F.col("header") != "").alias("parsed"),
+        F.col("header_time").alias("event_time"),
+        "host",
+        F.substr("line", F.length("header") + 1).alias("message"),
+    )
+
+
+def timed_by_header(lines: DataFrame) -> DataFrame:
+    """Treat syslog and authentication lines as collected at the time that they state.
+
+    This is for rotated files, whose lines were all collected at once, long after they were written.
+    """
+    stated = F.when(F.col("tag").isin(*_SYSLOG_TAGS), F.col("header_time"))
+    retimed = _with_header(lines).withColumn("collected_at", F.coalesce(stated, "collected_at"))
+    return retimed.select(lines.columns)
+
+
+def _with_header(lines: DataFrame) -> DataFrame:
+    """Add the syslog `header`, which is empty if there is none, its `host` and `header_time`."""
     month, day, clock, host = (F.get("words", place) for place in range(4))
     return (
-        tagged(lines, "syslog", "auth")
-        .where(present("line"))
-        .withColumn("header", F.regexp_extract("line", _SYSLOG_HEADER, 0))
+        lines.withColumn("header", F.regexp_extract("line", _SYSLOG_HEADER, 0))
         .withColumn("words", F.split("header", " +"))
         .withColumn("yearless", _yearless_time(month, F.concat(day, F.lit(" "), clock)))
-        .select(
-            *keep,
-            (F.col("header") != "").alias("parsed"),
-            _in_likely_year(F.col("yearless")).alias("event_time"),
-            host.alias("host"),
-            F.substr("line", F.length("header") + 1).alias("message"),
-        )
+        .withColumns({"host": host, "header_time": _in_likely_year(F.col("yearless"))})
     )
 
 

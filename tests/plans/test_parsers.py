@@ -41,6 +41,13 @@ def test_syslog_takes_the_latest_year_that_is_not_far_ahead(parse):
     ]
 
 
+def test_rotated_logs_are_timed_by_their_header(parse):
+    lines = ["Dec 30 00:00:05 web-1 Failed password", "Failed password"]
+    stated = parse(log_lines.timed_by_header, "auth", lines, "collected_at")
+    assert stated == [(at(5 - 2 * 86_400),), (START,)]
+    assert parse(log_lines.timed_by_header, "ps", lines, "collected_at") == [(START,)] * 2
+
+
 AUTH_LINES = [
     "sshd[9]: Failed password for root from 203.0.113.7 port 4022 ssh2",
     "sshd[9]: Failed password for invalid user bob from ::1 port x port 99999999999",
