@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsentry.functions.clock import instant, period_number
+from fleetsentry.functions.clock import instant, period_number, utc_date
 from fleetsentry.functions.rows import of_type, present
 from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import cached
@@ -17,7 +17,9 @@ ATTACKS = """
     source_ip string, first_time timestamp, last_time timestamp,
     failures bigint, n_users bigint, n_hosts bigint
 """
-_FAILURES = "source_ip string, event_time timestamp, user_name string, agent_ip string"
+_FAILURES = """
+    source_ip string, event_time timestamp, user_name string, agent_ip string, event_date date
+"""
 
 
 def start_attack_sessions(
@@ -32,12 +34,14 @@ def start_attack_sessions(
 
     An attack may try millions of names, too many to hold in one session's state. So a first stream
     logs the failures to `log_path`, and a second follows that log and keeps only bounds and a count
-    per session. When a session ends, its distinct users and hosts are counted in the log.
+    per session. When a session ends, its distinct users and hosts are counted in the log. Days
+    before the oldest open session are never read again.
     """
     spark = events.sparkSession
     failures = events.where(of_type("auth_failure") & present("source_ip", "event_time"))
-    entries = failures.select("source_ip", "event_time", "user_name", "agent_ip")
-    logging = run.upstream(run.append("failure_log", entries, log_path))
+    day = utc_date("event_time").alias("event_date")
+    entries = failures.select("source_ip", "event_time", "user_name", "agent_ip", day)
+    logging = run.upstream(run.append("failure_log", entries, log_path, ["event_date"]))
 
     ended = (
         bound_lateness(stream_files(spark, log_path, _FAILURES))
@@ -56,7 +60,8 @@ def start_attack_sessions(
             since = attacks.agg(F.unix_micros(F.min("first_time"))).first()[0]
             if since is not None:
                 logged = read_stored(spark, log_path, _FAILURES)
-                recent = logged.where(F.col("event_time") >= instant(since))
+                days = logged.where(F.col("event_date") >= utc_date(instant(since)))
+                recent = days.where(F.col("event_time") >= instant(since))
                 append_once(_with_targets(attacks, recent, gap_seconds), path, batch.name)
 
     return [*logging, run.each_batch("attack_sessions", ended, report)]

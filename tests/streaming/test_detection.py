@@ -80,6 +80,17 @@ def test_an_attack_spans_restarts_and_is_reported_once(deployment):
     assert attacks_after(failure(9000, "other")) == [(at(0), at(600), 5, 2, 1)]
 
 
+def test_attacks_span_midnight_and_old_days_of_the_failure_log_may_expire(deployment):
+    job, day = queries.stream_attack_sessions, 86_400
+    deployment.run(job, telemetry=[failure(0), failure(3 * day - 1, user_name="bob")])
+    for file in deployment.home.glob("output/failures/event_date=2024-01-01/*"):
+        file.unlink()
+
+    attacks = deployment.run(job, telemetry=[*[failure(3 * day)] * 4, failure(4 * day)])
+
+    assert values_of(attacks, "failures", "n_users") == [(5, 2)]
+
+
 def test_the_detection_job_repeats_no_alert_after_a_crash(deployment):
     deployment.run(queries.threat_detection_job, topic_messages=[busy_process("a")])
     deployment.crash()
