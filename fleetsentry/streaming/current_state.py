@@ -1,4 +1,4 @@
-"""Tables that always show the present: the registry, each host's state, and its CPU load."""
+"""Tables that always show the present: the registry, each host's state and load, and attackers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetsentry.functions.clock import HOUR, period_number
 from fleetsentry.functions.rows import of_type, present
+from fleetsentry.plans.detection.rules import FAILURE_WINDOW_SECONDS, MIN_FAILURES
 from fleetsentry.plans.fleet.registry import agents_from_calls
 from fleetsentry.plans.performance.cpu import cpu_load
 from fleetsentry.sources.snapshots import SnapshotTable
@@ -44,16 +45,34 @@ def start_host_state(events: DataFrame, table: SnapshotTable, run: StreamRun) ->
     return run.upsert("host_state", host_state(events), table, ["agent_ip"])
 
 
-def cpu_load_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The table of load windows. It is laid out by period, and a batch rewrites only the latest."""
-    return SnapshotTable(spark, path, partition_by="period")
+def window_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """A table of time windows. It is laid out by `hour`, so a batch rewrites only the latest."""
+    return SnapshotTable(spark, path, partition_by="hour")
 
 
-def start_cpu_load(
-    samples: DataFrame, table: SnapshotTable, run: StreamRun, period_seconds: int = HOUR
-) -> StreamingQuery:
+def _with_hour(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("hour", period_number("window_start", HOUR))
+
+
+def start_cpu_load(samples: DataFrame, table: SnapshotTable, run: StreamRun) -> StreamingQuery:
     """Keep each host's five-minute load, for every minute, current; open windows included."""
     usable = samples.where(present("agent_ip", "event_time", "cpu_p"))
     windows = cpu_load(bound_lateness(usable))
-    placed = windows.withColumn("period", period_number("window_start", period_seconds))
-    return run.upsert("cpu_load", placed, table, ["agent_ip", "window_start"])
+    return run.upsert("cpu_load", _with_hour(windows), table, ["agent_ip", "window_start"])
+
+
+def start_early_warnings(events: DataFrame, table: SnapshotTable, run: StreamRun) -> StreamingQuery:
+    """List a source as soon as it meets the brute-force rule, and keep its count current.
+
+    The alert proper waits until later failures close the window, ten minutes or more, by which time
+    it is too late to block the source.
+    """
+    failures = events.where(of_type("auth_failure") & present("source_ip", "event_time"))
+    windows = (
+        bound_lateness(failures)
+        .groupBy("source_ip", F.window("event_time", f"{FAILURE_WINDOW_SECONDS} seconds"))
+        .agg(F.count("*").alias("failures"), F.max("event_time").alias("last_failure"))
+        .where(F.col("failures") >= MIN_FAILURES)
+        .selectExpr("source_ip", "window.start AS window_start", "failures", "last_failure")
+    )
+    return run.upsert("early_warnings", _with_hour(windows), table, ["source_ip", "window_start"])

@@ -87,6 +87,15 @@ def stream_brute_force(spark: SparkSession, data_dir: str, job: Job = ONCE) -> D
     return _run_rule(spark, data_dir, job, "brute_force").drop("alert_time")
 
 
+def stream_early_warnings(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
+    """Sources that meet the brute-force rule, listed without waiting for their window to close."""
+    run, output = job.prepare(spark, "early_warnings")
+    events = stream_table(spark, data_dir, "telemetry")
+    table = current_state.window_table(spark, output)
+    run.wait(current_state.start_early_warnings(events, table, run))
+    return table.read().drop("hour")
+
+
 def stream_privilege_escalation(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The escalation alerts of the event stream."""
     return _run_rule(spark, data_dir, job, "privilege_escalation")
@@ -214,9 +223,9 @@ def stream_host_state(spark: SparkSession, data_dir: str, job: Job = ONCE) -> Da
 def stream_cpu_load(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """Each host's five-minute CPU load for every minute, kept from the stream of samples."""
     run, output = job.prepare(spark, "cpu_load")
-    table = current_state.cpu_load_table(spark, output)
+    table = current_state.window_table(spark, output)
     run.wait(current_state.start_cpu_load(stream_table(spark, data_dir, "cpu_samples"), table, run))
-    return table.read().drop("period")
+    return table.read().drop("hour")
 
 
 def stream_cpu_spikes(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:

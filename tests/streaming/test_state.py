@@ -8,7 +8,7 @@ from fleetsentry.catalog import equivalent_sql
 from fleetsentry.plans.performance.cpu import cpu_spikes
 from fleetsentry.sources.snapshots import SnapshotTable
 from fleetsentry.streaming import queries
-from tests.builders import at, call, event, login, sample, table
+from tests.builders import at, call, event, failure, login, sample, table
 from tests.comparison import assert_same_rows, rows_of, sql_rows, values_of
 
 
@@ -46,6 +46,16 @@ def test_load_windows_count_each_sample_once_until_they_close(deployment):
     assert values_of(load, "n_samples", "mean_cpu") == [(1, 1.0)] * 5 + [(2, 20.0)] * 5
 
 
+def test_a_source_is_listed_at_its_fifth_failure(deployment):
+    def warnings_after(*events):
+        warnings = deployment.run(queries.stream_early_warnings, telemetry=events)
+        return values_of(warnings, "failures", "last_failure")
+
+    assert warnings_after(*[failure(1)] * 4) == []
+    assert warnings_after(failure(3)) == [(5, at(3))]
+    assert warnings_after(failure(2)) == [(6, at(3))]
+
+
 def test_an_outage_is_opened_completed_and_corrected(deployment):
     def outages_after(*calls):
         beats = [call("heartbeat", second, address) for address, second in calls]
