@@ -13,6 +13,9 @@ from fleetsentry.sources.storage import Storage
 # The model weighs the means of this many preceding samples against the very last one.
 _MEAN_LENGTHS = (2, 4, 8, 16, 32)
 
+# A model fitted to fewer examples is likely to do worse than repeating the last reading.
+_MIN_EXAMPLES = 100
+
 
 def forecast_examples(samples: DataFrame, max_gap_seconds: int = 10) -> DataFrame:
     """The samples that closely follow another, with `inputs` made of earlier samples only.
@@ -38,8 +41,8 @@ def forecast_examples(samples: DataFrame, max_gap_seconds: int = 10) -> DataFram
 
 
 def train_forecaster(examples: DataFrame, model_path: str) -> None:
-    """Fit the change from the previous reading in one pass and store the model, given examples."""
-    if examples.isEmpty():
+    """Fit the change from the previous reading and store the model, given enough examples."""
+    if examples.limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:
         return
     change = (F.col("cpu_p") - F.col("previous_cpu")).alias("label")
     training = examples.select(array_to_vector("inputs").alias("features"), change)

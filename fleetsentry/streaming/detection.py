@@ -15,7 +15,7 @@ from fleetsentry.plans.detection import rules
 from fleetsentry.plans.ingest.decoding import decode_events, mentioning, route_by_type
 from fleetsentry.schemas import EVENT_FIELDS
 from fleetsentry.sources.storage import Storage
-from fleetsentry.sources.topics import Topic
+from fleetsentry.sources.topics import Start, Topic
 from fleetsentry.streaming.runner import Batch, StreamRun, bound_lateness
 
 log = logging.getLogger(__name__)
@@ -63,17 +63,21 @@ def events_on_topic(messages: DataFrame) -> EventSource:
     return events_of
 
 
-def read_topic(topic: Topic, run: StreamRun, reader: str) -> DataFrame:
-    """A reader's messages. A first run starts at the end if it is live, else at the beginning."""
-    return topic.stream("latest" if run.live else "earliest", run.progress(reader))
+def read_topic(topic: Topic, run: StreamRun, reader: str, start: Start | None = None) -> DataFrame:
+    """A reader's messages. By default a first run starts at the end only if it is live."""
+    return topic.stream(start or ("latest" if run.live else "earliest"), run.progress(reader))
 
 
 def start_detections(
-    raw: Topic, alerts: Topic, run: StreamRun, busy_hosts: Sequence[str] = ()
+    raw: Topic,
+    alerts: Topic,
+    run: StreamRun,
+    busy_hosts: Sequence[str] = (),
+    start: Start | None = None,
 ) -> list[StreamingQuery]:
     """Start one stream per rule, so that a quiet event type holds back no other rule's clock."""
     return [
-        publish_alerts(name, rule(events_on_topic(read_topic(raw, run, name))), alerts, run)
+        publish_alerts(name, rule(events_on_topic(read_topic(raw, run, name, start))), alerts, run)
         for name, rule in live_rules(busy_hosts).items()
     ]
 

@@ -172,7 +172,7 @@ def collected_log_alerts(spark: SparkSession, data_dir: str, job: Job = ONCE) ->
     run, output = job.prepare(spark, "collection")
     raw, alerts = (open_topic(spark, output, name) for name in (RAW_TOPIC, ALERT_TOPIC))
     collectors = run.upstream(*_collect(spark, data_dir, run, output))
-    run.wait(*collectors, *detection.start_detections(raw, alerts, run))
+    run.wait(*collectors, *detection.start_detections(raw, alerts, run, start="earliest"))
     return detection.alert_overview(detection.read_alerts(alerts))
 
 

@@ -39,6 +39,14 @@ def test_forecast_inputs_do_not_see_the_sample_or_its_future(spark):
     assert inputs([1.0, 3.0, 5.0, 7.0]) == inputs([1.0, 3.0, 90.0, 99.0]) == [[-1.0] * 5]
 
 
+def test_a_handful_of_examples_is_not_learned_from(spark, tmp_path):
+    rows = [sample(5 * place, reading) for place, reading in enumerate([1.0, 2.0, 90.0, 3.0])]
+    examples = cpu_forecast.forecast_examples(table(spark, "cpu_samples", rows))
+    cpu_forecast.train_forecaster(examples, f"{tmp_path}/model")
+    forecast = cpu_forecast.forecast_cpu(examples, f"{tmp_path}/model")
+    assert values_of(forecast, "predicted_cpu") == [1.0, 2.0, 90.0]
+
+
 def test_peer_groups_are_tight_and_settled(spark, any_data_dir):
     hosts = rows_of(queries.host_peer_groups(spark, any_data_dir))
     points = matrix(hosts, "mean_cpu", "mean_memory", "log_remotes")

@@ -51,9 +51,9 @@ def test_centrality_solves_the_page_rank_equations(spark, any_data_dir):
     events = rows_of(read_table(spark, any_data_dir, "telemetry").dropna(subset="agent_ip"))
     hosts = {event["agent_ip"] for event in events}
     contacts = {
-        (event["agent_ip"], (event["remote_address"] or "").rpartition(":")[0])
+        (event["agent_ip"], event["remote_address"].rpartition(":")[0])
         for event in events
-        if event["event_type"] == "network_connection"
+        if event["event_type"] == "network_connection" and ":" in (event["remote_address"] or "")
     }
     links = [(a, b) for a, b in contacts if b in hosts and a != b]
 
