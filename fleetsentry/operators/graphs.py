@@ -1,7 +1,7 @@
 """Graph algorithms on edge tables with the columns `source` and `target`.
 
 Every loop runs until nothing changes and writes its state to the shared folder after each pass, so
-that a lost executor costs one pass at most.
+that a lost executor costs one pass at most. Superseded passes are removed.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsentry.operators.joins import salted_join
-from fleetsentry.operators.lineage import materialize, materialize_measured
+from fleetsentry.operators.lineage import LoopState, materialize, materialize_measured
 
 # PageRank steps between two writes, and the most links of one node that are joined in one task.
 _STEPS_PER_PASS = 8
@@ -33,17 +33,14 @@ def follow_to_root(nodes: DataFrame) -> DataFrame:
         "hops": F.col("hops") + F.col("ahead.hops"),
         "open": F.col("ahead.open"),
     }
-    finished = pointers.limit(0)
+    state = LoopState(nodes.sparkSession)
     while True:
-        pointers, left = materialize_measured(pointers, open=F.count_if("open"))
-        unfinished = pointers.where("open")
-        finished = finished.unionByName(pointers.where(~F.col("open")))
+        pointers, left = state.advance_measured(pointers, open=F.count_if("open"))
         if not left["open"]:
-            return finished.drop("open")
-        ahead = finished.unionByName(unfinished).select(
-            F.col("node").alias("root"), F.struct(*jump).alias("ahead")
-        )
-        pointers = unfinished.join(ahead, "root").withColumns(jump).drop("ahead")
+            return pointers.drop("open")
+        ahead = pointers.select(F.col("node").alias("root"), F.struct(*jump).alias("ahead"))
+        jumped = pointers.where("open").join(ahead, "root").withColumns(jump).drop("ahead")
+        pointers = pointers.where(~F.col("open")).unionByName(jumped)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,9 +52,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    links = materialize(links.distinct())
+    state = LoopState(edges.sparkSession)
+    links = state.advance(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = state.advance(_small_star(state.advance(_large_star(links))))
     centres = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(centres).toDF("node", "component")
 
@@ -99,6 +97,7 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     usable = salted_join(edges, reachable, ["source"], ["id"], "left_semi")
     edges = materialize(usable.groupBy("source", "target", "time").agg(F.min("id").alias("id")))
     arrivals = seeds.select("node", "time", "id", F.lit(0).alias("hops"))
+    state = LoopState(seeds.sparkSession)
     for hops in count():
         known_time = F.min(F.when(F.col("hops") < hops, F.col("time")))
         best = arrivals.groupBy("node").agg(
@@ -106,7 +105,7 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             F.min("hops").alias("hops"),
             (~F.min("time").eqNullSafe(known_time)).alias("improved"),
         )
-        reached, progress = materialize_measured(
+        reached, progress = state.advance_measured(
             best.select("node", "first.*", "hops", "improved"), improved=F.count_if("improved")
         )
         if not progress["improved"]:
@@ -152,11 +151,12 @@ def page_rank(
 
     scores = sources.select("source", F.lit(1 / size["nodes"]).alias("score"))
     dangling_share = 0.0
+    state = LoopState(nodes.sparkSession)
     while True:
         inflow = (1 - damping + damping * dangling_share) / size["nodes"]
         for _ in range(_STEPS_PER_PASS):
             scores = _spread_scores(links, scores, inflow, size["widest"] > LINKS_PER_TASK)
-        scores, sums = materialize_measured(
+        scores, sums = state.advance_measured(
             scores,
             total=F.sum("score"),
             dangling=F.sum(F.col("score") * F.col("dangling").cast("int")),

@@ -4,12 +4,27 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetsentry.session import default_settings, run_folder
+from fleetsentry.sources.storage import OwnedPaths
 
 # Lets a small result be cached in a few partitions rather than in one per shuffle partition.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Once a step is written nothing reads its shuffle files again, so they need not wait for a GC.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def _stored_at(frame: DataFrame, path: str) -> DataFrame:
+    with default_settings(frame.sparkSession, _FREE_SHUFFLES):
+        frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _observed(frame: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return frame.observe(observation, *named), observation
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -17,17 +32,37 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage and tells the planner the true size, which estimates lose in a loop.
     """
-    spark = frame.sparkSession
-    path = run_folder(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored_at(frame, run_folder(frame.sparkSession, "step"))
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and compute aggregates over them in the same pass."""
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(frame.observe(observation, *named)), observation.get
+    frame, observation = _observed(frame, measures)
+    return materialize(frame), observation.get
+
+
+class LoopState:
+    """The state of a loop in the shared folder. Writing a pass removes the pass before it.
+
+    Only the frame that was returned last may be read.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._paths = OwnedPaths(spark)
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Materialize the next pass."""
+        path = self._paths.claim(run_folder(frame.sparkSession, "pass"))
+        stored = _stored_at(frame, path)
+        self._paths.remove_owned(keep={path})
+        return stored
+
+    def advance_measured(
+        self, frame: DataFrame, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Materialize the next pass and compute aggregates over it."""
+        frame, observation = _observed(frame, measures)
+        return self.advance(frame), observation.get
 
 
 @contextmanager
