@@ -21,6 +21,11 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def is_file(self, path: str) -> bool:
         """Whether there is a file, rather than a folder, at `path`."""
         system, location = self._locate(path)
