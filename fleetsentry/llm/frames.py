@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetsentry.llm.arrays import slices
 
 _LAST_ID = 2**63 - 1
+_HASH_RANGE = 2**52
+_SAMPLE_MARGIN = 4
 
 
 def batch_function(
@@ -66,6 +68,8 @@ def parts_for(spark: SparkSession, amount: int | None, per_part: int) -> int:
     return max(math.ceil((amount or 0) / per_part), spark.sparkContext.defaultParallelism)
 
 
-def lowest_hashes(frame: DataFrame, key: Column, limit: int) -> DataFrame:
-    """A sample of at most `limit` rows that depends on `key` only, not on the partitioning."""
-    return frame.orderBy(F.xxhash64(key), key).limit(limit)
+def bounded_sample(frame: DataFrame, key: Column | str, limit: int) -> DataFrame:
+    """At most `limit` rows, those with the least hashes of `key`, however they are partitioned."""
+    share = F.pmod(F.xxhash64(key), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    likely = frame.where(share < _SAMPLE_MARGIN * limit / max(frame.count(), 1))
+    return likely.orderBy(share).limit(limit)

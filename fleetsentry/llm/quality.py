@@ -18,7 +18,8 @@ from fleetsentry.llm.byte_network import (
     read_chunks,
     train,
 )
-from fleetsentry.llm.frames import batch_function, lowest_hashes
+from fleetsentry.llm.frames import batch_function, bounded_sample
+from fleetsentry.operators.lineage import materialize
 
 THRESHOLD = 0.5
 
@@ -42,7 +43,7 @@ def fit_quality(
     usable = labels.where(F.col("quality").isin(0, 1))
     usable = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     agreed = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
-    chosen = F.broadcast(lowest_hashes(agreed, F.col("doc_id"), max_documents))
+    chosen = F.broadcast(bounded_sample(materialize(agreed), "doc_id", max_documents))
 
     spread = batch_function(lambda texts: _spread_chunks(texts, max_chunks), "binary", _SLICE_BYTES)
     examples = documents.select("doc_id", "text").join(chosen, "doc_id")
