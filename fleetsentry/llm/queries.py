@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from fleetsentry.llm import corpus
 from fleetsentry.llm.bpe import BytePairCodec, count_ids
 from fleetsentry.llm.corpus import read_corpus_table
+from fleetsentry.llm.embedding_dedup import embedding_groups
 from fleetsentry.llm.language import identify_languages
+from fleetsentry.llm.main_text import extract_main_text, fit_block_shapes
+from fleetsentry.llm.nearest import nearest_neighbours
 from fleetsentry.llm.quality import THRESHOLD, score_quality
 from fleetsentry.llm.repeated_passages import cut_repeats
 from fleetsentry.llm.simhash import near_duplicate_groups
+from fleetsentry.llm.warc import read_archives, write_archives
+from fleetsentry.session import run_folder
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +40,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.packing_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and other boilerplate."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_shapes(pages))
+    n_chars = F.char_length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, with a digest of what is left."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -48,6 +61,38 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to near copies with the same label, its group, and whether it stays."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and report what the archives hold.
+
+    The size and digest of a response come from its payload as read, those of a revisit from its
+    header.
+    """
+    folder = run_folder(spark, "warc")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    revisits = F.col("record_type") == "revisit"
+    size = F.when(revisits, F.col("stated_bytes")).otherwise(F.octet_length("payload"))
+    stated_digest = F.substring_index("stated_digest", ":", -1)
+    digest = F.when(revisits, stated_digest).otherwise(F.sha2("payload", 256))
+    return read_archives(spark, folder).select(
+        "page_id",
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other vectors, for each vector whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, and whether the document was held out of training."""
     documents = read_corpus_table(spark, data_dir, "documents")
