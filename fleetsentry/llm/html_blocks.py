@@ -4,15 +4,13 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
-from html.parser import HTMLParser
 from itertools import accumulate
 
+from fleetsentry.llm.html_tokens import tokenize
+
 # HTML elements by their part in the layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
-)
+_UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -85,14 +83,20 @@ class _Element:
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("﻿"))
-    reader.close()
+    for token in tokenize(html.removeprefix("\N{BYTE ORDER MARK}")):
+        if isinstance(token, str):
+            reader.add_text(token)
+        elif token.attributes is None:
+            reader.close_tag(token.name)
+        else:
+            reader.open_tag(*token)
     return reader.finish()
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Follows the open elements through a page, and ends a block at every block boundary."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         root = _Element("", 0, 0)
         self._open, self._open_blocks = [root], [root, root]
         self._open_counts: Counter[str] = Counter()
@@ -101,29 +105,29 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = self._n_elements = self._last_depth = self._least_depth = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _BLOCKS:
             ended = {"p", *_ENDED_BY.get(tag, ())}
             while self._open_blocks[-1].tag in ended and self._open[-1].tag not in _UNSEEN:
-                self.handle_endtag(self._open_blocks[-1].tag)
+                self.close_tag(self._open_blocks[-1].tag)
             self._end_block()
         if tag not in _VOID:
-            element = self._describe(tag, {name: value or "" for name, value in attrs})
+            element = self._describe(tag, attributes)
             self._open.append(element)
             self._open_counts[tag] += 1
             if tag in _BLOCKS:
                 self._open_blocks.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_tag(self, tag: str) -> None:
         if self._open_counts[tag]:
             while self._close_innermost() != tag:
                 pass
         elif tag == "p":
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._open[-1]
         if not element.unseen:
             self._pieces.append(data)

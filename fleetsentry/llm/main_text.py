@@ -91,7 +91,7 @@ def _shape(block: Block) -> tuple[int, ...]:
     """A constant, doublings of length from 32, a sentence end, paragraph, heading, tenths linked."""
     return (
         1,
-        int(math.log2(len(block.text))) - 5,
+        max(int(math.log2(len(block.text))) - 5, -1),
         int(block.text.rstrip("\"'”’»)").endswith(tuple(".!?…。！？"))),
         int(block.tag in ("p", "pre", "blockquote")),
         int(block.tag in HEADINGS),
