@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from fleetsentry.functions.clock import seconds_between
 from fleetsentry.operators.ordered import look_back, time_slice
 from fleetsentry.plans.performance.cpu import cpu_series
-from fleetsentry.sources.storage import Storage
 
 # The model weighs the means of this many preceding samples against the very last one.
 _MEAN_LENGTHS = (2, 4, 8, 16, 32)
 
-# A model fitted to fewer examples is likely to do worse than repeating the last reading.
-_MIN_EXAMPLES = 100
+# The penalty on the squared weights. It matters with a few examples and fades with many.
+_RIDGE = 200.0
 
 
 def forecast_examples(samples: DataFrame, max_gap_seconds: int = 10) -> DataFrame:
@@ -41,21 +40,23 @@ def forecast_examples(samples: DataFrame, max_gap_seconds: int = 10) -> DataFram
 
 
 def train_forecaster(examples: DataFrame, model_path: str) -> None:
-    """Fit the change from the previous reading and store the model, given enough examples."""
-    if examples.limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:
-        return
+    """Fit the change from the previous reading by ridge regression, and store the model.
+
+    The penalty enters as one extra example per input, so without others no change is predicted.
+    """
     change = (F.col("cpu_p") - F.col("previous_cpu")).alias("label")
-    training = examples.select(array_to_vector("inputs").alias("features"), change)
-    LinearRegression(solver="normal", regParam=1e-6).fit(training).save(model_path)
+    places = range(len(_MEAN_LENGTHS))
+    alone = F.array(*(F.when(F.col("id") == at, _RIDGE**0.5).otherwise(0.0) for at in places))
+    penalty = examples.sparkSession.range(len(places), numPartitions=1).select(alone, F.lit(0.0))
+    training = examples.select("inputs", change).union(penalty)
+    regression = LinearRegression(solver="normal", fitIntercept=False)
+    regression.fit(training.withColumn("features", array_to_vector("inputs"))).save(model_path)
 
 
 def forecast_cpu(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add `predicted_cpu` from the stored model. Until there is one, no change is predicted."""
-    if Storage(examples.sparkSession).exists(model_path):
-        model = LinearRegressionModel.load(model_path)
-        changes = model.transform(examples.withColumn("features", array_to_vector("inputs")))
-    else:
-        changes = examples.withColumn("prediction", F.lit(0.0))
+    """Add `predicted_cpu` from the stored model."""
+    model = LinearRegressionModel.load(model_path)
+    changes = model.transform(examples.withColumn("features", array_to_vector("inputs")))
     predicted = F.greatest(F.col("previous_cpu") + F.col("prediction"), F.lit(0.0))
     return changes.select(
         "agent_ip", "event_time", "cpu_p", "previous_cpu", predicted.alias("predicted_cpu")

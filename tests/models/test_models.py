@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetsentry.models import cpu_forecast, host_behaviour, hostile_sources, queries
-from tests.builders import at, event, failure, sample, table
+from tests.builders import at, deliver, event, failure, sample, table
 from tests.comparison import assert_same_rows, rows_of, sql_rows, values_of
 
 
@@ -39,10 +39,22 @@ def test_forecast_inputs_do_not_see_the_sample_or_its_future(spark):
     assert inputs([1.0, 3.0, 5.0, 7.0]) == inputs([1.0, 3.0, 90.0, 99.0]) == [[-1.0] * 5]
 
 
-def test_a_handful_of_examples_is_not_learned_from(spark, tmp_path):
+def test_fifty_examples_give_a_stored_model_that_beats_the_last_reading(spark, tmp_path):
+    readings = np.random.default_rng(1).normal(40, 5, 1551).tolist()
+    seconds = [5 * place + (3 * 86_400 if place > 50 else 0) for place in range(len(readings))]
+    deliver(tmp_path, "cpu_samples", list(map(sample, seconds, readings)))
+
+    forecast = queries.cpu_forecast(spark, str(tmp_path), f"{tmp_path}/home")
+
+    actual, previous, predicted = matrix(rows_of(forecast), *forecast.columns[2:]).T
+    assert len(actual) == 1499 and list(tmp_path.glob("home/cpu_forecaster-*/metadata"))
+    assert np.mean((predicted - actual) ** 2) < 0.7 * np.mean((previous - actual) ** 2)
+
+
+def test_a_model_without_examples_repeats_the_last_reading(spark, tmp_path):
     rows = [sample(5 * place, reading) for place, reading in enumerate([1.0, 2.0, 90.0, 3.0])]
     examples = cpu_forecast.forecast_examples(table(spark, "cpu_samples", rows))
-    cpu_forecast.train_forecaster(examples, f"{tmp_path}/model")
+    cpu_forecast.train_forecaster(examples.limit(0), f"{tmp_path}/model")
     forecast = cpu_forecast.forecast_cpu(examples, f"{tmp_path}/model")
     assert values_of(forecast, "predicted_cpu") == [1.0, 2.0, 90.0]
 
