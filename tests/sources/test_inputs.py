@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetsentry.schemas import POSITION
 from fleetsentry.sources.log_files import read_log_files
+from fleetsentry.sources.tables import read_table
 from fleetsentry.sources.topics import from_kafka, open_topic, to_kafka
 from tests.builders import at, frame
 from tests.comparison import rows_of, values_of
@@ -60,3 +61,11 @@ def test_folders_say_where_a_log_file_is_from(spark, tmp_path):
         ("first", "ps", "fe80::1", "a+b c", at(5.5)),
         ("second", "auth", None, None, at(9)),
     ]
+
+
+def test_lines_written_as_text_files_come_back_unchanged(spark, data_dir, tmp_path):
+    lines = read_table(spark, data_dir, "raw_lines").where("tag IN ('auth', 'ps', 'agent')")
+    lines = lines.select("tag", "line").dropna()
+    lines.write.partitionBy("tag").text(f"{tmp_path}/files")
+    found = read_log_files(spark, f"{tmp_path}/files")
+    assert values_of(found, "tag", "line") == values_of(lines, "tag", "line")
