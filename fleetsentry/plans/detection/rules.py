@@ -21,6 +21,8 @@ ESCALATION = Reach(120, include_same=False, include_limit=False)
 CPU_THRESHOLD = 50.0
 
 ACCOUNT = ("agent_ip", "user_name")
+# How many tasks share the current logins of one account on a stream. Each gets all its sudo calls.
+LIVE_LANES = 4
 
 
 def brute_force(
@@ -67,8 +69,8 @@ def privilege_escalation(
 ) -> DataFrame:
     """Alert on every login and sudo of one user on one host, the sudo within `seconds` after.
 
-    Streams pass their sudo events separately, so that each side has its own watermark. Live ones
-    name their `busy_hosts`, such as gateways, whose accounts are then each joined by many tasks.
+    Streams pass their sudo events separately, so that each side has its own watermark. There,
+    several tasks join every account, and still more those of `busy_hosts`, such as gateways.
     """
     usable = present(*ACCOUNT, "event_time")
     logins = events.where(of_type("auth_success") & usable).select(
@@ -84,10 +86,9 @@ def privilege_escalation(
         "command",
         F.col("event_time").alias("sudo_time"),
     )
-    lanes = F.when(F.col("agent_ip").isin(*busy_hosts), SALTS).otherwise(1) if busy_hosts else None
-    pairs = interval_join(
-        Timed(logins, "login_time"), Timed(sudos, "sudo_time"), ACCOUNT, seconds, lanes
-    )
+    lanes = F.when(F.col("agent_ip").isin(*busy_hosts), SALTS).otherwise(LIVE_LANES)
+    sides = Timed(logins, "login_time"), Timed(sudos, "sudo_time")
+    pairs = interval_join(*sides, ACCOUNT, seconds, lanes if events.isStreaming else None)
     return pairs.select(
         F.lit(PRIV_ESCALATION).alias("alert_type"),
         "login_id",

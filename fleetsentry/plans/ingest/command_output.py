@@ -19,6 +19,7 @@ _MEMORY_LABELS = {
     "mem_free_kb": "MemFree:",
     "mem_available_kb": "MemAvailable:",
 }
+MEMORY_AMOUNTS = tuple(_MEMORY_LABELS)
 
 
 def _tokenized(lines: DataFrame, tag: str) -> DataFrame:
@@ -103,24 +104,32 @@ def disk_usage(lines: DataFrame, keep: Sequence[str] = LINE_SOURCE) -> DataFrame
     )
 
 
-def memory_usage(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per host and snapshot, with the greatest value of each column in `keep`.
+def memory_usage(lines: DataFrame) -> DataFrame:
+    """One row per host and snapshot, with its amounts and what of them is in use."""
+    return with_used_memory(memory_amounts(lines))
 
-    Memory counts as used unless it is available, so reclaimable caches are not. The percentage is
-    cut to a whole number.
-    """
+
+def memory_amounts(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per host and snapshot, with the greatest of each amount and column in `keep`."""
     amount = whole_number(_token(2), "bigint")
     amounts = [
         F.max(F.when(_token(1) == label, amount)).alias(name)
         for name, label in _MEMORY_LABELS.items()
     ]
-    hundredfold, total = F.col("mem_used_kb").cast("decimal(21,0)") * 100, F.col("mem_total_kb")
-    percent = F.try_divide(hundredfold - F.try_mod(hundredfold, total), total).try_cast("bigint")
     return (
         _tokenized(lines, "meminfo")
         .where(present("agent_ip", "event_time") & (F.col("line") != ""))
         .groupBy("agent_ip", "event_time")
         .agg(*amounts, *(F.max(name).alias(name) for name in keep))
-        .withColumn("mem_used_kb", F.col("mem_total_kb") - F.col("mem_available_kb"))
-        .withColumn("mem_used_percent", percent)
     )
+
+
+def with_used_memory(snapshots: DataFrame) -> DataFrame:
+    """Add `mem_used_kb` and `mem_used_percent`, which is cut to a whole number.
+
+    Memory counts as used unless it is available, so reclaimable caches are not.
+    """
+    hundredfold, total = F.col("mem_used_kb").cast("decimal(21,0)") * 100, F.col("mem_total_kb")
+    percent = F.try_divide(hundredfold - F.try_mod(hundredfold, total), total).try_cast("bigint")
+    used = snapshots.withColumn("mem_used_kb", total - F.col("mem_available_kb"))
+    return used.withColumn("mem_used_percent", percent)

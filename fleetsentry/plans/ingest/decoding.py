@@ -3,7 +3,9 @@
 Everything here works row by row, on tables and streams alike, except `distinct_messages`.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +40,14 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def mentioning(messages: DataFrame, word: str) -> DataFrame:
-    """The messages that can hold the JSON string `word`: spelled out, or hidden by an escape.
+def mentioning(messages: DataFrame, *words: str) -> DataFrame:
+    """The messages that can hold one of the JSON strings: spelled out, or hidden by an escape.
 
     Searching the bytes is far cheaper than parsing, and loses no message.
     """
     text = F.col("payload").cast("string")
-    return messages.where(text.contains(f'"{word}"') | text.contains("\\u"))
+    spelled_out = (text.contains(f'"{word}"') for word in words)
+    return messages.where(reduce(operator.or_, spelled_out, text.contains("\\u")))
 
 
 def decode_records(

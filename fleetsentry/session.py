@@ -1,5 +1,6 @@
 """The Spark session, its settings and the shared folder that jobs work in."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Parquet keeps min/max statistics for this timestamp type, so time filters can skip files.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -25,7 +28,10 @@ def build_session(
 ) -> SparkSession:
     """A session for this library. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not is_local(spark) and spark.conf.get("spark.checkpoint.dir", "").startswith("file:"):
+        log.warning("spark.checkpoint.dir is a file: path, so every machine must mount it.")
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

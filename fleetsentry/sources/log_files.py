@@ -7,7 +7,9 @@ from fleetsentry.functions.text import non_empty
 from fleetsentry.schemas import TABLES, ddl
 from fleetsentry.sources.appends import NULL_PARTITION, append_once
 from fleetsentry.sources.storage import Storage
-from fleetsentry.sources.tables import stream_files
+from fleetsentry.sources.tables import FILES_OF_ANY_AGE, stream_files
+
+_KNOWN_TAGS = ("syslog", "auth", "agent", "ps", "ss", "df", "meminfo")
 
 
 def _unescaped(text: Column) -> Column:
@@ -25,7 +27,7 @@ def read_log_files(
     modification time for missing epoch seconds. Text files give no `line_id`. A stream reads each
     file once, so files must appear complete, as rotated or uploaded ones do.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE) if streaming else spark.read
     location = _unescaped(F.col("_metadata.file_path"))
 
     def from_folder(name: str) -> Column:
@@ -51,9 +53,10 @@ def read_log_files(
 def land_lines(lines: DataFrame, landing: str, delivery: str) -> None:
     """Put a delivery of raw lines into the landing folder, whole and only once.
 
-    Files are sorted by tag, so that each parser can skip the formats of the others.
+    Each known tag gets files of its own, so that a parser skips those of the others.
     """
-    append_once(lines.sortWithinPartitions("tag"), landing, delivery)
+    kind = F.when(F.col("tag").isin(*_KNOWN_TAGS), F.col("tag")).otherwise("other")
+    append_once(lines.withColumn("kind", kind), landing, delivery, ["kind"])
 
 
 def stream_landed_lines(spark: SparkSession, landing: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 from fleetsentry.schemas import TABLES, ddl
 from fleetsentry.sources.storage import Storage
 
+# By default a file stream skips a new file that was modified a week before the newest one it has
+# seen, as a rotated log that is copied with its time kept may be.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -33,7 +37,7 @@ def stream_files(
         folder, _, name = path.rpartition("/")
         escaped = re.sub(r"([,{}\[\]*?\\])", r"\\\1", name)
         path = f"{folder or '.'}/{{{escaped}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE, **options).parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Attacks followed live and reported once, when the source has stopped."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +21,10 @@ ATTACKS = """
     failures bigint, n_users bigint, n_hosts bigint
 """
 _FAILURES = """
-    source_ip string, event_time timestamp, user_name string, agent_ip string, event_date date
+    source_ip string, event_time timestamp, user_name string, agent_ip string,
+    event_date date, bucket int
 """
+_BUCKETS = 8
 
 
 def start_attack_sessions(
@@ -34,14 +39,15 @@ def start_attack_sessions(
 
     An attack may try millions of names, too many to hold in one session's state. So a first stream
     logs the failures to `log_path`, and a second follows that log and keeps only bounds and a count
-    per session. When a session ends, its distinct users and hosts are counted in the log. Days
-    before the oldest open session are never read again.
+    per session. When a session ends, its distinct users and hosts are counted in the log, which is
+    laid out by day and by a hash of the source. Only the buckets of those sources are read, each
+    from the start of its own oldest session on.
     """
     spark = events.sparkSession
     failures = events.where(of_type("auth_failure") & present("source_ip", "event_time"))
-    day = utc_date("event_time").alias("event_date")
-    entries = failures.select("source_ip", "event_time", "user_name", "agent_ip", day)
-    logging = run.upstream(run.append("failure_log", entries, log_path, ["event_date"]))
+    layout = {"event_date": utc_date("event_time"), "bucket": _bucket()}
+    entries = failures.select("source_ip", "event_time", "user_name", "agent_ip").withColumns(layout)
+    logging = run.upstream(run.append("failure_log", entries, log_path, list(layout)))
 
     ended = (
         bound_lateness(stream_files(spark, log_path, _FAILURES))
@@ -57,16 +63,24 @@ def start_attack_sessions(
 
     def report(batch: Batch) -> None:
         with cached(batch.rows) as attacks:
-            since = attacks.agg(F.unix_micros(F.min("first_time"))).first()[0]
-            if since is not None:
-                logged = read_stored(spark, log_path, _FAILURES)
-                days = logged.where(F.col("event_date") >= utc_date(instant(since)))
-                recent = days.where(F.col("event_time") >= instant(since))
+            starts = attacks.groupBy(_bucket()).agg(F.unix_micros(F.min("first_time"))).collect()
+            if starts:
+                needed = reduce(operator.or_, (_logged_since(*start) for start in starts))
+                recent = read_stored(spark, log_path, _FAILURES).where(needed)
                 append_once(_with_targets(attacks, recent, gap_seconds), path, batch.name)
 
     return [*logging, run.each_batch("attack_sessions", ended, report)]
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash("source_ip"), F.lit(_BUCKETS))
+
+
+def _logged_since(bucket: int, micros: int) -> Column:
+    in_folders = (F.col("bucket") == bucket) & (F.col("event_date") >= utc_date(instant(micros)))
+    return in_folders & (F.col("event_time") >= instant(micros))
+
+
 def _with_targets(attacks: DataFrame, failures: DataFrame, gap_seconds: int) -> DataFrame:
     """A period of the gap's length meets at most one session of a source, so it is a join key."""
     first, last = (period_number(time, gap_seconds) for time in ("first_time", "last_time"))

@@ -1,24 +1,25 @@
 """The collection job: from the fleet's raw lines to JSON records on the raw topic."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsentry.functions.clock import HOUR, period_number
 from fleetsentry.functions.json_values import JSON_FORMAT
 from fleetsentry.functions.rows import present
-from fleetsentry.operators.lineage import cached
 from fleetsentry.plans.ingest import command_output, log_lines
 from fleetsentry.plans.ingest.records import merge_sources, to_raw_messages
 from fleetsentry.schemas import EVENT_TYPES
-from fleetsentry.sources.appends import append_partitioned, stored_alongside
 from fleetsentry.sources.log_files import land_lines
 from fleetsentry.sources.topics import Topic
+from fleetsentry.streaming.memory_snapshots import SnapshotLedger
 from fleetsentry.streaming.runner import Batch, StreamRun
 
+log = logging.getLogger(__name__)
+
 # Every record is stamped with these columns of its line, whatever the line's text says.
 _ENVELOPE = ("agent_ip", "hostname", "collected_at", "file_path")
-_SNAPSHOT = ["agent_ip", "collected_at"]
 
 _LINE_PARSERS = {
     "syslog": log_lines.syslog_events,
@@ -41,21 +42,29 @@ def start_landing(lines: DataFrame, landing: str, run: StreamRun) -> StreamingQu
 def start_log_collection(lines: DataFrame, topic: Topic, run: StreamRun) -> list[StreamingQuery]:
     """Parse a stream of raw lines of every format and publish the records.
 
-    Lines without a host, a time of collection or any text are skipped. Memory snapshots span
-    several lines and are folded in a stream of their own; all else needs no shuffle and no state.
+    Empty lines are skipped. So are lines without a host or a time of collection, and their number
+    is logged. Memory snapshots span several lines and are folded in a stream of their own; all else
+    needs no shuffle and no state.
     """
-    usable = lines.where(present("agent_ip", "collected_at") & (F.col("line") != ""))
+    is_placed, lines = present("agent_ip", "collected_at"), lines.where(F.col("line") != "")
+    usable = lines.where(is_placed)
     records = {name: parse(usable, _ENVELOPE) for name, parse in _LINE_PARSERS.items()}
-    ledger = run.progress("published_snapshots")
+    ledger = SnapshotLedger(run.progress("memory_snapshots"), patient=run.live)
+
+    def publish_snapshots(batch: Batch) -> None:
+        if n_skipped := batch.rows.where(~is_placed).count():
+            log.warning("Skipped %d lines that have no host or no time of collection.", n_skipped)
+        amounts = command_output.memory_amounts(batch.rows, keep=_ENVELOPE[1:])
+        with ledger.news(amounts.drop("event_time"), batch.number) as snapshots:
+            timed = snapshots.withColumn("event_time", F.col("collected_at"))
+            batch.publish(_to_messages({"memory_detail": timed}), topic)
+
+    remaining = lines.where((F.col("tag") == "meminfo") | ~is_placed)
     return [
         run.each_batch(
             "line_records", _to_messages(records), lambda batch: batch.publish(batch.rows, topic)
         ),
-        run.each_batch(
-            "memory_records",
-            usable.where(F.col("tag") == "meminfo"),
-            lambda batch: _publish_snapshots(batch, topic, ledger),
-        ),
+        run.each_batch("memory_records", remaining, publish_snapshots),
     ]
 
 
@@ -68,27 +77,17 @@ def _to_messages(records_by_type: dict[str, DataFrame]) -> DataFrame:
     return to_raw_messages(timed.withColumn("record_type", F.col("origin")))
 
 
-def _publish_snapshots(batch: Batch, topic: Topic, ledger: str) -> None:
-    """Publish each memory snapshot once, even if some of its lines are delivered again later."""
-    with cached(command_output.memory_usage(batch.rows, keep=_ENVELOPE[1:])) as snapshots:
-        entries = snapshots.select(
-            *_SNAPSHOT,
-            F.lit(batch.name).alias("batch"),
-            period_number("collected_at", HOUR).alias("hour"),
-        )
-        earlier = stored_alongside(entries, ledger, ["hour"], "collected_at")
-        new = snapshots.join(earlier.where(F.col("batch") != batch.name), _SNAPSHOT, "left_anti")
-        batch.publish(_to_messages({"memory_detail": new}), topic)
-        append_partitioned(entries, ledger, ["hour"])
-
-
 def collected_counts(topic: Topic) -> DataFrame:
-    """Per host and record type on the topic, the number of records and when they were collected."""
-    fields = "agent_ip string, record_type string, collected_at timestamp"
+    """Per host and record type on the topic, the number of records and when they were collected.
+
+    A revision supersedes an earlier record and is not counted again.
+    """
+    fields = "agent_ip string, record_type string, collected_at timestamp, revision int"
     record = F.from_json(F.col("payload").cast("string"), fields, JSON_FORMAT)
     return (
         topic.read()
         .select(F.inline(F.array(record)))
+        .where(F.col("revision").isNull())
         .groupBy("agent_ip", "record_type")
         .agg(
             F.count("*").alias("n_records"),

@@ -4,41 +4,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsentry.functions.clock import HOUR, utc_date
+from fleetsentry.functions.clock import HOUR, instant, shifted, utc_date
 from fleetsentry.functions.json_values import json_message
 from fleetsentry.functions.rows import present
+from fleetsentry.operators.lineage import cached
 from fleetsentry.schemas import TABLES, ddl
+from fleetsentry.sources.appends import append_once, append_partitioned, stored_alongside
 from fleetsentry.sources.tables import read_stored
-from fleetsentry.streaming.runner import StreamRun, bound_lateness
+from fleetsentry.streaming.runner import Batch, StreamRun
 
 # What the store gives an event on arrival, and so differs between copies.
 _ARRIVAL = ("event_id", "received_at")
 
-# Spark removes a stream's copies only after the shuffle, which would send a storm of them to one
-# task. So they are first removed within this many lanes.
-_LANES = 1024
-
 
 def start_deduplication(
     events: DataFrame, path: str, untimed_path: str, run: StreamRun, memory_seconds: int = 6 * HOUR
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append one of each set of equal events to `path`, and set events without a time aside.
 
-    An event is remembered, as a digest, for `memory_seconds` after its arrival. Going by arrival
-    means that an event is never dropped just because it is late or its host's clock is wrong.
+    The stored events are the memory, so a first sighting is kept however late it comes, and a
+    batch that is repeated adds nothing. Only the days and the range of times of a batch are looked
+    up. A live run looks no further back than `memory_seconds` before the batch's first arrival.
     """
-    marked = events.where(present("event_time")).withColumn("digest", _digest(events))
-    originals = (
-        bound_lateness(marked, memory_seconds, "received_at")
-        .withColumn("lane", F.pmod(F.xxhash64("event_id"), F.lit(_LANES)))
-        .dropDuplicatesWithinWatermark(["digest", "lane"])
-        .dropDuplicatesWithinWatermark(["digest"])
-        .select(*events.columns, utc_date("event_time").alias("event_date"))
-    )
-    return [
-        run.append("deduplication", originals, path, ["event_date"]),
-        run.append("untimed", events.where(F.col("event_time").isNull()), untimed_path),
-    ]
+
+    def store(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            timed = rows.where(present("event_time")).withColumns(
+                {"digest": _digest(events), "event_date": utc_date("event_time")}
+            )
+            stored = stored_alongside(timed, path, ["event_date"], "event_time")
+            if run.live:
+                horizon = F.unix_micros(shifted(F.min("received_at"), -memory_seconds))
+                stored = stored.where(F.col("received_at") >= instant(rows.agg(horizon).first()[0]))
+            new = timed.dropDuplicates(["digest"]).join(stored, "digest", "left_anti")
+            append_partitioned(new.select(timed.columns), path, ["event_date"])
+            append_once(rows.where(F.col("event_time").isNull()), untimed_path, batch.name)
+
+    return run.each_batch("deduplication", events, store)
 
 
 def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsentry.functions.json_values import JSON_FORMAT, json_message
+from fleetsentry.functions.rows import of_type
 from fleetsentry.operators.lineage import cached
 from fleetsentry.plans.detection import rules
 from fleetsentry.plans.ingest.decoding import decode_events, mentioning, route_by_type
-from fleetsentry.schemas import EVENT_FIELDS
+from fleetsentry.schemas import ALL_EVENT_FIELDS
 from fleetsentry.sources.storage import Storage
+from fleetsentry.sources.tables import stream_files
 from fleetsentry.sources.topics import Start, Topic
 from fleetsentry.streaming.runner import Batch, StreamRun, bound_lateness
 
@@ -23,6 +25,9 @@ log = logging.getLogger(__name__)
 # Gives the stream of the events of one type.
 EventSource = Callable[[str], DataFrame]
 
+_RULE_TYPES = ("auth_failure", "auth_success", "sudo_command", "network_connection", "process")
+_RULE_FIELDS = ("user_name", "source_ip", "command", "remote_address", "cpu_p")
+
 _ALERT_FIELDS = """
     alert_type string, agent_ip string, user_name string, source_ip string, command string,
     window_start timestamp, window_end timestamp, failures bigint, users_attempted array<string>,
@@ -52,20 +57,22 @@ def live_rules(busy_hosts: Sequence[str] = ()) -> dict[str, Callable[[EventSourc
     }
 
 
-def events_on_topic(messages: DataFrame) -> EventSource:
-    """Events from topic messages. Each rule parses only the messages that may be of its types."""
+def read_topic(topic: Topic, run: StreamRun, reader: str, start: Start | None = None) -> DataFrame:
+    """A reader's messages. By default a first run starts at the end only if it is live.
 
-    def events_of(event_type: str) -> DataFrame:
-        events = decode_events(mentioning(messages, event_type), EVENT_FIELDS[event_type])
-        # Events get their ids from the store, so alerts from the topic go without.
-        return route_by_type(events, event_type).withColumn("event_id", F.lit(None).cast("bigint"))
+    A live run catches up in bounded batches. A backlog is one batch, so that none of it is late.
+    """
+    start = start or ("latest" if run.live else "earliest")
+    return topic.stream(start, run.progress(reader), bounded=run.live)
 
-    return events_of
 
-
-def read_topic(topic: Topic, run: StreamRun, reader: str, start: Start | None = None) -> DataFrame:
-    """A reader's messages. By default a first run starts at the end only if it is live."""
-    return topic.stream(start or ("latest" if run.live else "earliest"), run.progress(reader))
+def _rule_events(messages: DataFrame) -> DataFrame:
+    """The events and fields that some rule looks at."""
+    fields = {name: ALL_EVENT_FIELDS[name] for name in _RULE_FIELDS}
+    events = decode_events(mentioning(messages, *_RULE_TYPES), fields).where(of_type(*_RULE_TYPES))
+    # Events get their ids from the store, so alerts from the topic go without.
+    no_id = F.lit(None).cast("bigint").alias("event_id")
+    return events.select(no_id, "event_time", "agent_ip", *fields, "event_type")
 
 
 def start_detections(
@@ -75,9 +82,16 @@ def start_detections(
     busy_hosts: Sequence[str] = (),
     start: Start | None = None,
 ) -> list[StreamingQuery]:
-    """Start one stream per rule, so that a quiet event type holds back no other rule's clock."""
-    return [
-        publish_alerts(name, rule(events_on_topic(read_topic(raw, run, name, start))), alerts, run)
+    """Start one stream that reads and decodes the topic, and one for each rule.
+
+    The events pass through a table laid out by type, of which a rule reads only its own types. As
+    each rule is a stream of its own, a quiet type holds back no other rule's clock.
+    """
+    decoded, path = _rule_events(read_topic(raw, run, "decoding", start)), run.progress("events")
+    decoder = run.upstream(run.append("decoding", decoded, path, ["event_type"]))
+    events_of = partial(route_by_type, stream_files(raw.spark, path, decoded.schema))
+    return decoder + [
+        publish_alerts(name, rule(events_of), alerts, run)
         for name, rule in live_rules(busy_hosts).items()
     ]
 

@@ -190,7 +190,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, job: Job = ONCE) ->
     """The event stream without the copies that shippers sent again."""
     run, output = job.prepare(spark, "deduplication")
     events, path = stream_table(spark, data_dir, "telemetry"), f"{output}/events"
-    run.wait(*deduplication.start_deduplication(events, path, f"{output}/untimed", run))
+    run.wait(deduplication.start_deduplication(events, path, f"{output}/untimed", run))
     texts = ["agent_ip", "user_name", "source_ip", "command", "remote_address"]
     kept = deduplication.read_deduplicated(spark, path)
     return kept.select("event_id", "event_type", "event_time", *texts)

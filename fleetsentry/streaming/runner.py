@@ -1,5 +1,6 @@
 """Starting streams, saving their progress and waiting for them."""
 
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,8 @@ from fleetsentry.session import PRUNABLE_TIMESTAMPS, default_settings, is_local
 from fleetsentry.sources.snapshots import SnapshotTable
 from fleetsentry.sources.topics import Topic
 
+log = logging.getLogger(__name__)
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # State lives on disk rather than on the heap, a batch saves only its changes, and a join keeps one
@@ -34,7 +37,11 @@ _starting = threading.Lock()
 def bound_lateness(
     stream: DataFrame, seconds: int = LATENESS_SECONDS, time: str = "event_time"
 ) -> DataFrame:
-    """Let stateful steps forget, and ignore, what is over `seconds` behind the newest row."""
+    """Let stateful steps forget, and ignore, what is over `seconds` behind the newest row.
+
+    Spark's clock starts at 1970, so times up to then are always too late. `StreamRun.wait` logs
+    how many rows were ignored.
+    """
     return stream.withWatermark(time, f"{seconds} seconds")
 
 
@@ -128,12 +135,14 @@ class StreamRun:
     def wait(self, *queries: StreamingQuery) -> None:
         """Wait until all streams have ended or, in a live run or on a failure, until any one has.
 
-        The others are then stopped, and a failure is raised.
+        The others are then stopped, and a failure is raised. Rows that came too late are logged.
         """
+        reported = dict.fromkeys(queries, -1)
         try:
             while True:
                 active = [query for query in queries if query.isActive]
                 for query in queries:
+                    reported[query] = _report_late_rows(query, reported[query])
                     if query not in active:
                         query.awaitTermination()
                 if not active or (self.live and len(active) < len(queries)):
@@ -150,6 +159,20 @@ class StreamRun:
             return named.start(checkpointLocation=self.progress(name))
 
 
+def _report_late_rows(query: StreamingQuery, after: int) -> int:
+    """Log what the batches after number `after` dropped, and return the last batch's number."""
+    last = query.lastProgress
+    if not last or last.batchId <= after:
+        return after
+    for progress in query.recentProgress:
+        n_late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if n_late and progress.batchId > after:
+            message = "%s ignored %d late rows or partial sums in batch %d."
+            log.warning(message, query.name, n_late, progress.batchId)
+    # An idle stream reports under the number of the batch that is still to come.
+    return last.batchId if "addBatch" in last.durationMs else last.batchId - 1
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     settings = PRUNABLE_TIMESTAMPS | _LOCAL_SESSIONS
     if spark.conf.get(_STATE_PROVIDER, None) is None:

@@ -1,6 +1,7 @@
 """Small input tables. Every host, account, address and log line in the tests is made up."""
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -54,11 +55,18 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_filled(name, rows), ddl(TABLES[name]))
 
 
-def deliver(data_dir: Path, name: str, rows: list[dict]) -> None:
-    """Add one file to a table of a data folder."""
+def backdate(file: Path, days: int) -> None:
+    """Set a file's modification time to so many days ago."""
+    then = (datetime.now(UTC) - timedelta(days)).timestamp()
+    os.utime(file, (then, then))
+
+
+def deliver(data_dir: Path, name: str, rows: list[dict], days_old: int = 0) -> None:
+    """Add one file, last modified so many days ago, to a table of a data folder."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(_filled(name, rows), folder / "_incomplete")
+    backdate(folder / "_incomplete", days_old)
     (folder / "_incomplete").rename(folder / f"{next(_ids):08d}.parquet")
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetsentry.operators.joins import SALTS
+from fleetsentry.plans.detection.rules import LIVE_LANES
 from fleetsentry.plans.ingest.decoding import route_by_type
 from fleetsentry.sources.tables import read_table, stream_table, table_path
 from fleetsentry.sources.topics import FolderTopic, open_topic
@@ -31,7 +32,7 @@ def test_a_window_is_published_once_when_later_failures_close_it(deployment):
     assert alerts_after(*[failure(60)] * 5, failure(7200, "other")) == [5]
 
 
-def test_a_sudo_waits_for_its_login_but_not_for_ever(deployment):
+def test_a_sudo_waits_for_its_login_but_not_for_ever(deployment, caplog):
     def alerts_after(*events):
         alerts = deployment.run(queries.stream_privilege_escalation, telemetry=events)
         return values_of(alerts, "login_time", "sudo_time")
@@ -39,7 +40,9 @@ def test_a_sudo_waits_for_its_login_but_not_for_ever(deployment):
     assert alerts_after(sudo(130)) == []
     assert alerts_after(login(30), login(9000), sudo(9000)) == [(at(30), at(130))]
     deployment.crash()
+    assert "late rows" not in caplog.text
     assert alerts_after(login(31)) == [(at(30), at(130))]
+    assert "late rows" in caplog.text
 
 
 @pytest.mark.parametrize("rule", ["brute_force", "privilege_escalation"])
@@ -52,20 +55,24 @@ def test_rules_forget_what_can_no_longer_matter(spark, tmp_path, rule):
     job = run.append(rule, alerts, f"{tmp_path}/alerts")
     run.wait(job)
 
-    assert 0 < sum(state.numRowsTotal for state in job.lastProgress.stateOperators) <= 3
+    held = sum(state.numRowsTotal for state in job.lastProgress.stateOperators)
+    assert 0 < held <= (3 if rule == "brute_force" else 2 + LIVE_LANES)
 
 
-def test_splitting_a_busy_host_keeps_every_pair_and_still_forgets(spark, tmp_path):
+@pytest.mark.parametrize(("busy_hosts", "lanes"), [((), LIVE_LANES), (["10.0.0.1"], SALTS)])
+def test_splitting_an_account_keeps_every_pair_and_still_forgets(spark, tmp_path, busy_hosts, lanes):
     deliver(tmp_path, "telemetry", [login(0)] * 40 + [sudo(1)] * 3 + [login(9000), sudo(9000)])
     events, run = stream_table(spark, str(tmp_path), "telemetry"), StreamRun(f"{tmp_path}/progress")
-    alerts = detection.live_privilege_escalation(partial(route_by_type, events), ["10.0.0.1"])
+    alerts = detection.live_privilege_escalation(partial(route_by_type, events), busy_hosts)
 
     job = run.append("pairs", alerts, f"{tmp_path}/alerts")
     run.wait(job)
 
-    pairs = values_of(spark.read.parquet(f"{tmp_path}/alerts"), "login_id", "sudo_id")
+    written = spark.read.parquet(f"{tmp_path}/alerts")
+    pairs = values_of(written, "login_id", "sudo_id")
+    assert len(set(values_of(written, "_metadata.file_name"))) > 1
     assert len(pairs) == len(set(pairs)) == 120
-    assert job.lastProgress.stateOperators[0].numRowsTotal == 2 + SALTS
+    assert job.lastProgress.stateOperators[0].numRowsTotal == 2 + lanes
 
 
 def test_an_attack_spans_restarts_and_is_reported_once(deployment):
@@ -83,7 +90,7 @@ def test_an_attack_spans_restarts_and_is_reported_once(deployment):
 def test_attacks_span_midnight_and_old_days_of_the_failure_log_may_expire(deployment):
     job, day = queries.stream_attack_sessions, 86_400
     deployment.run(job, telemetry=[failure(0), failure(3 * day - 1, user_name="bob")])
-    for file in deployment.home.glob("output/failures/event_date=2024-01-01/*"):
+    for file in deployment.home.glob("output/failures/event_date=2024-01-01/*/*"):
         file.unlink()
 
     attacks = deployment.run(job, telemetry=[*[failure(3 * day)] * 4, failure(4 * day)])
@@ -91,6 +98,33 @@ def test_attacks_span_midnight_and_old_days_of_the_failure_log_may_expire(deploy
     assert values_of(attacks, "failures", "n_users") == [(5, 2)]
 
 
+def test_an_ended_attack_is_looked_up_in_its_own_bucket_only(deployment):
+    others = [failure(0, f"198.51.100.{number}") for number in range(40)]
+    deployment.run(queries.stream_attack_sessions, telemetry=[failure(0)] * 5)
+    (own_bucket,) = deployment.home.glob("output/failures/event_date=*/*")
+    deployment.run(queries.stream_attack_sessions, telemetry=others)
+    for file in deployment.home.glob("output/failures/event_date=*/*/*"):
+        if file.parent != own_bucket:
+            file.unlink()
+
+    attacks = deployment.run(queries.stream_attack_sessions, telemetry=[failure(9000)])
+
+    assert values_of(attacks, "failures") == [5]
+
+
+def test_the_detection_job_reads_its_topic_once(spark, tmp_path):
+    deliver(tmp_path, "topic_messages", [busy_process("a"), message("plain"), message({"n": 1})])
+    raw = FolderTopic(spark, table_path(str(tmp_path), "topic_messages"))
+    run = StreamRun(f"{tmp_path}/progress")
+
+    streams = detection.start_detections(raw, open_topic(spark, str(tmp_path), "alerts"), run)
+    run.wait(*streams)
+
+    reads = [read for stream in streams for batch in stream.recentProgress for read in batch.sources]
+    assert sum(read.numInputRows for read in reads if raw.path in read.description) == 3
+    assert sum(raw.path in stream.lastProgress.sources[0].description for stream in streams) == 1
+
+
 def test_the_detection_job_repeats_no_alert_after_a_crash(deployment):
     deployment.run(queries.threat_detection_job, topic_messages=[busy_process("a")])
     deployment.crash()

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from fleetsentry.catalog import equivalent_sql
 from fleetsentry.plans.performance.cpu import cpu_spikes
 from fleetsentry.sources.snapshots import SnapshotTable
-from fleetsentry.streaming import queries
-from tests.builders import at, call, event, failure, login, sample, table
+from fleetsentry.sources.tables import stream_table
+from fleetsentry.streaming import deduplication, queries
+from fleetsentry.streaming.runner import StreamRun
+from tests.builders import at, call, deliver, event, failure, login, sample, table
 from tests.comparison import assert_same_rows, rows_of, sql_rows, values_of
 
 
@@ -112,6 +114,30 @@ def test_a_copy_is_removed_after_a_restart_and_untimed_events_are_set_aside(spar
     assert spark.read.parquet(f"{deployment.home}/output/untimed").count() == 1
 
 
+def test_a_backlog_keeps_a_day_old_event_and_removes_a_day_late_copy(deployment):
+    deployment.run(queries.stream_dedup_events, telemetry=[login(0), login(1, received_at=at(9e4))])
+    deployment.crash()
+
+    later = [login(2, received_at=at(-9e4)), login(0, received_at=at(9e4))]
+    kept = deployment.run(queries.stream_dedup_events, telemetry=later)
+
+    assert values_of(kept, "event_time") == [at(0), at(1), at(2)]
+
+
+def test_a_live_run_forgets_old_events_but_keeps_every_first_sighting(spark, tmp_path):
+    deliver(tmp_path, "telemetry", [login(0), login(1, received_at=at(9e4))])
+    events, path = stream_table(spark, str(tmp_path), "telemetry"), f"{tmp_path}/kept"
+    run = StreamRun(f"{tmp_path}/progress", live=True, interval="200 milliseconds")
+    job = deduplication.start_deduplication(events, path, f"{tmp_path}/untimed", run)
+    for rows in ([], [login(second, received_at=at(9e4)) for second in (0, 1)], [login(2)]):
+        deliver(tmp_path, "telemetry", rows)
+        job.processAllAvailable()
+    job.stop()
+
+    kept = deduplication.read_deduplicated(spark, path)
+    assert values_of(kept, "event_time") == [at(0), at(0), at(1), at(2)]
+
+
 def test_exactly_one_of_each_set_of_copies_is_kept(spark, any_data_dir):
     statement = """
         SELECT list(event_id) AS ids, * EXCLUDE (event_id, received_at)

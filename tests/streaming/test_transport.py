@@ -5,10 +5,12 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from fleetsentry.schemas import JSON_KEYS
-from fleetsentry.sources.tables import table_path
+from fleetsentry.sources.tables import stream_table, table_path
 from fleetsentry.sources.topics import FolderTopic, open_topic
-from fleetsentry.streaming import archive, queries
+from fleetsentry.streaming import archive, collection, queries
 from fleetsentry.streaming.runner import StreamRun
 from tests.builders import at, deliver, doc, login, message
 from tests.comparison import rows_of, sql_rows, values_of
@@ -140,6 +142,60 @@ def test_collection_stamps_the_host_and_publishes_a_snapshot_once(spark, deploym
     assert (by_type["process"]["pid"], by_type[None]["log"]) == (7, "oops")
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "row", "count"),
+    [
+        (queries.log_archive_job, "topic_messages", message("text"), "count(*)"),
+        (queries.replay_topic, "topic_messages", message("text"), "sum(n_messages)"),
+        (queries.log_collection_job, "raw_lines", {"tag": "syslog", "line": "x"}, "sum(n_records)"),
+    ],
+)
+def test_a_file_with_an_old_modification_time_is_read(deployment, job, name, row, count):
+    deployment.run(job, **{name: [row]})
+    deliver(deployment.data_dir, name, [row], days_old=10)
+    assert deployment.run(job).selectExpr(count).first()[0] == 2
+
+
+def meminfo(second: int, *lines: str) -> list[dict]:
+    return [{"tag": "meminfo", "collected_at": at(second), "line": line} for line in lines]
+
+
+def memory_records(topic) -> list[tuple]:
+    records = [json.loads(payload) for payload in values_of(topic.read(), "payload")]
+    keys = ("mem_total_kb", "mem_free_kb", "mem_used_percent")
+    return sorted((record.get("revision", 0), *map(record.get, keys)) for record in records)
+
+
+def test_a_snapshot_split_over_deliveries_is_completed_and_counts_once(spark, deployment):
+    for lines in (["MemTotal: 8 kB"], ["MemFree: 1 kB", "MemAvailable: 2 kB"], ["MemFree: 1 kB"]):
+        counts = deployment.run(queries.log_collection_job, raw_lines=meminfo(0, *lines))
+        deployment.crash()
+
+    topic = open_topic(spark, f"{deployment.home}/output", "logs.raw")
+    assert memory_records(topic) == [(0, 8, None, None), (1, 8, 1, 75)]
+    assert values_of(counts, "record_type", "n_records") == [("memory_detail", 1)]
+
+
+def test_a_live_run_holds_a_snapshot_until_it_is_complete_or_old(spark, tmp_path):
+    deliver(tmp_path, "raw_lines", meminfo(0, "MemTotal: 8 kB") + meminfo(1, "MemTotal: 9 kB"))
+    topic, run = open_topic(spark, str(tmp_path), "out"), StreamRun(f"{tmp_path}/p", True, "1 second")
+    lines = stream_table(spark, str(tmp_path), "raw_lines")
+    others, memory = collection.start_log_collection(lines, topic, run)
+    others.stop()
+
+    def records_after(rows: list[dict]) -> list[tuple]:
+        deliver(tmp_path, "raw_lines", rows)
+        memory.processAllAvailable()
+        return memory_records(topic)
+
+    try:
+        assert records_after([]) == []
+        assert records_after(meminfo(0, "MemFree: 1 kB", "MemAvailable: 2 kB")) == [(0, 8, 1, 75)]
+        assert records_after(meminfo(601, "MemTotal: 7 kB")) == [(0, 8, 1, 75), (0, 9, None, None)]
+    finally:
+        memory.stop()
+
+
 def test_raw_lines_reach_all_four_rules(deployment):
     # Made-up lines of a break-in.
     lines = [

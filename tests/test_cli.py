@@ -6,7 +6,7 @@ from fleetsentry import cli
 from fleetsentry.jobs.backfill import alert_table
 from fleetsentry.sources.topics import open_topic
 from fleetsentry.streaming.detection import read_alerts
-from tests.builders import connection, deliver, doc
+from tests.builders import backdate, connection, deliver, doc
 from tests.comparison import values_of
 
 
@@ -42,6 +42,21 @@ def test_from_a_text_file_to_alerts_archive_events_and_replay(spark, command, tm
     assert values_of(spark.read.parquet(f"{tmp_path}/events"), "hostname") == ["web-7"]
 
 
+def test_collect_reads_old_rotated_files_and_reports_hostless_lines(spark, command, tmp_path, caplog):
+    folder = tmp_path / "files" / "agent_ip=10.0.0.7"
+    folder.mkdir(parents=True)
+    collect = f"collect --source {tmp_path} --checkpoint {tmp_path}/progress --tag syslog --rotated"
+    (folder.parent / "stray").write_text("one\ntwo\n")
+    for name, days_old in (("messages", 0), ("messages.1", 10)):
+        # A made-up log line.
+        (folder / name).write_text("Jan  1 00:00:05 web-7 started\n")
+        backdate(folder / name, days_old)
+        command(f"{collect} --files {folder.parent}")
+
+    assert open_topic(spark, str(tmp_path), "logs.raw").read().count() == 2
+    assert "Skipped 2 lines" in caplog.text
+
+
 def test_commands_over_a_data_folder(spark, command, tmp_path, capsys):
     deliver(tmp_path, "telemetry", [connection(0, "h:22"), connection(86_400, "h:23")])
     deliver(tmp_path, "syslog_docs", [doc(0, "old"), doc(86_400, "new")])
