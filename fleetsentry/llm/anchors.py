@@ -3,8 +3,8 @@
 Each window has an anchor: the stretch of half its length that starts with its least 8 bytes by
 hash (a minimizer). Equal windows have equal anchors, and neighbouring windows mostly share theirs.
 A window whose anchor occurs in only one document cannot repeat in another and goes nowhere. The
-others are routed by the first place in the corpus that holds their anchor, so a copied passage
-travels as one segment. Hash collisions only make more text travel.
+others are routed by their home, the first place in the corpus that holds their anchor, so a copied
+passage travels as one segment. Hash collisions only make more text travel.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ from fleetsentry.llm.frames import parts_for
 
 _REPORTS = "bucket long, block long, hashes binary, tiles binary, loads binary, shared binary"
 _ROUTES = "block long, bucket long, hashes binary, routes binary"
-_SEGMENTS = "route long, split boolean, doc long, version long, start long, text binary"
+_SEGMENTS = "home long, ways long, doc long, version long, start long, text binary"
 
 # An odd constant near 2^64 divided by the golden ratio, which spreads bits upwards.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +30,8 @@ _CACHED_BYTES = 2**16
 _TILE_BYTES = 1024
 _LOAD_UNIT_BYTES = 128
 _BLOCKS_PER_BUCKET = 2
+# A route is a home followed by this many bits for the logarithm of its number of ways.
+_WAY_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,8 @@ def candidate_segments(texts: DataFrame, window: int, sizes: ShardSizes) -> Data
     """The segments of `texts` (`doc`, `version`, binary `text`) whose windows may be repeats.
 
     A window that occurs in several documents lies in exactly one segment wherever it occurs, which
-    has its `start` in the document. Those segments have the same `route` and `shard`, unless they
-    are all marked as `split`.
+    has its `start` in the document. Those segments have the same `home` and `ways`, and lie in at
+    most that many different values of `shard`.
     """
     spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
@@ -74,7 +76,9 @@ def candidate_segments(texts: DataFrame, window: int, sizes: ShardSizes) -> Data
         lambda block, answers: _cut_segments(block, answers, window, n_buckets), _SEGMENTS
     )
     n_shards = parts_for(spark, n_bytes, sizes.shard)
-    return segments.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)))
+    way = F.pmod(F.xxhash64("doc", "version", "start"), F.col("ways"))
+    first_shard = F.pmod(F.xxhash64("home", "ways"), F.lit(n_shards))
+    return segments.withColumn("shard", (first_shard + way) % n_shards)
 
 
 def _parts(texts: DataFrame, window: int, part_bytes: int, n_blocks: int) -> DataFrame:
@@ -148,7 +152,7 @@ def _report(block: pa.Table, window: int, n_buckets: int) -> pa.Table:
 
 
 def _choose_routes(reports: pa.Table, anchor_bytes: int) -> pa.Table:
-    """Tell each block the route of its anchors that several documents hold. Odd routes are split."""
+    """Tell each block the routes of those of its anchors that several documents hold."""
     hashes, blocks = _unpack(reports, "hashes", np.uint32), _senders(reports, "block")
     order = np.argsort(hashes)
     starts, counts = runs(hashes[order])
@@ -159,9 +163,8 @@ def _choose_routes(reports: pa.Table, anchor_bytes: int) -> pa.Table:
     places = blocks << 16 | _unpack(reports, "tiles", np.uint16)[order]
     loads = np.add.reduceat(_unpack(reports, "loads", np.uint16)[order], starts, dtype=np.int64)
     # Powers of two, so that the anchors of one passage mostly agree on the number of ways.
-    ways = 2 ** np.ceil(np.log2(loads * _LOAD_UNIT_BYTES / anchor_bytes)).clip(0).astype(np.int64)
-    ways, homes = np.repeat(ways, counts), np.repeat(np.minimum.reduceat(places, starts), counts)
-    routes = (_mix(homes.astype(np.uint64)).astype(np.int64) + blocks % ways) << 1 | (ways > 1)
+    doublings = np.ceil(np.log2(loads * _LOAD_UNIT_BYTES / anchor_bytes)).clip(0).astype(np.int64)
+    routes = np.repeat(np.minimum.reduceat(places, starts) << _WAY_BITS | doublings, counts)
 
     by_block = np.argsort(blocks, kind="stable")
     columns = {"hashes": hashes[order[by_block]], "routes": routes[by_block]}
@@ -181,8 +184,8 @@ def _cut_segments(block: pa.Table, answers: pa.Table, window: int, n_buckets: in
     row, first, routes = row[starts], first[starts], routes[starts]
     lengths = np.add.reduceat(count, starts) + window - 1
     segments = {
-        "route": routes,
-        "split": routes & 1 == 1,
+        "home": routes >> _WAY_BITS,
+        "ways": 2 ** (routes % 2**_WAY_BITS),
         "doc": block["doc"].take(row),
         "version": block["version"].take(row),
         "start": block["start"].to_numpy()[row] + first - offsets[row],

@@ -4,26 +4,31 @@ A byte goes if it is covered by a window of `min_bytes` that also starts in a do
 smaller `doc_id`, judged on the input. The corpus is dealt out so that equal windows share a shard
 (see `anchors`), and each shard's suffix array brings them side by side. Text around a very common
 anchor is split over many shards. Each of those passes on only the windows that come first in it,
-and one aggregation settles them.
+and these meet in a second round of suffix arrays, or in an aggregation if they are still too many.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsentry.llm.anchors import ShardSizes, candidate_segments
 from fleetsentry.llm.arrays import binaries, bytes_of, offsets_of, ranges, runs, slices
 from fleetsentry.llm.frames import document_key, unnest
 from fleetsentry.llm.suffix_array import common_prefixes, suffix_array
+from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import materialize
 
 MIN_BYTES = 50
 
 _KEY = ["doc", "version"]
-_FINDINGS = "doc long, version long, start long, end long, unsettled binary"
+_FINDINGS = "doc long, version long, start long, end long, home long, unsettled binary"
+_SPAN = [*_KEY, "start", "end"]
 _SORTED_BYTES = 2**18
+_CUT_BYTES = 2**21
 _NO_DOC = np.iinfo(np.int64).max
 
 
@@ -37,10 +42,10 @@ def find_repeats(
     count as later than all others. Other columns are kept, and an empty table stays empty.
     """
     texts = documents.select(*document_key(), F.col("text").cast("binary").alias("text"))
-    shards = candidate_segments(texts, min_bytes, sizes).groupBy("shard")
-    findings = materialize(shards.applyInArrow(lambda rows: _search(rows, min_bytes), _FINDINGS))
-    settled = findings.where(F.col("unsettled").isNull()).drop("unsettled")
-    spans = _merge_spans(settled.unionByName(_settle(findings, min_bytes)))
+    findings = materialize(_search_shards(candidate_segments(texts, min_bytes, sizes), min_bytes))
+    settled = findings.where(F.col("unsettled").isNull()).select(_SPAN)
+    unsettled = findings.where(F.col("unsettled").isNotNull())
+    spans = _merge_spans(settled.unionByName(_settle(unsettled, min_bytes, sizes.shard)))
 
     nested = documents.select(F.struct("*").alias("row"), *document_key())
     return unnest(nested.join(spans, _KEY, "left"), {"spans": F.coalesce("spans", F.array())})
@@ -48,42 +53,52 @@ def find_repeats(
 
 def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Like `find_repeats`, and add or replace `kept`, the bytes outside the spans (never null)."""
-    cut = F.udf(_outside, "binary", useArrow=False)
-    found = find_repeats(documents, min_bytes)
-    return found.withColumn("kept", cut(F.col("text").cast("binary"), "spans"))
+    return find_repeats(documents, min_bytes).withColumn("kept", _outside_spans(bytes))
 
 
 def drop_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents with the repeats cut out of `text`, without those that were repeats entirely.
 
-    The remains of a character that was cut through go too. Texts without repeats, null and empty
-    ones among them, and all other columns stay as they are.
+    The remains of a character that was cut through go too, like any bytes that are not UTF-8. Null
+    and empty texts, and all other columns, stay as they are.
     """
-    cut = F.udf(lambda text, spans: _outside(text, spans).decode(errors="ignore"), useArrow=False)
-    nested = documents.select(F.struct("*").alias("row"), "doc_id", "text")
-    nested = nested.withColumn("row", F.col("row").withField("text", F.lit("")))
-    found = find_repeats(nested, min_bytes)
+    others = F.struct("*").withField("text", F.lit(""))
+    found = find_repeats(documents.select(others.alias("row"), "doc_id", "text"), min_bytes)
     removed = F.get("spans", 0)["end"] - F.get("spans", 0)["start"]
     left = found.where(removed.isNull() | (removed < F.octet_length("text")))
-    text = F.when(F.size("spans") > 0, cut(F.col("text").cast("binary"), "spans"))
-    return unnest(left, {"text": text.otherwise(F.col("text"))})
+    text = _outside_spans(lambda part: part.decode(errors="ignore").encode()).cast("string")
+    return unnest(left, {"text": F.when(F.col("text").isNotNull(), text)})
 
 
-def _outside(text: bytes | None, spans: list[tuple[int, int]]) -> bytes:
-    text = text or b""
-    bounds = [0, *(bound for span in spans for bound in span), len(text)]
-    return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True))
+def _outside_spans(clean: Callable[[bytes], bytes]) -> Column:
+    """The parts of `text` between its `spans`, each cleaned, and concatenated."""
 
+    def cut(text: bytes, spans: list[dict]) -> bytes:
+        bounds = [0, *(bound for span in spans for bound in span.values()), len(text)]
+        return b"".join(clean(text[start:end]) for start, end in zip(bounds[::2], bounds[1::2]))
 
-def _search(shard: pa.Table, window: int) -> pa.Table:
-    """The findings of a shard. A suffix array covers a few whole routes at a time."""
-    shard = shard.sort_by("route").combine_chunks()
-    starts, counts = runs(shard["route"].to_numpy())
-    route_bytes = np.add.reduceat(np.diff(bytes_of(shard["text"])[1]), starts)
-    return pa.concat_tables(
-        _search_segments(shard.slice(starts[routes.start], counts[routes].sum()), window)
-        for routes in slices(route_bytes, _SORTED_BYTES)
-    )
+    def cut_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy(), _CUT_BYTES):
+                pairs = texts[rows].fill_null(b"").to_pylist(), spans[rows].to_pylist()
+                yield pa.array(map(cut, *pairs), pa.binary())
+
+    return F.arrow_udf(cut_all, "binary")(F.col("text").cast("binary"), "spans")
+
+
+def _search_shards(segments: DataFrame, window: int) -> DataFrame:
+    """The findings of every shard. A suffix array covers a few whole homes at a time."""
+
+    def search(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("home").combine_chunks()
+        starts, counts = runs(shard["home"].to_numpy())
+        home_bytes = np.add.reduceat(np.diff(bytes_of(shard["text"])[1]), starts)
+        return pa.concat_tables(
+            _search_segments(shard.slice(starts[homes.start], counts[homes].sum()), window)
+            for homes in slices(home_bytes, _SORTED_BYTES)
+        )
+
+    return segments.groupBy("shard").applyInArrow(search, _FINDINGS)
 
 
 def _search_segments(segments: pa.Table, window: int) -> pa.Table:
@@ -104,7 +119,7 @@ def _search_segments(segments: pa.Table, window: int) -> pa.Table:
     rows = np.repeat(np.arange(len(docs)), n_windows[copy_of])
     repeated = earliest[places] < docs[rows]
     first, count = runs(rows, repeated)
-    wanted = repeated[first] | segments["split"].to_numpy()[rows[first]]
+    wanted = repeated[first] | (segments["ways"].to_numpy()[rows[first]] > 1)
     first, lengths = first[wanted], count[wanted] + window - 1
     rows, places, repeated = rows[first], places[first], repeated[first]
 
@@ -116,6 +131,7 @@ def _search_segments(segments: pa.Table, window: int) -> pa.Table:
         "version": segments["version"].take(rows),
         "start": starts,
         "end": starts + lengths,
+        "home": segments["home"].take(rows),
         "unsettled": pc.if_else(pa.array(repeated, pa.bool_()), None, unsettled),
     }
     return pa.table(findings)
@@ -131,13 +147,24 @@ def _earliest_owners(text: np.ndarray, owners: np.ndarray, window: int) -> np.nd
     return earliest
 
 
-def _settle(findings: DataFrame, window: int) -> DataFrame:
+def _settle(findings: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """The windows that came first in their shard, but that an earlier document has in another."""
-    shifts = F.explode(F.sequence(F.lit(0), F.octet_length("unsettled") - window))
-    windows = findings.withColumn("shift", shifts).select(
+    segments = findings.select("home", *_KEY, "start", F.col("unsettled").alias("text"))
+    loads = segments.groupBy("home").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    oversized = materialize(loads.where(F.col("bytes") > shard_bytes).select("home"))
+    few, many = (
+        lookup_join(segments, oversized, ["home"], _KEY, how) for how in ("left_anti", "left_semi")
+    )
+    united = few.withColumns({"shard": F.col("home"), "ways": F.lit(1)})
+    return _search_shards(united, window).select(_SPAN).union(_settle_by_window(many, window))
+
+
+def _settle_by_window(segments: DataFrame, window: int) -> DataFrame:
+    shifts = F.explode(F.sequence(F.lit(0), F.octet_length("text") - window))
+    windows = segments.withColumn("shift", shifts).select(
         *_KEY,
         (F.col("start") + F.col("shift")).alias("start"),
-        F.substring("unsettled", F.col("shift") + 1, window).alias("bytes"),
+        F.substring("text", F.col("shift") + 1, window).alias("bytes"),
     )
     holders = windows.groupBy("bytes").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     later = windows.join(holders.where("first < last"), "bytes").where("first < doc")
