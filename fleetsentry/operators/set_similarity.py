@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from fleetsentry.operators.joins import salted_join
 from fleetsentry.operators.lineage import materialize
 
+# A set's signature has this many 64-bit words, in which each of its items sets one bit.
+_SIGNATURE_WORDS = 4
+
 
 def similar_sets(
-    members: DataFrame, min_percent: int, min_size: int, bands: int = 64, band_size: int = 6
+    members: DataFrame, min_percent: int, min_size: int, bands: int = 128, band_size: int = 9
 ) -> DataFrame:
     """Pairs of sets that share at least `min_percent` of the items that either has.
 
     Gives `set_a` < `set_b` with the exact counts `n_shared` and `n_either`. Equal sets are always
     found, and are compared with others only once, through their least member. Other candidates
-    come from MinHash bands and are verified. A pair of similarity s is missed with a chance of
-    (1 - s ** band_size) ** bands: by default 0.03 percent at s = 0.7, and less above.
+    come from MinHash bands, pass a screen that loses none, and are verified. A pair of similarity s
+    is missed with a chance of (1 - s ** band_size) ** bands: by default 0.5 percent at s = 0.7, and
+    0.005 percent at s = 0.75.
     """
     members = materialize(members.select("set_id", "item").distinct())
     sets = materialize(_with_leaders(members, min_size))
@@ -65,12 +69,19 @@ def _with_leaders(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _matchable(items: DataFrame, min_percent: int) -> DataFrame:
-    """The items of those sets in which enough items, `common`, occur in any other set at all."""
+    """The items of those sets in which enough items, `common`, occur in any other set at all.
+
+    Each comes with the `signature` of its set's common items.
+    """
+    hashed = F.hash("item")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIGNATURE_WORDS))
+    words = (F.bit_or(F.when(word == at, bit).otherwise(0)) for at in range(_SIGNATURE_WORDS))
     recurring = items.groupBy("item").count().where(F.col("count") > 1)
     matchable = (
         salted_join(items, recurring, ["item"], ["set_id"], "left_semi")
         .groupBy("set_id", "size")
-        .agg(F.count("*").alias("common"))
+        .agg(F.count("*").alias("common"), F.array(*words).alias("signature"))
         .where(F.col("common") * 100 >= F.col("size") * min_percent)
     )
     return salted_join(items, matchable, ["set_id", "size"], ["item"])
@@ -82,7 +93,7 @@ def _candidates(items: DataFrame, min_percent: int, bands: int, band_size: int)
     buckets = materialize(
         items.withColumn("item", F.xxhash64("item"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set_id", "size", "common", "band")
+        .groupBy("set_id", "size", "common", "signature", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
@@ -90,17 +101,24 @@ def _candidates(items: DataFrame, min_percent: int, bands: int, band_size: int)
     sharing = salted_join(buckets, shared, ["bucket"], ["set_id"], "left_semi")
 
     def side(name: str) -> DataFrame:
-        return sharing.withColumnsRenamed({"set_id": name, "size": f"size_{name}"})
+        own = {column: f"{column}_{name}" for column in ("size", "common", "signature")}
+        return sharing.withColumnsRenamed({"set_id": name, **own})
 
     # The smaller set of a pair at similarity s shares at least 2s / (1 + s) of its items. That
     # keeps a crowd of sets with one core and private additions from being paired with each other.
-    shares_enough = F.col("common") * (100 + min_percent) >= F.col("size_a") * 2 * min_percent
+    shares_enough = F.col("common_a") * (100 + min_percent) >= F.col("size_a") * 2 * min_percent
     smaller = side("a").where(shares_enough)
+    # Every private item, and every bit in which the signatures differ, is an item not shared.
+    sizes = F.col("size_a") + F.col("size_b")
+    unshared = sizes - F.col("common_a") - F.col("common_b")
+    for at in range(_SIGNATURE_WORDS):
+        unshared += F.bit_count(F.col("signature_a")[at].bitwiseXOR(F.col("signature_b")[at]))
     return (
-        salted_join(smaller, side("b").drop("common"), ["bucket"], ["a"])
+        salted_join(smaller, side("b"), ["bucket"], ["a"])
         .where(F.struct("size_a", "a") < F.struct("size_b", "b"))
         .where(F.col("size_a") * 100 >= F.col("size_b") * min_percent)
-        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .where(unshared * (100 + min_percent) <= sizes * (100 - min_percent))
+        .select("a", "b", sizes.alias("sizes"))
         .distinct()
     )
 
@@ -108,7 +126,7 @@ def _candidates(items: DataFrame, min_percent: int, bands: int, band_size: int)
 def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Count each candidate's shared items by looking up those of `a` in `b`."""
     return (
-        candidates.join(members.toDF("a", "item"), "a")
+        salted_join(members.toDF("a", "item"), candidates, ["a"], ["item"])
         .join(members.toDF("b", "item"), ["b", "item"])
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("n_shared"))

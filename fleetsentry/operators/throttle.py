@@ -2,8 +2,8 @@
 
 Which row passes depends on the one that passed before, so the plain way is one sequential scan per
 key. Here each time slice works out on its own when it would be free again for every way of
-entering it. Those few routes are chained per key, and then every slice is walked once, in parallel.
-A slice holds one entry per distinct instant, so at most one for each tick of the clock.
+entering it. Those few routes are chained in levels, and then every slice is walked once, in
+parallel. A slice holds one entry per distinct instant, so at most one for each tick of the clock.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,9 @@ from fleetsentry.functions.rows import computed_once
 
 # The length of a slice in quiet periods, and so the most rows that can pass in it.
 _PERIODS_PER_SLICE = 12
+# How many slices are chained into one of the next level, and how often that is done.
+_FAN_IN = 64
+_LEVELS = 2
 _LONG_AGO = -(2**63)
 
 
@@ -28,11 +31,12 @@ def throttle(
     of rows held back after it. Held rows do not prolong the quiet period.
     """
     slices = _slices(frame, keys, time, row_id, quiet_seconds)
-    entries = _chain_routes(_routes(slices, keys, quiet_seconds), keys)
+    entries = _chain_routes(_routes(slices, keys, quiet_seconds), keys, _LEVELS)
     start = _count_before(F.col("free_from"))
     passed = F.transform(_walk(start), lambda place: F.col("instants")[place])
     return (
         slices.join(entries, [*keys, "slice"])
+        .where(F.col("free_from") <= F.element_at("instants", -1)["at"])
         .select(*keys, F.inline(passed))
         .select(
             *keys,
@@ -85,7 +89,7 @@ def _walk(start: Column) -> Column:
 
 
 def _routes(slices: DataFrame, keys: Sequence[str], quiet_seconds: int) -> DataFrame:
-    """Per slice and `entry`, when it is `free_again` if it is entered there or shortly before.
+    """Per slice its `routes`: when it is `free_again` if entered at or shortly before `entry`.
 
     A quiet period from an earlier slice ends within this slice's first period. So the slice is
     entered at an instant of that period, or at the first one after it. Of neighbouring entries with
@@ -105,30 +109,52 @@ def _routes(slices: DataFrame, keys: Sequence[str], quiet_seconds: int) -> DataF
 
     all_routes = F.transform(F.sequence(F.lit(0), last_entry), route)
     return slices.withColumn("routes", computed_once(all_routes)).select(
-        *keys, "slice", F.inline(F.filter("routes", differs_from_next))
+        *keys, "slice", F.filter("routes", differs_from_next).alias("routes")
     )
 
 
-def _chain_routes(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per slice in which a row passes, `free_from`: when the quiet period before it ends."""
+def _chain_routes(slices: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
+    """Per slice, `free_from`: when the quiet period before it ends.
 
-    def visit(number: Column, free_from: Column, free_again: Column) -> Column:
-        return F.struct(
-            number.alias("slice"), free_from.alias("free_from"), free_again.alias("free_again")
-        )
+    Runs of slices are joined into longer slices with routes of their own, and those are chained in
+    the same way, so that no row holds the routes of a key's whole history.
+    """
+    run = F.floor(F.col("slice") / _FAN_IN) if levels else F.lit(0)
+    parts = F.sort_array(F.collect_list(F.struct("slice", "routes"))).alias("parts")
+    runs = slices.groupBy(*keys, run.alias("run")).agg(parts).withColumnRenamed("run", "slice")
+    if levels:
+        longer = runs.select(*keys, "slice", _joined_routes().alias("routes"))
+        entered = runs.join(_chain_routes(longer, keys, levels - 1), [*keys, "slice"])
+    else:
+        entered = runs.withColumn("free_from", F.lit(_LONG_AGO))
 
-    def follow(visits: Column, route: Column) -> Column:
-        last = F.element_at(visits, -1)
-        taken = (route["slice"] > last["slice"]) & (route["entry"] >= last["free_again"])
-        entered = visit(route["slice"], last["free_again"], route["free_again"])
-        return F.when(taken, F.array_append(visits, entered)).otherwise(visits)
+    def onward(times: Column, part: Column) -> Column:
+        return F.array_append(times, _free_after(F.element_at(times, -1), part))
 
-    in_order = F.sort_array(F.collect_list(F.struct("entry", "slice", "free_again")))
-    outset = F.array(visit(*[F.lit(_LONG_AGO)] * 3))
-    return (
-        routes.groupBy(*keys)
-        .agg(in_order.alias("routes"))
-        .select(*keys, F.inline(F.aggregate("routes", outset, follow)))
-        .where(F.col("slice") > _LONG_AGO)
-        .drop("free_again")
-    )
+    times = F.slice(F.aggregate("parts", F.array("free_from"), onward), 1, F.size("parts"))
+    entries = F.inline(F.arrays_zip("parts.slice", times)).alias("slice", "free_from")
+    return entered.select(*keys, entries)
+
+
+def _free_after(free_from: Column, part: Column) -> Column:
+    """When a key that is free from then on is free again after a slice, by binary search."""
+    routes = part["routes"]
+
+    def narrow(passed: Column, power: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(routes, further - 1)["entry"] < free_from, further).otherwise(passed)
+
+    powers = F.sequence(F.ceil(F.log2(F.size(routes))).cast("int"), F.lit(0))
+    return F.coalesce(F.get(routes, F.aggregate(powers, F.lit(0), narrow))["free_again"], free_from)
+
+
+def _joined_routes() -> Column:
+    """The routes through all `parts`: in by a route of the first, or past it into the second."""
+    past_first = F.get(F.get("parts", 1)["routes"], 0)["entry"]
+    entries = F.array_compact(F.array_append(F.col("parts")[0]["routes"]["entry"], past_first))
+
+    def route(entry: Column) -> Column:
+        free_again = F.aggregate("parts", entry, _free_after)
+        return F.struct(entry.alias("entry"), free_again.alias("free_again"))
+
+    return F.transform(entries, route)

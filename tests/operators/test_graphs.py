@@ -2,11 +2,14 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from fleetsentry.operators import graphs
+from fleetsentry.operators import graphs, set_similarity
+from fleetsentry.operators.lineage import LoopState
 from fleetsentry.operators.set_similarity import similar_sets
 from tests.builders import frame
 from tests.comparison import values_of
@@ -109,3 +112,25 @@ def test_a_crowd_of_half_alike_sets_is_not_compared_in_pairs(spark):
     item = "if(id % 16 < 12, id % 16, -id) AS item"
     members = spark.range(20_000 * 16).selectExpr("id div 16 AS set_id", item)
     assert similar_sets(members, 70, 10).isEmpty()
+
+
+@pytest.mark.parametrize("n_sets", [1000, 4000])
+def test_sets_drawn_from_one_short_list_give_few_candidates(spark, monkeypatch, n_sets):
+    generator, counts, overlaps = random.Random(8), [], set_similarity._overlaps
+    members = [(n, item) for n in range(n_sets) for item in generator.sample(range(50), 20)]
+
+    def counting(candidates, items):
+        counts.append(candidates.count())
+        return overlaps(candidates, items)
+
+    monkeypatch.setattr(set_similarity, "_overlaps", counting)
+    similar_sets(frame(spark, "set_id int, item int", members), 70, 10)
+    assert counts[0] < n_sets / 20
+
+
+def test_a_loop_keeps_only_its_last_pass_on_disk(spark):
+    state = LoopState(spark)
+    first = state.advance(spark.range(3))
+    files = [Path(urlparse(name).path) for name in first.inputFiles()]
+    second = state.advance(first.selectExpr("id + 1 AS id"))
+    assert values_of(second, "id") == [1, 2, 3] and not any(map(Path.exists, files))

@@ -139,7 +139,9 @@ def test_interval_join(spark, right):
 
 
 @pytest.mark.parametrize("quiet", [30, 70, 90, 1800])
-def test_throttle(spark, quiet):
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_throttle(spark, monkeypatch, quiet, fan_in):
+    monkeypatch.setattr("fleetsentry.operators.throttle._FAN_IN", fan_in)
     # A key that is never quiet has many ways to enter each slice, which part and meet again.
     seconds = random.Random(quiet).sample(range(200 * quiet), 4000)
     everything = sorted(LEFT + [Point("dense", second, 1000 + second, "a") for second in seconds])
@@ -158,6 +160,12 @@ def test_throttle(spark, quiet):
     assert values_of(found, "id", "event_time", "n_suppressed") == sorted(map(tuple, expected))
 
 
+def test_throttle_keeps_its_rhythm_over_years(spark):
+    ticks = spark.range(60_000).selectExpr("'a' AS key", "id", "timestamp_seconds(id * 1700) AS time")
+    passed = values_of(throttle(ticks, ["key"], "time", "id", 1800), "id", "n_suppressed")
+    assert passed == [(number, 1) for number in range(0, 60_000, 2)]
+
+
 def test_narrowing_keeps_all_rows_in_reach_and_drops_distant_ones(spark, right):
     few = LEFT[::80] + UNPLACED
 
