@@ -9,9 +9,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from fleetsentry.catalog import named_queries
-from fleetsentry.jobs.archive_cleanup import clean_archive, document_archive
+from fleetsentry.jobs.archive_cleanup import RETAINED_DAYS, clean_archive, document_archive
 from fleetsentry.jobs.backfill import alert_table, backfill_alerts
-from fleetsentry.jobs.event_store import store_events
+from fleetsentry.jobs.bulk_export import archive_sources, export_bulk_files
+from fleetsentry.jobs.event_store import read_events, store_events
 from fleetsentry.plans.ingest.log_lines import timed_by_header
 from fleetsentry.plans.ingest.records import tag_host
 from fleetsentry.plans.search.archived import searchable
@@ -22,7 +23,7 @@ from fleetsentry.sources.tables import read_table
 from fleetsentry.sources.topics import ALERT_TOPIC, RAW_TOPIC, Topic, open_topic
 from fleetsentry.streaming.archive import (
     ARCHIVE_NAME,
-    read_archive,
+    TopicArchive,
     start_log_archive,
     start_replay,
 )
@@ -50,7 +51,8 @@ def _run(spark: SparkSession, options: Options) -> None:
     """Run a named query or job over the tables of a data folder."""
     query = named_queries()[options.name]
     accepted = inspect.signature(query).parameters
-    offered = {"home": options.home, "job": Job(options.home, options.live)}
+    job = Job(options.home, options.live)
+    offered = {"home": options.home, "job": job, "registry": options.registry}
     settings = {name: value for name, value in offered.items() if name in accepted}
     if options.live and "job" not in settings:
         raise SystemExit(f"{options.name} is not a streaming job, so it cannot run live.")
@@ -83,12 +85,23 @@ def _detect(spark: SparkSession, options: Options) -> None:
 def _archive(spark: SparkSession, options: Options) -> None:
     """Store every message of a topic once, as a document."""
     run = _stream_run(options)
-    run.wait(start_log_archive(_topic(spark, options), f"{options.archive}/{options.name}", run))
+    run.wait(start_log_archive(_topic(spark, options), _stored(spark, options), run))
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write the archived documents that are not exported yet as bulk-load files."""
+    export_bulk_files(archive_sources(_stored(spark, options).read()), options.output, options.name)
+
+
+def _expire(spark: SparkSession, options: Options) -> None:
+    """Expire old days of a topic's archive, and list the folders that can go."""
+    for folder in _stored(spark, options).expire(options.retained_days):
+        print(f"No longer in use: {folder}")
 
 
 def _search(spark: SparkSession, options: Options) -> None:
     """Show the newest archived documents that hold all words of a text."""
-    docs = read_archive(spark, f"{options.archive}/{options.name}")
+    docs = _stored(spark, options).read()
     if options.since:
         docs = docs.where(docs.event_date >= options.since.date())
     if options.until:
@@ -111,8 +124,11 @@ def _decode(spark: SparkSession, options: Options) -> None:
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Recompute days of the alert table from stored events."""
-    events, table = read_table(spark, options.data, "telemetry"), alert_table(spark, options.output)
-    backfill_alerts(events, table, options.first_day, options.last_day)
+    if options.events:
+        events = read_events(spark, options.events)
+    else:
+        events = read_table(spark, options.data, "telemetry")
+    backfill_alerts(events, alert_table(spark, options.output), options.first_day, options.last_day)
 
 
 def _cleanup(spark: SparkSession, options: Options) -> None:
@@ -127,6 +143,10 @@ def _topic(spark: SparkSession, options: Options) -> Topic:
     return open_topic(spark, options.source, options.topic)
 
 
+def _stored(spark: SparkSession, options: Options) -> TopicArchive:
+    return TopicArchive(spark, f"{options.archive}/{options.name}")
+
+
 def _stream_run(options: Options) -> StreamRun:
     return StreamRun(options.checkpoint, options.live, options.interval)
 
@@ -160,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, data, live)
     run.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     run.add_argument("--home", default="", help="where a job keeps its output and progress")
+    run.add_argument("--registry", default="", help="the home of agent_registry_job, to update it")
     run.add_argument("--save", help="write the result to this new folder instead of showing it")
 
     collect = command(_collect, topic, stream, live)
@@ -174,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--busy-hosts", nargs="+", default=[], metavar="IP", help="split up joins")
 
     command(_archive, topic, archive, stream, live)
+    command(_export, archive).add_argument("--output", required=True)
+    command(_expire, archive).add_argument("--retained-days", type=int, required=True)
 
     search = command(_search, archive)
     search.add_argument("text")
@@ -188,12 +211,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_decode, topic).add_argument("--output", required=True)
 
-    backfill = command(_backfill, data)
+    backfill = command(_backfill)
+    history = backfill.add_mutually_exclusive_group(required=True)
+    history.add_argument("--data", help="the folder with the table telemetry")
+    history.add_argument("--events", help="the output of decode")
     backfill.add_argument("--output", required=True)
     backfill.add_argument("--first-day", type=date.fromisoformat)
     backfill.add_argument("--last-day", type=date.fromisoformat)
 
     cleanup = command(_cleanup)
     cleanup.add_argument("--archive", required=True)
-    cleanup.add_argument("--retained-days", type=int, default=5)
+    cleanup.add_argument("--retained-days", type=int, default=RETAINED_DAYS)
     return parser

@@ -9,6 +9,8 @@ from fleetsentry.functions.clock import utc_date
 from fleetsentry.operators.lineage import materialize
 from fleetsentry.sources.snapshots import SnapshotTable
 
+RETAINED_DAYS = 5
+
 _CONTENT = ("event_time", "agent_ip", "hostname", "message")
 
 
@@ -17,12 +19,45 @@ def document_archive(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, partition_by="event_date")
 
 
-def load_documents(archive: SnapshotTable, docs: DataFrame) -> None:
-    """Add documents to the archive. One that is there already is replaced by itself."""
-    archive.upsert(docs.withColumn("event_date", utc_date("event_time")), ["doc_id"])
+def _dated(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("event_date", utc_date("event_time"))
+
+
+def load_documents(
+    archive: SnapshotTable, docs: DataFrame, retained_days: int = RETAINED_DAYS
+) -> None:
+    """Start the archive with the documents, or add those of them that a cleanup would keep.
+
+    Documents that are stored already, have expired, or are copies of stored ones with a lower id
+    are left out, so loading the same input again writes nothing.
+    """
+    docs = _dated(docs)
+    if not archive.exists():
+        archive.replace(docs)
+        return
+    stored = archive.read()
+    latest = docs.unionByName(stored).agg(F.unix_date(F.max("event_date"))).first()[0]
+    age = F.zeroifnull(F.lit(latest) - F.unix_date("event_date"))
+    content = F.struct(*_CONTENT).alias("content")
+    originals = stored.groupBy(content).agg(F.min("doc_id").alias("original"))
+    compared = docs.where(age < retained_days).select("*", content).join(originals, "content", "left")
+    archive.upsert(compared.where("original IS NULL OR doc_id < original")[docs.columns], ["doc_id"])
+
+
+def load_and_clean(
+    archive: SnapshotTable, docs: DataFrame, retained_days: int = RETAINED_DAYS
+) -> DataFrame:
+    """Load the documents and clean the archive. The report also counts those not worth loading."""
+    known = _dated(docs).select("doc_id", "event_date")
+    if archive.exists():
+        known = known.union(archive.read().select(known.columns)).distinct()
+    census = materialize(known.groupBy("event_date").agg(F.count("*").alias("n_before")))
+    load_documents(archive, docs, retained_days)
+    clean_archive(archive, retained_days)
+    return _report(census, archive.read(), retained_days)
 
 
-def clean_archive(archive: SnapshotTable, retained_days: int = 5) -> DataFrame:
+def clean_archive(archive: SnapshotTable, retained_days: int = RETAINED_DAYS) -> DataFrame:
     """Remove expired days and copies in one step, and report per day what became of its documents.
 
     The latest day and those just before it are retained; documents without a time never expire. Of
@@ -40,7 +75,7 @@ def clean_archive(archive: SnapshotTable, retained_days: int = 5) -> DataFrame:
         originals = docs.groupBy("event_date", *_CONTENT).agg(F.min("doc_id").alias("doc_id"))
         archive.replace(originals.select(docs.columns), clear=stale.__contains__)
         archive.discard_own_history()
-    return _report(census, archive.read(), expired)
+    return _report(census, archive.read(), retained_days)
 
 
 def _expired(days: set[str], retained_days: int) -> set[str]:
@@ -48,12 +83,13 @@ def _expired(days: set[str], retained_days: int) -> set[str]:
     return {day for day in days if (latest - date.fromisoformat(day)).days >= retained_days}
 
 
-def _report(census: DataFrame, kept: DataFrame, expired: set[str]) -> DataFrame:
+def _report(census: DataFrame, kept: DataFrame, retained_days: int) -> DataFrame:
     day = F.col("event_date")
     after = kept.groupBy(day.alias("kept_date")).agg(
         F.count("*").alias("n_kept"), F.max("doc_id").alias("last_kept_id")
     )
-    n_expired = F.when(day.cast("string").isin(sorted(expired)), F.col("n_before")).otherwise(0)
+    age = F.lit(census.agg(F.unix_date(F.max(day))).first()[0]) - F.unix_date(day)
+    n_expired = F.when(age >= retained_days, F.col("n_before")).otherwise(0)
     return (
         census.join(after, day.eqNullSafe(F.col("kept_date")), "left")
         .fillna(0, ["n_kept"])

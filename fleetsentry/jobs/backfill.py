@@ -45,7 +45,9 @@ def backfill_alerts(
     if last_day:
         events = events.where(F.col("event_time") < _midnight(last_day + timedelta(days=1)))
 
-    def is_recomputed(day: str) -> bool:
+    def is_recomputed(day: str | None) -> bool:
+        if day is None:
+            return False
         return (first_day or date.min) <= date.fromisoformat(day) <= (last_day or date.max)
 
     table.replace(all_alerts(events).where(in_range), clear=is_recomputed)
@@ -58,6 +60,20 @@ def all_alerts(events: DataFrame) -> DataFrame:
     return merged.withColumn("alert_date", utc_date("event_time"))
 
 
+def traced_alerts(alerts: DataFrame) -> DataFrame:
+    """Alerts on decoded events in one shape, with the ids of the messages that raised them."""
+    return alerts.select(
+        "alert_type",
+        "event_time",
+        "agent_ip",
+        "source_ip",
+        F.coalesce("command", "remote_address").alias("detail"),
+        "failures",
+        F.coalesce("sudo_id", "event_id").alias("doc_id"),
+        F.col("login_id").alias("login_doc_id"),
+    )
+
+
 def daily_alert_counts(alerts: DataFrame) -> DataFrame:
     """The number of alerts per day and rule, with the first and the last."""
     return alerts.groupBy("alert_date", "alert_type").agg(

@@ -3,40 +3,80 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsentry.functions.json_values import json_message
+from fleetsentry.functions.json_values import JSON_FORMAT, json_message, json_string
+from fleetsentry.functions.rows import computed_once
+from fleetsentry.operators.json_objects import with_json_object
 from fleetsentry.schemas import HOST
+from fleetsentry.sources.appends import append_once
+from fleetsentry.sources.storage import Storage
 
-# Quotes inside a document are escaped, so this text can only be the start of an action line.
+# No source line starts like this, so after a line break it can only start an action line.
 _ACTION_START = '{"index":{"_index":'
 
 
+def syslog_sources(docs: DataFrame) -> DataFrame:
+    """The `doc_id` and `source_line` of stored syslog documents. Null fields are left out."""
+    source = json_message(F.col("event_time").alias("@timestamp"), *HOST, "message")
+    return docs.select("doc_id", source.alias("source_line"))
+
+
+def archive_sources(archive: DataFrame) -> DataFrame:
+    """The `doc_id` and `source_line` of archived topic messages.
+
+    A JSON object keeps all its keys, each once, and gets an `@timestamp` if it has none. Any other
+    message is wrapped with its position.
+    """
+    time = F.col("event_time").alias("@timestamp")
+    position = "topic", F.col("partition_id").alias("partition"), F.col("msg_offset").alias("offset")
+    keeping_nulls = JSON_FORMAT | {"ignoreNullFields": "false"}
+    wrapped = F.to_json(F.struct(time, "message", *position), keeping_nulls)
+
+    # A number beyond the doubles would be written as Infinity, so such a body stays as it was sent.
+    rewritten = F.col("rewritten")
+    overflows = rewritten.contains("Infinity") & ~F.col("body").contains("Infinity")
+    line = F.when(overflows, F.trim(F.translate("body", "\r\n\t", "   "))).otherwise(rewritten)
+    stamp = F.replace(json_message(time), F.lit("}"), F.when(rewritten == "{}", "").otherwise(","))
+    is_timed = F.try_variant_get("record", '$["@timestamp"]', "variant").isNotNull()
+    opening = F.when(is_timed, "{ ").otherwise(stamp)
+    source = F.when(F.col("is_json"), F.concat(opening, F.substr(line, F.lit(2)))).otherwise(wrapped)
+    return (
+        with_json_object(archive, "record", F.col("body"))
+        .withColumn("rewritten", computed_once(F.to_json("record")))
+        .select("doc_id", source.alias("source_line"))
+    )
+
+
 def export_bulk_files(
-    docs: DataFrame, path: str, index: str = "logs", docs_per_file: int = 50_000
+    sources: DataFrame, path: str, index: str = "logs", docs_per_file: int = 50_000
 ) -> None:
-    """Write the files to a new folder. Ids are the documents' own, so reloading adds no copies.
+    """Write the documents that `path` lacks to its next numbered folder, which appears whole.
 
-    Both lines of a document are written as one record, which no file boundary can split.
+    Ids are the documents' own, so loading a folder twice adds no copies. Both lines of a document
+    are written as one record, which no file boundary can split.
     """
-    target = F.struct(F.lit(index).alias("_index"), F.col("doc_id").cast("string").alias("_id"))
-    action = json_message(target.alias("index"))
-    source = json_message(F.col("event_time").alias("@timestamp"), *HOST, "message")
-    pairs = docs.select(F.concat_ws("\n", action, source))
-    pairs.write.option("maxRecordsPerFile", docs_per_file).text(path)
+    spark = sources.sparkSession
+    new = sources.withColumn("doc_id", F.col("doc_id").cast("string"))
+    loads = [int(name.removeprefix("load=")) for name in Storage(spark).names_in(path)]
+    if loads:
+        new = new.join(read_bulk_files(spark, path), "doc_id", "left_anti")
+    target = F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id"))
+    pairs = new.select(F.concat_ws("\n", json_message(target.alias("index")), "source_line"))
+    load = f"{max(loads, default=0) + 1:06d}"
+    append_once(pairs, path, load, file_format="text", maxRecordsPerFile=docs_per_file)
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per exported document, with both of its lines and what parsing them gives."""
+    """The `doc_id` as text, the `action_line` and the `source_line` of each exported document."""
+    records = spark.read.text(path, lineSep=f"\n{_ACTION_START}", recursiveFileLookup=True)
     action, source = (F.get(F.split("value", "\n"), place) for place in range(2))
-    return (
-        spark.read.text(path, lineSep=_ACTION_START)
-        .where(F.col("value") != "")
-        .select(
-            F.concat(F.lit(_ACTION_START), action).alias("action_line"), source.alias("source_line")
-        )
-        .select(
-            F.get_json_object("action_line", "$.index._id").try_cast("bigint").alias("doc_id"),
-            "action_line",
-            "source_line",
-            F.json_tuple("source_line", "@timestamp", "message").alias("timestamp_text", "message"),
-        )
-    )
+    start = F.when(action.startswith(_ACTION_START), "").otherwise(_ACTION_START)
+    lines = records.select(F.concat(start, action).alias("action_line"), source.alias("source_line"))
+    return lines.select(F.get_json_object("action_line", "$.index._id").alias("doc_id"), "*")
+
+
+def with_source_texts(exported: DataFrame, **keys: str) -> DataFrame:
+    """Add `n_keys` of the source line, and a column for the string under each of the `keys`."""
+    record = F.col("record")
+    parsed = with_json_object(exported, "record", F.col("source_line"), "map<string,variant>")
+    texts = (json_string(record[key]).alias(name) for name, key in keys.items())
+    return parsed.select(*exported.columns, F.size(record).alias("n_keys"), *texts)

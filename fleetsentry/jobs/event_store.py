@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetsentry.functions.clock import utc_date
 from fleetsentry.functions.rows import of_type
-from fleetsentry.plans.ingest.decoding import decode_events, distinct_messages
+from fleetsentry.plans.ingest.decoding import decode_events, distinct_messages, position_id
 from fleetsentry.schemas import ALL_EVENT_FIELDS, EVENT_TYPES, HOST, POSITION, TABLES, ddl
 from fleetsentry.sources.appends import append_new_messages
 from fleetsentry.sources.tables import read_stored
@@ -28,12 +28,17 @@ def store_events(messages: DataFrame, path: str) -> None:
     type and must not be able to create folders at will. `event_type` keeps the exact text.
     """
     kind = F.when(of_type(*EVENT_TYPES), F.col("event_type")).otherwise("other")
-    events = decode_events(distinct_messages(messages)).withColumns(
+    events = distinct_messages(decode_events(messages)).withColumns(
         {"event_kind": kind, "event_date": utc_date("event_time")}
     )
     append_new_messages(events.select(*_COLUMNS), path, list(_LAYOUT))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """The stored events. Filters on `event_kind` and `event_date` skip whole folders."""
-    return read_stored(spark, path, ddl(_COLUMNS))
+    """The stored events, with all the columns that rules and reports expect of `telemetry`.
+
+    An event's `event_id` is the `doc_id` of its message in the topic archive. Filters on
+    `event_kind` and `event_date` skip whole folders.
+    """
+    arrival = {"event_id": position_id(), "received_at": F.col("broker_time")}
+    return read_stored(spark, path, ddl(_COLUMNS)).withColumns(arrival)

@@ -6,7 +6,7 @@ Each keeps its output in the folder `home`. Without one it starts from nothing,
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsentry.jobs import auth_alerts, backfill, bulk_export, event_store, login_summaries
-from fleetsentry.jobs.archive_cleanup import clean_archive, document_archive, load_documents
+from fleetsentry.jobs.archive_cleanup import document_archive, load_and_clean
 from fleetsentry.jobs.registry import update_attribute_history, update_registry
 from fleetsentry.jobs.search_index import (
     index_documents,
@@ -28,6 +28,16 @@ def decode_events(spark: SparkSession, data_dir: str, home: str = "") -> DataFra
     return events.select(*POSITION, "event_type", "event_time", *texts, "cpu_p", "mem_p")
 
 
+def decoded_event_alerts(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
+    """The alerts of all four rules on the decoded event table, traced to their messages."""
+    home = home or run_folder(spark, "decoded_alerts")
+    event_store.store_events(read_table(spark, data_dir, "topic_messages"), f"{home}/events")
+    alerts = backfill.all_alerts(event_store.read_events(spark, f"{home}/events"))
+    table = backfill.alert_table(spark, f"{home}/alerts")
+    table.replace(alerts, clear=lambda day: True)
+    return backfill.traced_alerts(table.read())
+
+
 def detection_backfill(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Alerts per day and rule after running all four rules over the stored history."""
     table = backfill.alert_table(spark, home or run_folder(spark, "alerts"))
@@ -56,15 +66,16 @@ def agent_attribute_history(spark: SparkSession, data_dir: str, home: str = "")
 def archive_cleanup(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """Per day, how many archived documents expired, were copies and were kept."""
     archive = document_archive(spark, home or run_folder(spark, "archive"))
-    load_documents(archive, read_table(spark, data_dir, "syslog_docs"))
-    return clean_archive(archive)
+    return load_and_clean(archive, read_table(spark, data_dir, "syslog_docs"))
 
 
 def bulk_index_export(spark: SparkSession, data_dir: str, home: str = "") -> DataFrame:
     """The documents as they stand in the bulk-load files for a search store."""
-    path = home or run_folder(spark, "bulk")
-    bulk_export.export_bulk_files(read_table(spark, data_dir, "syslog_docs"), path)
-    return bulk_export.read_bulk_files(spark, path)
+    path, docs = home or run_folder(spark, "bulk"), read_table(spark, data_dir, "syslog_docs")
+    bulk_export.export_bulk_files(bulk_export.syslog_sources(docs), path)
+    exported = bulk_export.read_bulk_files(spark, path)
+    parsed = bulk_export.with_source_texts(exported, timestamp_text="@timestamp", message="message")
+    return parsed.withColumn("doc_id", parsed.doc_id.cast("bigint")).drop("n_keys")
 
 
 def _index(spark: SparkSession, data_dir: str, home: str) -> DataFrame:

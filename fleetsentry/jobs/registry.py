@@ -11,11 +11,17 @@ from fleetsentry.sources.snapshots import SnapshotTable
 from fleetsentry.sources.tables import read_stored
 
 
-def update_registry(path: str, initial_agents: DataFrame, calls: DataFrame) -> DataFrame:
-    """Merge the calls into the registry at `path`, which starts as `initial_agents`; return it."""
-    registry = SnapshotTable(calls.sparkSession, path)
+def open_registry(path: str, initial_agents: DataFrame) -> SnapshotTable:
+    """The registry at `path`, which starts as `initial_agents` if there is none yet."""
+    registry = SnapshotTable(initial_agents.sparkSession, path)
     if not registry.exists():
         registry.replace(initial_agents)
+    return registry
+
+
+def update_registry(path: str, initial_agents: DataFrame, calls: DataFrame) -> DataFrame:
+    """Merge the calls into the registry at `path`, and return it."""
+    registry = open_registry(path, initial_agents)
     registry.replace(apply_calls(registry.read(), calls))
     return registry.read()
 

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from fleetsentry.functions.rows import computed_once
 from fleetsentry.functions.text import terms
 from fleetsentry.operators.joins import lookup_join
-from fleetsentry.plans.search.matching import newest_hits, passes_filters, with_wanted_terms
+from fleetsentry.operators.lineage import materialize
+from fleetsentry.plans.search.matching import (
+    RESULT_COLUMNS,
+    newest_hits,
+    passes_filters,
+    with_wanted_terms,
+)
 from fleetsentry.sources.appends import append_once
 from fleetsentry.sources.tables import read_stored
 
-_POSTINGS = "term string, doc_id bigint, occurrences int, shard int"
+_POSTINGS = """
+    term string, doc_id bigint, agent_ip string, event_time timestamp, occurrences int, shard int
+"""
+_DOCUMENT = ("doc_id", "agent_ip", "event_time")
 _SHARDS = 16
 _LISTED_TERMS = 1000
 
@@ -36,10 +45,10 @@ def _postings(docs: DataFrame) -> DataFrame:
     return (
         docs.withColumn("terms", computed_once(F.sort_array(F.array_append(terms("message"), ""))))
         .withColumn("ends", computed_once(run_ends))
-        .select("doc_id", "terms", "ends", F.posexplode("ends").alias("run", "end"))
+        .select(*_DOCUMENT, "terms", "ends", F.posexplode("ends").alias("run", "end"))
         .select(
             F.get("terms", "end").alias("term"),
-            "doc_id",
+            *_DOCUMENT,
             (F.col("end") - previous_end).alias("occurrences"),
         )
         .withColumn("shard", _shard_of(F.col("term")))
@@ -80,17 +89,16 @@ def _may_be_asked(asked: DataFrame) -> Column:
 
 
 def search_index(postings: DataFrame, docs: DataFrame, searches: DataFrame) -> DataFrame:
-    """The results of the saved searches, found in the index instead of in the messages."""
-    wanted = with_wanted_terms(searches)
-    asked = wanted.select(
-        "search_id", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("term")
-    )
-    complete = (
+    """The results of the saved searches from the index. Documents give the winners' messages only."""
+    wanted = with_wanted_terms(searches).withColumn("n_wanted", F.size("wanted"))
+    asked = wanted.withColumn("term", F.explode("wanted")).drop("wanted")
+    hits = (
         lookup_join(postings.where(_may_be_asked(asked)), asked, ["term"], ["doc_id"])
-        .groupBy("search_id", "n_wanted", "doc_id")
+        .where(passes_filters())
+        .groupBy("search_id", "max_hits", "n_wanted", "doc_id", "event_time")
         .count()
         .where(F.col("count") == F.col("n_wanted"))
-        .join(docs.select("doc_id", "agent_ip", "event_time"), "doc_id")
     )
-    hits = lookup_join(complete, wanted, ["search_id"], ["doc_id"]).where(passes_filters())
-    return newest_hits(hits.select("search_id", "doc_id", "event_time", "max_hits"), docs)
+    winners = materialize(newest_hits(hits))
+    found = lookup_join(docs.select("doc_id", "message"), winners, ["doc_id"], ["doc_id"])
+    return found.select(*RESULT_COLUMNS)

@@ -1,10 +1,14 @@
-"""Leads for threat hunting: things that are not wrong in themselves, only unusual."""
+"""Leads for threat hunting: unusual programs, and contacts with addresses known to be hostile."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetsentry.functions.addresses import host_of
 from fleetsentry.functions.rows import of_type, present
 from fleetsentry.functions.text import program_of
+from fleetsentry.operators.joins import lookup_join
+from fleetsentry.operators.lineage import materialize
+from fleetsentry.plans.detection.tuning import latest_verdicts
 
 
 def rare_programs(events: DataFrame) -> DataFrame:
@@ -34,3 +38,28 @@ def rare_programs(events: DataFrame) -> DataFrame:
         .where(F.col("n_hosts") <= 2)
         .drop("n_hosts")
     )
+
+
+def hostile_contacts(events: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per hostile address and host: failed logins, logins with their accounts, and connections.
+
+    An address is hostile if its latest decided verdict says so. Contacts of any time count, since
+    those before the verdict are the ones that nobody looked at.
+    """
+    hostile = materialize(latest_verdicts(verdicts).where("hostile").select("source_ip"))
+    kinds = {"failures": "auth_failure", "logins": "auth_success", "connections": "network_connection"}
+    remote = F.coalesce(host_of(F.col("remote_address")), "remote_address")
+    unbracketed = F.regexp_replace(remote, r"(?s)\A\[(.*)\]\z", "$1")
+    peer = F.when(of_type("network_connection"), unbracketed).otherwise(F.col("source_ip"))
+    contacts = events.where(of_type(*kinds.values())).withColumn("source_ip", peer)
+    accounts = F.collect_set(F.when(of_type("auth_success"), F.col("user_name")))
+    return (
+        lookup_join(contacts, hostile, ["source_ip"], ["event_id"], "left_semi")
+        .groupBy("source_ip", "agent_ip")
+        .agg(
+            *(F.count_if(of_type(kind)).alias(name) for name, kind in kinds.items()),
+            F.sort_array(accounts).alias("accounts"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+    )

@@ -97,6 +97,12 @@ def rare_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hunting.rare_programs(read_table(spark, data_dir, "telemetry"))
 
 
+def hostile_source_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts and accounts that had any contact with an address that analysts judged hostile."""
+    events = read_table(spark, data_dir, "telemetry")
+    return hunting.hostile_contacts(events, read_table(spark, data_dir, "source_verdicts"))
+
+
 def brute_force_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume, precision and recall of the brute-force rule at other thresholds."""
     events = read_table(spark, data_dir, "telemetry")

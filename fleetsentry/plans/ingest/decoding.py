@@ -18,12 +18,8 @@ from fleetsentry.functions.json_values import (
     json_number,
     json_string,
 )
-from fleetsentry.functions.rows import of_type, present
-from fleetsentry.operators.json_objects import (
-    explode_json_object,
-    with_json_fields,
-    with_json_object,
-)
+from fleetsentry.functions.rows import computed_once, of_type, present
+from fleetsentry.operators.json_objects import with_json_fields, with_json_object
 from fleetsentry.schemas import ALL_EVENT_FIELDS, EVENT_FIELDS, HOST, POSITION, json_key
 
 _CORE_KEY = r"(?s)\Acpu([0-9]+)\.(.+)\z"
@@ -35,6 +31,11 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+def position_id() -> Column:
+    """A message's position as one text, which names its document and its event for good."""
+    return F.concat_ws("-", *POSITION)
+
+
 def distinct_messages(rows: DataFrame) -> DataFrame:
     """Drop messages that were read twice. Such rows, and all that is made of them, are equal."""
     return rows.distinct()
@@ -100,11 +101,12 @@ def route_by_type(events: DataFrame, event_type: str) -> DataFrame:
     return events.where(of_type(event_type)).drop(*foreign)
 
 
-def host_metrics(messages: DataFrame) -> DataFrame:
+def host_metrics(messages: DataFrame, once: bool = False) -> DataFrame:
     """One reading per numeric key of each untyped record, whatever the key is called.
 
     Typed records are left out, because process samples also have a `cpu_p`. A key like
-    `cpu3.p_user` is the metric `p_user` of core 3.
+    `cpu3.p_user` is the metric `p_user` of core 3. With `once`, a message that was read twice
+    counts once, which shuffles one row per record.
     """
 
     def field(key: str, kind: str = "variant") -> Column:
@@ -113,32 +115,35 @@ def host_metrics(messages: DataFrame) -> DataFrame:
     def key_part(group: int) -> Column:
         return F.nullif(F.regexp_extract("field_name", _CORE_KEY, group), F.lit(""))
 
+    def reading(entry: Column) -> Column:
+        value = entry["value"].try_cast("double")
+        return F.struct(entry["key"].alias("field_name"), value.alias("reading"))
+
+    entries = F.map_entries(F.col("record").cast("map<string,variant>"))
+    numbers = F.filter(entries, lambda entry: (entry.key != "@timestamp") & is_number(entry.value))
     records = (
         with_json_object(messages, "record", payload_text())
         .where(present("record") & is_absent(field("type")))
         .select(
             *POSITION,
-            "record",
             field("agent_ip", "string").alias("agent_ip"),
             json_instant(field("@timestamp")).alias("event_time"),
+            computed_once(F.transform(numbers, reading)).alias("readings"),
         )
     )
-    return (
-        explode_json_object(records, "record")
-        .where((F.col("field_name") != "@timestamp") & is_number(F.col("value")))
-        .select(
-            *POSITION,
-            "field_name",
-            "agent_ip",
-            "event_time",
-            F.coalesce(key_part(2), "field_name").alias("metric"),
-            key_part(1).try_cast("int").alias("core"),
-            F.col("value").try_cast("double").alias("reading"),
-        )
+    readings = (distinct_messages(records) if once else records).select("*", F.inline("readings"))
+    return readings.select(
+        *POSITION,
+        "field_name",
+        "agent_ip",
+        "event_time",
+        F.coalesce(key_part(2), "field_name").alias("metric"),
+        key_part(1).try_cast("int").alias("core"),
+        "reading",
     )
 
 
-def heartbeat_events(messages: DataFrame) -> DataFrame:
+def heartbeat_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Heartbeats, sent bare or as JSON text under the `log` or `exec` key of an untyped record.
 
     A wrapped heartbeat may lack its type, and is then known by its keys. It may also be stale, so
@@ -169,6 +174,7 @@ def heartbeat_events(messages: DataFrame) -> DataFrame:
             *(F.coalesce(outer[name], inner[name]).alias(name) for name in HOST),
             F.coalesce(json_instant(outer["@timestamp"]), reported).alias("event_time"),
             reported.alias("reported_time"),
+            *keep,
         )
     )
 
@@ -181,7 +187,7 @@ def to_log_docs(messages: DataFrame) -> DataFrame:
     is_json = present("record")
     text = F.col("payload").cast("string")
     return with_json_fields(messages, "record", payload_text(), {"@timestamp": "variant"}).select(
-        F.concat_ws("-", *POSITION).alias("doc_id"),
+        position_id().alias("doc_id"),
         *POSITION,
         is_json.alias("is_json"),
         F.when(is_json, text).alias("body"),

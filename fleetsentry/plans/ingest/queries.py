@@ -61,8 +61,7 @@ def memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU, memory, disk and interface readings on the raw topic as one series."""
-    messages = read_table(spark, data_dir, "topic_messages")
-    return decoding.distinct_messages(decoding.host_metrics(messages))
+    return decoding.host_metrics(read_table(spark, data_dir, "topic_messages"), once=True)
 
 
 def heartbeat_events(spark: SparkSession, data_dir: str) -> DataFrame:

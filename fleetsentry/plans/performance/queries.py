@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsentry.plans.ingest.decoding import distinct_messages, host_metrics
+from fleetsentry.plans.ingest.decoding import host_metrics
 from fleetsentry.plans.performance import cpu, disks, processes, thresholds
 from fleetsentry.sources.tables import read_table
 
@@ -14,8 +14,8 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic's CPU, memory, disk and interface metrics in five-minute windows."""
-    readings = host_metrics(read_table(spark, data_dir, "topic_messages"))
-    return cpu.reading_rollup(distinct_messages(readings))
+    readings = host_metrics(read_table(spark, data_dir, "topic_messages"), once=True)
+    return cpu.reading_rollup(readings)
 
 
 def cpu_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

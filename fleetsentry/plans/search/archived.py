@@ -2,10 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsentry.operators.json_objects import with_json_object
+from fleetsentry.plans.search.matching import (
+    RESULT_COLUMNS,
+    newest_hits,
+    search_hits,
+    with_wanted_terms,
+)
 
 
 def searchable(archive: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
@@ -21,6 +27,26 @@ def searchable(archive: DataFrame, fields: Mapping[str, str] | None = None) -> D
     return docs.select(
         "doc_id",
         "event_time",
+        "record",
         record["agent_ip"].alias("agent_ip"),
         F.coalesce("message", F.array_join(F.map_values(record), " ")).alias("message"),
     )
+
+
+def search_fields(docs: DataFrame, searches: DataFrame) -> DataFrame:
+    """The newest hits of searches that have `field_filters`, among `searchable` documents.
+
+    A filter names a top-level key and the exact text of its value, and is matched as one more term.
+    So a search needs a word or a filter, and one with a null key or value matches nothing.
+    """
+
+    def term(key: Column, value: Column) -> Column:
+        return F.concat(F.length(key), F.lit(":"), key, value)
+
+    def asked(wanted: Column) -> Column:
+        return F.coalesce(term(wanted.field_name, wanted.field_value), F.lit(":"))
+
+    held = F.transform(F.map_entries("record"), lambda entry: term(entry.key, entry.value))
+    any_host = searches.withColumn("agent_ip", F.lit(None).cast("string"))
+    wanted = with_wanted_terms(any_host, [F.transform("field_filters", asked)])
+    return newest_hits(search_hits(docs, wanted, [held])).select(*RESULT_COLUMNS)

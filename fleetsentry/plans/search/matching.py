@@ -1,10 +1,12 @@
 """Saved searches: the documents that hold every term and pass the host and time filters."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetsentry.functions.clock import MINUTE, period_number
 from fleetsentry.functions.text import terms
 from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import materialize_measured
@@ -12,6 +14,10 @@ from fleetsentry.operators.ranking import top_rows
 from fleetsentry.schemas import TABLES, ddl
 
 DEFAULT_MAX_HITS = 10
+RESULT_COLUMNS = ("search_id", "hit_rank", "doc_id", "event_time", "message", "total_hits")
+
+_NO_MINUTE = -(2**63)
+_LISTED_MINUTES = 2000
 
 
 def one_search(
@@ -27,11 +33,16 @@ def one_search(
     return spark.createDataFrame([search | period], ddl(TABLES["saved_searches"]))
 
 
-def with_wanted_terms(searches: DataFrame) -> DataFrame:
+def _distinct_terms(text: str, more_terms: Sequence[Column]) -> Column:
+    lists = (F.coalesce(found, F.array()) for found in (terms(text), *more_terms))
+    return F.array_distinct(F.concat(*lists))
+
+
+def with_wanted_terms(searches: DataFrame, more_terms: Sequence[Column] = ()) -> DataFrame:
     """The searches that have terms, with the distinct ones as `wanted` and their filter columns."""
     return searches.select(
         "search_id",
-        F.array_distinct(terms("query_text")).alias("wanted"),
+        _distinct_terms("query_text", more_terms).alias("wanted"),
         F.col("agent_ip").alias("wanted_host"),
         "start_time",
         "end_time",
@@ -48,38 +59,62 @@ def passes_filters() -> Column:
     )
 
 
-def search_hits(docs: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every pair of a search and a matching document, from a table or a stream of documents.
+def search_hits(docs: DataFrame, wanted: DataFrame, more_terms: Sequence[Column] = ()) -> DataFrame:
+    """Every pair of a search `with_wanted_terms` and a matching document, in a table or a stream.
 
     A match holds all terms, so each search is filed under just one: its longest, which tends to be
     the rarest. A document meets only the searches filed under its terms, and each of them once.
     """
     by_length = F.transform("wanted", lambda term: F.struct(F.length(term), term.alias("term")))
-    filed = with_wanted_terms(searches).withColumn("term", F.array_max(by_length)["term"])
-    postings = docs.select(
-        "doc_id", "agent_ip", "event_time", F.array_distinct(terms("message")).alias("held")
-    ).withColumn("term", F.explode_outer("held"))
+    filed = wanted.withColumn("term", F.array_max(by_length)["term"])
+    held = _distinct_terms("message", more_terms).alias("held")
+    postings = docs.select("doc_id", "agent_ip", "event_time", "message", held)
     return (
-        lookup_join(postings, filed, ["term"], ["doc_id"])
+        lookup_join(postings.withColumn("term", F.explode_outer("held")), filed, ["term"], ["doc_id"])
         .where(passes_filters() & (F.size(F.array_except("wanted", "held")) == 0))
-        .select("search_id", "doc_id", "agent_ip", "event_time", "max_hits")
+        .select("search_id", "doc_id", "agent_ip", "event_time", "message", "max_hits")
     )
 
 
-def newest_hits(hits: DataFrame, docs: DataFrame) -> DataFrame:
-    """The newest `max_hits` hits of each search with their message, and its number of hits."""
-    hits, widest = materialize_measured(hits.drop("agent_ip"), limit=F.max("max_hits"))
-    totals = hits.groupBy("search_id").agg(F.count("*").alias("total_hits"))
+def newest_hits(hits: DataFrame) -> DataFrame:
+    """The newest `max_hits` hits of each search, with their `hit_rank` and its `total_hits`.
+
+    Hits are never stored. A first pass counts them by search and minute, which tells how far back
+    each search must go, and a second pass ranks just the hits of those minutes.
+    """
+    minute = F.coalesce(period_number("event_time", MINUTE), F.lit(_NO_MINUTE))
+    needed, reach = materialize_measured(
+        winning_minutes(hits.withColumn("minute", minute)),
+        limit=F.max("max_hits"),
+        first=F.min("minute"),
+    )
+    if reach["first"] not in (None, _NO_MINUTE):
+        hits = hits.where(F.col("event_time") >= F.timestamp_seconds(F.lit(reach["first"] * MINUTE)))
+    listed = needed.select("minute").distinct().take(_LISTED_MINUTES + 1)
+    if len(listed) <= _LISTED_MINUTES:
+        # As a filter, the minutes reach the scan, so other documents are not even split into terms.
+        hits = hits.where(minute.isin([row.minute for row in listed]))
+    recent = lookup_join(
+        hits.withColumn("minute", minute), needed.drop("max_hits"), ["search_id", "minute"], ["doc_id"]
+    )
     newest_first = [F.desc_nulls_last("event_time"), "doc_id"]
+    ranked = top_rows(recent, ["search_id"], newest_first, reach["limit"] or 0, "hit_rank")
+    return ranked.where(F.col("hit_rank") <= F.col("max_hits"))
+
+
+def winning_minutes(hits: DataFrame) -> DataFrame:
+    """Each search's newest minutes that together hold `max_hits` hits, with its `total_hits`."""
+    whole = Window.partitionBy("search_id")
+    newer = F.sum("count").over(whole.orderBy(F.desc("minute"))) - F.col("count")
     return (
-        top_rows(hits, ["search_id"], newest_first, widest["limit"] or 0, "hit_rank")
-        .where(F.col("hit_rank") <= F.col("max_hits"))
-        .join(totals, "search_id")
-        .join(docs.select("doc_id", "message"), "doc_id")
-        .select("search_id", "hit_rank", "doc_id", "event_time", "message", "total_hits")
+        hits.groupBy("search_id", "max_hits", "minute")
+        .count()
+        .withColumns({"total_hits": F.sum("count").over(whole), "newer": newer})
+        .where(F.col("newer") < F.col("max_hits"))
+        .drop("count", "newer")
     )
 
 
 def search_logs(docs: DataFrame, searches: DataFrame) -> DataFrame:
-    """Run all saved searches in one pass over the documents."""
-    return newest_hits(search_hits(docs, searches), docs)
+    """Run all saved searches at once, and give the newest hits of each."""
+    return newest_hits(search_hits(docs, with_wanted_terms(searches))).select(*RESULT_COLUMNS)

@@ -128,6 +128,14 @@ TABLES = {
         "end_time": "timestamp",
         "max_hits": "int",
     },
+    "topic_searches": {
+        "search_id": "bigint",
+        "query_text": "string",
+        "field_filters": "array<struct<field_name:string,field_value:string>>",
+        "start_time": "timestamp",
+        "end_time": "timestamp",
+        "max_hits": "int",
+    },
     "network_zones": {"zone_id": "bigint", "cidr": "string", "zone_name": "string"},
 }
 

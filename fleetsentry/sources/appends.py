@@ -15,7 +15,14 @@ from fleetsentry.sources.storage import Storage
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = ()) -> None:
+def append_once(
+    rows: DataFrame,
+    path: str,
+    load: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    **options: object,
+) -> None:
     """Add the rows as the folder `load=<load>`, all at once, unless that load is there already."""
     spark = rows.sparkSession
     storage, target = Storage(spark), f"{path}/load={load}"
@@ -23,7 +30,7 @@ def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[st
         return
     draft = f"{path}/_drafts/{uuid.uuid4().hex}"
     with default_settings(spark, PRUNABLE_TIMESTAMPS):
-        rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+        rows.write.save(draft, file_format, partitionBy=list(partition_by) or None, **options)
     storage.move(draft, target)
 
 

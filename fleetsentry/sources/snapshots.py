@@ -4,6 +4,7 @@ import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -89,8 +90,8 @@ class SnapshotTable:
         pointer_path = self._storage.claim(f"{self.path}/_versions/{number:010d}.json")
         self._storage.create_text(pointer_path, json.dumps(pointer))
 
-        versions = {folder.partition("/")[0] for folder in folders}
-        self._recent_paths.append({pointer_path, *(f"{self.path}/{name}" for name in versions)})
+        in_use = {*folders, *(folder.partition("/")[0] for folder in folders)}
+        self._recent_paths.append({pointer_path, *(f"{self.path}/{name}" for name in in_use)})
         self._storage.remove_owned(keep=set().union(*self._recent_paths))
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
@@ -126,7 +127,9 @@ class SnapshotTable:
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
         folder = self._storage.claim(f"{self.path}/{version}")
-        with default_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
+        # Partitions are owned one by one, so that one in use does not hold the others on disk.
+        partitions = self._storage.claiming_new(folder) if self.partition_by else nullcontext()
+        with partitions, default_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
             rows.write.save(folder, partitionBy=self.partition_by, **self._format)
         return self._folders_of(version)
 

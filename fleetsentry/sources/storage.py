@@ -1,6 +1,8 @@
 """Listing, renaming and small text files on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -88,6 +90,13 @@ class OwnedPaths(Storage):
         self._owned.add(path)
         return path
 
+    @contextmanager
+    def claiming_new(self, folder: str) -> Iterator[None]:
+        """Take ownership of what the caller, the only writer of `folder`, adds to it in the block."""
+        before = set(self.names_in(folder))
+        yield
+        self._owned |= {f"{folder}/{name}" for name in set(self.names_in(folder)) - before}
+
     def remove_owned(self, keep: set[str]) -> None:
         """Remove all claimed paths other than `keep`."""
         for path in self._owned - keep:

@@ -1,13 +1,16 @@
 """Keeping a topic: as searchable documents, or as a replayed copy of its messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsentry.functions.clock import utc_date
 from fleetsentry.plans.ingest.decoding import default_timestamp, distinct_messages, to_log_docs
-from fleetsentry.schemas import TABLES, ddl
+from fleetsentry.schemas import POSITION, TABLES, ddl
 from fleetsentry.sources.appends import append_new_messages
+from fleetsentry.sources.storage import OwnedPaths
 from fleetsentry.sources.tables import read_stored
 from fleetsentry.sources.topics import Start, Topic
 from fleetsentry.streaming.runner import Batch, StreamRun
@@ -20,22 +23,79 @@ _DOCUMENTS = """
 """
 
 
-def archive_logs(messages: DataFrame, archive: str) -> None:
-    """Store each message that the archive lacks as a document, laid out by `event_date`."""
-    docs = default_timestamp(to_log_docs(distinct_messages(messages)))
-    append_new_messages(docs, archive, ["event_date"])
+class TopicArchive:
+    """One document for each message of a topic, in a folder for each `event_date`.
 
+    Retention notes a first kept day, before which documents are neither read nor stored again. An
+    archive has one writer at a time, which never removes folders of other runs.
+    """
 
-def start_log_archive(topic: Topic, archive: str, run: StreamRun) -> StreamingQuery:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._storage = OwnedPaths(spark)
+
+    def add(self, messages: DataFrame) -> None:
+        """Store each message that the archive lacks and whose day has not expired."""
+        docs = default_timestamp(to_log_docs(distinct_messages(messages)))
+        with self._storage.claiming_new(self.path):
+            append_new_messages(docs.where(self.is_retained()), self.path, ["event_date"])
+
+    def read(self) -> DataFrame:
+        """The documents of the retained days."""
+        return read_stored(self.spark, self.path, _DOCUMENTS).where(self.is_retained())
+
+    def is_retained(self) -> Column:
+        """Whether an `event_date` has not expired."""
+        first_day = self._first_day()
+        return F.col("event_date") >= first_day if first_day else F.lit(True)
+
+    def expire(self, retained_days: int, messages: DataFrame | None = None) -> list[str]:
+        """Keep `retained_days` days up to today, and any after it. Returns folders to dispose of.
+
+        Today is when the latest of the `messages`, by default the archived ones, reached the
+        broker, so no sender's clock can move it. Expired folders that this object made are removed;
+        those of other runs are returned.
+        """
+        if retained_days < 1:
+            raise ValueError("At least one day must be retained.")
+        if messages is None:
+            messages = read_stored(self.spark, self.path, "broker_time timestamp")
+        if today := messages.agg(utc_date(F.max("broker_time"))).first()[0]:
+            first_day = today - timedelta(retained_days - 1)
+            if first_day > (self._first_day() or date.min):
+                self._storage.create_text(f"{self.path}/_retention/{first_day}", "")
+        first_folder = f"{self.path}/event_date={self._first_day() or date.min}"
+        self._storage.remove_owned(keep={day for day in self._folders() if day >= first_folder})
+        return [day for day in self._folders() if day < first_folder]
+
+    def _folders(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in self._storage.names_in(self.path)]
+
+    def _first_day(self) -> date | None:
+        noted = self._storage.names_in(f"{self.path}/_retention")
+        return date.fromisoformat(noted[-1]) if noted else None
+
+
+def start_log_archive(topic: Topic, archive: TopicArchive, run: StreamRun) -> StreamingQuery:
     """Archive a topic from its beginning, in bounded batches. No content can stop the run."""
     name = "log_archive"
     messages = topic.stream("earliest", run.progress(name), bounded=True)
-    return run.each_batch(name, messages, lambda batch: archive_logs(batch.rows, archive))
-
-
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The archived documents."""
-    return read_stored(spark, archive, _DOCUMENTS)
+    return run.each_batch(name, messages, lambda batch: archive.add(batch.rows))
+
+
+def retention_report(messages: DataFrame, archive: TopicArchive) -> DataFrame:
+    """Per day of the messages' documents: how many there are, have expired, and are archived."""
+    days = default_timestamp(to_log_docs(messages)).select(*POSITION, "event_date")
+    before = distinct_messages(days).groupBy("event_date").agg(F.count("*").alias("n_before"))
+    kept = archive.read().groupBy("event_date")
+    after = kept.agg(
+        F.count("*").alias("n_kept"),
+        F.min("event_time").alias("first_kept"),
+        F.max("event_time").alias("last_kept"),
+    )
+    n_expired = F.when(archive.is_retained(), 0).otherwise(F.col("n_before"))
+    counted = before.withColumn("n_expired", n_expired)
+    return counted.join(after, "event_date", "left").fillna(0, ["n_kept"])
 
 
 def start_replay(topic: Topic, start: Start, path: str, run: StreamRun) -> StreamingQuery:

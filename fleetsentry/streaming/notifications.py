@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetsentry.plans.detection.rules import single_event_alerts
 from fleetsentry.plans.fleet.registry import enrich_events
-from fleetsentry.plans.search.matching import search_hits
+from fleetsentry.plans.search.matching import search_hits, with_wanted_terms
 from fleetsentry.sources.topics import Topic
 from fleetsentry.streaming.detection import publish_alerts
 from fleetsentry.streaming.runner import StreamRun
@@ -39,4 +39,5 @@ def start_search_alerts(
     docs: DataFrame, searches: DataFrame, path: str, run: StreamRun
 ) -> StreamingQuery:
     """Append a hit for every incoming document and saved search that it matches."""
-    return run.append("search_alerts", search_hits(docs, searches).drop("max_hits"), path)
+    hits = search_hits(docs, with_wanted_terms(searches))
+    return run.append("search_alerts", hits.drop("message", "max_hits"), path)

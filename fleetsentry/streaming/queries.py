@@ -1,5 +1,6 @@
 """The streaming jobs over the tables of a data folder, with their output read back."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsentry.functions.clock import DAY, period_number
+from fleetsentry.jobs import bulk_export
+from fleetsentry.jobs.registry import open_registry
 from fleetsentry.plans.ingest.decoding import route_by_type
-from fleetsentry.plans.search.archived import searchable
+from fleetsentry.plans.search.archived import search_fields, searchable
 from fleetsentry.plans.search.matching import search_logs
 from fleetsentry.session import run_folder
 from fleetsentry.sources.log_files import stream_landed_lines
@@ -25,12 +28,15 @@ from fleetsentry.streaming import (
     current_state,
     deduplication,
     detection,
+    liveness,
     notifications,
     outages,
     relay,
 )
 from fleetsentry.streaming.runner import StreamRun
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Job:
@@ -128,12 +134,40 @@ def stream_attack_sessions(spark: SparkSession, data_dir: str, job: Job = ONCE)
     return read_stored(spark, path, attack_sessions.ATTACKS)
 
 
+def _archived(spark: SparkSession, data_dir: str, job: Job) -> archive.TopicArchive:
+    run, output = job.prepare(spark, "log_archive")
+    stored = archive.TopicArchive(spark, f"{output}/{archive.ARCHIVE_NAME}")
+    run.wait(archive.start_log_archive(_raw_topic(spark, data_dir), stored, run))
+    return stored
+
+
 def log_archive_job(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """The archive with one document for every message of the raw topic."""
-    run, output = job.prepare(spark, "log_archive")
-    path = f"{output}/{archive.ARCHIVE_NAME}"
-    run.wait(archive.start_log_archive(_raw_topic(spark, data_dir), path, run))
-    return archive.read_archive(spark, path)
+    return _archived(spark, data_dir, job).read()
+
+
+def topic_index_job(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
+    """Every message of the raw topic as it stands in the bulk-load files for a search store."""
+    stored = _archived(spark, data_dir, job)
+    path = f"{stored.path}-bulk"
+    bulk_export.export_bulk_files(bulk_export.archive_sources(stored.read()), path)
+    return bulk_export.with_source_texts(
+        bulk_export.read_bulk_files(spark, path),
+        record_type="type",
+        agent_ip="agent_ip",
+        message="message",
+        timestamp_text="@timestamp",
+    )
+
+
+def topic_archive_retention(
+    spark: SparkSession, data_dir: str, job: Job = ONCE, retained_days: int = 1
+) -> DataFrame:
+    """Per day, how many of the raw topic's documents have expired from its archive or are kept."""
+    stored, messages = _archived(spark, data_dir, job), _raw_topic(spark, data_dir).read()
+    for folder in stored.expire(retained_days, messages):
+        log.warning("Expired, but written by an earlier run and so left in place: %s", folder)
+    return archive.retention_report(messages, stored)
 
 
 def search_topic_archive(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
@@ -142,6 +176,24 @@ def search_topic_archive(spark: SparkSession, data_dir: str, job: Job = ONCE) ->
     return search_logs(docs, read_table(spark, data_dir, "saved_searches"))
 
 
+def search_topic_fields(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
+    """The newest archived messages for every search by words and by values of JSON fields."""
+    docs = searchable(log_archive_job(spark, data_dir, job))
+    return search_fields(docs, read_table(spark, data_dir, "topic_searches"))
+
+
+def topic_heartbeat_liveness(
+    spark: SparkSession, data_dir: str, job: Job = ONCE, registry: str = ""
+) -> DataFrame:
+    """Each agent's status after the heartbeats on the raw topic have reached the registry."""
+    run, output = job.prepare(spark, "liveness")
+    topic, log_path = _raw_topic(spark, data_dir), f"{output}/heartbeats"
+    agents = open_registry(registry or f"{output}/agents", read_table(spark, data_dir, "agents"))
+    run.wait(liveness.start_topic_heartbeats(topic, agents, log_path, run))
+    now = topic.read().agg(F.max("broker_time")).scalar()
+    return liveness.topic_liveness(agents.read(), log_path, now)
+
+
 def replay_topic(spark: SparkSession, data_dir: str, job: Job = ONCE) -> DataFrame:
     """What each partition delivers when the raw topic's last UTC day is replayed."""
     run, output = job.prepare(spark, "replay")

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fleetsentry.jobs import bulk_export, queries
-from tests.builders import doc, table
+from tests.builders import deliver, doc, table
 from tests.comparison import rows_of, sql_rows, values_of
 
 
@@ -30,12 +30,20 @@ def test_no_message_can_split_or_forge_a_pair_of_lines(spark, tmp_path):
     path = tmp_path / "bulk"
     docs = table(spark, "syslog_docs", [doc(0, text)] * 7).coalesce(1)
 
-    bulk_export.export_bulk_files(docs, str(path), docs_per_file=3)
+    bulk_export.export_bulk_files(bulk_export.syslog_sources(docs), str(path), docs_per_file=3)
 
-    contents = [file.read_bytes() for file in path.glob("part-*")]
+    contents = [file.read_bytes() for file in path.glob("load=*/part-*")]
     assert sorted(content.count(b"\n") for content in contents) == [2, 6, 6]
     assert all(content.endswith(b"\n") for content in contents)
-    assert values_of(bulk_export.read_bulk_files(spark, str(path)), "message") == [text] * 7
+    lines = values_of(bulk_export.read_bulk_files(spark, str(path)), "source_line")
+    assert [json.loads(line)["message"] for line in lines] == [text] * 7
+
+
+def test_a_second_export_adds_only_the_new_documents(spark, tmp_path):
+    for doc_id in (1, 2):
+        deliver(tmp_path, "syslog_docs", [doc(0, "text", doc_id=doc_id)])
+        exported = queries.bulk_index_export(spark, str(tmp_path), f"{tmp_path}/bulk")
+    assert values_of(exported, "doc_id") == [1, 2]
 
 
 def test_distinct_counts_are_estimated_within_five_percent(spark, any_data_dir):

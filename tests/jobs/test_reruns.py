@@ -3,11 +3,11 @@
 import json
 from datetime import date
 
-from fleetsentry.jobs import backfill, event_store, login_summaries, search_index
+from fleetsentry.jobs import backfill, event_store, login_summaries, queries, search_index
 from fleetsentry.jobs.archive_cleanup import clean_archive, document_archive, load_documents
 from fleetsentry.jobs.auth_alerts import store_auth_alerts
 from fleetsentry.jobs.registry import update_attribute_history, update_registry
-from tests.builders import at, call, connection, doc, failure, login, message, sudo, table
+from tests.builders import at, call, connection, deliver, doc, failure, login, message, sudo, table
 from tests.comparison import values_of
 
 DAY = 86_400
@@ -109,6 +109,41 @@ def test_cleanup_is_done_after_one_run(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_the_cleanup_job_frees_its_own_files_and_then_writes_nothing(spark, tmp_path):
+    times = [0, DAY, DAY, 5 * DAY, None, None]
+    deliver(tmp_path, "syslog_docs", [doc(time, "text", doc_id=n) for n, time in enumerate(times)])
+    home = tmp_path / "archive"
+
+    def report() -> list[tuple]:
+        found = queries.archive_cleanup(spark, str(tmp_path), str(home))
+        return [row[1:] for row in values_of(found, *found.columns)]
+
+    first, files = report(), sorted(home.rglob("*"))
+    assert first == [(1, 1, 0, 0, None), (2, 0, 1, 1, 1), (1, 0, 0, 1, 3), (2, 0, 1, 1, 4)]
+    assert spark.read.parquet(*map(str, home.rglob("*.parquet"))).count() == 3
+    assert report() == first and sorted(home.rglob("*")) == files
+
+    deliver(tmp_path, "syslog_docs", [doc(DAY, "text", doc_id=-1), doc(5 * DAY, "new", doc_id=9)])
+    assert report()[1:3] == [(3, 0, 2, 1, -1), (2, 0, 0, 2, 9)]
+
+
+def test_rules_and_backfill_read_the_decoded_events(spark, tmp_path):
+    account = {"agent_ip": "a", "user": "bob"}
+    payloads = [
+        {"type": "auth_success", "timestamp": at(1), **account},
+        {"type": "sudo_command", "timestamp": at(2), **account},
+        {"type": "process", "cpu_p": 99},
+    ]
+    deliver(tmp_path, "topic_messages", [message(p, msg_offset=n) for n, p in enumerate(payloads)])
+    for _ in range(2):
+        alerts = queries.decoded_event_alerts(spark, str(tmp_path), f"{tmp_path}/home")
+        assert values_of(alerts, "doc_id") == ["logs.raw-0-1", "logs.raw-0-2"]
+
+    stored = backfill.alert_table(spark, f"{tmp_path}/home/alerts")
+    backfill.backfill_alerts(event_store.read_events(spark, f"{tmp_path}/home/events"), stored)
+    assert values_of(stored.read(), "login_id") == ["logs.raw-0-0", None]
+
+
 def test_indexing_in_overlapping_loads_equals_indexing_once(spark, tmp_path):
     texts = ["b a B", "a", None, "c a"]
     docs = [doc(0, text, doc_id=number) for number, text in enumerate(texts)]

@@ -1,6 +1,8 @@
 """Saved searches: their filters and limits."""
 
-from fleetsentry.plans.search.matching import search_logs
+import pytest
+
+from fleetsentry.plans.search.matching import search_logs, winning_minutes
 from tests.builders import at, doc, table
 from tests.comparison import values_of
 
@@ -21,3 +23,9 @@ def test_filters_reject_nulls_and_limits_may_be_large(spark):
     sizes = hits.groupBy("search_id", "total_hits").count()
     assert values_of(sizes, *sizes.columns) == [(1, 1201, 1100), (2, 3, 3), (3, 1200, 10)]
     assert values_of(hits.where("hit_rank = 1"), "event_time") == [at(7), at(1199), at(1199)]
+
+
+@pytest.mark.parametrize("n_hits", [1000, 100_000])
+def test_what_a_search_stores_does_not_grow_with_its_hits(spark, n_hits):
+    hits = spark.range(n_hits).selectExpr("1 AS search_id", "10 AS max_hits", "id div 4 AS minute")
+    assert values_of(winning_minutes(hits), "total_hits") == [n_hits] * 3

@@ -50,14 +50,15 @@ def test_archiving_in_batches_and_again_from_the_start_doubles_nothing(spark, tm
         rows = [message({"@timestamp": n * 86_400}, msg_offset=n) for n in offsets]
         deliver(tmp_path, "topic_messages", rows)
     topic = FolderTopic(spark, table_path(str(tmp_path), "topic_messages"), batch_bytes=1)
+    stored = archive.TopicArchive(spark, f"{tmp_path}/logs")
 
     for progress in ("first", "lost"):
         run = StreamRun(f"{tmp_path}/{progress}")
-        job = archive.start_log_archive(topic, f"{tmp_path}/logs", run)
+        job = archive.start_log_archive(topic, stored, run)
         run.wait(job)
 
     assert len(job.recentProgress) == 3
-    assert values_of(archive.read_archive(spark, f"{tmp_path}/logs"), "msg_offset") == [1, 2, 3, 4]
+    assert values_of(stored.read(), "msg_offset") == [1, 2, 3, 4]
 
 
 def test_archived_messages_are_searched_by_their_values(deployment):

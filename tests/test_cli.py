@@ -34,12 +34,17 @@ def test_from_a_text_file_to_alerts_archive_events_and_replay(spark, command, tm
     command(f"search MINER --archive {tmp_path} --field pid 7 --since 2020-01-01")
     command(f"replay {stream} --since 2020-01-01 --output {tmp_path}/replayed")
     command(f"decode --source {tmp_path} --topic replayed --output {tmp_path}/events")
+    command(f"backfill --events {tmp_path}/events --output {tmp_path}/alerts")
+    command(f"expire --archive {tmp_path} --retained-days 2")
+    command(f"export --archive {tmp_path} --output {tmp_path}/bulk")
 
     alerts = read_alerts(open_topic(spark, f"{tmp_path}/topics", "security_alerts"))
     assert values_of(alerts, "agent_ip", "command") == [("10.0.0.7", "./miner")]
     assert values_of(spark.read.parquet(f"{tmp_path}/logs"), "is_json") == [True]
     assert "./miner" in capsys.readouterr().out
     assert values_of(spark.read.parquet(f"{tmp_path}/events"), "hostname") == ["web-7"]
+    assert values_of(alert_table(spark, f"{tmp_path}/alerts").read(), "command") == ["./miner"]
+    assert sum(file.read_text().count("./miner") for file in tmp_path.glob("bulk/*/part-*")) == 1
 
 
 def test_collect_reads_old_rotated_files_and_reports_hostless_lines(spark, command, tmp_path, caplog):

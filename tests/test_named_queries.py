@@ -30,13 +30,17 @@ def tables(request, spark, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_result_equals_its_sql_and_comes_from_a_scalable_plan(spark, tables, name, capsys):
+def test_result_equals_its_sql_and_comes_from_a_scalable_plan(
+    spark, data_dir, tables, name, capsys
+):
     result = QUERIES[name](spark, tables).drop("alert_time")
 
     plan = plan_of(result, capsys)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
-    assert_same_rows(rows_of(result), sql_rows(tables, equivalent_sql(QUERIES[name])))
+    expected = sql_rows(tables, equivalent_sql(QUERIES[name]))
+    assert expected or tables != data_dir, "The given tables must give the query something to find."
+    assert_same_rows(rows_of(result), expected)
 
 
 @pytest.fixture(scope="module")
