@@ -116,7 +116,8 @@ def _minimizers(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nda
     """The first window, the number of windows and the hash of each run with one anchor."""
     length = (window + 1) // 2
     padded = np.concatenate((text, np.zeros(8, np.uint8)))
-    words = np.ndarray(len(text), "<u8", padded, strides=(1,)) & np.uint64(256 ** min(length, 8) - 1)
+    word_mask = np.uint64(256 ** min(length, 8) - 1)
+    words = np.ndarray(len(text), "<u8", padded, strides=(1,)) & word_mask
 
     least = words * _SPREAD & ~_LOW_BITS | np.arange(len(text), dtype=np.uint64)
     covered, choices = 1, window - length + 1
@@ -136,7 +137,11 @@ def _minimizers(text: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nda
 
 
 def _report(block: pa.Table, window: int, n_buckets: int) -> pa.Table:
-    """Each distinct anchor of a block: its first tile, its load, and if several documents hold it."""
+    """Each distinct anchor of a block: its first tile, its load, and if documents share it.
+
+    The rows are sorted so that a task that is run again reports the same tiles.
+    """
+    block = block.sort_by([(name, "ascending") for name in ("doc", "version", "start")])
     anchors = find_anchors(*bytes_of(block["text"]), window, n_buckets)
     order = np.argsort(anchors.key)
     starts, _ = runs(anchors.key[order])

@@ -16,7 +16,10 @@ _EDGES_AT_ONCE = 500_000
 
 
 def thin_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's edges, a bounded number at a time, by stars that connect the same nodes."""
+    """Replace a task's edges, a bounded number at a time, by stars that connect the same nodes.
+
+    The stars depend on the order of the edges, which must be the same if the task is run again.
+    """
 
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         edges = pa.Table.from_batches(held)
@@ -40,9 +43,10 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The one join on a component takes both sides straight from a shuffle, so that adaptive execution
     can split a giant component.
     """
-    linked = connected_components(edges)
-    first_ids = linked.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("least"))
-    named = linked.join(materialize(first_ids), "component")
+    in_order = edges.distinct().sortWithinPartitions("target", "source")
+    linked = connected_components(in_order.mapInArrow(thin_edges, EDGES))
+    members = linked.join(nodes, "node").groupBy("component")
+    named = linked.join(materialize(members.agg(F.min("first_id").alias("least"))), "component")
     columns = {
         "component": F.coalesce("component", "node"),
         "component_id": F.coalesce("least", "first_id"),

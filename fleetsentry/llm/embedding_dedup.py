@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsentry.llm.components import EDGES, thin_edges, with_components
+from fleetsentry.llm.components import with_components
 from fleetsentry.llm.neighbour_descent import DescentSettings, descend
 from fleetsentry.llm.vectors import Vectors, is_usable, meet_in_blocks, strips
 from fleetsentry.operators.lineage import materialize
@@ -44,12 +44,13 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
     space = F.xxhash64("label", F.size("embedding"))
-    nodes = materialize(folded.withColumns({"node": F.monotonically_increasing_id(), "space": space}))
+    numbered = folded.withColumn("node", F.monotonically_increasing_id())
+    nodes = materialize(numbered.withColumn("space", space))
 
     graph = descend(nodes, threshold, settings)
     degrees = graph.links.groupBy("node").count()
     crowded = (F.zeroifnull("count") >= settings.max_neighbours).alias("crowded")
-    nodes = with_components(nodes, graph.bridges.mapInArrow(thin_edges, EDGES))
+    nodes = with_components(nodes, graph.bridges)
     nodes = materialize(nodes.join(degrees, "node", "left").select(*nodes.columns, crowded))
     counts = _listed_links(nodes, graph.links).unionByName(_crowded_links(nodes, threshold))
     counted = nodes.join(counts.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
@@ -66,7 +67,8 @@ def _listed_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     roomy = nodes.where(~F.col("crowded"))
     partners = roomy.select(F.col("node").alias("neighbour"), F.col("copies").alias("n"))
     both_ways = links.union(links.select("neighbour", "node")).distinct()
-    return both_ways.join(partners, "neighbour").join(roomy, "node", "left_semi").select("node", "n")
+    ends = both_ways.join(partners, "neighbour").select("node", "n")
+    return ends.join(roomy, "node", "left_semi")
 
 
 def _crowded_links(nodes: DataFrame, threshold: float) -> DataFrame:

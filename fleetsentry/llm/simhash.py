@@ -126,12 +126,11 @@ def hamming_edges(nodes: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMI
             sizes.where(F.col("count") > bucket_limit), buckets=F.count("*")
         )
         small = entries.join(oversized, _BUCKET, "left_anti") if found["buckets"] else entries
-        together = small.repartition("key").sortWithinPartitions(*reversed(_BUCKET))
+        together = small.repartition("key").sortWithinPartitions("key", "mask", "node")
         edges = edges.unionByName(together.mapInArrow(lambda rows: thin_edges(link(rows)), EDGES))
         if not found["buckets"]:
-            break
+            return edges
         crowded = entries.join(oversized, _BUCKET, "left_semi")
-    return edges.distinct().mapInArrow(thin_edges, EDGES)
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
