@@ -138,7 +138,8 @@ class _BlockReader:
         """Close what is still open, and mark the blocks inside boilerplate elements.
 
         An element that holds the main part, or the title and most of the text, is a wrapper
-        whatever it is called. The header of an article does not make its headings boilerplate.
+        whatever it is called, and so is an article with the title. The header of an article does
+        not make its headings boilerplate.
         """
         while len(self._open) > 1:
             self._close_innermost()
@@ -147,8 +148,8 @@ class _BlockReader:
         reached = 0
         for element, end in sorted(self._marked, key=lambda marked: marked[0].number):
             most_text = 2 * (chars[end] - chars[element.first_block]) > chars[-1]
-            is_wrapper = element.holds_main or element.holds_title and most_text
-            if is_wrapper and element.tag != "header":
+            holds_story = element.holds_title and (most_text or element.tag == "article")
+            if element.holds_main or (holds_story and element.tag != "header"):
                 continue
             heads_article = element.claim > Claim.NONE and element.boilerplate == {"header"}
             for block in self._blocks[max(reached, element.first_block) : end]:
@@ -160,7 +161,9 @@ class _BlockReader:
         outer, role = self._open[-1], attributes.get("role", "").lower()
         words = set()
         if attributes and tag not in ("html", "body"):
-            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+            # The id of a heading is usually made from its text.
+            keys = ("class",) if tag in HEADINGS else ("class", "id")
+            names = " ".join(attributes.get(key, "") for key in keys)
             words = {word.lower() for word in _WORD.findall(_DESCRIPTIVE.sub("", names))}
         if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
             claim = Claim.ARTICLE
@@ -176,7 +179,7 @@ class _BlockReader:
             len(self._blocks),
             claim=max(claim, outer.claim),
             unseen=outer.unseen or tag in _UNSEEN or bool(hidden),
-            in_link=outer.in_link or tag == "a" and "href" in attributes,
+            in_link=outer.in_link or (tag == "a" and "href" in attributes),
             boilerplate=_BOILERPLATE_WORDS & {tag, role, *words},
             holds_main=claim == Claim.MAIN,
             holds_title=tag == "h1",

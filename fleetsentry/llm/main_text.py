@@ -7,8 +7,8 @@ around it and a wordy teaser goes with its sidebar. Extraction is a map without
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,11 @@ from fleetsentry.llm.html_blocks import HEADINGS, Block, Claim, read_blocks
 from fleetsentry.llm.min_cut import source_side
 
 # The weights of the features of `_shape` before any page has been seen.
-PRIOR_WEIGHTS = (-1.0, 0.9, 1.0, 1.5, 1.5, -0.3)
+PRIOR_WEIGHTS = (-1.0, 0.9, 1.0, 1.5, 1.5, -0.3, -3.0)
 
-# Log-odds that the markup adds inside and outside the part of a page that claims to be content.
-_INSIDE = {Claim.NONE: 0.0, Claim.CLASS_NAME: 1.0, Claim.MAIN: 2.5, Claim.ARTICLE: 4.0}
-_OUTSIDE = {Claim.CLASS_NAME: -2.0, Claim.MAIN: -5.0, Claim.ARTICLE: -5.0}
+# Log-odds inside and outside a page's core, by how firmly the markup claims that core.
+_INSIDE = {Claim.NONE: 1.0, Claim.CLASS_NAME: 1.5, Claim.MAIN: 2.5, Claim.ARTICLE: 4.0}
+_OUTSIDE = {Claim.NONE: -2.0, Claim.CLASS_NAME: -2.5, Claim.MAIN: -5.0, Claim.ARTICLE: -5.0}
 _BOILERPLATE = -12.0
 _ALL_LINKS = -6.0
 _SHAPE_LIMIT = 3.0
@@ -81,14 +81,15 @@ def extract_main_text(pages: DataFrame, weights: tuple[float, ...] = PRIOR_WEIGH
 def main_text(html: str, weights: tuple[float, ...] = PRIOR_WEIGHTS) -> str:
     """The main text of one page."""
     blocks = read_blocks(html)
-    claim = _deciding_claim(blocks)
-    gains = [round(_UNITS_PER_LOGIT * _log_odds(block, claim, weights)) for block in blocks]
+    by_place = _place_odds(blocks)
+    by_form = (_form_odds(block, weights) for block in blocks)
+    gains = [round(_UNITS_PER_LOGIT * sum(odds)) for odds in zip(by_place, by_form, strict=True)]
     is_content = source_side(gains, _ties(blocks))
     return "\n".join(block.text for block, kept in zip(blocks, is_content, strict=True) if kept)
 
 
 def _shape(block: Block) -> tuple[int, ...]:
-    """A constant, doublings of length from 32, a sentence end, paragraph, heading, tenths linked."""
+    """A constant, doublings of length, sentence end, paragraph, heading, tenths linked, and ©."""
     return (
         1,
         max(int(math.log2(len(block.text))) - 5, -1),
@@ -96,32 +97,42 @@ def _shape(block: Block) -> tuple[int, ...]:
         int(block.tag in ("p", "pre", "blockquote")),
         int(block.tag in HEADINGS),
         round(10 * block.link_share),
+        int("©" in block.text),
     )
 
 
-def _deciding_claim(blocks: list[Block]) -> Claim:
-    """The firmest claim whose blocks hold the title or a fair share of the page's prose."""
-    unmarked = [block for block in blocks if not block.in_boilerplate]
+def _form_odds(block: Block, weights: tuple[float, ...]) -> float:
+    by_shape = sum(weight * value for weight, value in zip(weights, _shape(block), strict=True))
+    by_links = 0 if block.tag == "h1" else _ALL_LINKS * block.link_share**2
+    return by_links + max(-_SHAPE_LIMIT, min(by_shape, _SHAPE_LIMIT))
 
-    def prose(some: list[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_share) for block in some)
 
-    for claim in (Claim.ARTICLE, Claim.MAIN, Claim.CLASS_NAME):
-        claimed = [block for block in unmarked if block.claim >= claim]
-        titled = len(claimed) > 1 and any(block.tag == "h1" for block in claimed)
-        if titled or prose(claimed) > _MIN_CLAIMED_SHARE * prose(unmarked):
-            return claim
-    return Claim.NONE
+def _place_odds(blocks: list[Block]) -> Iterator[float]:
+    claim, core = _core(blocks)
+    for at, block in enumerate(blocks):
+        yield _BOILERPLATE if block.in_boilerplate else (_INSIDE if at in core else _OUTSIDE)[claim]
 
 
-def _log_odds(block: Block, claim: Claim, weights: tuple[float, ...]) -> float:
-    by_shape = sum(weight * value for weight, value in zip(weights, _shape(block), strict=True))
-    by_links = 0 if block.tag == "h1" else _ALL_LINKS * block.link_share**2
-    if block.in_boilerplate:
-        by_place = _BOILERPLATE
-    else:
-        by_place = _INSIDE[claim] if block.claim >= claim else _OUTSIDE[claim]
-    return by_place + by_links + max(-_SHAPE_LIMIT, min(by_shape, _SHAPE_LIMIT))
+def _core(blocks: list[Block]) -> tuple[Claim, Container[int]]:
+    """The firmest claim whose blocks hold the title or a fair share of the prose, and those blocks.
+
+    Without such a claim, the core is the stretch of the siblings that hold the most prose.
+    """
+    prose = {
+        at: len(block.text) * (1 - block.link_share)
+        for at, block in enumerate(blocks)
+        if not block.in_boilerplate
+    }
+    for claim in (Claim.ARTICLE, Claim.MAIN, Claim.CLASS_NAME):
+        claimed = {at for at in prose if blocks[at].claim >= claim}
+        titled = len(claimed) > 1 and any(blocks[at].tag == "h1" for at in claimed)
+        if titled or sum(map(prose.get, claimed)) > _MIN_CLAIMED_SHARE * sum(prose.values()):
+            return claim, claimed
+    families = defaultdict(list)
+    for at in prose:
+        families[blocks[at].parent].append(at)
+    richest = max(families.values(), key=lambda family: sum(map(prose.get, family)), default=[0])
+    return Claim.NONE, range(richest[0], richest[-1] + 1)
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

@@ -46,6 +46,8 @@ def test_the_cut_is_the_best_of_all_labellings(gains, edges):
         f"<article>{STORY}<form><p>{ASIDE}<input><button>Go</button></form></article>",
         f"<body class=sidebar><form><div class='has-sidebar'>{STORY}</div></form>",
         f"<div>{LINKS}</div><div>{STORY}</div><div><a href=a>Terms</a> | <a href=b>Jobs</a></div>",
+        f"{LINKS}<div>Buy our boots, they keep out water.</div><div>{STORY}</div><div>© {ASIDE}",
+        f"<article class=comments-open><h1 id=ads>{STORY[4:]}</article>{ASIDE * 9}",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>(c) 2024</table>",
         f"<title>T</title><style>p{{}}</style><script>'</p>'</script><!-- <p>x -->{STORY}",
         f"{STORY}<p hidden>{ASIDE}</p><p style='display: none'>{ASIDE}</p><noscript>On!</noscript>",
