@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetsentry.llm.bpe import BytePairCodec
 from fleetsentry.llm.byte_network import Weights
 from fleetsentry.llm.language import LanguageModel, fit_languages
-from fleetsentry.llm.packing import cut_pieces, pack_pieces
+from fleetsentry.llm.packing import cut_pieces
 from fleetsentry.llm.quality import fit_quality
 from fleetsentry.sources.tables import table_path
 
@@ -43,9 +43,9 @@ def language_model(documents: DataFrame) -> LanguageModel:
     return fit_languages(documents.where(~held_out_from_languages()))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Tokenise and pack the documents, and list each piece with its checksum and its place."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' tokens in pieces that fit a sequence, with their `ids` and a checksum."""
     ids = BytePairCodec.from_file(VOCABULARY).encode("text")
     pieces = cut_pieces(documents.select("doc_id", ids.alias("ids")))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", checksum))
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "ids")

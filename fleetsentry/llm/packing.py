@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsentry.llm.bpe import ID_BYTES, count_ids, id_literal
@@ -58,9 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     `capacity` gets null for both. An empty table stays empty.
     """
     spark = pieces.sparkSession
-    stored = materialize(
-        pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length"))
-    )
+    nested = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
+    stored = materialize(nested.withColumn("hash", F.xxhash64(F.to_json("row"))))
     histogram = np.zeros(capacity + 1, np.int64)
     fitting = stored.where(F.col("length").between(1, capacity))
     for length, count in fitting.groupBy("length").count().collect():
@@ -110,8 +109,7 @@ def _slot_runs(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
 
 def _rank_by_length(pieces: DataFrame, lanes: int) -> DataFrame:
     """Add `rank`, from 0 among the pieces of one length, which are numbered in separate lanes."""
-    hashed = pieces.withColumn("hash", F.xxhash64(F.to_json("row")))
-    laned = hashed.withColumn("lane", F.pmod("hash", F.lit(lanes)))
+    laned = pieces.withColumn("lane", F.pmod("hash", F.lit(lanes)))
     sizes = laned.groupBy("length", "lane").agg(F.count("*").alias("size"))
     running = F.sum("size").over(Window.partitionBy("length").orderBy("lane"))
     bases = sizes.select("length", "lane", (running - F.col("size")).alias("base"))

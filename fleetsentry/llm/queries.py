@@ -10,6 +10,7 @@ from fleetsentry.llm.embedding_dedup import embedding_groups
 from fleetsentry.llm.language import identify_languages
 from fleetsentry.llm.main_text import extract_main_text, fit_block_shapes
 from fleetsentry.llm.nearest import nearest_neighbours
+from fleetsentry.llm.packing import pack_pieces
 from fleetsentry.llm.quality import THRESHOLD, score_quality
 from fleetsentry.llm.repeated_passages import cut_repeats
 from fleetsentry.llm.simhash import near_duplicate_groups
@@ -37,7 +38,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
-    return corpus.packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    pieces = corpus.token_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
