@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetsentry.llm import corpus
 from fleetsentry.llm.language import keep_known_languages
+from fleetsentry.llm.packing import assemble_sequences, pack_pieces
 from fleetsentry.llm.quality import keep_good_documents
 from fleetsentry.llm.repeated_passages import drop_repeats
 from fleetsentry.llm.simhash import drop_near_duplicates
@@ -54,8 +55,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 2,048 tokens. A null text is one end token."""
-    return corpus.packing_manifest(docs)
+    """The token `ids` of every row in pieces, each with its place in a sequence of 2,048 tokens.
+
+    A null or empty text is just the end token, and repeated rows are each placed.
+    """
+    return pack_pieces(corpus.token_pieces(docs))
 
 
 STAGES = [
@@ -78,9 +82,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the pieces and their places")
+    parser.add_argument("output", help="new folder for the training sequences")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+    pieces = run(build_session("corpus pipeline"), arguments.data)
+    assemble_sequences(pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
