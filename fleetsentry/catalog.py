@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +23,21 @@ _PACKAGES = (
 )
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of every package's `queries` module, by name."""
-    modules = (import_module(f"fleetsentry.{package}.queries") for package in _PACKAGES)
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """The queries of every package's `queries` module, by name."""
+    modules = (import_module(f"fleetsentry.{package}.queries") for package in _PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that lies beside a query and states its result, if SQL can."""
     path = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"

@@ -40,8 +40,9 @@ def load_documents(
     age = F.zeroifnull(F.lit(latest) - F.unix_date("event_date"))
     content = F.struct(*_CONTENT).alias("content")
     originals = stored.groupBy(content).agg(F.min("doc_id").alias("original"))
-    compared = docs.where(age < retained_days).select("*", content).join(originals, "content", "left")
-    archive.upsert(compared.where("original IS NULL OR doc_id < original")[docs.columns], ["doc_id"])
+    retained = docs.where(age < retained_days).select("*", content)
+    new = retained.join(originals, "content", "left").where("original IS NULL OR doc_id < original")
+    archive.upsert(new.select(docs.columns), ["doc_id"])
 
 
 def load_and_clean(

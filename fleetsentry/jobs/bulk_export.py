@@ -27,9 +27,9 @@ def archive_sources(archive: DataFrame) -> DataFrame:
     message is wrapped with its position.
     """
     time = F.col("event_time").alias("@timestamp")
-    position = "topic", F.col("partition_id").alias("partition"), F.col("msg_offset").alias("offset")
+    position = F.col("partition_id").alias("partition"), F.col("msg_offset").alias("offset")
     keeping_nulls = JSON_FORMAT | {"ignoreNullFields": "false"}
-    wrapped = F.to_json(F.struct(time, "message", *position), keeping_nulls)
+    wrapped = F.to_json(F.struct(time, "message", "topic", *position), keeping_nulls)
 
     # A number beyond the doubles would be written as Infinity, so such a body stays as it was sent.
     rewritten = F.col("rewritten")
@@ -38,7 +38,8 @@ def archive_sources(archive: DataFrame) -> DataFrame:
     stamp = F.replace(json_message(time), F.lit("}"), F.when(rewritten == "{}", "").otherwise(","))
     is_timed = F.try_variant_get("record", '$["@timestamp"]', "variant").isNotNull()
     opening = F.when(is_timed, "{ ").otherwise(stamp)
-    source = F.when(F.col("is_json"), F.concat(opening, F.substr(line, F.lit(2)))).otherwise(wrapped)
+    members = F.substr(line, F.lit(2))
+    source = F.when(F.col("is_json"), F.concat(opening, members)).otherwise(wrapped)
     return (
         with_json_object(archive, "record", F.col("body"))
         .withColumn("rewritten", computed_once(F.to_json("record")))
@@ -70,7 +71,7 @@ def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     records = spark.read.text(path, lineSep=f"\n{_ACTION_START}", recursiveFileLookup=True)
     action, source = (F.get(F.split("value", "\n"), place) for place in range(2))
     start = F.when(action.startswith(_ACTION_START), "").otherwise(_ACTION_START)
-    lines = records.select(F.concat(start, action).alias("action_line"), source.alias("source_line"))
+    lines = records.select(F.concat(start, action), source).toDF("action_line", "source_line")
     return lines.select(F.get_json_object("action_line", "$.index._id").alias("doc_id"), "*")
 
 

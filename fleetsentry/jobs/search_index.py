@@ -89,7 +89,7 @@ def _may_be_asked(asked: DataFrame) -> Column:
 
 
 def search_index(postings: DataFrame, docs: DataFrame, searches: DataFrame) -> DataFrame:
-    """The results of the saved searches from the index. Documents give the winners' messages only."""
+    """Answer the saved searches from the index. The documents give just the winners' messages."""
     wanted = with_wanted_terms(searches).withColumn("n_wanted", F.size("wanted"))
     asked = wanted.withColumn("term", F.explode("wanted")).drop("wanted")
     hits = (

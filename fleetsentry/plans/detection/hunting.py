@@ -10,6 +10,12 @@ from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import materialize
 from fleetsentry.plans.detection.tuning import latest_verdicts
 
+_CONTACTS = {
+    "failures": "auth_failure",
+    "logins": "auth_success",
+    "connections": "network_connection",
+}
+
 
 def rare_programs(events: DataFrame) -> DataFrame:
     """The programs, run directly or through sudo, that are seen on only one or two hosts.
@@ -47,17 +53,16 @@ def hostile_contacts(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     those before the verdict are the ones that nobody looked at.
     """
     hostile = materialize(latest_verdicts(verdicts).where("hostile").select("source_ip"))
-    kinds = {"failures": "auth_failure", "logins": "auth_success", "connections": "network_connection"}
     remote = F.coalesce(host_of(F.col("remote_address")), "remote_address")
     unbracketed = F.regexp_replace(remote, r"(?s)\A\[(.*)\]\z", "$1")
     peer = F.when(of_type("network_connection"), unbracketed).otherwise(F.col("source_ip"))
-    contacts = events.where(of_type(*kinds.values())).withColumn("source_ip", peer)
+    contacts = events.where(of_type(*_CONTACTS.values())).withColumn("source_ip", peer)
     accounts = F.collect_set(F.when(of_type("auth_success"), F.col("user_name")))
     return (
         lookup_join(contacts, hostile, ["source_ip"], ["event_id"], "left_semi")
         .groupBy("source_ip", "agent_ip")
         .agg(
-            *(F.count_if(of_type(kind)).alias(name) for name, kind in kinds.items()),
+            *(F.count_if(of_type(kind)).alias(name) for name, kind in _CONTACTS.items()),
             F.sort_array(accounts).alias("accounts"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),

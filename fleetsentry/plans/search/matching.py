@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetsentry.functions.clock import MINUTE, period_number
+from fleetsentry.functions.clock import MICROS, MINUTE, instant, period_number
 from fleetsentry.functions.text import terms
 from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import materialize_measured
@@ -68,9 +68,10 @@ def search_hits(docs: DataFrame, wanted: DataFrame, more_terms: Sequence[Column]
     by_length = F.transform("wanted", lambda term: F.struct(F.length(term), term.alias("term")))
     filed = wanted.withColumn("term", F.array_max(by_length)["term"])
     held = _distinct_terms("message", more_terms).alias("held")
-    postings = docs.select("doc_id", "agent_ip", "event_time", "message", held)
+    split = docs.select("doc_id", "agent_ip", "event_time", "message", held)
+    postings = split.withColumn("term", F.explode_outer("held"))
     return (
-        lookup_join(postings.withColumn("term", F.explode_outer("held")), filed, ["term"], ["doc_id"])
+        lookup_join(postings, filed, ["term"], ["doc_id"])
         .where(passes_filters() & (F.size(F.array_except("wanted", "held")) == 0))
         .select("search_id", "doc_id", "agent_ip", "event_time", "message", "max_hits")
     )
@@ -83,20 +84,17 @@ def newest_hits(hits: DataFrame) -> DataFrame:
     each search must go, and a second pass ranks just the hits of those minutes.
     """
     minute = F.coalesce(period_number("event_time", MINUTE), F.lit(_NO_MINUTE))
+    hits = hits.withColumn("minute", minute)
     needed, reach = materialize_measured(
-        winning_minutes(hits.withColumn("minute", minute)),
-        limit=F.max("max_hits"),
-        first=F.min("minute"),
+        winning_minutes(hits), limit=F.max("max_hits"), first=F.min("minute")
     )
     if reach["first"] not in (None, _NO_MINUTE):
-        hits = hits.where(F.col("event_time") >= F.timestamp_seconds(F.lit(reach["first"] * MINUTE)))
+        hits = hits.where(F.col("event_time") >= instant(reach["first"] * MINUTE * MICROS))
     listed = needed.select("minute").distinct().take(_LISTED_MINUTES + 1)
     if len(listed) <= _LISTED_MINUTES:
         # As a filter, the minutes reach the scan, so other documents are not even split into terms.
         hits = hits.where(minute.isin([row.minute for row in listed]))
-    recent = lookup_join(
-        hits.withColumn("minute", minute), needed.drop("max_hits"), ["search_id", "minute"], ["doc_id"]
-    )
+    recent = lookup_join(hits, needed.drop("max_hits"), ["search_id", "minute"], ["doc_id"])
     newest_first = [F.desc_nulls_last("event_time"), "doc_id"]
     ranked = top_rows(recent, ["search_id"], newest_first, reach["limit"] or 0, "hit_rank")
     return ranked.where(F.col("hit_rank") <= F.col("max_hits"))

@@ -92,7 +92,7 @@ class OwnedPaths(Storage):
 
     @contextmanager
     def claiming_new(self, folder: str) -> Iterator[None]:
-        """Take ownership of what the caller, the only writer of `folder`, adds to it in the block."""
+        """Take ownership of what the caller, the folder's only writer, adds inside the block."""
         before = set(self.names_in(folder))
         yield
         self._owned |= {f"{folder}/{name}" for name in set(self.names_in(folder)) - before}

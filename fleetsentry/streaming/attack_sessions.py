@@ -46,7 +46,8 @@ def start_attack_sessions(
     spark = events.sparkSession
     failures = events.where(of_type("auth_failure") & present("source_ip", "event_time"))
     layout = {"event_date": utc_date("event_time"), "bucket": _bucket()}
-    entries = failures.select("source_ip", "event_time", "user_name", "agent_ip").withColumns(layout)
+    attempts = failures.select("source_ip", "event_time", "user_name", "agent_ip")
+    entries = attempts.withColumns(layout)
     logging = run.upstream(run.append("failure_log", entries, log_path, list(layout)))
 
     ended = (

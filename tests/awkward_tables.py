@@ -231,7 +231,9 @@ class AwkwardTables:
 
     def topic_searches(self) -> list[dict]:
         wanted = [{"field_name": "type", "field_value": "process"}]
-        return [search | {"field_filters": self._maybe([wanted])} for search in self.saved_searches()]
+        return [
+            search | {"field_filters": self._maybe([wanted])} for search in self.saved_searches()
+        ]
 
     def network_zones(self) -> list[dict]:
         lengths = ["7", "16", "31", "32", "33", "", "8/8"]

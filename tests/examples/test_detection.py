@@ -71,7 +71,9 @@ def test_sudo_attribution(answer):
 
 def test_new_login_sources(answer):
     firsts = {"home": 0, "soon": DAY - 1, "edge": DAY, "twin": DAY}
-    events = [login(second + later, source) for source, second in firsts.items() for later in (0, DAY)]
+    events = [
+        login(second + later, source) for source, second in firsts.items() for later in (0, DAY)
+    ]
     assert answer("new_login_sources", "source_ip first_time known_sources", telemetry=events) == [
         ("edge", at(DAY), 2),
         ("twin", at(DAY), 2),
@@ -110,7 +112,9 @@ def test_rare_programs(answer):
     events += [event("process", 7, command="\tnc -l", agent_ip="b"), sudo(0, command=" ")]
     events += [sudo(None, command="nc", agent_ip=host) for host in ("a", "a", None)]
     columns = "program hosts n_events first_seen via_sudo"
-    assert answer("rare_programs", columns, telemetry=events) == [("nc", ["a", "b"], 3, at(7), True)]
+    assert answer(
+        "rare_programs", columns, telemetry=events
+    ) == [("nc", ["a", "b"], 3, at(7), True)]
 
 
 def test_brute_force_backtest(answer):
@@ -125,8 +129,12 @@ def test_brute_force_backtest(answer):
 def test_hostile_source_sweep(answer):
     verdicts = [verdict("::1", True), verdict("::1", None, 9), verdict("bare", True)]
     verdicts += [verdict("cleared", True), verdict("cleared", False)]
-    events = [failure(5, "::1"), login(None, "::1", "bob"), login(7, "::1", None), login(0, "cleared")]
-    events += [connection(-3, "[::1]:22"), connection(1, "::1"), connection(None, "bare", agent_ip=None)]
+    events = [
+        failure(5, "::1"), login(None, "::1", "bob"), login(7, "::1", None), login(0, "cleared")
+    ]
+    events += [
+        connection(-3, "[::1]:22"), connection(1, "::1"), connection(None, "bare", agent_ip=None)
+    ]
     columns = "source_ip agent_ip failures logins connections accounts first_seen last_seen"
     assert answer("hostile_source_sweep", columns, telemetry=events, source_verdicts=verdicts) == [
         ("::1", "10.0.0.1", 1, 2, 1, ["bob"], at(-3), at(7)),
@@ -138,7 +146,9 @@ def test_decoded_event_alerts(answer):
     account = {"agent_ip": "a", "user": "bob", "source_ip": "x"}
     payloads = [
         {"type": "auth_success", "timestamp": at(1), **account},
-        {"type": "sudo_command", "timestamp": at(120), "command": "id", **account, "source_ip": "y"},
+        {
+            "type": "sudo_command", "timestamp": at(120), "command": "id", **account, "source_ip": "y"
+        },
         {"type": "network_connection", "remote_address": "h:22", "command": "ssh", **account},
         {"type": "process", "timestamp": at(2), "cpu_p": 51, "command": "mine", **account},
         *[{"type": "auth_failure", "timestamp": at(299), "agent_ip": "a"}] * 5,

@@ -19,7 +19,9 @@ def test_list_agents(answer):
 
 def test_enrich_events(answer):
     agents = [{"agent_ip": "a", "hostname": "web"}, {"agent_ip": "b"}, {"hostname": "nowhere"}]
-    events = [event(None, None, agent_ip=host, hostname="own") for host in ("a", "a", "a ", "b", None)]
+    events = [
+        event(None, None, agent_ip=host, hostname="own") for host in ("a", "a", "a ", "b", None)
+    ]
     columns = "agent_ip registered registry_hostname"
     assert answer("enrich_events", columns, telemetry=events, agents=agents) == [
         ("a", True, "web"),
@@ -42,7 +44,9 @@ def test_dashboard_counts(answer):
 
 def test_auth_dashboard_totals(answer):
     events = [failure(0), login(1), failure(DAY), failure(DAY, None), sudo(DAY, agent_ip=None)]
-    agents, first, second = [{"agent_ip": "10.0.0.1", "os": "bsd"}], date(2024, 1, 1), date(2024, 1, 2)
+    agents, first, second = [
+        {"agent_ip": "10.0.0.1", "os": "bsd"}
+    ], date(2024, 1, 1), date(2024, 1, 2)
     columns = "grain event_date os failures failing_sources failure_share"
     assert answer("auth_dashboard_totals", columns, telemetry=events, agents=agents) == [
         ("day", first, None, 1, 1, 0.5),
@@ -62,7 +66,9 @@ def test_collector_coverage(answer):
     events += [event(kind, 0, agent_ip="late", received_at=at(-1)) for kind in kinds]
     events += [event(kind, 0, agent_ip="late", received_at=at(DAY)) for kind in ("process", "x")]
     columns = "agent_ip registered missing_types coverage"
-    assert answer("collector_coverage", columns, telemetry=events, agents=[{"agent_ip": "off"}]) == [
+    assert answer(
+        "collector_coverage", columns, telemetry=events, agents=[{"agent_ip": "off"}]
+    ) == [
         ("edge", False, [], "complete"),
         ("late", False, kinds[:4], "partial"),
         ("off", True, kinds, "silent"),

@@ -11,7 +11,9 @@ def listening(second: int, address: str, **fields) -> dict:
 
 def test_connection_sessions(answer):
     sightings = [(0, "ssh"), (0, ""), (30, "scp"), (61, None)]
-    events = [connection(second, "h:22", local_address="l:1", process=name) for second, name in sightings]
+    events = [
+        connection(second, "h:22", local_address="l:1", process=name) for second, name in sightings
+    ]
     events.append(connection(45, "h:22", local_address="l:1", protocol="tcp"))
     columns = "first_seen last_seen protocol n_sightings process"
     assert answer("connection_sessions", columns, telemetry=events) == [

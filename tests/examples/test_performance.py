@@ -22,7 +22,9 @@ def test_rank_processes(answer):
 
 def test_metric_rollup(answer):
     cores = [{"core": 0, "p_user": 4.0}, {"core": None, "p_user": 9.0}]
-    samples = [sample(0, 10.0), sample(0, 10.0), sample(299.9, 130.0, cores=cores), sample(300, 1.0)]
+    samples = [
+        sample(0, 10.0), sample(0, 10.0), sample(299.9, 130.0, cores=cores), sample(300, 1.0)
+    ]
     columns = "window_start metric core n_readings min_reading mean_reading max_reading"
     assert answer("metric_rollup", columns, cpu_samples=[*samples, sample(None, 1.0)]) == [
         (at(0), "cpu_p", None, 3, 10, 50, 130),
@@ -32,7 +34,9 @@ def test_metric_rollup(answer):
 
 
 def test_topic_metric_rollup(answer):
-    figures = [{"cpu1.p_cpu": 2, "free": "9"}, {"cpu1.p_cpu": 6, "free": 5}, {"type": "x", "free": 1}]
+    figures = [
+        {"cpu1.p_cpu": 2, "free": "9"}, {"cpu1.p_cpu": 6, "free": 5}, {"type": "x", "free": 1}
+    ]
     messages = [message({"agent_ip": "a", "@timestamp": at(9), **some}) for some in figures]
     columns = "metric core n_readings mean_reading"
     assert answer("topic_metric_rollup", columns, topic_messages=messages) == [
@@ -49,7 +53,9 @@ def test_threshold_alerts(answer):
     ]
     rules.append({"rule_id": 9, "metric": "CPU_P", "comparator": ">", "threshold": 0.0})
     samples = [sample(0, 40.0), sample(299, 60.0), sample(299, None)]
-    found = answer("threshold_alerts", "rule_id mean_reading", cpu_samples=samples, alert_rules=rules)
+    found = answer(
+        "threshold_alerts", "rule_id mean_reading", cpu_samples=samples, alert_rules=rules
+    )
     assert found == [(1, 50), (3, 50)]
 
 
@@ -57,7 +63,9 @@ def test_sustained_high_cpu(answer):
     samples = [(0, 60), (15, 10), (15, 70), (30, 51), (46, 99), (50, 99), (55, 50), (60, 99)]
     events = [process(second, cpu, pid=1, command=f"run {cpu}") for second, cpu in samples]
     columns = "first_time last_time n_samples peak_cpu command"
-    assert answer("sustained_high_cpu", columns, telemetry=events) == [(at(0), at(30), 3, 70, "run 10")]
+    assert answer(
+        "sustained_high_cpu", columns, telemetry=events
+    ) == [(at(0), at(30), 3, 70, "run 10")]
 
 
 def test_busy_host_culprits(answer):
@@ -78,7 +86,9 @@ def test_disk_full_forecast(answer):
 
     events = readings("/rising", DAY // 4, [50, 51, 52, 53, 54]) + readings("/rising", 0, [1])
     events += readings("/flat", DAY, [7] * 5) + readings("/full", DAY, [96, 97, 98, 99, 100])
-    events += readings("/brief", DAY // 4 - 1, [1, 2, 3, 4, 5]) + readings("/few", DAY, [1, 2, 3, 4])
+    events += readings(
+        "/brief", DAY // 4 - 1, [1, 2, 3, 4, 5]
+    ) + readings("/few", DAY, [1, 2, 3, 4])
     columns = "mount growth_per_day fitted_percent days_to_full"
     assert answer("disk_full_forecast", columns, telemetry=events) == [
         ("/flat", 0, approx(7), None),

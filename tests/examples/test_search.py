@@ -11,7 +11,9 @@ HOUR = 3600
 
 @pytest.mark.parametrize("name", ["search_logs", "indexed_search"])
 def test_newest_matches(answer, name):
-    rows = [(None, "disk full"), (5, "Full: DISK"), (5, "disk full"), (900, "disk"), (-99, "disk full")]
+    rows = [
+        (None, "disk full"), (5, "Full: DISK"), (5, "disk full"), (900, "disk"), (-99, "disk full")
+    ]
     docs = [doc(second, text, doc_id=n) for n, (second, text) in enumerate(rows)]
     searches = [
         {"search_id": 1, "query_text": "full disk, full"},
@@ -28,10 +30,14 @@ def test_newest_matches(answer, name):
 
 
 def test_search_ranked(answer):
-    docs = [doc(0, text, doc_id=n) for n, text in enumerate(["a b", "A a c", "b a", "d", "!", None])]
+    docs = [
+        doc(0, text, doc_id=n) for n, text in enumerate(["a b", "A a c", "b a", "d", "!", None])
+    ]
     searches = [{"query_text": "a A", "max_hits": 1, "agent_ip": "ignored"}]
     rarity = math.log(1 + 1.5 / 3.5)
-    found = answer("search_ranked", "hit_rank doc_id score", syslog_docs=docs, saved_searches=searches)
+    found = answer(
+        "search_ranked", "hit_rank doc_id score", syslog_docs=docs, saved_searches=searches
+    )
     assert found == [
         (1, 1, pytest.approx(rarity * 4.4 / 3.65)),
         (2, 0, pytest.approx(rarity)),

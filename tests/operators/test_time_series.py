@@ -161,7 +161,9 @@ def test_throttle(spark, monkeypatch, quiet, fan_in):
 
 
 def test_throttle_keeps_its_rhythm_over_years(spark):
-    ticks = spark.range(60_000).selectExpr("'a' AS key", "id", "timestamp_seconds(id * 1700) AS time")
+    ticks = spark.range(60_000).selectExpr(
+        "'a' AS key", "id", "timestamp_seconds(id * 1700) AS time"
+    )
     passed = values_of(throttle(ticks, ["key"], "time", "id", 1800), "id", "n_suppressed")
     assert passed == [(number, 1) for number in range(0, 60_000, 2)]
 

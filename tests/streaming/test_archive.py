@@ -58,7 +58,9 @@ def test_expired_days_go_and_do_not_return(spark, deployment):
         return values_of(report, "event_date", "n_before", "n_expired", "n_kept", "last_kept")
 
     def days_on_disk() -> list[str]:
-        return sorted(folder.name[-2:] for folder in deployment.home.glob("output/logs/event_date=*"))
+        return sorted(
+            folder.name[-2:] for folder in deployment.home.glob("output/logs/event_date=*")
+        )
 
     first = report_after(sent(0, 0), sent(0, 1), sent(1, 1), sent(8, 1))
     assert first == [
@@ -80,7 +82,9 @@ def test_searches_by_field_need_the_exact_key_and_value(deployment):
         filters = [{"field_name": name, "field_value": value} for name, value in pairs]
         return {"search_id": number, "query_text": text, "field_filters": filters}
 
-    payloads = [{"user": "bob", "port": 22}, {"user": "Bob", "a.b": True, "note": ""}, "user bob 22"]
+    payloads = [
+        {"user": "bob", "port": 22}, {"user": "Bob", "a.b": True, "note": ""}, "user bob 22"
+    ]
     searches = [
         search(1, "BOB"),
         search(2, "bob", ("port", "22")),
@@ -92,7 +96,9 @@ def test_searches_by_field_need_the_exact_key_and_value(deployment):
     ]
     messages = [message(payload, msg_offset=n) for n, payload in enumerate(payloads)]
 
-    hits = deployment.run(queries.search_topic_fields, topic_messages=messages, topic_searches=searches)
+    hits = deployment.run(
+        queries.search_topic_fields, topic_messages=messages, topic_searches=searches
+    )
 
     found = [(number, doc_id[-1]) for number, doc_id in values_of(hits, "search_id", "doc_id")]
     assert found == [(1, "0"), (1, "1"), (1, "2"), (2, "0"), (3, "1")]
@@ -111,7 +117,9 @@ def test_topic_heartbeats_count_once_and_never_move_an_agent_back(deployment):
     deployment.run(queries.topic_heartbeat_liveness, agents=agents, topic_messages=first * 2)
     deployment.crash()
 
-    later = [*first, heartbeat("edge", 5, 3), heartbeat("ahead", 9, 4), heartbeat("unknown", 100, 5)]
+    later = [
+        *first, heartbeat("edge", 5, 3), heartbeat("ahead", 9, 4), heartbeat("unknown", 100, 5)
+    ]
     found = deployment.run(queries.topic_heartbeat_liveness, topic_messages=later)
 
     assert values_of(found, "agent_ip", *found.columns[2:]) == [

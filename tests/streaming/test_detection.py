@@ -60,7 +60,9 @@ def test_rules_forget_what_can_no_longer_matter(spark, tmp_path, rule):
 
 
 @pytest.mark.parametrize(("busy_hosts", "lanes"), [((), LIVE_LANES), (["10.0.0.1"], SALTS)])
-def test_splitting_an_account_keeps_every_pair_and_still_forgets(spark, tmp_path, busy_hosts, lanes):
+def test_splitting_an_account_keeps_every_pair_and_still_forgets(
+    spark, tmp_path, busy_hosts, lanes
+):
     deliver(tmp_path, "telemetry", [login(0)] * 40 + [sudo(1)] * 3 + [login(9000), sudo(9000)])
     events, run = stream_table(spark, str(tmp_path), "telemetry"), StreamRun(f"{tmp_path}/progress")
     alerts = detection.live_privilege_escalation(partial(route_by_type, events), busy_hosts)
@@ -120,7 +122,9 @@ def test_the_detection_job_reads_its_topic_once(spark, tmp_path):
     streams = detection.start_detections(raw, open_topic(spark, str(tmp_path), "alerts"), run)
     run.wait(*streams)
 
-    reads = [read for stream in streams for batch in stream.recentProgress for read in batch.sources]
+    reads = [
+        read for stream in streams for batch in stream.recentProgress for read in batch.sources
+    ]
     assert sum(read.numInputRows for read in reads if raw.path in read.description) == 3
     assert sum(raw.path in stream.lastProgress.sources[0].description for stream in streams) == 1
 

@@ -179,7 +179,9 @@ def test_a_snapshot_split_over_deliveries_is_completed_and_counts_once(spark, de
 
 def test_a_live_run_holds_a_snapshot_until_it_is_complete_or_old(spark, tmp_path):
     deliver(tmp_path, "raw_lines", meminfo(0, "MemTotal: 8 kB") + meminfo(1, "MemTotal: 9 kB"))
-    topic, run = open_topic(spark, str(tmp_path), "out"), StreamRun(f"{tmp_path}/p", True, "1 second")
+    topic, run = open_topic(spark, str(tmp_path), "out"), StreamRun(
+        f"{tmp_path}/p", True, "1 second"
+    )
     lines = stream_table(spark, str(tmp_path), "raw_lines")
     others, memory = collection.start_log_collection(lines, topic, run)
     others.stop()

@@ -47,7 +47,9 @@ def test_from_a_text_file_to_alerts_archive_events_and_replay(spark, command, tm
     assert sum(file.read_text().count("./miner") for file in tmp_path.glob("bulk/*/part-*")) == 1
 
 
-def test_collect_reads_old_rotated_files_and_reports_hostless_lines(spark, command, tmp_path, caplog):
+def test_collect_reads_old_rotated_files_and_reports_hostless_lines(
+    spark, command, tmp_path, caplog
+):
     folder = tmp_path / "files" / "agent_ip=10.0.0.7"
     folder.mkdir(parents=True)
     collect = f"collect --source {tmp_path} --checkpoint {tmp_path}/progress --tag syslog --rotated"
