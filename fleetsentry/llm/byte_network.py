@@ -118,7 +118,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
 def gradient(
     weights: Weights, documents: np.ndarray, labels: np.ndarray, shares: np.ndarray
 ) -> Weights:
-    """The gradient of the cross-entropy, weighted by `shares`, of documents of equally many chunks."""
+    """The gradient of the cross-entropy, weighted by `shares`, over documents of equal size."""
     n_chunks = documents.shape[1]
     chunks = documents.reshape(-1, CHUNK_BYTES)
     windows = _windows(weights, chunks)

@@ -13,7 +13,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +67,9 @@ def nearest_neighbours(
     rows = materialize(top_rows(rows, ["embedding"], ["vec_id"], k + 1, "copy").drop("copy"))
     length = F.size("embedding")
     lengths = queries.select(length).intersect(rows.select(length).distinct()).collect()
-    searches = (
-        _search(queries.where(length == n), rows.where(length == n), k, settings) for (n,) in lengths
-    )
-    hits = reduce(DataFrame.unionByName, searches, rows.sparkSession.createDataFrame([], _HITS))
+    hits = rows.sparkSession.createDataFrame([], _HITS).limit(0)
+    for (n,) in lengths:
+        hits = hits.union(_search(queries.where(length == n), rows.where(length == n), k, settings))
     return _ranked(hits, k)
 
 
@@ -88,7 +87,8 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 def _search(queries: DataFrame, rows: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
     """The best hits in each block, among vectors of one length."""
     sample = bounded_sample(rows, "vec_id", settings.sample_rows).toArrow()
-    tree = KMeansTree(Vectors.of(sample["embedding"]).units(), settings.branching, settings.leaf_size)
+    points = Vectors.of(sample["embedding"]).units()
+    tree = KMeansTree(points, settings.branching, settings.leaf_size)
 
     def leaf_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(Vectors.of(embeddings).units()))
@@ -120,8 +120,8 @@ def _calibrate(
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _hits(ids, vectors, batch["vec_id"].to_numpy(), Vectors.of(batch["embedding"]), k)
-            yield from _best_of(list(found), k).to_batches()
+            row_ids, rows = batch["vec_id"].to_numpy(), Vectors.of(batch["embedding"])
+            yield from _best_of(list(_hits(ids, vectors, row_ids, rows, k)), k).to_batches()
 
     truth = F.broadcast(_ranked(index.mapInArrow(brute_force, _HITS), k))
     homes = index.join(truth, "vec_id").groupBy("query_id").agg(F.collect_list("leaf")).collect()
@@ -186,15 +186,15 @@ def _scan_leaves(probes: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     leaves = rows["leaf"].to_numpy()
     found = []
     for leaf in np.intersect1d(visited, leaves):
-        asking, held = visitors[visited == leaf], leaves == leaf
-        found += _hits(query_ids[asking], queries.take(asking), row_ids[held], vectors.take(held), k)
+        asking, own = visitors[visited == leaf], leaves == leaf
+        found += _hits(query_ids[asking], queries.take(asking), row_ids[own], vectors.take(own), k)
     return _best_of(found, k)
 
 
 def _hits(
     query_ids: np.ndarray, queries: Vectors, row_ids: np.ndarray, rows: Vectors, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query ids, row ids and scores of each query's `k` best rows and all that may tie with them."""
+    """Query ids, row ids and scores of each query's `k` best rows and any that tie with them."""
     for strip in strips(len(query_ids), len(row_ids)):
         cosines = queries.take(strip).cosines(rows)
         is_other = query_ids[strip, None] != row_ids

@@ -131,7 +131,7 @@ class _GrowingGraph:
         return self._n_links > known * _MIN_GROWTH
 
     def _accept(self, offers: DataFrame) -> None:
-        """Merge offers into the lists, and double a list for as long as all its entries are links."""
+        """Merge offers into the lists, and double a list while all its entries are links."""
         offers = self._offer_state.advance(offers)
         spanning = offers.where(F.col("cosine").isNull()).select("node", "neighbour")
         self.bridges = self._bridge_state.advance(self.bridges.union(spanning).distinct())
@@ -240,20 +240,24 @@ def _exact_link_counts(nodes: DataFrame, threshold: float, n_audited: int) -> Da
         for batch in batches:
             spaces = batch["space"].to_numpy()
             for space in np.intersect1d(spaces, sampled_spaces):
-                audited, others = sample.filter(sampled_spaces == space), batch.filter(spaces == space)
-                ours, theirs = Vectors.of(audited["embedding"]), Vectors.of(others["embedding"])
-                for strip in strips(len(audited), len(others)):
-                    ids = audited["node"].to_numpy()[strip]
-                    is_link = ours.take(strip).cosines_around(theirs, threshold) >= threshold
-                    is_link &= ids[:, None] != others["node"].to_numpy()
-                    yield pa.record_batch({"node": ids, "n": is_link.sum(axis=1)}).filter(
-                        is_link.any(axis=1)
-                    )
+                audited = sample.filter(sampled_spaces == space)
+                yield from _count_links(audited, batch.filter(spaces == space), threshold)
 
     counts = nodes.mapInArrow(count, "node long, n long")
     return counts.groupBy("node").agg(F.sum("n").alias("true_links"))
 
 
+def _count_links(
+    audited: pa.Table, others: pa.RecordBatch, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    ours, theirs = Vectors.of(audited["embedding"]), Vectors.of(others["embedding"])
+    for strip in strips(len(audited), len(others)):
+        nodes = audited["node"].to_numpy()[strip]
+        is_link = ours.take(strip).cosines_around(theirs, threshold) >= threshold
+        counts = (is_link & (nodes[:, None] != others["node"].to_numpy())).sum(axis=1)
+        yield pa.record_batch({"node": nodes[counts > 0], "n": counts[counts > 0]})
+
+
 def _recall(links: DataFrame, audited: DataFrame, most: int) -> float:
     """The mean share of the links, up to a full list of them, that audited nodes have listed."""
     listed = links.join(F.broadcast(audited), "node", "left_semi").groupBy("node").count()

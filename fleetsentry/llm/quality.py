@@ -33,7 +33,7 @@ def fit_quality(
     max_chunks: int = 16,
     steps: int = 1000,
 ) -> Weights:
-    """Fit the network to the `text` of documents whose `doc_id` has a `quality` of 0 or 1 in labels.
+    """Fit the network to the `text` of documents whose `doc_id` has a `quality` label of 0 or 1.
 
     The sample is at most `max_documents` documents, chosen by a hash of the id, with at most
     `max_chunks` chunks spread evenly over each: 32 MB by default. Null ids, other labels and ids

@@ -4,7 +4,7 @@ A byte goes if it is covered by a window of `min_bytes` that also starts in a do
 smaller `doc_id`, judged on the input. The corpus is dealt out so that equal windows share a shard
 (see `anchors`), and each shard's suffix array brings them side by side. Text around a very common
 anchor is split over many shards. Each of those passes on only the windows that come first in it,
-and these meet in a second round of suffix arrays, or in an aggregation if they are still too many.
+and these meet in a second pass of suffix arrays, or in an aggregation if they are still too many.
 """
 
 from collections.abc import Callable, Iterator

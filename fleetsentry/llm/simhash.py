@@ -112,7 +112,7 @@ def hamming_edges(nodes: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMI
     """Edges that connect distinct 64-bit `node` values just as all pairs within `radius` would."""
     link = partial(_link_buckets, radius=radius)
     crowded = nodes.withColumn("mask", F.lit(0).cast("long"))
-    edges = nodes.sparkSession.createDataFrame([], EDGES)
+    edges = nodes.sparkSession.createDataFrame([], EDGES).limit(0)
     for level in count():
         masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(radius, level)))
         mask = F.col("mask").bitwiseOR(F.col("more"))

@@ -79,7 +79,7 @@ def meet_in_blocks(
     schema: str,
     block_rows: int,
 ) -> DataFrame:
-    """Call `compare` on blocks of queries and of rows, so that each query meets each row of its key.
+    """Call `compare` on blocks of queries and rows, so that each query meets each row of its key.
 
     Both sides are read twice, first to measure them. A key's sides are cut by their `identity`
     column into blocks of about `block_rows`, so a task's memory is bounded however hot the key is.

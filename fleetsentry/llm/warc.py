@@ -33,7 +33,9 @@ DAMAGED = "damaged"
 
 # The standard's name for a revisit that stands for an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BATCH_BYTES = 2 * 2**20
 _ROWS_AT_ONCE = 256
 
@@ -107,8 +109,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     ranges = files.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
     ranges, found = materialize_measured(ranges, ranges=F.count("*"))
     n_tasks = parts_for(spark, found["ranges"] * range_bytes, max(range_bytes, RANGE_BYTES))
-    read = partial(_read_ranges, range_bytes=range_bytes)
-    return ranges.repartition(n_tasks, "path", "start").mapInArrow(read, from_arrow_schema(_RECORDS))
+    read, schema = partial(_read_ranges, range_bytes=range_bytes), from_arrow_schema(_RECORDS)
+    return ranges.repartition(n_tasks, "path", "start").mapInArrow(read, schema)
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
@@ -192,8 +194,9 @@ def _to_rows(path: str, member: Member) -> Iterator[dict]:
     if not member.records:
         yield place | {"record_type": DAMAGED}
     for record in member.records:
-        texts = {column: record.fields.get(name) for column, name in _TEXT_FIELDS.items()}
-        numbers = {column: _long(record.fields.get(name)) for column, name in _NUMBER_FIELDS.items()}
+        field = record.fields.get
+        texts = {column: field(name) for column, name in _TEXT_FIELDS.items()}
+        numbers = {column: _long(field(name)) for column, name in _NUMBER_FIELDS.items()}
         yield place | texts | numbers | {"payload": record.payload}
 
 

@@ -44,7 +44,9 @@ SYLLABLES = {
 
 def prose(draw: random.Random, n_words: int, language: str = "north") -> str:
     """Sentences of words that are put together from a language's syllables."""
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
+    words = (
+        "".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words)
+    )
     return " ".join(word + draw.choice(["", "", "", "", ",", "."]) for word in words)
 
 

@@ -85,7 +85,9 @@ def test_unknown_scripts_and_letterless_texts_are_rejected(spark, model):
 
 def test_ties_go_to_the_first_language(spark):
     tied = fit(spark, [("b", "same text"), ("a", "same text")])
-    assert values_of(identify_languages(documents(spark, [(1, "same")]), tied), "lang_pred") == ["a"]
+    assert values_of(
+        identify_languages(documents(spark, [(1, "same")]), tied), "lang_pred"
+    ) == ["a"]
 
 
 def test_nothing_to_learn_from_or_to_predict(spark, model):

@@ -83,7 +83,9 @@ def test_any_tag_soup_gives_trimmed_lines(pieces):
 def test_odd_rows_long_pages_and_other_columns(spark):
     long = "<article>" + f"<p>{FIRST}" * 20_000
     deep = "<div><b>" * 20_000 + f"<p>{FIRST}"
-    rows = [(1, "u", None), (2, None, ""), (3, "u", long), (4, "u", deep), *[(None, "u", STORY)] * 2]
+    rows = [
+        (1, "u", None), (2, None, ""), (3, "u", long), (4, "u", deep), *[(None, "u", STORY)] * 2
+    ]
     found = extract_main_text(with_clashing_columns(pages(spark, rows), "text"))
     texts = [text for _, text in values_of(found, "page_id", "text")]
     assert texts == ["", "", "\n".join([FIRST] * 20_000), FIRST, STORY_TEXT, STORY_TEXT]

@@ -27,7 +27,9 @@ def recall_of(hits: list[dict], vectors: list, query_ids: range, k: int = 5) ->
 
 def clustered(count: int) -> np.ndarray:
     draw = np.random.default_rng(14)
-    return draw.normal(size=(40, 16))[draw.integers(40, size=count)] + draw.normal(0, 0.2, (count, 16))
+    return draw.normal(size=(40, 16))[
+        draw.integers(40, size=count)
+    ] + draw.normal(0, 0.2, (count, 16))
 
 
 def test_traversal_starts_at_a_points_own_leaf_and_reaches_each_leaf_once():
@@ -59,10 +61,16 @@ def test_queries_outside_the_calibration_reach_the_recall(spark, kind, caplog):
 
 
 def test_ties_odd_vectors_and_few_candidates(spark):
-    rows = [(0, [1.0, 0.0]), (4, [2.0, 2.0]), (4, [2.0, 2.0]), (2, [2.0**600] * 2), (9, [-3.0, 0.0])]
+    rows = [
+        (0, [1.0, 0.0]), (4, [2.0, 2.0]), (4, [2.0, 2.0]), (2, [2.0**600] * 2), (9, [-3.0, 0.0])
+    ]
     rows += [(10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None]), (14, [1.0, math.nan])]
-    rows += [(15, [math.inf, 0.0]), (None, [1.0, 0.0]), (20, [1.0] * 3), (21, [2.0] * 3), (30, [1.0])]
-    table = with_clashing_columns(embeddings(spark, [(*row, None) for row in rows]), "score", "leaf")
+    rows += [
+        (15, [math.inf, 0.0]), (None, [1.0, 0.0]), (20, [1.0] * 3), (21, [2.0] * 3), (30, [1.0])
+    ]
+    table = with_clashing_columns(
+        embeddings(spark, [(*row, None) for row in rows]), "score", "leaf"
+    )
     hits = nearest_neighbours(table.where("vec_id % 10 = 0 OR vec_id = 12"), table)
     assert values_of(hits, "query_id", "rank", "vec_id", "score") == [
         (0, 1, 2, pytest.approx(0.5**0.5)),

@@ -133,4 +133,6 @@ def test_language_predictions(spark, folder):
 def test_quality_scores(spark, folder):
     texts = dict(table(folder, "documents", "doc_id", "text"))
     truth = {at: label for at, label in table(folder, "labels", "doc_id", "quality") if texts[at]}
-    assert held_out_accuracy(queries.quality_scores(spark, folder), "predicted", truth, 3, 1) >= 0.96
+    assert held_out_accuracy(
+        queries.quality_scores(spark, folder), "predicted", truth, 3, 1
+    ) >= 0.96

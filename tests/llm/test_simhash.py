@@ -33,7 +33,9 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
     pairs = combinations(range(len(rows)), 2)
     links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 4]
     names = least_connected([doc_id for doc_id, _ in rows], links)
-    return sorted(((row[0], *rest) for row, *rest in zip(rows, prints, names, strict=True)), key=str)
+    return sorted(
+        ((row[0], *rest) for row, *rest in zip(rows, prints, names, strict=True)), key=str
+    )
 
 
 @pytest.fixture(scope="module")

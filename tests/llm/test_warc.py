@@ -51,7 +51,9 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     framed = "WARC/1.1\r\n\r\n\x1f\x8b"
     rows = [(7, "u", big), (3, "u", big), (3, "u", big), (None, "u", big), (1, "u", small)]
     rows += [(2, "u", small), (4, None, None), (5, "a b\r\nPage-ID: 9", framed), (6, "ü", long)]
-    folder, table = str(tmp_path / "with space"), with_clashing_columns(pages(spark, rows), "digest")
+    folder, table = str(tmp_path / "with space"), with_clashing_columns(
+        pages(spark, rows), "digest"
+    )
     files = write_archives(table, folder, datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC))
     assert sum(values_of(files, "n_records")) == len(rows)
 
