@@ -146,9 +146,7 @@ def test_decoded_event_alerts(answer):
     account = {"agent_ip": "a", "user": "bob", "source_ip": "x"}
     payloads = [
         {"type": "auth_success", "timestamp": at(1), **account},
-        {
-            "type": "sudo_command", "timestamp": at(120), "command": "id", **account, "source_ip": "y"
-        },
+        account | {"type": "sudo_command", "timestamp": at(120), "command": "id", "source_ip": "y"},
         {"type": "network_connection", "remote_address": "h:22", "command": "ssh", **account},
         {"type": "process", "timestamp": at(2), "cpu_p": 51, "command": "mine", **account},
         *[{"type": "auth_failure", "timestamp": at(299), "agent_ip": "a"}] * 5,
