@@ -1,8 +1,9 @@
 """A small convolutional network over the bytes of a document.
 
 A document is cut into overlapping chunks. Bytes are embedded, filters slide over each chunk, and
-the strongest response of each filter goes through a hidden layer to a logit for the chunk. The mean
-over all chunks is the document's logit, so one clean line does not redeem a page of junk.
+the strongest response of each filter goes through a hidden layer to a logit for the chunk. A maximum
+is blind to repetition, so the layer also sees how often the maxima are reached. The mean over all
+chunks is the document's logit, so one clean line does not redeem a page of junk.
 """
 
 from typing import NamedTuple
@@ -21,10 +22,12 @@ _EMBEDDING_SIZE = 6
 _FILTERS = 32
 _HIDDEN = 24
 _CHUNKS_AT_ONCE = 64
+_SAME_RESPONSE = 1e-5
 
 _BATCH_DOCUMENTS = 32
 _BATCH_CHUNKS = 4
 _LEARNING_RATE = 0.01
+_WEIGHT_DECAY = 0.1
 
 
 class Weights(NamedTuple):
@@ -66,8 +69,9 @@ def probabilities(weights: Weights, data: np.ndarray, offsets: np.ndarray) -> np
     logits = np.empty(len(starts))
     for first in range(0, len(starts), _CHUNKS_AT_ONCE):
         some = slice(first, first + _CHUNKS_AT_ONCE)
-        windows = _windows(weights, read_chunks(data, starts[some], ends[some]))
-        logits[some] = _head(weights, _respond(weights, windows).max(axis=0))[1]
+        chunks = read_chunks(data, starts[some], ends[some])
+        responses = _respond(weights, _windows(weights, chunks))
+        logits[some] = _head(weights, _pool(responses, chunks))[1]
     return _sigmoid(np.add.reduceat(logits, offsets_of(counts)[:-1]) / counts)
 
 
@@ -94,7 +98,7 @@ def train(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int
         for part, slope, mean, square in zip(weights, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            part -= rate * mean / (np.sqrt(square) + 1e-8)
+            part -= rate * (mean / (np.sqrt(square) + 1e-8) + _WEIGHT_DECAY * part)
     return weights
 
 
@@ -107,7 +111,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
     parts = (
         random.normal(0, 0.3, (_PADDING + 1, _EMBEDDING_SIZE)),
         layer(FILTER_BYTES * _EMBEDDING_SIZE, _FILTERS),
-        layer(_FILTERS, _HIDDEN),
+        layer(_FILTERS + 1, _HIDDEN),
         np.zeros(_HIDDEN),
         np.zeros(_HIDDEN),
         np.zeros(1),
@@ -123,13 +127,13 @@ def gradient(
     chunks = documents.reshape(-1, CHUNK_BYTES)
     windows = _windows(weights, chunks)
     responses = _respond(weights, windows)
-    strongest, pooled = responses.argmax(axis=0), responses.max(axis=0)
+    strongest, pooled = responses.argmax(axis=0), _pool(responses, chunks)
     hidden, logits = _head(weights, pooled)
     errors = (_sigmoid(logits.reshape(-1, n_chunks).mean(axis=1)) - labels) * shares
 
     by_logit = np.repeat(errors / n_chunks, n_chunks).astype(pooled.dtype)
     by_hidden = np.outer(by_logit, weights.output) * (1 - hidden**2)
-    by_pooled = by_hidden @ weights.hidden.T
+    by_pooled = by_hidden @ weights.hidden[:_FILTERS].T
     # Only the window in which a filter responded most has a gradient.
     rows = np.arange(len(chunks))[:, None]
     symbols = sliding_window_view(chunks, FILTER_BYTES, axis=1)[rows, strongest].ravel()
@@ -156,6 +160,15 @@ def _respond(weights: Weights, windows: np.ndarray) -> np.ndarray:
     return flat.reshape(*windows.shape[:2], _FILTERS)
 
 
+def _pool(responses: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """Each filter's maximum in a chunk, and last the logarithm of how often they are reached."""
+    maxima = responses.max(axis=0)
+    peaks = np.bitwise_count((responses >= maxima - _SAME_RESPONSE).view(np.uint64))
+    in_text = chunks[:, FILTER_BYTES - 1 :].T != _PADDING
+    n_peaks = (peaks * in_text[:, :, None]).sum(axis=0).sum(axis=1).clip(_FILTERS)
+    return np.column_stack((maxima, np.log2(n_peaks / _FILTERS).astype(maxima.dtype)))
+
+
 def _head(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Unlike a matrix product, einsum rounds a row the same wherever it stands in the batch.
     hidden = np.tanh(np.einsum("cf,fh->ch", pooled, weights.hidden) + weights.hidden_bias)

@@ -66,6 +66,19 @@ def test_new_junk_goes_and_new_prose_stays(spark, weights):
     assert values_of(kept, "doc_id", "score") == [(at, "score") for at in range(200) if at % 4]
 
 
+def test_stuffing_is_recognised_for_words_that_were_never_stuffed(spark):
+    def texts(language: str) -> list[tuple[int, str]]:
+        draw = random.Random(language)
+        stuffed = [f"{prose(draw, 1, language)} " * 80 for _ in range(20)]
+        varied = [prose(draw, 80, name) for name in ["north", "south"] * 20]
+        return list(enumerate(stuffed + varied))
+
+    labels = spark.createDataFrame([(at, int(at >= 20)) for at in range(60)], LABELS)
+    weights = fit_quality(documents(spark, texts("north")), labels, steps=150)
+    kept = keep_good_documents(documents(spark, texts("south")), weights)
+    assert values_of(kept, "doc_id") == list(range(20, 60))
+
+
 def test_junk_after_a_long_clean_start_is_seen(spark, weights):
     draw = random.Random(11)
     start = prose(draw, 20_000)
