@@ -29,13 +29,27 @@ def tables(request, spark, data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all frames that are written during a test, which is where jobs do their work."""
+    plans, frame_class = [], type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_class, "write", property(recording))
+    return plans
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_result_equals_its_sql_and_comes_from_a_scalable_plan(
-    spark, data_dir, tables, name, capsys
+    spark, data_dir, tables, name, capsys, written_plans
 ):
     result = QUERIES[name](spark, tables).drop("alert_time")
 
-    plan = plan_of(result, capsys)
+    plan = "\n".join([*written_plans, plan_of(result, capsys)])
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
     expected = sql_rows(tables, equivalent_sql(QUERIES[name]))
