@@ -1,9 +1,9 @@
 """A small convolutional network over the bytes of a document.
 
 A document is cut into overlapping chunks. Bytes are embedded, filters slide over each chunk, and
-the strongest response of each filter goes through a hidden layer to a logit for the chunk. A maximum
-is blind to repetition, so the layer also sees how often the maxima are reached. The mean over all
-chunks is the document's logit, so one clean line does not redeem a page of junk.
+the strongest response of each filter goes through a hidden layer to a logit for the chunk. As a
+maximum is blind to repetition, the layer also sees how often the maxima are reached. The mean over
+all chunks is the document's logit, so one clean line does not redeem a page of junk.
 """
 
 from typing import NamedTuple
@@ -166,7 +166,9 @@ def _pool(responses: np.ndarray, chunks: np.ndarray) -> np.ndarray:
     peaks = np.bitwise_count((responses >= maxima - _SAME_RESPONSE).view(np.uint64))
     in_text = chunks[:, FILTER_BYTES - 1 :].T != _PADDING
     n_peaks = (peaks * in_text[:, :, None]).sum(axis=0).sum(axis=1).clip(_FILTERS)
-    return np.column_stack((maxima, np.log2(n_peaks / _FILTERS).astype(maxima.dtype)))
+    # One number speaks for all filters, so it is scaled to weigh as much as their maxima together.
+    recurrence = _FILTERS**0.5 * np.log2(n_peaks / _FILTERS)
+    return np.column_stack((maxima, recurrence.astype(maxima.dtype)))
 
 
 def _head(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
