@@ -2,9 +2,11 @@
 
 Equal vectors are folded into one node, and `neighbour_descent` links the nodes. The list of a
 crowded node is enlarged a last time, to its whole component: it is compared with every member in
-blocks that return counts and no pairs, so a dense group is counted exactly and in many tasks.
+blocks that return counts and no pairs, so a dense group is counted exactly and in many tasks. Nodes
+within half the threshold's angle of their group's centre all link, so they are not even compared.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetsentry.llm.components import with_components
 from fleetsentry.llm.neighbour_descent import DescentSettings, descend
-from fleetsentry.llm.vectors import Vectors, is_usable, meet_in_blocks, strips
+from fleetsentry.llm.vectors import ROUNDING, Vectors, by_length, is_usable, meet_in_blocks, strips
 from fleetsentry.operators.lineage import materialize
 
 THRESHOLD = 0.93
@@ -73,10 +75,40 @@ def _listed_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _crowded_links(nodes: DataFrame, threshold: float) -> DataFrame:
     """For both ends of all links of crowded nodes, the sum of the other ends' copies."""
-    members = nodes.select("component", "node", "embedding", "copies", "crowded")
-    count = partial(_count_block, threshold=threshold)
-    crowded = members.where("crowded")
-    return meet_in_blocks(crowded, members, "component", "node", count, _COUNTS, _BLOCK_ROWS)
+    members = materialize(_crowded_components(nodes, threshold))
+    core, fringe = members.where("in_core"), members.where("crowded AND NOT in_core")
+    totals = materialize(core.groupBy("component").agg(F.sum("copies").alias("total")))
+    inside_core = core.join(totals, "component").selectExpr("node", "total - copies AS n")
+
+    def compared(queries: DataFrame, rows: DataFrame) -> DataFrame:
+        count = partial(_count_block, threshold=threshold)
+        return meet_in_blocks(queries, rows, "component", "node", count, _COUNTS, _BLOCK_ROWS)
+
+    beyond_core = compared(core, members.where("NOT crowded"))
+    return inside_core.union(beyond_core).union(compared(fringe, members))
+
+
+def _crowded_components(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The members of components with crowded nodes, and which of those lie `in_core`."""
+
+    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+        found = np.empty(len(ones))
+        for rows in by_length(ones):
+            first, second = Vectors.of(ones.filter(rows)), Vectors.of(others.filter(rows))
+            found[rows] = first.paired_cosines(second)
+        return pa.array(found)
+
+    axes = nodes.where("crowded").select("component", F.posexplode("embedding"))
+    means = axes.groupBy("component", "pos").agg(F.avg("col").alias("mean")).groupBy("component")
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    members = nodes.join(materialize(means.agg(centre.alias("centre"))), "component")
+
+    has_centre = is_usable(F.col("centre"))
+    towards = F.when(has_centre, F.col("centre")).otherwise(F.col("embedding"))
+    half_angle = math.sqrt((1 + threshold) / 2) + ROUNDING
+    is_near = has_centre & (F.arrow_udf(cosines, "double")("embedding", towards) >= half_angle)
+    in_core = (F.col("crowded") & is_near).alias("in_core")
+    return members.select("component", "node", "embedding", "copies", "crowded", in_core)
 
 
 def _count_block(crowded: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
@@ -89,6 +121,7 @@ def _count_block(crowded: pa.Table, members: pa.Table, threshold: float) -> pa.T
         is_link &= our_nodes[strip, None] != their_nodes
         our_counts[strip] = is_link @ their_copies
         their_counts += our_copies[strip] @ is_link
-    roomy = ~members["crowded"].to_numpy()
-    nodes, counts = (our_nodes, their_nodes[roomy]), (our_counts, their_counts[roomy])
+    # A crowded node outside the core counts all its links from its own side.
+    passive = members["in_core"].to_numpy() | ~members["crowded"].to_numpy()
+    nodes, counts = (our_nodes, their_nodes[passive]), (our_counts, their_counts[passive])
     return pa.table({"node": np.concatenate(nodes), "n": np.concatenate(counts)})

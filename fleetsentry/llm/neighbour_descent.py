@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetsentry.llm.arrays import runs, spanning_stars, whole_groups
 from fleetsentry.llm.components import EDGES
 from fleetsentry.llm.frames import bounded_sample
-from fleetsentry.llm.vectors import Vectors, strips
+from fleetsentry.llm.vectors import Vectors, by_length, strips
 from fleetsentry.operators.lineage import LoopState, materialize
 from fleetsentry.operators.ranking import top_rows
 
@@ -153,13 +153,12 @@ _Group = tuple[np.ndarray, Vectors]
 
 def _tree_codes(embeddings: pa.Array, trees: range) -> pa.Array:
     """For each vector, a number per tree whose bits tell its side of that tree's hyperplanes."""
-    lengths = embeddings.value_lengths().to_numpy()
-    codes = np.empty((len(lengths), len(trees)), np.int64)
-    for length in np.unique(lengths):
-        values = Vectors.of(embeddings.filter(lengths == length)).values
+    codes = np.empty((len(embeddings), len(trees)), np.int64)
+    for rows in by_length(embeddings):
+        values = Vectors.of(embeddings.filter(rows)).values
         for column, tree in enumerate(trees):
-            planes = np.random.default_rng(tree).normal(size=(length, _CODE_BITS))
-            codes[lengths == length, column] = (values @ planes > 0) @ (1 << np.arange(_CODE_BITS))
+            planes = np.random.default_rng(tree).normal(size=(values.shape[1], _CODE_BITS))
+            codes[rows, column] = (values @ planes > 0) @ (1 << np.arange(_CODE_BITS))
     return pa.ListArray.from_arrays(np.arange(0, codes.size + 1, len(trees), "i4"), codes.ravel())
 
 
@@ -177,9 +176,7 @@ def _leaves(batches: Iterator[pa.RecordBatch], leaf_size: int) -> Iterator[_Grou
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[_Group]:
     for table in whole_groups(batches, ["centre"]):
-        lengths = table["embedding"].combine_chunks().value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            alike = table.filter(lengths == length)
+        for alike in map(table.filter, by_length(table["embedding"])):
             nodes, vectors = alike["node"].to_numpy(), Vectors.of(alike["embedding"])
             for start, size in zip(*runs(alike["centre"].to_numpy()), strict=True):
                 yield nodes[start : start + size], vectors.take(slice(start, start + size))

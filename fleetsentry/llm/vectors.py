@@ -64,6 +64,12 @@ class Vectors(NamedTuple):
         return cosines
 
 
+def by_length(lists: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """A mask for each set of equally long vectors."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    return (lengths == length for length in np.unique(lengths))
+
+
 def strips(n_rows: int, n_columns: int) -> Iterator[np.ndarray]:
     """The row numbers of a matrix of cosines, in strips that take a few megabytes each."""
     step = max(_CELLS_AT_ONCE // max(n_columns, 1), 1)

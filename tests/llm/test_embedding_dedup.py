@@ -30,7 +30,9 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
     draw = np.random.default_rng(16)
     chain = [[math.cos(step * 0.3), math.sin(step * 0.3), *[0.0] * 22] for step in range(15)]
     vectors = scattered(draw, [1] * 300 + [2] * 60 + [20, 150], 0.27) + scattered(draw, [300], 0.02)
-    vectors += chain + [vectors[-1]] * 50 + [vectors[0]] * 3 + [[1.0, 1.0], [2.0, 2.1]]
+    halo = np.linspace(0.05, 0.5, 120)[:, None] * draw.normal(size=(120, 24)) + vectors[-1]
+    vectors += halo.tolist() + chain + [vectors[-1]] * 50 + [vectors[0]] * 3
+    vectors += [[1.0, 1.0], [2.0, 2.1]]
     vectors += [None, [], [0.0] * 24, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(int(at), vector, 1) for at, vector in zip(draw.permutation(len(vectors)), vectors)]
     rows += [(5000, chain[0], 2), (5001, chain[0], None), (5002, chain[0], None), rows[1]]
