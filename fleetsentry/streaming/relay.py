@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsentry.functions.json_values import json_instant, json_string
-from fleetsentry.functions.rows import present
-from fleetsentry.operators.json_objects import with_json_object
+from fleetsentry.functions.clock import from_epoch_seconds
+from fleetsentry.functions.rows import computed_once, present
 from fleetsentry.plans.ingest.records import merge_sources, to_raw_messages
 from fleetsentry.sources.topics import Topic
 from fleetsentry.streaming.runner import StreamRun
@@ -34,11 +33,11 @@ def start_relay(
 def relayed_messages(topic: Topic) -> DataFrame:
     """The published messages, with the host, the time and the number of keys parsed from each."""
     messages = topic.read().select("origin", F.col("payload").cast("string"))
-    record = F.col("record")
-    return with_json_object(messages, "record", F.col("payload"), "map<string,variant>").select(
+    record = F.from_json("payload", "agent_ip string, `@timestamp` decimal(18,6)")
+    return messages.withColumn("record", computed_once(record)).select(
         "origin",
-        json_string(record["agent_ip"]).alias("agent_ip"),
-        json_instant(record["@timestamp"]).alias("event_time"),
-        F.size(record).alias("n_keys"),
+        "record.agent_ip",
+        from_epoch_seconds(F.col("record")["@timestamp"]).alias("event_time"),
+        F.size(F.json_object_keys("payload")).alias("n_keys"),
         "payload",
     )
