@@ -104,9 +104,9 @@ def disk_usage(lines: DataFrame, keep: Sequence[str] = LINE_SOURCE) -> DataFrame
     )
 
 
-def memory_usage(lines: DataFrame) -> DataFrame:
-    """One row per host and snapshot, with its amounts and what of them is in use."""
-    return with_used_memory(memory_amounts(lines))
+def memory_usage(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `memory_amounts` of each host and snapshot, with what of them is in use."""
+    return with_used_memory(memory_amounts(lines, keep))
 
 
 def memory_amounts(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
