@@ -29,7 +29,9 @@ SHORT_WORD_BYTES = 64
 
 _ID_TYPE = np.dtype("<u4")
 _NO_MERGE = np.iinfo(np.uint32).max
-_SLICE_BYTES = 4 * 2**20
+# Encoding gains from large slices, in which more words repeat. Decoding does not.
+_TEXT_BYTES = 4 * 2**20
+_ENCODED_BYTES = 2**18
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -182,14 +184,14 @@ class BytePairCodec:
 
         Bytes that are not UTF-8 count as U+FFFD. Of equal ranks, the leftmost merges first.
         """
-        return batch_function(self._encode_batch, "binary", _SLICE_BYTES)(F.make_valid_utf8(text))
+        return batch_function(self._encode_batch, "binary", _TEXT_BYTES)(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each list of ids, which must be in the vocabulary. Null gives an empty text.
 
         A character that the ids hold only in part becomes U+FFFD.
         """
-        decoded = batch_function(self._decode_batch, "binary", _SLICE_BYTES)(ids)
+        decoded = batch_function(self._decode_batch, "binary", _ENCODED_BYTES)(ids)
         return F.make_valid_utf8(decoded.cast("string"))
 
     def _encode_batch(self, texts: pa.Array) -> pa.Array:
