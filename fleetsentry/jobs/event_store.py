@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetsentry.functions.clock import utc_date
 from fleetsentry.functions.rows import of_type
-from fleetsentry.plans.ingest.decoding import decode_events, distinct_messages, position_id
+from fleetsentry.plans.ingest.decoding import (
+    decode_events,
+    distinct_messages,
+    mentioning,
+    position_id,
+)
 from fleetsentry.schemas import ALL_EVENT_FIELDS, EVENT_TYPES, HOST, POSITION, TABLES, ddl
 from fleetsentry.sources.appends import append_new_messages
 from fleetsentry.sources.tables import read_stored
@@ -28,7 +33,7 @@ def store_events(messages: DataFrame, path: str) -> None:
     type and must not be able to create folders at will. `event_type` keeps the exact text.
     """
     kind = F.when(of_type(*EVENT_TYPES), F.col("event_type")).otherwise("other")
-    events = distinct_messages(decode_events(messages)).withColumns(
+    events = decode_events(distinct_messages(mentioning(messages, "type"))).withColumns(
         {"event_kind": kind, "event_date": utc_date("event_time")}
     )
     append_new_messages(events.select(*_COLUMNS), path, list(_LAYOUT))

@@ -18,8 +18,12 @@ from fleetsentry.functions.json_values import (
     json_number,
     json_string,
 )
-from fleetsentry.functions.rows import computed_once, of_type, present
-from fleetsentry.operators.json_objects import with_json_fields, with_json_object
+from fleetsentry.functions.rows import of_type, present
+from fleetsentry.operators.json_objects import (
+    explode_json_object,
+    with_json_fields,
+    with_json_object,
+)
 from fleetsentry.schemas import ALL_EVENT_FIELDS, EVENT_FIELDS, HOST, POSITION, json_key
 
 _CORE_KEY = r"(?s)\Acpu([0-9]+)\.(.+)\z"
@@ -115,31 +119,28 @@ def host_metrics(messages: DataFrame, once: bool = False) -> DataFrame:
     def key_part(group: int) -> Column:
         return F.nullif(F.regexp_extract("field_name", _CORE_KEY, group), F.lit(""))
 
-    def reading(entry: Column) -> Column:
-        value = entry["value"].try_cast("double")
-        return F.struct(entry["key"].alias("field_name"), value.alias("reading"))
-
-    entries = F.map_entries(F.col("record").cast("map<string,variant>"))
-    numbers = F.filter(entries, lambda entry: (entry.key != "@timestamp") & is_number(entry.value))
     records = (
         with_json_object(messages, "record", payload_text())
         .where(present("record") & is_absent(field("type")))
         .select(
             *POSITION,
+            "record",
             field("agent_ip", "string").alias("agent_ip"),
             json_instant(field("@timestamp")).alias("event_time"),
-            computed_once(F.transform(numbers, reading)).alias("readings"),
         )
     )
-    readings = (distinct_messages(records) if once else records).select("*", F.inline("readings"))
-    return readings.select(
-        *POSITION,
-        "field_name",
-        "agent_ip",
-        "event_time",
-        F.coalesce(key_part(2), "field_name").alias("metric"),
-        key_part(1).try_cast("int").alias("core"),
-        "reading",
+    return (
+        explode_json_object(records.dropDuplicates(POSITION) if once else records, "record")
+        .where((F.col("field_name") != "@timestamp") & is_number(F.col("value")))
+        .select(
+            *POSITION,
+            "field_name",
+            "agent_ip",
+            "event_time",
+            F.coalesce(key_part(2), "field_name").alias("metric"),
+            key_part(1).try_cast("int").alias("core"),
+            F.col("value").try_cast("double").alias("reading"),
+        )
     )
 
 

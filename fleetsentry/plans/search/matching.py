@@ -91,9 +91,9 @@ def newest_hits(hits: DataFrame) -> DataFrame:
     if reach["first"] not in (None, _NO_MINUTE):
         hits = hits.where(F.col("event_time") >= instant(reach["first"] * MINUTE * MICROS))
     listed = needed.select("minute").distinct().take(_LISTED_MINUTES + 1)
-    if len(listed) <= _LISTED_MINUTES:
+    if 0 < len(listed) <= _LISTED_MINUTES:
         # As a filter, the minutes reach the scan, so other documents are not even split into terms.
-        hits = hits.where(minute.isin([row.minute for row in listed]))
+        hits = hits.where(f"minute IN ({', '.join(str(row.minute) for row in listed)})")
     recent = lookup_join(hits, needed.drop("max_hits"), ["search_id", "minute"], ["doc_id"])
     newest_first = [F.desc_nulls_last("event_time"), "doc_id"]
     ranked = top_rows(recent, ["search_id"], newest_first, reach["limit"] or 0, "hit_rank")
