@@ -1,7 +1,7 @@
 """Attacks followed live and reported once, when the source has stopped."""
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,17 +50,9 @@ def start_attack_sessions(
     entries = attempts.withColumns(layout)
     logging = run.upstream(run.append("failure_log", entries, log_path, list(layout)))
 
-    ended = (
-        bound_lateness(stream_files(spark, log_path, _FAILURES))
-        .groupBy("source_ip", F.session_window("event_time", f"{gap_seconds} seconds"))
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("failures"),
-        )
-        .where(F.col("failures") >= min_failures)
-        .drop("session_window")
-    )
+    sessions = partial(_sessions, gap_seconds=gap_seconds, min_failures=min_failures)
+    logged = stream_files(spark, log_path, _FAILURES)
+    ended = bound_lateness(sessions, logged, result_times=["first_time", "last_time"])
 
     def report(batch: Batch) -> None:
         with cached(batch.rows) as attacks:
@@ -73,6 +65,19 @@ def start_attack_sessions(
     return [*logging, run.each_batch("attack_sessions", ended, report)]
 
 
+def _sessions(failures: DataFrame, gap_seconds: int, min_failures: int) -> DataFrame:
+    return (
+        failures.groupBy("source_ip", F.session_window("event_time", f"{gap_seconds} seconds"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("failures"),
+        )
+        .where(F.col("failures") >= min_failures)
+        .drop("session_window")
+    )
+
+
 def _bucket() -> Column:
     return F.pmod(F.hash("source_ip"), F.lit(_BUCKETS))
 

@@ -57,7 +57,7 @@ def _with_hour(windows: DataFrame) -> DataFrame:
 def start_cpu_load(samples: DataFrame, table: SnapshotTable, run: StreamRun) -> StreamingQuery:
     """Keep each host's five-minute load, for every minute, current; open windows included."""
     usable = samples.where(present("agent_ip", "event_time", "cpu_p"))
-    windows = cpu_load(bound_lateness(usable))
+    windows = bound_lateness(cpu_load, usable, result_times=["window_start"])
     return run.upsert("cpu_load", _with_hour(windows), table, ["agent_ip", "window_start"])
 
 
@@ -68,11 +68,15 @@ def start_early_warnings(events: DataFrame, table: SnapshotTable, run: StreamRun
     it is too late to block the source.
     """
     failures = events.where(of_type("auth_failure") & present("source_ip", "event_time"))
-    windows = (
-        bound_lateness(failures)
-        .groupBy("source_ip", F.window("event_time", f"{FAILURE_WINDOW_SECONDS} seconds"))
+    times = ["window_start", "last_failure"]
+    windows = bound_lateness(_guessing_windows, failures, result_times=times)
+    return run.upsert("early_warnings", _with_hour(windows), table, ["source_ip", "window_start"])
+
+
+def _guessing_windows(failures: DataFrame) -> DataFrame:
+    return (
+        failures.groupBy("source_ip", F.window("event_time", f"{FAILURE_WINDOW_SECONDS} seconds"))
         .agg(F.count("*").alias("failures"), F.max("event_time").alias("last_failure"))
         .where(F.col("failures") >= MIN_FAILURES)
         .selectExpr("source_ip", "window.start AS window_start", "failures", "last_failure")
     )
-    return run.upsert("early_warnings", _with_hour(windows), table, ["source_ip", "window_start"])

@@ -38,13 +38,15 @@ _ALERT_FIELDS = """
 
 def live_brute_force(events_of: EventSource) -> DataFrame:
     """Brute-force alerts, each once its window has closed. Only failures move that clock."""
-    return rules.brute_force(bound_lateness(events_of("auth_failure")))
+    bounds = ["window_start", "window_end"]
+    return bound_lateness(rules.brute_force, events_of("auth_failure"), result_times=bounds)
 
 
 def live_privilege_escalation(events_of: EventSource, busy_hosts: Sequence[str] = ()) -> DataFrame:
     """Escalation alerts, each as soon as both of its events have arrived, in either order."""
-    logins, sudos = (bound_lateness(events_of(kind)) for kind in ("auth_success", "sudo_command"))
-    return rules.privilege_escalation(logins, sudos, busy_hosts=busy_hosts)
+    rule = partial(rules.privilege_escalation, busy_hosts=busy_hosts)
+    logins, sudos = events_of("auth_success"), events_of("sudo_command")
+    return bound_lateness(rule, logins, sudos, result_times=["login_time", "sudo_time"])
 
 
 def live_rules(busy_hosts: Sequence[str] = ()) -> dict[str, Callable[[EventSource], DataFrame]]:

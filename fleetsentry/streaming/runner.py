@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetsentry.functions.clock import DAY, shifted
 from fleetsentry.plans.ingest.timeliness import LATENESS_SECONDS
 from fleetsentry.session import PRUNABLE_TIMESTAMPS, default_settings, is_local
 from fleetsentry.sources.snapshots import SnapshotTable
@@ -30,19 +31,32 @@ _STATE_ON_DISK = {
 # A busy key's events are merged into sessions before they are shuffled.
 _LOCAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# Exactly 2,000 Gregorian years, so that only the year differs and windows keep their places.
+_CLOCK_LEAD_SECONDS = 5 * 146_097 * DAY
+
 # A stream copies the session's settings as it starts, and must not see those of another start.
 _starting = threading.Lock()
 
 
 def bound_lateness(
-    stream: DataFrame, seconds: int = LATENESS_SECONDS, time: str = "event_time"
+    step: Callable[..., DataFrame],
+    *streams: DataFrame,
+    result_times: Sequence[str],
+    seconds: int = LATENESS_SECONDS,
 ) -> DataFrame:
-    """Let stateful steps forget, and ignore, what is over `seconds` behind the newest row.
+    """Run a stateful step that forgets, and ignores, what is over `seconds` behind the newest row.
 
-    Spark's clock starts at 1970, so times up to then are always too late. `StreamRun.wait` logs
-    how many rows were ignored.
+    Spark's watermark starts at 1970, which would make the events of a host whose clock was reset
+    late from the outset. So the step sees `event_time` 2,000 years ahead, and the `result_times`
+    that it derives from that are moved back. `StreamRun.wait` logs how many rows were ignored.
     """
-    return stream.withWatermark(time, f"{seconds} seconds")
+    ahead = shifted("event_time", _CLOCK_LEAD_SECONDS)
+    marked = (
+        stream.withColumn("event_time", ahead).withWatermark("event_time", f"{seconds} seconds")
+        for stream in streams
+    )
+    restored = {name: shifted(name, -_CLOCK_LEAD_SECONDS) for name in result_times}
+    return step(*marked).withColumns(restored)
 
 
 @contextmanager
