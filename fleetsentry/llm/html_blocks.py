@@ -1,17 +1,23 @@
 """A page as a list of text blocks, each with what its markup and its place in the tree say."""
 
-import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import IntEnum
 from itertools import accumulate
 
+from fleetsentry.llm.html_hints import (
+    ADVERT_LABEL,
+    ADVERT_WORDS,
+    APPENDIX_HEADING,
+    HEADINGS,
+    LAYOUT_WORDS,
+    Claim,
+    read_hints,
+)
 from fleetsentry.llm.html_tokens import tokenize
 
 # HTML elements by their part in the layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
@@ -27,30 +33,6 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, roles and words in classes and ids with which authors mark boilerplate and content.
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer disqus foot footer form gdpr header login masthead menu menubar
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Class names that describe a state or a topic, as in "has-sidebar" or "tag-social".
-_DESCRIPTIVE = re.compile(r"(?<!\S)(has|with|without|no|is|tag|category)[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-class Claim(IntEnum):
-    """How firmly the markup around a block calls it content."""
-
-    NONE = 0
-    CLASS_NAME = 1
-    MAIN = 2
-    ARTICLE = 3
-
 
 @dataclass
 class Block:
@@ -64,7 +46,9 @@ class Block:
     distance: int
     """Steps through the tree from the block before."""
     claim: Claim
-    in_boilerplate: bool = False
+    article: int
+    """The number of the innermost article around the block, or 0."""
+    in_boilerplate: bool
 
 
 @dataclass
@@ -73,10 +57,14 @@ class _Element:
     number: int
     first_block: int
     claim: Claim = Claim.NONE
+    article: int = 0
     unseen: bool = False
     in_link: bool = False
     boilerplate: frozenset[str] = frozenset()
+    inline_boilerplate: frozenset[str] = frozenset()
+    """The boilerplate words of the inline elements between the nearest block and here."""
     holds_main: bool = False
+    holds_article: bool = False
     holds_title: bool = False
 
 
@@ -103,7 +91,10 @@ class _BlockReader:
         self._blocks: list[Block] = []
         self._marked: list[tuple[_Element, int]] = []
         self._pieces: list[str] = []
-        self._link_chars = self._n_elements = self._last_depth = self._least_depth = 0
+        self._chars = self._link_chars = self._marked_chars = 0
+        self._n_elements = self._last_depth = self._least_depth = 0
+        # The parent and the tag of the heading under which comments or recommendations are running.
+        self._appendix: tuple[_Element, str] | None = None
 
     def open_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
@@ -129,17 +120,18 @@ class _BlockReader:
 
     def add_text(self, data: str) -> None:
         element = self._open[-1]
-        if not element.unseen:
-            self._pieces.append(data)
-            if element.in_link:
-                self._link_chars += len("".join(data.split()))
+        if element.unseen or element.inline_boilerplate & ADVERT_WORDS:
+            return
+        n_chars = len("".join(data.split()))
+        self._pieces.append(data)
+        self._chars += n_chars
+        self._link_chars += n_chars * element.in_link
+        self._marked_chars += n_chars * bool(element.inline_boilerplate)
 
     def finish(self) -> list[Block]:
         """Close what is still open, and mark the blocks inside boilerplate elements.
 
-        An element that holds the main part, or the title and most of the text, is a wrapper
-        whatever it is called, and so is an article with the title. The header of an article does
-        not make its headings boilerplate.
+        The header of an article does not make its headings boilerplate.
         """
         while len(self._open) > 1:
             self._close_innermost()
@@ -147,41 +139,42 @@ class _BlockReader:
         chars = [0, *accumulate(len(block.text) for block in self._blocks)]
         reached = 0
         for element, end in sorted(self._marked, key=lambda marked: marked[0].number):
-            most_text = 2 * (chars[end] - chars[element.first_block]) > chars[-1]
-            holds_story = element.holds_title and (most_text or element.tag == "article")
-            if element.holds_main or (holds_story and element.tag != "header"):
+            if self._is_wrapper(element, 2 * (chars[end] - chars[element.first_block]) > chars[-1]):
                 continue
             heads_article = element.claim > Claim.NONE and element.boilerplate == {"header"}
             for block in self._blocks[max(reached, element.first_block) : end]:
-                block.in_boilerplate = not (heads_article and block.tag in HEADINGS)
+                block.in_boilerplate |= not (heads_article and block.tag in HEADINGS)
             reached = max(reached, end)
         return self._blocks
 
+    def _is_wrapper(self, element: _Element, has_most_text: bool) -> bool:
+        """Whether an element holds the story, although it is named like boilerplate."""
+        if element.holds_main or (element.holds_title and element.tag == "article"):
+            return True
+        title_elsewhere = self._open[0].holds_title and not element.holds_title
+        frames_article = element.holds_article and element.boilerplate <= LAYOUT_WORDS
+        frames_title = element.holds_title and element.tag != "header"
+        return has_most_text and (frames_title or (frames_article and not title_elsewhere))
+
     def _describe(self, tag: str, attributes: dict[str, str]) -> _Element:
-        outer, role = self._open[-1], attributes.get("role", "").lower()
-        words = set()
-        if attributes and tag not in ("html", "body"):
-            # The id of a heading is usually made from its text.
-            keys = ("class",) if tag in HEADINGS else ("class", "id")
-            names = " ".join(attributes.get(key, "") for key in keys)
-            words = {word.lower() for word in _WORD.findall(_DESCRIPTIVE.sub("", names))}
-        if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
-            claim = Claim.ARTICLE
-        elif "main" in (tag, role):
-            claim = Claim.MAIN
-        else:
-            claim = Claim.CLASS_NAME if words & _CONTENT_WORDS else Claim.NONE
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        outer, hints = self._open[-1], read_hints(tag, attributes)
         self._n_elements += 1
+        opens_article = tag == "article" or (hints.claim == Claim.ARTICLE and not outer.article)
+        # Highlighted source code has spans with classes such as "comment".
+        is_plain = tag in _BLOCKS or self._open_counts["pre"] or self._open_counts["code"]
+        inline_words = frozenset() if is_plain else outer.inline_boilerplate | hints.boilerplate
         return _Element(
             tag,
             self._n_elements,
-            len(self._blocks),
-            claim=max(claim, outer.claim),
-            unseen=outer.unseen or tag in _UNSEEN or bool(hidden),
+            len(self._blocks) + bool(self._chars),
+            claim=max(hints.claim, outer.claim),
+            article=self._n_elements if opens_article else outer.article,
+            unseen=outer.unseen or tag in _UNSEEN or hints.hidden,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
-            boilerplate=_BOILERPLATE_WORDS & {tag, role, *words},
-            holds_main=claim == Claim.MAIN,
+            boilerplate=hints.boilerplate,
+            inline_boilerplate=inline_words,
+            holds_main=hints.claim == Claim.MAIN,
+            holds_article=opens_article,
             holds_title=tag == "h1",
         )
 
@@ -193,21 +186,45 @@ class _BlockReader:
             self._least_depth = min(self._least_depth, len(self._open_blocks))
         self._open.pop()
         self._open_counts[element.tag] -= 1
-        self._open[-1].holds_main |= element.holds_main
-        self._open[-1].holds_title |= element.holds_title
+        outer = self._open[-1]
+        outer.holds_main |= element.holds_main
+        outer.holds_article |= element.holds_article
+        outer.holds_title |= element.holds_title
         if element.boilerplate:
             self._marked.append((element, len(self._blocks)))
+        if self._appendix and self._appendix[0] is element:
+            self._appendix = None
         return element.tag
 
     def _end_block(self) -> None:
         if self._open[-1].unseen:
             return
-        if words := "".join(self._pieces).split():
+        if self._chars:
             outer, own = self._open_blocks[-2:]
-            depth = len(self._open_blocks)
-            distance = depth + self._last_depth - 2 * self._least_depth
-            link_share = self._link_chars / sum(map(len, words))
-            text = " ".join(words)
-            self._blocks.append(Block(text, own.tag, link_share, outer.number, distance, own.claim))
+            text, depth = " ".join("".join(self._pieces).split()), len(self._open_blocks)
+            if own.tag in HEADINGS:
+                self._follow_heading(outer, own.tag, text)
+            all_marked = self._marked_chars == self._chars and own.tag not in HEADINGS
+            block = Block(
+                text,
+                own.tag,
+                link_share=self._link_chars / self._chars,
+                parent=outer.number,
+                distance=depth + self._last_depth - 2 * self._least_depth,
+                claim=own.claim,
+                article=own.article,
+                in_boilerplate=bool(all_marked or self._appendix or ADVERT_LABEL.fullmatch(text)),
+            )
+            self._blocks.append(block)
             self._last_depth = self._least_depth = depth
-        self._pieces, self._link_chars = [], 0
+        self._pieces = []
+        self._chars = self._link_chars = self._marked_chars = 0
+
+    def _follow_heading(self, parent: _Element, tag: str, text: str) -> None:
+        """An appendix lasts until its parent ends, a title, or a sibling heading as high."""
+        if self._appendix:
+            holder, rank = self._appendix
+            if tag == "h1" or (holder is parent and tag <= rank):
+                self._appendix = None
+        if not self._appendix and tag != "h1" and APPENDIX_HEADING.fullmatch(text):
+            self._appendix = parent, tag

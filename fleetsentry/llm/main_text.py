@@ -8,7 +8,7 @@ around it and a wordy teaser goes with its sidebar. Extraction is a map without
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsentry.llm.frames import batch_function, bounded_sample
-from fleetsentry.llm.html_blocks import HEADINGS, Block, Claim, read_blocks
+from fleetsentry.llm.html_blocks import Block, read_blocks
+from fleetsentry.llm.html_hints import HEADINGS, Claim
 from fleetsentry.llm.min_cut import source_side
 
 # The weights of the features of `_shape` before any page has been seen.
@@ -29,6 +30,8 @@ _BOILERPLATE = -12.0
 _ALL_LINKS = -6.0
 _SHAPE_LIMIT = 3.0
 _MIN_CLAIMED_SHARE = 0.25
+# More prose than a byline or a tagline has.
+_MIN_STORY_CHARS = 100
 
 _ADJACENCY = 2.5
 _SIBLINGHOOD = 1.5
@@ -116,7 +119,8 @@ def _place_odds(blocks: list[Block]) -> Iterator[float]:
 def _core(blocks: list[Block]) -> tuple[Claim, Container[int]]:
     """The firmest claim whose blocks hold the title or a fair share of the prose, and those blocks.
 
-    Without such a claim, the core is the stretch of the siblings that hold the most prose.
+    Without such a claim, the core is the stretch of the siblings that hold the most prose, and that
+    of the first siblings that tell a story under a title.
     """
     prose = {
         at: len(block.text) * (1 - block.link_share)
@@ -127,12 +131,39 @@ def _core(blocks: list[Block]) -> tuple[Claim, Container[int]]:
         claimed = {at for at in prose if blocks[at].claim >= claim}
         titled = len(claimed) > 1 and any(blocks[at].tag == "h1" for at in claimed)
         if titled or sum(map(prose.get, claimed)) > _MIN_CLAIMED_SHARE * sum(prose.values()):
-            return claim, claimed
-    families = defaultdict(list)
-    for at in prose:
-        families[blocks[at].parent].append(at)
-    richest = max(families.values(), key=lambda family: sum(map(prose.get, family)), default=[0])
-    return Claim.NONE, range(richest[0], richest[-1] + 1)
+            stories = _stories(blocks, prose, _grouped(claimed, lambda at: blocks[at].article))
+            core = set().union(*stories) if stories and claim == Claim.ARTICLE else claimed
+            return claim, core | _title_above(blocks, core)
+    families = _grouped(prose, lambda at: blocks[at].parent)
+    richest = max(families, key=lambda family: sum(map(prose.get, family)), default=[0])
+    chosen = [richest, *_stories(blocks, prose, families)[:1]]
+    return Claim.NONE, {at for family in chosen for at in range(family[0], family[-1] + 1)}
+
+
+def _grouped(places: Iterable[int], key: Callable[[int], int]) -> list[list[int]]:
+    groups = defaultdict(list)
+    for at in sorted(places):
+        groups[key(at)].append(at)
+    return list(groups.values())
+
+
+def _stories(
+    blocks: list[Block], prose: dict[int, float], groups: list[list[int]]
+) -> list[list[int]]:
+    """The groups with a title and prose of their own, which teasers and comments lack."""
+    return [
+        group
+        for group in groups
+        if any(blocks[at].tag == "h1" for at in group)
+        and sum(prose[at] for at in group if blocks[at].tag not in HEADINGS) >= _MIN_STORY_CHARS
+    ]
+
+
+def _title_above(blocks: list[Block], core: set[int]) -> set[int]:
+    """The place of a title that stands just before a core that starts without a heading."""
+    first = min(core)
+    is_lent = first and blocks[first - 1].tag == "h1" and blocks[first].tag not in HEADINGS
+    return {first - 1} if is_lent else set()
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

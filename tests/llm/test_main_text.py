@@ -14,7 +14,9 @@ from tests.llm.tables import keeps_clashing_columns, pages, with_clashing_column
 FIRST = "The river rose through the night, and by morning the lower field was a lake."
 SECOND = "Nobody in the village could remember water that high, not even the miller."
 ASIDE = "This sentence is just as long and well formed as those of the story, but not part of it."
-STORY = f"<h1>High water</h1><p>{FIRST}</p><p>So</p><p>{SECOND}</p>"
+REMARK = f"<p>{ASIDE}</p>"
+BODY = f"<p>{FIRST}</p><p>So</p><p>{SECOND}</p>"
+STORY = f"<h1>High water</h1>{BODY}"
 STORY_TEXT = f"High water\n{FIRST}\nSo\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Section</a>" * 5 + "</ul>"
 
@@ -41,7 +43,7 @@ def test_the_cut_is_the_best_of_all_labellings(gains, edges):
         f"<div>{ASIDE}</div><article>{STORY}</article><div><p>{ASIDE}<p>{ASIDE}</div>",
         f"<main>{STORY}<section id=comments><article><p>{ASIDE * 9}</article></section></main>",
         f"<div class=cookieNotice>{ASIDE}</div><div class=post>{STORY}</div><aside>{ASIDE}</aside>",
-        f"<article><header><h1>High water</h1>By me</header>{STORY[19:]}{LINKS}</article>",
+        f"<article><header><h1>High water</h1>By me</header>{BODY}{LINKS}</article>",
         "<article>" + STORY.replace("<p>So", f"<div class=ad>{ASIDE}</div><p>So") + "</article>",
         f"<article>{STORY}<form><p>{ASIDE}<input><button>Go</button></form></article>",
         f"<body class=sidebar><form><div class='has-sidebar'>{STORY}</div></form>",
@@ -57,6 +59,60 @@ def test_only_the_story_is_left(html):
     assert main_text(html) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        f"<section><article><h4>Kim</h4>{REMARK}</article><article>{REMARK}</article></section>",
+        f"<h2>3 Comments</h2><div><h3>Kim</h3>{REMARK}</div>{REMARK}",
+        f"<div itemprop=comment>{REMARK}</div>",
+        f"<div itemscope itemtype='https://schema.org/Comment'>{REMARK}</div>",
+        f"<div id=commentlist>{REMARK}</div><div class=relatedposts>{REMARK}</div>",
+        f"<div aria-label=Advertisement>{REMARK}</div><div aria-hidden=true>{REMARK}</div>",
+        f"<p>Advertisement</p><div data-ad-slot=12>{ASIDE}</div>",
+        f"<ad-slot>{ASIDE}</ad-slot><cookie-banner>{ASIDE}</cookie-banner>",
+        f"<span class=share>{ASIDE}</span>",
+    ],
+)
+def test_comments_and_adverts_inside_the_article_go(extra):
+    assert main_text(f"<article>{STORY}{extra}</article>") == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div>{STORY}</div><div><h3>Leave a reply</h3>{REMARK * 5}</div>",
+        f"<main><article>{STORY}</article>{f'<article><h3>More</h3>{REMARK}</article>' * 3}</main>",
+        f"<h1>High water</h1><article>{BODY}</article>",
+        f"<main><header><h1>High water</h1></header><article>{BODY}</article></main>",
+        f"<article><h1>High water</h1><article>{BODY}</article></article>",
+        f"<article><h1>High water</h1><div itemprop=articleBody>{BODY}</div></article>",
+        f"<div class=left-sidebar><article><h2>High water</h2>{BODY}</article><aside>{REMARK}",
+        f"<div>{STORY}</div><div class=sidebar><article>{REMARK * 9}</article></div>",
+        f"<header>{LINKS}<article>{STORY}</article>",
+        f"<div aria-hidden=true><main>{STORY}</main></div><dialog>{REMARK * 9}</dialog>",
+        f"<h2>Related posts</h2>{LINKS}{STORY}",
+        STORY.replace("So</p>", "So<span class=ad>Buy boots now!</span></p>"),
+        STORY.replace("<p>So</p>", f"<div>So<span class=promo><div>{ASIDE}</div></span></div>"),
+    ],
+)
+def test_misleading_layouts_do_not_cost_the_story(html):
+    assert main_text(html) == STORY_TEXT
+
+
+def test_an_appendix_ends_at_the_next_heading_of_its_rank():
+    html = f"<article>{STORY}<h2>Related stories</h2>{REMARK}<h2>Later</h2><p>{FIRST}"
+    assert main_text(html) == f"{STORY_TEXT}\nLater\n{FIRST}"
+
+
+def test_a_story_stays_beside_longer_prose_without_markup():
+    assert main_text(f"<div>{STORY}</div><div>{REMARK * 9}</div>").startswith(STORY_TEXT)
+
+
+def test_a_comment_in_source_code_is_content():
+    html = f"<article>{STORY}<pre><span class=comment># in metres</span></pre></article>"
+    assert main_text(html) == f"{STORY_TEXT}\n# in metres"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<article><p> a&amp;b&#33;\n&nbsp; <b>bo</b>ld<br>&lt;p&gt; <p><i>open<li>x<li>y"
     assert main_text(html) == "a&b! bold <p>\nopen\nx\ny"
