@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
 # Three standard deviations of the cosine between unrelated profiles.
 CHANCE_SCORE = 3 / DIMENSIONS**0.5
+# A word or two have too few trigrams to score above chance reliably, even in their own language.
+CONCLUSIVE_CHARS = 24
 
 _ORDER = 3
 _CODE_BITS = 21
@@ -91,17 +93,21 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    documents: DataFrame, model: LanguageModel, min_score: float = CHANCE_SCORE
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = CHANCE_SCORE,
+    conclusive_chars: int = CONCLUSIVE_CHARS,
 ) -> DataFrame:
     """The rows, unchanged, whose text has letters and scores `min_score` for a learned language.
 
-    A model that has learned no language has no ground to reject anything, and keeps every row.
+    A low score does not count against a text of fewer than `conclusive_chars` characters. A model
+    that has learned no language has no ground to reject anything, and keeps every row.
     """
     if not model.languages:
         return documents
     judged = identify_languages(documents.select(F.struct("*").alias("row"), "text"), model)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return judged.where(known).select("row.*")
+    foreign = (F.col("score") < min_score) & (F.char_length("row.text") >= conclusive_chars)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & ~foreign).select("row.*")
 
 
 def _sum_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

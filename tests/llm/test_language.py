@@ -83,11 +83,16 @@ def test_unknown_scripts_and_letterless_texts_are_rejected(spark, model):
     assert values_of(kept, "doc_id", "score") == [(1, "score")]
 
 
+def test_a_text_that_is_too_short_to_judge_stays(spark, model):
+    table = documents(spark, [(1, "Qx."), (2, "7.")])
+    assert values_of(keep_known_languages(table, model), "doc_id") == [1]
+    assert rows_of(keep_known_languages(table, model, conclusive_chars=0)) == []
+
+
 def test_ties_go_to_the_first_language(spark):
     tied = fit(spark, [("b", "same text"), ("a", "same text")])
-    assert values_of(
-        identify_languages(documents(spark, [(1, "same")]), tied), "lang_pred"
-    ) == ["a"]
+    found = identify_languages(documents(spark, [(1, "same")]), tied)
+    assert values_of(found, "lang_pred") == ["a"]
 
 
 def test_nothing_to_learn_from_or_to_predict(spark, model):

@@ -27,9 +27,8 @@ def recall_of(hits: list[dict], vectors: list, query_ids: range, k: int = 5) ->
 
 def clustered(count: int) -> np.ndarray:
     draw = np.random.default_rng(14)
-    return draw.normal(size=(40, 16))[
-        draw.integers(40, size=count)
-    ] + draw.normal(0, 0.2, (count, 16))
+    centres = draw.normal(size=(40, 16))
+    return centres[draw.integers(40, size=count)] + draw.normal(0, 0.2, (count, 16))
 
 
 def test_traversal_starts_at_a_points_own_leaf_and_reaches_each_leaf_once():
