@@ -97,14 +97,16 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """One row per record of the `*.warc.gz` files at `path`, whichever way they are cut.
+    """One row per record of the `*.warc.gz` files under `path`, whichever way they are cut.
 
     Has the file's `path`, the member's `offset` and `stored_bytes`, `record_type`, `record_id`,
-    `date`, `url`, `stated_digest` and the `payload` as it was sent. `page_id`, `refers_to` and
+    `date`, `url`, `stated_digest` and the `payload` without chunking. `page_id`, `refers_to` and
     `stated_bytes` are null in foreign archives. Bytes that are no record give one row of the type
     `damaged`, and reading goes on behind them. Empty files and folders give no rows.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
+    files = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))
     ranges = files.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
     ranges, found = materialize_measured(ranges, ranges=F.count("*"))

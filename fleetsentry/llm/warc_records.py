@@ -1,5 +1,6 @@
 """WARC 1.1 records (ISO 28500) as gzip members, and finding them from any offset of a file."""
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -10,6 +11,11 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _VERSION_PREFIX = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
+_LENGTH = re.compile(r"[0-9]{1,19}")
+# Some servers end their lines without a carriage return.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 # Deflate copies at most this many bytes unchanged before it puts in a block header.
 _STORED_BLOCK_BYTES = 65_535
 _FIRST_READ_BYTES = 2**13
@@ -24,9 +30,24 @@ class Record(NamedTuple):
 
     @property
     def payload(self) -> bytes:
-        """The block without its HTTP header, if it has one."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        """The block or, if that is an HTTP message, its body with any chunks joined."""
+        if not self.fields.get("content-type", "").lower().startswith("application/http"):
+            return self.block
+        start = _HTTP_HEADER_END.search(self.block).end()
+        body = self.block[start:]
+        return _join_chunks(body) if _CHUNKED.search(self.block, 0, start) else body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """The data of all chunks. Crawlers may have cut the body off, or joined the chunks already."""
+    chunks, at = [], 0
+    while size_line := _CHUNK_SIZE.match(body, at):
+        size = int(size_line[1], 16)
+        if not size:
+            return b"".join(chunks)
+        at = size_line.end() + size
+        chunks.append(body[size_line.end() : at])
+    return b"".join([*chunks, body[at:]])
 
 
 class Member(NamedTuple):
@@ -55,7 +76,7 @@ def parse_records(content: bytes) -> list[Record]:
         lines = header.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
         pairs = (line.partition(":") for line in lines)
         fields = {name.strip().lower(): value.strip() for name, _, value in pairs}
-        if "warc-type" not in fields or not fields.get("content-length", "").isdecimal():
+        if "warc-type" not in fields or not _LENGTH.fullmatch(fields.get("content-length", "")):
             return []
         start = header_end + len(_BLANK_LINE)
         end = start + int(fields["content-length"])

@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 
 from fleetsentry.llm.warc import read_archives, write_archives
-from fleetsentry.llm.warc_records import ArchiveScanner, compress_record
+from fleetsentry.llm.warc_records import ArchiveScanner, Record, compress_record
 from tests.comparison import rows_of, values_of
 from tests.llm.tables import pages, prose, with_clashing_columns
 
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+
 
 def member(block: bytes, stored: bool = False) -> bytes:
     compressed = compress_record({"WARC-Type": "resource"}, block)
@@ -51,9 +53,8 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     framed = "WARC/1.1\r\n\r\n\x1f\x8b"
     rows = [(7, "u", big), (3, "u", big), (3, "u", big), (None, "u", big), (1, "u", small)]
     rows += [(2, "u", small), (4, None, None), (5, "a b\r\nPage-ID: 9", framed), (6, "ü", long)]
-    folder, table = str(tmp_path / "with space"), with_clashing_columns(
-        pages(spark, rows), "digest"
-    )
+    folder = str(tmp_path / "with space")
+    table = with_clashing_columns(pages(spark, rows), "digest")
     files = write_archives(table, folder, datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC))
     assert sum(values_of(files, "n_records")) == len(rows)
 
@@ -87,6 +88,35 @@ def test_foreign_archives_may_fold_fields_and_share_a_member(spark, tmp_path):
     ]
 
 
+def test_archives_in_subfolders_are_read(spark, tmp_path):
+    segment = tmp_path / "segments" / "1" / "warc"
+    segment.mkdir(parents=True)
+    (segment / "a.warc.gz").write_bytes(member(b"deep"))
+    (tmp_path / "b.warc.gz").write_bytes(member(b"top"))
+    assert values_of(read_archives(spark, str(tmp_path)), "payload") == [b"deep", b"top"]
+
+
+@pytest.mark.parametrize(
+    ("message", "payload"),
+    [
+        (b"HTTP/1.0 200 OK\nServer: old\n\nhi\r\n\r\nthere", b"hi\r\n\r\nthere"),
+        (b"HTTP/1.1 304 Not Modified\r\n", b""),
+        (CHUNKED + b"2\r\nhi\r\nA;x=1\r\n \r\n0\r\nthem\r\n0\r\n\r\n", b"hi \r\n0\r\nthem"),
+        (CHUNKED + b"2\r\nhi\r\nff\r\n cut", b"hi cut"),
+        (CHUNKED + b"<p>joined already", b"<p>joined already"),
+        (b"HTTP/1.1 200 OK\r\n\r\n1\r\n" + CHUNKED, b"1\r\n" + CHUNKED),
+    ],
+)
+def test_the_payload_is_the_body_of_the_http_message(message, payload):
+    assert Record({"content-type": "application/http"}, message).payload == payload
+
+
+def test_an_absurd_length_is_damage():
+    # Corrupted on purpose: a length of 5,000 digits.
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n"
+    assert blocks_by_ranges(gzip.compress(record) + member(b"a"), 10**6) == [None, b"a"]
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert rows_of(write_archives(pages(spark, []), str(tmp_path / "new"))) == []
     assert rows_of(read_archives(spark, str(tmp_path / "new"))) == []
