@@ -33,7 +33,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter, or resemble no language of the corpus.
 
-    A document's own `lang`, null or wrong, does not decide. If no document has one, all stay.
+    A text of a word or two is too short to judge and stays. A document's own `lang`, null or wrong,
+    does not decide. If no document has one, all stay.
     """
     return keep_known_languages(docs, corpus.language_model(docs))
 
