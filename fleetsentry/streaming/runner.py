@@ -14,6 +14,7 @@ from fleetsentry.functions.clock import DAY, shifted
 from fleetsentry.plans.ingest.timeliness import LATENESS_SECONDS
 from fleetsentry.session import PRUNABLE_TIMESTAMPS, default_settings, is_local
 from fleetsentry.sources.snapshots import SnapshotTable
+from fleetsentry.sources.storage import Storage
 from fleetsentry.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,16 @@ _STATE_ON_DISK = {
 # A busy key's events are merged into sessions before they are shuffled.
 _LOCAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# On a mounted disk, renames are atomic anyway and Hadoop already keeps a checksum of every file.
+# Spark's defaults would add a second checksum, and start helper processes for each rename.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 # Exactly 2,000 Gregorian years, so that only the year differs and windows keep their places.
 _CLOCK_LEAD_SECONDS = 5 * 146_097 * DAY
 
@@ -169,7 +180,7 @@ class StreamRun:
     def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.live else {"availableNow": True}
         named = writer.queryName(f"{name} at {self.checkpoint}").trigger(**trigger)
-        with _starting, default_settings(spark, _stream_settings(spark)):
+        with _starting, default_settings(spark, _stream_settings(spark, self.checkpoint)):
             return named.start(checkpointLocation=self.progress(name))
 
 
@@ -187,8 +198,10 @@ def _report_late_rows(query: StreamingQuery, after: int) -> int:
     return last.batchId if "addBatch" in last.durationMs else last.batchId - 1
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     settings = PRUNABLE_TIMESTAMPS | _LOCAL_SESSIONS
+    if Storage(spark).qualified(checkpoint).startswith("file:"):
+        settings |= _MOUNTED_CHECKPOINTS
     if spark.conf.get(_STATE_PROVIDER, None) is None:
         settings |= _STATE_ON_DISK
     if is_local(spark):
