@@ -34,10 +34,15 @@ def append_once(
     storage.move(draft, target)
 
 
-def append_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Append rows in files of even size, however unevenly they fall into the partitions."""
+def append_partitioned(
+    rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True
+) -> None:
+    """Append rows in files of even size, however unevenly they fall into the partitions.
+
+    Rows that come in even ranges of the partitions already need no `rebalance`, which is a shuffle.
+    """
     with default_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
-        balanced = rows.hint("rebalance", *partition_by)
+        balanced = rows.hint("rebalance", *partition_by) if rebalance else rows
         balanced.write.parquet(path, mode="append", partitionBy=list(partition_by))
 
 
@@ -50,6 +55,8 @@ def stored_alongside(
     values are dates, numbers or plain words.
     """
     spark, micros = rows.sparkSession, F.unix_micros(time)
+    if not Storage(spark).exists(path):
+        return rows.limit(0)
     partitions = rows.groupBy(*partition_by).agg(F.min(micros), F.max(micros)).collect()
 
     def folder_of(partition: Row) -> str:

@@ -1,13 +1,13 @@
 """Removing events that shippers sent more than once, so that rules do not count them twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsentry.functions.clock import HOUR, instant, shifted, utc_date
-from fleetsentry.functions.json_values import json_message
 from fleetsentry.functions.rows import present
-from fleetsentry.operators.lineage import cached
 from fleetsentry.schemas import TABLES, ddl
 from fleetsentry.sources.appends import append_once, append_partitioned, stored_alongside
 from fleetsentry.sources.tables import read_stored
@@ -16,6 +16,10 @@ from fleetsentry.streaming.runner import Batch, StreamRun
 # What the store gives an event on arrival, and so differs between copies.
 _ARRIVAL = ("event_id", "received_at")
 
+# An event with about this many copies is a flood. A sample of this share of a batch shows them.
+_FLOOD_COPIES = 50_000
+_FLOOD_SAMPLE = 0.001
+
 
 def start_deduplication(
     events: DataFrame, path: str, untimed_path: str, run: StreamRun, memory_seconds: int = 6 * HOUR
@@ -26,19 +30,19 @@ def start_deduplication(
     batch that is repeated adds nothing. Only the days and the range of times of a batch are looked
     up. A live run looks no further back than `memory_seconds` before the batch's first arrival.
     """
+    content = [name for name in events.columns if name not in _ARRIVAL]
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            timed = rows.where(present("event_time")).withColumns(
-                {"digest": _digest(events), "event_date": utc_date("event_time")}
-            )
-            stored = stored_alongside(timed, path, ["event_date"], "event_time")
-            if run.live:
-                horizon = F.unix_micros(shifted(F.min("received_at"), -memory_seconds))
-                stored = stored.where(F.col("received_at") >= instant(rows.agg(horizon).first()[0]))
-            new = timed.dropDuplicates(["digest"]).join(stored, "digest", "left_anti")
-            append_partitioned(new.select(timed.columns), path, ["event_date"])
-            append_once(rows.where(F.col("event_time").isNull()), untimed_path, batch.name)
+        # A backlog is one batch, and reading it again is cheaper than caching it.
+        rows = batch.rows
+        timed = rows.where(present("event_time")).withColumn("event_date", utc_date("event_time"))
+        stored = stored_alongside(timed, path, ["event_date"], "event_time")
+        if run.live:
+            horizon = F.unix_micros(shifted(F.min("received_at"), -memory_seconds))
+            stored = stored.where(F.col("received_at") >= instant(rows.agg(horizon).first()[0]))
+        new = _first_sightings(_thin_floods(timed, content), stored, content)
+        append_partitioned(new, path, ["event_date"], rebalance=False)
+        append_once(rows.where(F.col("event_time").isNull()), untimed_path, batch.name)
 
     return run.each_batch("deduplication", events, store)
 
@@ -48,11 +52,34 @@ def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, ddl(TABLES["telemetry"]))
 
 
-def _digest(events: DataFrame) -> Column:
-    # Adding zero turns -0.0 into 0.0, which is equal to it but is written differently.
-    content = [
-        (F.col(name) + 0.0).alias(name) if kind == "double" else F.col(name)
-        for name, kind in events.dtypes
-        if name not in _ARRIVAL
-    ]
-    return F.unhex(F.sha2(json_message(*content), 256))
+def _first_sightings(arrived: DataFrame, stored: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Of each set of equal events that is not stored yet, the one with the smallest id.
+
+    One shuffle into even ranges of time both brings copies together and lays the rows out for
+    writing by day. A hash of the content splits an instant that is too busy for one range.
+    """
+    known = arrived.withColumn("is_new", F.lit(True)).unionByName(
+        stored.withColumn("is_new", F.lit(False))
+    )
+    ranged = known.withColumn("spread", F.hash(*content)).repartitionByRange("event_time", "spread")
+    # With the date in front, the writer needs no sort of its own.
+    key = dict.fromkeys(["event_date", "event_time", *content, "spread"])
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("is_new", "event_id"))
+    firsts = ranged.withColumn("place", place).where(F.col("place") == 1)
+    return firsts.where("is_new").select(arrived.columns)
+
+
+def _thin_floods(events: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Drop most copies of a flood before the shuffle, which would send them all to one task.
+
+    A row goes only if an equal one has a smaller id, so the sample has no say in what is kept.
+    """
+    whole = F.struct(*content)
+    floods = (
+        events.sample(_FLOOD_SAMPLE, seed=0)
+        .groupBy(whole.alias("flood"))
+        .agg(F.count("*").alias("n_sampled"), F.min("event_id").alias("early_id"))
+        .where(F.col("n_sampled") >= _FLOOD_COPIES * _FLOOD_SAMPLE)
+    )
+    is_later_copy = (whole == F.col("flood")) & (F.col("event_id") > F.col("early_id"))
+    return events.join(F.broadcast(floods), is_later_copy, "left_anti")
