stream_privilege_escalation: store each sudo once in a one-off run

Symptom: Working off a backlog took 1,005 CPU seconds per input GB.
Evidence: The join's two stages took 32 of about 35 JVM seconds, storing and evicting 852,128 rows. Each sudo was copied to four lanes, which only a live stream needs: a backlog's many periods already spread a busy account.
Fix: A job that is neither live nor resumable joins in one lane. Jobs with a home keep four, so their saved state still fits and they can go live later.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 764 -> 468 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3482 -> 1645 s, shuffle 2.61 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.09 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 700 -> 452 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -66,11 +66,12 @@ def privilege_escalation(
     sudo_events: DataFrame | None = None,
     seconds: int = ESCALATION.seconds,
     busy_hosts: Sequence[str] = (),
+    lanes: int = LIVE_LANES,
 ) -> DataFrame:
     """Alert on every login and sudo of one user on one host, the sudo within `seconds` after.
 
     Streams pass their sudo events separately, so that each side has its own watermark. There,
-    several tasks join every account, and still more those of `busy_hosts`, such as gateways.
+    `lanes` tasks join every account, and still more those of `busy_hosts`, such as gateways.
     """
     usable = present(*ACCOUNT, "event_time")
     logins = events.where(of_type("auth_success") & usable).select(
@@ -86,9 +87,9 @@ def privilege_escalation(
         "command",
         F.col("event_time").alias("sudo_time"),
     )
-    lanes = F.when(F.col("agent_ip").isin(*busy_hosts), SALTS).otherwise(LIVE_LANES)
+    host_lanes = F.when(F.col("agent_ip").isin(*busy_hosts), SALTS).otherwise(lanes)
     sides = Timed(logins, "login_time"), Timed(sudos, "sudo_time")
-    pairs = interval_join(*sides, ACCOUNT, seconds, lanes if events.isStreaming else None)
+    pairs = interval_join(*sides, ACCOUNT, seconds, host_lanes if events.isStreaming else None)
     return pairs.select(
         F.lit(PRIV_ESCALATION).alias("alert_type"),
         "login_id",

@@ -42,18 +42,23 @@ def live_brute_force(events_of: EventSource) -> DataFrame:
     return bound_lateness(rules.brute_force, events_of("auth_failure"), result_times=bounds)
 
 
-def live_privilege_escalation(events_of: EventSource, busy_hosts: Sequence[str] = ()) -> DataFrame:
+def live_privilege_escalation(
+    events_of: EventSource, busy_hosts: Sequence[str] = (), lanes: int = rules.LIVE_LANES
+) -> DataFrame:
     """Escalation alerts, each as soon as both of its events have arrived, in either order."""
-    rule = partial(rules.privilege_escalation, busy_hosts=busy_hosts)
+    rule = partial(rules.privilege_escalation, busy_hosts=busy_hosts, lanes=lanes)
     logins, sudos = events_of("auth_success"), events_of("sudo_command")
     return bound_lateness(rule, logins, sudos, result_times=["login_time", "sudo_time"])
 
 
-def live_rules(busy_hosts: Sequence[str] = ()) -> dict[str, Callable[[EventSource], DataFrame]]:
+def live_rules(
+    busy_hosts: Sequence[str] = (), lanes: int = rules.LIVE_LANES
+) -> dict[str, Callable[[EventSource], DataFrame]]:
     """The four rules by name, each of which makes a stream of alerts."""
+    escalation = partial(live_privilege_escalation, busy_hosts=busy_hosts, lanes=lanes)
     return {
         "brute_force": live_brute_force,
-        "privilege_escalation": partial(live_privilege_escalation, busy_hosts=busy_hosts),
+        "privilege_escalation": escalation,
         "suspicious_ports": lambda source: rules.suspicious_ports(source("network_connection")),
         "high_cpu": lambda source: rules.high_cpu(source("process")),
     }

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetsentry.functions.clock import DAY, period_number
 from fleetsentry.jobs import bulk_export
 from fleetsentry.jobs.registry import open_registry
+from fleetsentry.plans.detection.rules import LIVE_LANES
 from fleetsentry.plans.ingest.decoding import route_by_type
 from fleetsentry.plans.search.archived import search_fields, searchable
 from fleetsentry.plans.search.matching import search_logs
@@ -48,6 +49,15 @@ class Job:
     home: str = ""
     live: bool = False
 
+    @property
+    def lanes(self) -> int:
+        """How many tasks share one period of an account in the escalation join.
+
+        A backlog has many periods, which spread a busy account by themselves. But waiting events
+        are saved by lane, so a job with a `home`, which may be resumed live, needs all lanes.
+        """
+        return LIVE_LANES if self.live or self.home else 1
+
     def prepare(self, spark: SparkSession, name: str) -> tuple[StreamRun, str]:
         """How the job's streams run, and its output folder."""
         home = self.home or run_folder(spark, name)
@@ -83,7 +93,7 @@ def alert_batch_counts(spark: SparkSession, data_dir: str, job: Job = ONCE) -> D
 def _run_rule(spark: SparkSession, data_dir: str, job: Job, rule: str) -> DataFrame:
     run, output = job.prepare(spark, rule)
     events = stream_table(spark, data_dir, "telemetry")
-    alerts = detection.live_rules()[rule](partial(route_by_type, events))
+    alerts = detection.live_rules(lanes=job.lanes)[rule](partial(route_by_type, events))
     run.wait(run.append(rule, alerts, output))
     return read_stored(spark, output, alerts.schema)
 

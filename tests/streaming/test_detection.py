@@ -77,6 +77,62 @@ def test_splitting_an_account_keeps_every_pair_and_still_forgets(
     assert job.lastProgress.stateOperators[0].numRowsTotal == 2 + lanes
 
 
+@pytest.fixture
+def first_states(monkeypatch):
+    """What each stream reports of its state after its first batch. Live runs end when caught up."""
+    states = []
+
+    def catch_up(run, stream):
+        try:
+            if run.live:
+                stream.processAllAvailable()
+            else:
+                stream.awaitTermination()
+            states.extend(stream.recentProgress[0].stateOperators)
+        finally:
+            stream.stop()
+
+    monkeypatch.setattr(StreamRun, "wait", catch_up)
+    monkeypatch.setattr(queries, "StreamRun", partial(StreamRun, interval="1 second"))
+    return states
+
+
+@pytest.mark.parametrize(("live", "copies"), [(False, 1), (True, LIVE_LANES)])
+def test_a_one_off_backlog_spreads_an_account_without_copying_its_sudos(
+    spark, tmp_path, first_states, live, copies
+):
+    times = range(100, 20_000, 1000)
+    deliver(tmp_path, "telemetry", [login(t) for t in times] + [sudo(t + 60) for t in times])
+
+    alerts = queries.stream_privilege_escalation(spark, str(tmp_path), queries.Job(live=live))
+
+    assert values_of(alerts, "login_time", "sudo_time") == [(at(t), at(t + 60)) for t in times]
+    assert len(set(values_of(alerts, "_metadata.file_name"))) > 1
+    assert first_states[0].numRowsUpdated == (2 + copies) * len(times)
+
+
+def test_a_sudo_left_waiting_by_a_backlog_meets_every_live_login(spark, tmp_path, first_states):
+    for live, events in ((False, [sudo(130)]), (True, [login(30)] * 40)):
+        deliver(tmp_path, "telemetry", events)
+        job = queries.Job(f"{tmp_path}/home", live)
+        alerts = queries.stream_privilege_escalation(spark, str(tmp_path), job)
+
+    logins = values_of(alerts, "login_id")
+    assert len(logins) == len(set(logins)) == 40
+
+
+def test_a_one_off_backlog_pairs_repeated_ids_and_empty_names_but_no_nulls(spark, tmp_path):
+    events = [login(119, event_id=1), sudo(120, event_id=2, command=None)] * 2
+    events += [login(0, None, "", event_id=3), sudo(119, "", event_id=4), sudo(120, "")]
+    events += [login(0, user_name=None), sudo(1, None), login(None), sudo(None), sudo(119)]
+    events += [login(0, agent_ip=None), sudo(1, agent_ip=None)]
+    deliver(tmp_path, "telemetry", events)
+
+    alerts = queries.stream_privilege_escalation(spark, str(tmp_path))
+
+    assert values_of(alerts, "login_id", "sudo_id") == [(1, 2)] * 4 + [(3, 4)]
+
+
 def test_an_attack_spans_restarts_and_is_reported_once(deployment):
     def attacks_after(*events):
         attacks = deployment.run(queries.stream_attack_sessions, telemetry=events)
