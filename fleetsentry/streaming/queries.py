stream_privilege_escalation: count state rows only in live runs

Symptom: With one lane, a backlog still took 591 CPU seconds per input GB, nearly all in the join's state store.
Evidence: The stages that store and evict rows took 11 and 7 JVM seconds. A profile shows RocksDB looking up every key once more before each write and removal, only to report a row total.
Fix: StreamRun can turn that count off, and this query and stream_brute_force, which share their runner, do so unless they are live. A job that later goes live recounts its saved state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 764 -> 468 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3482 -> 1645 s, shuffle 2.61 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.09 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 700 -> 452 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,7 @@
 """The streaming jobs over the tables of a data folder, with their output read back."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -92,6 +92,8 @@ def alert_batch_counts(spark: SparkSession, data_dir: str, job: Job = ONCE) -> D
 
 def _run_rule(spark: SparkSession, data_dir: str, job: Job, rule: str) -> DataFrame:
     run, output = job.prepare(spark, rule)
+    # The growth of the state is worth watching only while a rule keeps running.
+    run = replace(run, count_state=job.live)
     events = stream_table(spark, data_dir, "telemetry")
     alerts = detection.live_rules(lanes=job.lanes)[rule](partial(route_by_type, events))
     run.wait(run.append(rule, alerts, output))

@@ -29,6 +29,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# To keep count of its rows, the store would look each key up before it writes or removes it.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 # A busy key's events are merged into sessions before they are shuffled.
 _LOCAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -110,11 +113,14 @@ class StreamRun:
     A live run triggers at every `interval` until it is stopped. Any other run works off the input
     that is there and ends. Unless its source is bounded it does so in one batch, so that none of
     that input can make the rest of it late.
+
+    Without `count_state`, state is cheaper to change, but progress reports lack its number of rows.
     """
 
     checkpoint: str
     live: bool = False
     interval: str = "30 seconds"
+    count_state: bool = True
 
     def progress(self, name: str) -> str:
         """The folder in which a stream saves its progress."""
@@ -180,7 +186,10 @@ class StreamRun:
     def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.live else {"availableNow": True}
         named = writer.queryName(f"{name} at {self.checkpoint}").trigger(**trigger)
-        with _starting, default_settings(spark, _stream_settings(spark, self.checkpoint)):
+        settings = _stream_settings(spark, self.checkpoint)
+        if not self.count_state:
+            settings |= _UNCOUNTED_STATE
+        with _starting, default_settings(spark, settings):
             return named.start(checkpointLocation=self.progress(name))
 
 

@@ -121,6 +121,15 @@ def test_a_sudo_left_waiting_by_a_backlog_meets_every_live_login(spark, tmp_path
     assert len(logins) == len(set(logins)) == 40
 
 
+def test_a_rule_counts_its_state_only_once_it_runs_live(spark, tmp_path, first_states):
+    for live, events in ((False, [sudo(130)]), (True, [login(30)])):
+        deliver(tmp_path, "telemetry", events)
+        job = queries.Job(f"{tmp_path}/home", live)
+        queries.stream_privilege_escalation(spark, str(tmp_path), job)
+
+    assert [state.numRowsTotal for state in first_states] == [0, 2 + LIVE_LANES]
+
+
 def test_a_one_off_backlog_pairs_repeated_ids_and_empty_names_but_no_nulls(spark, tmp_path):
     events = [login(119, event_id=1), sudo(120, event_id=2, command=None)] * 2
     events += [login(0, None, "", event_id=3), sudo(119, "", event_id=4), sudo(120, "")]
