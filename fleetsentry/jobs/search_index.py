search_index_build: shuffle documents instead of their postings

Symptom: Indexing 9 MB of documents wrote and read 96 MB of shuffle.
Evidence: 94 MB came from rebalancing 4,256,646 postings by shard, each repeating its document's id, host and time.
Fix: The new documents are spread by id over as many tasks as their measured postings need. Each task writes one file sorted by shard and term, so a search skips pages rather than folders and opens every file. The postings are the same, and an index that already has shard folders keeps them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 352 -> 255 s, shuffle 0.96 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.34 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 1157 -> 960 s, shuffle 5.77 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.13 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 362 -> 290 s, shuffle 0.95 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.34 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -1,12 +1,13 @@
 """A stored index from terms to documents, so that a search reads only the terms it asks for."""
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsentry.functions.rows import computed_once
-from fleetsentry.functions.text import terms
+from fleetsentry.functions.text import term_count, terms
 from fleetsentry.operators.joins import lookup_join
 from fleetsentry.operators.lineage import materialize
 from fleetsentry.plans.search.matching import (
@@ -15,7 +16,9 @@ from fleetsentry.plans.search.matching import (
     passes_filters,
     with_wanted_terms,
 )
+from fleetsentry.session import partition_bytes
 from fleetsentry.sources.appends import append_once
+from fleetsentry.sources.storage import Storage
 from fleetsentry.sources.tables import read_stored
 
 _POSTINGS = """
@@ -24,6 +27,10 @@ _POSTINGS = """
 _DOCUMENT = ("doc_id", "agent_ip", "event_time")
 _SHARDS = 16
 _LISTED_TERMS = 1000
+# About what a posting takes beside its term: an id, an address, a time and two small numbers.
+_POSTING_BYTES = 32
+# Keeps a small load from being written as many tiny files.
+_MIN_TASK_BYTES = 4 * 2**20
 
 # Every document is also filed under the empty term, in a shard of its own: the list of contents.
 _CONTENTS_SHARD = -1
@@ -55,13 +62,43 @@ def _postings(docs: DataFrame) -> DataFrame:
     )
 
 
-def index_documents(docs: DataFrame, path: str) -> None:
-    """Add the documents that the index does not hold yet, all at once."""
+def _new_documents(docs: DataFrame, path: str) -> DataFrame:
+    """The documents that the index does not hold yet. Reading them twice repeats no join."""
+    if not Storage(docs.sparkSession).exists(path):
+        return docs
     stored = read_stored(docs.sparkSession, path, _POSTINGS)
     new_docs = docs.join(stored.where(F.col("shard") == _CONTENTS_SHARD), "doc_id", "left_anti")
-    postings = _postings(new_docs).hint("rebalance", "shard")
+    return materialize(new_docs.select(*_DOCUMENT, "message"))
+
+
+def _task_count(docs: DataFrame) -> int:
+    """Enough tasks that none sorts more postings than fit a partition, or than one shard has.
+
+    Adaptive execution would go by the size of the documents, which is several times smaller.
+    """
+    size = F.octet_length("message") + term_count("message").cast("bigint") * _POSTING_BYTES
+    total = docs.agg(F.sum(F.zeroifnull(size) + _POSTING_BYTES)).first()[0] or 1
+    per_task = min(partition_bytes(docs.sparkSession), max(total / _SHARDS, _MIN_TASK_BYTES))
+    return math.ceil(total / per_task)
+
+
+def _folder_columns(spark: SparkSession, path: str) -> list[str]:
+    """An index that has a folder per shard keeps them, since Spark cannot read a mix of layouts."""
+    storage = Storage(spark)
+    folders = (f"{path}/{load}/shard={_CONTENTS_SHARD}" for load in storage.names_in(path))
+    return ["shard"] if any(map(storage.exists, folders)) else []
+
+
+def index_documents(docs: DataFrame, path: str) -> None:
+    """Add the documents that the index does not hold yet, all at once.
+
+    Only documents are shuffled, since their postings repeat the id, host and time for every term.
+    A task writes the postings of its own documents as one file, sorted by shard and term.
+    """
+    new_docs = _new_documents(docs, path)
+    postings = _postings(new_docs.repartition(_task_count(new_docs), "doc_id"))
     in_term_order = postings.sortWithinPartitions("shard", "term", "doc_id")
-    append_once(in_term_order, path, uuid.uuid4().hex, ["shard"])
+    append_once(in_term_order, path, uuid.uuid4().hex, _folder_columns(docs.sparkSession, path))
 
 
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +117,7 @@ def term_statistics(postings: DataFrame) -> DataFrame:
 
 
 def _may_be_asked(asked: DataFrame) -> Column:
-    """A filter by which the scan skips the folders and pages of other terms, if few are asked."""
+    """A filter by which the scan skips the shards and pages of other terms, if few are asked."""
     wanted = asked.select("term", _shard_of(F.col("term"))).distinct().take(_LISTED_TERMS + 1)
     if len(wanted) > _LISTED_TERMS:
         return F.lit(True)
