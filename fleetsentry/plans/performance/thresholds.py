@@ -54,7 +54,8 @@ def threshold_episodes(samples: DataFrame, rules: DataFrame, gap_seconds: int =
     sample that is in order. If the host falls silent for over `gap_seconds`, it ends unresolved.
     """
     conditions = _usable(rules).withColumn("hold", F.greatest("hold_seconds", F.lit(0)))
-    judged = materialize(_judged_samples(samples, conditions))
+    judged = _judged_samples(samples, conditions, gap_seconds)
+    judged = materialize(_without_short_breaches(judged, gap_seconds))
     watch = ["rule_id", "agent_ip"]
     n_samples = {"n_samples": Measure(F.count("*"), F.sum)}
     lasting = (
@@ -64,7 +65,7 @@ def threshold_episodes(samples: DataFrame, rules: DataFrame, gap_seconds: int =
     )
     fired = asof_join(
         Timed(lasting, "due"),
-        Timed(judged.where("breached")),
+        Timed(judged.where("may_fire")),
         watch,
         Reach(gap_seconds),
         F.min("event_time"),
@@ -82,13 +83,30 @@ def threshold_episodes(samples: DataFrame, rules: DataFrame, gap_seconds: int =
     )
 
 
-def _judged_samples(samples: DataFrame, conditions: DataFrame) -> DataFrame:
+def _leaves_slice(time: str, seconds: int) -> Column:
+    return time_slice(shifted(time, seconds)) != F.col("slice")
+
+
+def _sliced_series(samples: DataFrame) -> DataFrame:
+    """The greatest readings per host and time, with each `slice` of a host in one partition."""
+    # Adaptive execution would merge partitions by their size before the rules multiply the rows.
+    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        samples.where(present("agent_ip", "event_time"))
+        .groupBy("agent_ip", "event_time")
+        .agg(*(F.max(metric).alias(metric) for metric in HOST_CPU_METRICS))
+        .withColumn("slice", time_slice("event_time"))
+        .repartition(partitions, "agent_ip", "slice")
+    )
+
+
+def _judged_samples(samples: DataFrame, conditions: DataFrame, gap_seconds: int) -> DataFrame:
     """Per rule, the samples that breach it and those that may end a breach.
 
     Most samples are in order and follow one that was, so they are dropped before they are shuffled
-    once for every rule. The first of a time slice is always kept.
+    once for every rule. The first of a time slice is kept if an earlier slice is within the gap.
     """
-    by_time = Window.partitionBy("agent_ip", time_slice("event_time")).orderBy("event_time")
+    by_time = Window.partitionBy("agent_ip", "slice").orderBy("event_time")
     readings = [
         F.struct(
             F.lit(metric).alias("metric"),
@@ -98,15 +116,47 @@ def _judged_samples(samples: DataFrame, conditions: DataFrame) -> DataFrame:
         for metric in HOST_CPU_METRICS
     ]
     series = (
-        samples.where(present("agent_ip", "event_time"))
-        .groupBy("agent_ip", "event_time")
-        .agg(*(F.max(metric).alias(metric) for metric in HOST_CPU_METRICS))
+        _sliced_series(samples)
         .withColumn("readings", F.array(*readings))
-        .select("agent_ip", "event_time", F.inline_outer("readings"))
+        .select("agent_ip", "slice", "event_time", F.inline_outer("readings"))
         .where(present("reading"))
     )
+    opens_slice = F.col("previous").isNull() & _leaves_slice("event_time", -gap_seconds)
     return (
         lookup_join(series, conditions, ["metric"], ["agent_ip", "event_time"])
-        .where(_holds("reading") | F.col("previous").isNull() | _holds("previous"))
-        .select("rule_id", "hold", "agent_ip", "event_time", _holds("reading").alias("breached"))
+        .withColumn("breached", _holds("reading"))
+        .where(F.col("breached") | opens_slice | _holds("previous"))
+        .select("rule_id", "hold", "agent_ip", "slice", "event_time", "breached")
+    )
+
+
+def _without_short_breaches(judged: DataFrame, gap_seconds: int) -> DataFrame:
+    """Drop breaches that end before their hold, and mark the samples at which one `may_fire`.
+
+    Each slice is looked at alone, which needs no shuffle. A breach within the gap of the slice's
+    edge may be longer than it looks, so it is kept. The sample that ends a breach goes with it.
+    """
+    by_time = Window.partitionBy("rule_id", "agent_ip", "slice").orderBy("event_time")
+    time, breached = F.col("event_time"), F.col("breached")
+    before, after = F.lag(time).over(by_time), F.lead(time).over(by_time)
+    follows = F.lag(breached).over(by_time) & (seconds_between(before, time) <= gap_seconds)
+    goes_on = F.lead(breached).over(by_time) & (seconds_between(time, after) <= gap_seconds)
+    ends = {
+        "before": before,
+        "since": F.when(follows, None).otherwise(time),
+        "until": F.when(~breached, before).when(goes_on, None).otherwise(time),
+    }
+    filled = {
+        "since": F.coalesce("since", F.expr("lag(since) IGNORE NULLS").over(by_time)),
+        "until": F.coalesce("until", F.expr("lead(until) IGNORE NULLS").over(by_time)),
+    }
+    due = shifted("since", F.col("hold"))
+    open_start, open_end = _leaves_slice("since", -gap_seconds), _leaves_slice("until", gap_seconds)
+    was_pending = F.col("before").isNull() | (F.col("before") < due)
+    return (
+        judged.withColumns(ends)
+        .withColumns(filled)
+        .where(open_start | open_end | (F.col("until") >= due))
+        .withColumn("may_fire", breached & was_pending & (open_start | (time >= due)))
+        .select("rule_id", "hold", "agent_ip", "event_time", "breached", "may_fire")
     )
