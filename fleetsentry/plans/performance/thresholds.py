threshold_episodes: shuffle the samples once instead of twice

Symptom: 20 MB of CPU samples still wrote and read 56 MB of shuffle.
Evidence: Every sample crossed two exchanges of 23 MB each, by host and time to merge repeated times, then by host and time slice to order them.
Fix: Partition once by host and slice, and take the greatest reading per time from the sort that the window needs anyway. A flood of rows at one instant is still folded before the shuffle; finding floods costs one more scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 419 -> 388 s, shuffle 1.08 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 149 MB; at 6 GB of input CPU 1324 -> 748 s, shuffle 6.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.58 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 1544 -> 419 MB; with hot keys, at 1 GB of input CPU 399 -> 348 s, shuffle 1.08 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 149 MB.

@@ -15,6 +15,11 @@ from fleetsentry.operators.temporal import Reach, Timed, asof_join
 from fleetsentry.schemas import HOST_CPU_METRICS
 
 _COMPARATORS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
+_INSTANT = ("agent_ip", "event_time")
+
+# An instant with about this many rows of one host is a flood. This share of all rows shows them.
+_FLOOD_ROWS = 50_000
+_FLOOD_PROBE = 0.001
 
 
 def _usable(rules: DataFrame) -> DataFrame:
@@ -87,16 +92,45 @@ def _leaves_slice(time: str, seconds: int) -> Column:
     return time_slice(shifted(time, seconds)) != F.col("slice")
 
 
+def _fold_floods(samples: DataFrame) -> DataFrame:
+    """Fold most rows of a flood into one before the shuffle, which would send them all to one task.
+
+    A row goes only if none of its readings exceeds that one's, so the probe changes no maximum.
+    """
+    greatest = F.struct(*(F.max(name).alias(name) for name in HOST_CPU_METRICS))
+    floods = materialize(
+        samples.sample(_FLOOD_PROBE, seed=0)
+        .groupBy(*_INSTANT)
+        .agg(F.count("*").alias("n_probed"), greatest.alias("flood"))
+        .where(F.col("n_probed") >= _FLOOD_ROWS * _FLOOD_PROBE)
+    )
+    raised = F.struct(*(F.greatest(name, f"flood.{name}").alias(name) for name in HOST_CPU_METRICS))
+    return (
+        lookup_join(samples, floods, _INSTANT, HOST_CPU_METRICS, "left")
+        .where(F.col("flood").isNull() | (raised != F.col("flood")))
+        .select(*_INSTANT, *HOST_CPU_METRICS)
+        .unionByName(floods.select(*_INSTANT, "flood.*"))
+    )
+
+
 def _sliced_series(samples: DataFrame) -> DataFrame:
-    """The greatest readings per host and time, with each `slice` of a host in one partition."""
+    """The greatest readings per host and time, with each `slice` of a host in one partition.
+
+    Unlike an aggregate, a window shares its shuffle and its sort with the window that follows.
+    """
     # Adaptive execution would merge partitions by their size before the rules multiply the rows.
     partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_time = Window.partitionBy("agent_ip", "slice").orderBy("event_time")
+    same_time = by_time.rangeBetween(Window.currentRow, Window.currentRow)
+    greatest = {name: F.max(name).over(same_time) for name in HOST_CPU_METRICS}
+    repeats = F.lag("event_time").over(by_time).eqNullSafe(F.col("event_time"))
     return (
-        samples.where(present("agent_ip", "event_time"))
-        .groupBy("agent_ip", "event_time")
-        .agg(*(F.max(metric).alias(metric) for metric in HOST_CPU_METRICS))
+        _fold_floods(samples.where(present(*_INSTANT)))
         .withColumn("slice", time_slice("event_time"))
         .repartition(partitions, "agent_ip", "slice")
+        .withColumns(greatest | {"repeats": repeats})
+        .where(~F.col("repeats"))
+        .drop("repeats")
     )
 
 
